@@ -5,14 +5,14 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatelag.concurrency import map_concurrently
 from gatelag.functions.labels import check_class_width, delay_class
 from gatelag.models.predictor import MLlibPredictor, Predictor
 from gatelag.models.scoring import predict_side_by_side
-from gatelag.models.training_set import TEST, BinnedFlights, TrainingSet
+from gatelag.models.training_set import TEST, TrainingSet
 from gatelag.models.trees import fit_boosted_trees, grow_class_tree
 from gatelag.operators.binning import DEFAULT_BINS
 from gatelag.operators.counting import field_values
@@ -69,20 +69,20 @@ def class_width_sweep(flights: DataFrame, widths: Sequence[int] = CLASS_WIDTHS)
     """
     widths = [check_class_width(width) for width in widths]
     data = TrainingSet.of(flights, class_width=1).stored()
-    by_minute = data.binned(DEFAULT_BINS)
+    by_minute = data.cells(DEFAULT_BINS, "class_label")
 
     def fit(width: int) -> tuple[MLlibPredictor, int]:
-        cells = by_minute.cells.withColumn("class_label", delay_class(F.expr("delay_sum / weight"), width))
+        cells = by_minute.withColumn("class_label", delay_class("mean_delay", width))
         sizes = dict(sorted(cells.groupBy("class_label").sum("weight").collect()))
-        return grow_class_tree(BinnedFlights(by_minute.bins, cells), tuple(sizes)), max(sizes, key=sizes.get)
+        return grow_class_tree(cells, data.bins(DEFAULT_BINS), tuple(sizes)), max(sizes, key=sizes.get)
 
     fits = dict(zip(widths, map_concurrently(data.spark, fit, widths)))
     scored = predict_side_by_side(data.rows, {f"tree{width}": tree for width, (tree, _) in fits.items()})
 
-    def summary(width: int):
+    def summary(width: int) -> Column:
         tree, commonest = fits[width]
 
-        def accuracy(guess, is_train: bool):
+        def accuracy(guess: Column, is_train: bool) -> Column:
             return F.avg(F.when(F.col("is_train") == is_train, (guess == delay_class(LABEL, width)).cast("int")))
 
         return F.struct(

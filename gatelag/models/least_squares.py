@@ -30,7 +30,7 @@ class LinearModel:
         the coefficient 0, and of several equally good fits the one with the least standardised norm is taken.
         """
         if not moments.n:
-            raise NoTrainingRows("no usable flight is left to train on")
+            raise NoTrainingRows
         coefficients = dict.fromkeys(features, 0.0)
         varying = [name for name in features if moments.variance(name)]
         if varying and moments.variance(LABEL):

@@ -16,17 +16,13 @@ from gatelag.operators.split import FOLDS
 from gatelag.schema import columns_of_type
 from gatelag.sources.tables import small_table
 
-# About as many rows as make one gradient task worth starting.
-_ROWS_PER_TASK = 20_000
-
 
 def fit_logistic(
     data: TrainingSet, folds: Folds = FOLDS, penalty: float = 0.0, iterations: int = 100
 ) -> MLlibPredictor:
     """Fit with intercepts and a ridge ``penalty``. MLlib standardises the features, so they go in unscaled."""
     classes = data.classes(folds)
-    rows = data.for_iteration(folds, _ROWS_PER_TASK)
-    examples = rows.select(class_position(classes), feature_vector().alias("features"))
+    examples = data.for_iteration(folds).select(class_position(classes), feature_vector().alias("features"))
     estimator = LogisticRegression(family="multinomial", regParam=penalty, maxIter=iterations)
     return MLlibPredictor(estimator.fit(examples), classes)
 

@@ -14,6 +14,7 @@ from gatelag.models.least_squares import LinearModel
 from gatelag.models.training_set import BIN_COLUMNS
 from gatelag.operators.binning import FeatureBins
 from gatelag.operators.scaling import FeatureRanges, feature_vector
+from gatelag.schema import FEATURES
 
 
 def class_position(classes: Sequence[int]) -> Column:
@@ -43,13 +44,17 @@ class MLlibPredictor:
         if self.bins:
             binned = self.bins.with_bin_numbers(flights, BIN_COLUMNS)
             return binned.withColumn("features", feature_vector(BIN_COLUMNS)).drop(*BIN_COLUMNS)
-        return flights.withColumn("features", feature_vector(self.scaling.scaled()) if self.scaling else feature_vector())
+        return flights.withColumn("features", feature_vector(self.scaling.scaled() if self.scaling else FEATURES))
 
     def predict(self, flights: DataFrame) -> DataFrame:
         """Add ``prediction``, and for a classifier ``probabilities``, an array that is indexed by class."""
-        scored = self.model.transform(self.with_features(flights))
+        return self.predict_from_features(self.with_features(flights)).drop("features")
+
+    def predict_from_features(self, flights: DataFrame) -> DataFrame:
+        """``predict`` for flights that have been through ``with_features``."""
+        scored = self.model.transform(flights)
         if self.classes is None:
-            return scored.drop("features")
+            return scored
         scored = scored.withColumn("seen", vector_to_array(F.col("probability")))
         if self.classes == tuple(range(len(self.classes))):
             return scored.selectExpr(*flights.columns, "prediction", "seen AS probabilities")

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gatelag.models.catalog import CLASSIFIERS, REGRESSORS, Family
-from gatelag.models.predictor import Predictor, is_classifier
+from gatelag.models.predictor import MLlibPredictor, Predictor, is_classifier
 from gatelag.schema import FEATURES
+from gatelag.sources.tables import small_table
 
 PREVIEW_ROWS = 20
 
@@ -23,12 +24,22 @@ def family_of(predictor: Predictor) -> Family:
 
 def predict_side_by_side(flights: DataFrame, predictors: Mapping[str, Predictor]) -> DataFrame:
     """Add ``<name>_delay`` per regressor, and ``<name>_class`` and ``<name>_probabilities`` per classifier."""
+    # Models that read their features alike share one vector.
+    by_input: dict[tuple, dict[str, MLlibPredictor]] = defaultdict(dict)
     for name, predictor in predictors.items():
-        if is_classifier(predictor):
-            outputs = [f"int(prediction) AS {name}_class", f"probabilities AS {name}_probabilities"]
+        if isinstance(predictor, MLlibPredictor):
+            by_input[predictor.bins, predictor.scaling][name] = predictor
         else:
-            outputs = [f"prediction AS {name}_delay"]
-        flights = predictor.predict(flights).selectExpr(*flights.columns, *outputs)
+            flights = flights.withColumn(f"{name}_delay", predictor.prediction())
+    for members in by_input.values():
+        flights = next(iter(members.values())).with_features(flights)
+        for name, predictor in members.items():
+            if is_classifier(predictor):
+                outputs = [f"int(prediction) AS {name}_class", f"probabilities AS {name}_probabilities"]
+            else:
+                outputs = [f"prediction AS {name}_delay"]
+            flights = predictor.predict_from_features(flights).selectExpr(*flights.columns, *outputs)
+        flights = flights.drop("features")
     return flights
 
 
@@ -45,17 +56,15 @@ def predict_stacked(flights: DataFrame, predictors: Mapping[str, Predictor], kee
     A classifier's rows also hold the ``probabilities`` of all classes and, as ``confidence``, the greatest.
     """
     outputs = [
-        f"'{name}', class_label, double({name}_class), CAST({name}_probabilities AS ARRAY<DOUBLE>)"
+        f"'{name}', class_label, {name}_class, array_max({name}_probabilities), {name}_probabilities"
         if is_classifier(predictor)
-        else f"'{name}', arr_delay, {name}_delay, CAST(NULL AS ARRAY<DOUBLE>)"
+        else f"'{name}', arr_delay, {name}_delay, NULL, NULL"
         for name, predictor in predictors.items()
     ]
-    stack = f"stack({len(outputs)}, {', '.join(outputs)}) AS (model, label, prediction, probabilities)"
-    return (
-        predict_side_by_side(flights, predictors)
-        .selectExpr(*keep, stack)
-        .select("model", *keep, "label", "prediction", F.array_max("probabilities").alias("confidence"), "probabilities")
-    )
+    row_type = "STRUCT<model STRING, label INT, prediction DOUBLE, confidence DOUBLE, probabilities ARRAY<DOUBLE>>"
+    rows = ", ".join(f"CAST(struct({values}) AS {row_type})" for values in outputs)
+    stacked = predict_side_by_side(flights, predictors).selectExpr(*keep, f"inline(array({rows}))")
+    return stacked.select("model", *keep, "label", "prediction", "confidence", "probabilities")
 
 
 def classify(flights: DataFrame, classifier: Predictor) -> DataFrame:
@@ -82,3 +91,14 @@ def evaluate(flights: DataFrame, predictors: Mapping[str, Predictor]) -> dict[st
             for row in family.measure(predictions, ["model"]).collect():
                 scores[row.model] = {metric: row[metric] for metric in scores[row.model]}
     return scores
+
+
+def score_table(flights: DataFrame, predictors: Mapping[str, Predictor]) -> DataFrame:
+    """``evaluate`` as ``(model, metric, value, n)`` rows."""
+    scores = evaluate(flights, predictors)
+    rows = [
+        (name, metric, scores[name][metric], scores[name]["n"])
+        for name, predictor in predictors.items()
+        for metric in family_of(predictor).metric_names
+    ]
+    return small_table(flights.sparkSession, rows, "model string, metric string, value double, n bigint")

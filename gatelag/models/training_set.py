@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Collection
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -21,6 +20,9 @@ from gatelag.sources.scratch import materialize
 MODEL_FIELDS = (*FEATURES, LABEL)
 BIN_COLUMNS = tuple(f"{name}_bin" for name in FEATURES)
 
+# About as many rows as make one task of an iterative fit worth starting.
+_ROWS_PER_TASK = 40_000
+
 # A choice of rows by their fold. Test rows have none.
 Folds = Collection[int | None]
 TEST: Folds = (None,)
@@ -29,13 +31,8 @@ TEST: Folds = (None,)
 class NoTrainingRows(ValueError):
     """Cleaning and splitting left nothing to fit a model on."""
 
-
-@dataclass(frozen=True)
-class BinnedFlights:
-    """Training flights merged into ``cells`` of equal fold, bins and class, each with a ``weight`` and ``delay_sum``."""
-
-    bins: FeatureBins
-    cells: DataFrame
+    def __init__(self, message: str = "no usable flight is left to train on"):
+        super().__init__(message)
 
 
 class TrainingSet:
@@ -76,17 +73,10 @@ class TrainingSet:
     def in_folds(self, folds: Folds) -> DataFrame:
         return self.rows.where(F.col("fold").isin(*folds))
 
-    def for_iteration(self, folds: Folds, rows_per_task: int) -> DataFrame:
-        """The rows of ``folds``, laid out for a fit that passes over them many times.
-
-        A set that can keep every core busy is read as it lies. A smaller one is dealt out by id, since the cost
-        of starting tasks would otherwise outweigh their work, or a few tasks would do all of it.
-        """
-        rows = self.in_folds(folds)
-        tasks = math.ceil(self.require_rows(folds) / rows_per_task)
-        if tasks > self.spark.sparkContext.defaultParallelism:
-            return rows
-        return rows.repartition(tasks, self.id_column).sortWithinPartitions(self.id_column)
+    def for_iteration(self, folds: Folds) -> DataFrame:
+        """The rows of ``folds``, laid out for a fit that passes over them many times."""
+        self.require_rows(folds)
+        return self._evenly_spread().where(F.col("fold").isin(*folds))
 
     def count(self, folds: Folds = FOLDS) -> int:
         return sum(tally.n for tally in self.class_tallies(folds))
@@ -94,7 +84,7 @@ class TrainingSet:
     def require_rows(self, folds: Folds = FOLDS) -> int:
         """The number of rows in ``folds``, which must not be 0."""
         if not self.count(folds):
-            raise NoTrainingRows("no usable flight is left to train on")
+            raise NoTrainingRows
         return self.count(folds)
 
     def classes(self, folds: Folds = FOLDS) -> tuple[int, ...]:
@@ -117,20 +107,34 @@ class TrainingSet:
         return sum((part for fold, part in self._moments().items() if fold in folds), Moments.of(MODEL_FIELDS))
 
     @computed_once
-    def binned(self, n_bins: int) -> BinnedFlights:
-        """The training rows as a tree with ``n_bins`` bins per feature sees them.
+    def bins(self, n_bins: int) -> FeatureBins:
+        """Bins of about equal size in the training rows."""
+        bins = FeatureBins.fit(self.train, n_bins)
+        if not any(bins.edges):
+            raise NoTrainingRows
+        return bins
+
+    @computed_once
+    def cells(self, n_bins: int, *keys: str) -> DataFrame:
+        """The training flights merged by fold, ``keys`` and bins: their number (``weight``) and ``mean_delay``.
 
         A tree cannot tell the flights of one cell apart, so it grows alike from one weighted row per cell. The
         number of cells is bounded by the bins, however many flights there are.
         """
-        self.require_rows()
-        bins = FeatureBins.fit(self.train, n_bins)
-        cells = (
-            bins.with_bin_numbers(self.train, BIN_COLUMNS)
-            .groupBy("fold", "class_label", *[F.expr(f"int({name}) AS {name}") for name in BIN_COLUMNS])
-            .agg(F.count("*").alias("weight"), F.expr(f"sum(double({LABEL})) AS delay_sum"))
-        )
-        return BinnedFlights(bins, materialize(cells, "cells"))
+        binned = self.bins(n_bins).with_bin_numbers(self.train, BIN_COLUMNS)
+        cells = binned.groupBy("fold", *keys, *[F.expr(f"int({name}) AS {name}") for name in BIN_COLUMNS])
+        return materialize(cells.agg(F.count("*").alias("weight"), F.avg(LABEL).alias("mean_delay")), "cells")
+
+    @computed_once
+    def _evenly_spread(self) -> DataFrame:
+        """Training rows that can keep every core busy are read as they lie. Fewer are dealt out anew by id.
+
+        Otherwise the cost of starting tasks would outweigh their work, or one task would do nearly all of it.
+        """
+        tasks = math.ceil(self.count() / _ROWS_PER_TASK)
+        if tasks > self.spark.sparkContext.defaultParallelism:
+            return self.train
+        return materialize(self.train.repartition(tasks, self.id_column).sortWithinPartitions(self.id_column), "spread")
 
     @computed_once
     def _tallies(self) -> list[Row]:

@@ -1,6 +1,6 @@
 """Decision trees, random forests and boosted trees, grown by MLlib.
 
-Single and boosted trees are grown from weighted cells (``TrainingSet.binned``) instead of flights. Splits and leaf
+Single and boosted trees are grown from weighted cells (``TrainingSet.cells``) instead of flights. Splits and leaf
 values come out the same, but the hundred passes of boosting run over a table that the bins keep bounded. A forest
 draws a bootstrap sample of the flights themselves, so it reads the rows; its trees all grow in the same few passes.
 """
@@ -13,16 +13,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatelag.models.predictor import MLlibPredictor, class_position
-from gatelag.models.training_set import BIN_COLUMNS, BinnedFlights, Folds, TrainingSet
-from gatelag.operators.binning import DEFAULT_BINS
+from gatelag.models.training_set import BIN_COLUMNS, Folds, TrainingSet
+from gatelag.operators.binning import DEFAULT_BINS, FeatureBins
 from gatelag.operators.scaling import feature_vector
 from gatelag.operators.split import FOLDS, SEED
+from gatelag.schema import LABEL
 
 DEFAULT_DEPTH = 5
 TREES = 20
 BOOSTING_STEP = 0.1
-# About as many rows as make one split-finding task of a forest worth starting.
-_ROWS_PER_TASK = 20_000
+# MLlib draws each row's count on its own, so a sample of fewer rows might come out empty and its tree predict 0.
+_FEWEST_ROWS_TO_RESAMPLE = 20
 
 
 def fit_tree_regressor(
@@ -30,7 +31,7 @@ def fit_tree_regressor(
 ) -> MLlibPredictor:
     """One tree whose splits reduce the variance of the delay most."""
     estimator = DecisionTreeRegressor(maxDepth=depth, maxBins=bins, weightCol="weight", seed=SEED)
-    return MLlibPredictor(estimator.fit(_mean_delays(data, folds, bins)), bins=data.binned(bins).bins)
+    return MLlibPredictor(estimator.fit(_mean_delays(data, folds, bins)), bins=data.bins(bins))
 
 
 def fit_boosted_trees(
@@ -40,38 +41,33 @@ def fit_boosted_trees(
     estimator = GBTRegressor(
         maxIter=TREES, stepSize=BOOSTING_STEP, maxDepth=depth, maxBins=bins, weightCol="weight", seed=SEED
     )
-    return MLlibPredictor(estimator.fit(_mean_delays(data, folds, bins)), bins=data.binned(bins).bins)
+    return MLlibPredictor(estimator.fit(_mean_delays(data, folds, bins)), bins=data.bins(bins))
 
 
 def fit_tree_classifier(
     data: TrainingSet, folds: Folds = FOLDS, depth: int = DEFAULT_DEPTH, bins: int = DEFAULT_BINS
 ) -> MLlibPredictor:
     """One tree whose splits reduce the Gini impurity of the class most."""
-    return grow_class_tree(data.binned(bins), data.classes(folds), folds, depth)
+    cells = data.cells(bins, "class_label").where(F.col("fold").isin(*folds))
+    return grow_class_tree(cells, data.bins(bins), data.classes(folds), depth)
 
 
 def grow_class_tree(
-    binned: BinnedFlights, classes: tuple[int, ...], folds: Folds = FOLDS, depth: int = DEFAULT_DEPTH
+    cells: DataFrame, bins: FeatureBins, classes: tuple[int, ...], depth: int = DEFAULT_DEPTH
 ) -> MLlibPredictor:
-    """The Gini tree for cells whose labels are ``classes``."""
-    examples = (
-        binned.cells.where(F.col("fold").isin(*folds))
-        .groupBy("class_label", *BIN_COLUMNS)
-        .agg(F.sum("weight").alias("weight"))
-        .select(class_position(classes), "weight", feature_vector(BIN_COLUMNS).alias("features"))
-    )
-    most_bins = max(len(edges) + 1 for edges in binned.bins.edges)
+    """The Gini tree for cells whose ``class_label`` is one of ``classes``."""
+    examples = cells.select(class_position(classes), "weight", feature_vector(BIN_COLUMNS).alias("features"))
+    most_bins = max(len(edges) + 1 for edges in bins.edges)
     estimator = DecisionTreeClassifier(maxDepth=depth, maxBins=most_bins, weightCol="weight", seed=SEED)
-    return MLlibPredictor(estimator.fit(examples), classes, binned.bins)
+    return MLlibPredictor(estimator.fit(examples), classes, bins)
 
 
 def fit_forest_regressor(
     data: TrainingSet, folds: Folds = FOLDS, depth: int = DEFAULT_DEPTH, bins: int = DEFAULT_BINS
 ) -> MLlibPredictor:
     """The mean of twenty bootstrapped trees that weigh three random features per split."""
-    rows = data.for_iteration(folds, _ROWS_PER_TASK)
-    examples = rows.select(F.col("arr_delay").alias("label"), feature_vector().alias("features"))
-    return MLlibPredictor(RandomForestRegressor(numTrees=TREES, maxDepth=depth, maxBins=bins, seed=SEED).fit(examples))
+    examples = data.for_iteration(folds).select(F.col(LABEL).alias("label"), feature_vector().alias("features"))
+    return MLlibPredictor(RandomForestRegressor(**_forest_shape(data.count(folds), depth, bins)).fit(examples))
 
 
 def fit_forest_classifier(
@@ -79,18 +75,16 @@ def fit_forest_classifier(
 ) -> MLlibPredictor:
     """The mean class shares of twenty bootstrapped Gini trees that weigh three random features per split."""
     classes = data.classes(folds)
-    rows = data.for_iteration(folds, _ROWS_PER_TASK)
-    examples = rows.select(class_position(classes), feature_vector().alias("features"))
-    estimator = RandomForestClassifier(numTrees=TREES, maxDepth=depth, maxBins=bins, seed=SEED)
+    examples = data.for_iteration(folds).select(class_position(classes), feature_vector().alias("features"))
+    estimator = RandomForestClassifier(**_forest_shape(data.count(folds), depth, bins))
     return MLlibPredictor(estimator.fit(examples), classes)
 
 
+def _forest_shape(rows: int, depth: int, bins: int) -> dict:
+    resample = rows >= _FEWEST_ROWS_TO_RESAMPLE
+    return {"numTrees": TREES, "maxDepth": depth, "maxBins": bins, "bootstrap": resample, "seed": SEED}
+
+
 def _mean_delays(data: TrainingSet, folds: Folds, bins: int) -> DataFrame:
-    data.require_rows(folds)
-    return (
-        data.binned(bins)
-        .cells.where(F.col("fold").isin(*folds))
-        .groupBy(*BIN_COLUMNS)
-        .agg(F.expr("sum(delay_sum) / sum(weight) AS label"), F.sum("weight").alias("weight"))
-        .select("label", "weight", feature_vector(BIN_COLUMNS).alias("features"))
-    )
+    cells = data.cells(bins).where(F.col("fold").isin(*folds))
+    return cells.select(F.col("mean_delay").alias("label"), "weight", feature_vector(BIN_COLUMNS).alias("features"))

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatelag.operators.counting import value_counts, with_running_total
+from gatelag.operators.counting import value_counts
 from gatelag.schema import FEATURES
 
 DEFAULT_BINS = 32
@@ -20,12 +20,11 @@ def quantile_edges(flights: DataFrame, bins: int = DEFAULT_BINS, fields: Sequenc
     """``(feature, edge_no, edge, n)``, where edge k is the least value that k/``bins`` of the flights don't exceed.
 
     Features are whole numbers with few different values, so counting them is cheaper than a quantile sketch
-    and always gives the same edges. Blocks of 2^16 values bound every window even if all 2^32 occur.
+    and always gives the same edges.
     """
     if bins < 2:
         raise ValueError(f"a feature needs at least 2 bins, not {bins}")
-    counts = value_counts(flights, fields).withColumn("block", F.shiftright("value", 16))
-    spans = with_running_total(counts, F.col("n"), ["value"]).selectExpr(
+    spans = _with_running_total(value_counts(flights, fields)).selectExpr(
         "*",
         f"int(preceding * {bins} DIV total) + 1 AS first_edge",
         f"least(int((preceding + n) * {bins} DIV total), {bins - 1}) AS last_edge",
@@ -35,6 +34,25 @@ def quantile_edges(flights: DataFrame, bins: int = DEFAULT_BINS, fields: Sequenc
     )
 
 
+def _with_running_total(counts: DataFrame) -> DataFrame:
+    """Add how many flights have a smaller value of the field (``preceding``), and how many there are (``total``).
+
+    Blocks of 2^16 values are summed up on their own and shifted by the totals of earlier blocks. So no window
+    holds more than 2^16 rows, even if every 32-bit value occurs.
+    """
+    earlier = (Window.unboundedPreceding, -1)
+    field = Window.partitionBy("field_name")
+    # With a key that is never null, both sides of the join keep the same plan and share one scan.
+    counts = counts.withColumn("block", F.expr("coalesce(shiftright(value, 16), 0)"))
+    blocks = counts.groupBy("field_name", "block").agg(
+        F.sum(F.sum("n")).over(field.orderBy("block").rowsBetween(*earlier)).alias("before_block"),
+        F.sum(F.sum("n")).over(field).alias("total"),
+    )
+    in_block = F.sum("n").over(Window.partitionBy("field_name", "block").orderBy("value").rowsBetween(*earlier))
+    preceding = F.zeroifnull("before_block") + F.zeroifnull(in_block)
+    return counts.join(blocks, ["field_name", "block"]).withColumn("preceding", preceding)
+
+
 @dataclass(frozen=True)
 class FeatureBins:
     """The rising edges of each feature, in feature order. Bin k holds the values above edge k-1 up to edge k."""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gatelag.functions.parsing import numeric_value
 from gatelag.schema import (
     CANCELLATION_FIELDS,
+    CATEGORY_FIELDS,
     CLOCK_FIELDS,
     INTEGER_FIELDS,
     KEPT_FIELDS,
@@ -92,17 +93,24 @@ def usable_takeoffs(takeoffs: DataFrame, fields: Sequence[str] = TAKEOFF_FIELDS)
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """The records that aren't usable, whole, with the first ``reason``, its ``field_name`` and the ``raw_value``."""
-    tests = [("not_flown", "cancelled", ~was_flown())]
-    tests += [("null_field", name, F.isnull(name)) for name in KEPT_FIELDS]
-    tests += [("bad_clock", name, F.isnull(f"read_{name}")) for name in CLOCK_FIELDS]
-    tests += [("bad_integer", name, F.isnull(f"read_{name}")) for name in INTEGER_FIELDS]
-    reasons, fields, failures = zip(*tests)
-
-    parsed = records.select("*", parsed_fields(NUMERIC_FIELDS, "read_"))
-    failed = parsed.withColumn("failure", F.array_position(F.array(*failures), True).cast("int")).where("failure > 0")
-    return failed.select(
+    checks = {
+        "not_flown": (["cancelled"], F.array(~was_flown())),
+        "null_field": (KEPT_FIELDS, _which_null(KEPT_FIELDS)),
+        "bad_clock": (CLOCK_FIELDS, _which_null([f"read_{name}" for name in CLOCK_FIELDS])),
+        "bad_integer": (INTEGER_FIELDS, _which_null([f"read_{name}" for name in INTEGER_FIELDS])),
+    }
+    reasons, fields = zip(*[(reason, name) for reason, (names, _) in checks.items() for name in names])
+    failures = F.concat(*[failed for _, failed in checks.values()])
+
+    is_usable = was_flown() & none_null([*CATEGORY_FIELDS, *[f"read_{name}" for name in NUMERIC_FIELDS]])
+    rejected = records.select("*", parsed_fields(NUMERIC_FIELDS, "read_")).where(~is_usable)
+    return rejected.withColumn("first", F.array_position(failures, True).cast("int")).select(
         *records.columns,
-        F.element_at(F.lit(list(reasons)), F.col("failure")).alias("reason"),
-        F.element_at(F.lit(list(fields)), F.col("failure")).alias("field_name"),
-        F.element_at(F.array(*fields), F.col("failure")).alias("raw_value"),
+        F.element_at(F.lit(list(reasons)), F.col("first")).alias("reason"),
+        F.element_at(F.lit(list(fields)), F.col("first")).alias("field_name"),
+        F.element_at(F.array(*fields), F.col("first")).alias("raw_value"),
     )
+
+
+def _which_null(columns: Sequence[str]) -> Column:
+    return F.transform(F.array(*columns), lambda value: value.isNull())

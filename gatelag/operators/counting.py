@@ -1,17 +1,17 @@
-"""Counts and running totals that never put a whole field through one task."""
+"""Treat several fields in one aggregation, and so in one scan."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatelag.sources.tables import small_table
 
 
 def field_values(rows: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One ``(field_name, value)`` row per row and field, so that a single aggregation serves all fields."""
+    """One ``(field_name, value)`` row per row and field, each with the columns ``keep``."""
     return rows.unpivot(list(keep), list(fields), "field_name", "value")
 
 
@@ -24,26 +24,3 @@ def with_every_field(counts: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add an otherwise null row per field, so that a summary by field lists it even if it has no values."""
     names = small_table(counts.sparkSession, [[name] for name in fields], "field_name string")
     return counts.unionByName(names, allowMissingColumns=True)
-
-
-def with_running_total(counts: DataFrame, amount: Column, order: Sequence[Column | str]) -> DataFrame:
-    """Add, per ``field_name``, the sum of ``amount`` over the ``preceding`` rows and its grand ``total``.
-
-    The column ``block`` must cut each field's order into consecutive runs. Runs are summed up on their own and
-    shifted by the totals of earlier runs, so no window holds more than one run, or one row per run.
-    """
-    earlier = (Window.unboundedPreceding, -1)
-    whole_field = Window.partitionBy("field_name")
-    offsets = (
-        counts.groupBy("field_name", "block")
-        .agg(F.sum(amount).alias("amount"))
-        .select(
-            "field_name",
-            "block",
-            F.sum("amount").over(whole_field.orderBy("block").rowsBetween(*earlier)).alias("offset"),
-            F.sum("amount").over(whole_field).alias("total"),
-        )
-    )
-    in_block = F.sum(amount).over(Window.partitionBy("field_name", "block").orderBy(*order).rowsBetween(*earlier))
-    preceding = F.coalesce("offset", F.lit(0)) + F.coalesce(in_block, F.lit(0))
-    return counts.join(offsets, ["field_name", "block"]).withColumn("preceding", preceding).drop("offset")

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 REGRESSION_METRICS = ("rmse", "mse", "r2")
@@ -73,7 +73,7 @@ def class_report(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def classification_metrics(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group ``n``, ``accuracy``, and ``f1`` and ``weightedPrecision`` with classes weighed by their size."""
 
-    def weighted_mean(score: str):
+    def weighted_mean(score: str) -> Column:
         # Decimals add up alike in any order, so models that predict alike tie exactly.
         return F.expr(f"double(sum(CAST(label_rows * {score} AS DECIMAL(38, 18)))) / sum(label_rows)")
 

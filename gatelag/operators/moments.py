@@ -36,20 +36,20 @@ def product_sums(rows: DataFrame, fields: Sequence[str], by: Sequence[str] = ())
         f"if(is_ordinary, NULL, array({', '.join(terms)})) AS outsized",
         *[f"if(is_ordinary, {term}, 0L) AS x{i}" for i, term in enumerate(terms)],
     )
-    subtotals = values.groupBy(*by, "task", "outsized").agg(
-        F.count("*").cast("decimal(17, 0)").alias("copies"),
-        F.expr(f"array({', '.join(f'sum(x{i} * x{j})' for i, j in pairs)})").alias("subtotals"),
+    products = ", ".join(f"struct({i} AS i, {j} AS j, sum(x{i} * x{j}) AS subtotal)" for i, j in pairs)
+    subtotals = (
+        values.groupBy(*by, "task", "outsized")
+        .agg(F.count("*").cast("decimal(17, 0)").alias("copies"), F.expr(f"array({products}) AS products"))
+        .selectExpr(*by, "outsized", "copies", "inline(products)")
     )
-    totals = ", ".join(
-        f"coalesce(sum(coalesce(copies * (outsized[{i}] * outsized[{j}]), subtotals[{place}])), 0)"
-        for place, (i, j) in enumerate(pairs)
+    totals = subtotals.groupBy(*by, "i", "j").agg(
+        F.expr("sum(if(outsized IS NULL, subtotal, copies * (outsized[i] * outsized[j]))) AS total")
     )
-    places = [[pairs.index((min(i, j), max(i, j))) for j in range(size)] for i in range(size)]
-    matrix = ", ".join(f"array({', '.join(f'totals[{place}]' for place in row)})" for row in places)
+    axis, entry = f"sequence(0, {size - 1})", f"coalesce(totals[least(i, j) * {size} + greatest(i, j)], 0)"
     return (
-        subtotals.groupBy(*by)
-        .agg(F.expr(f"array({totals})").alias("totals"))
-        .selectExpr(*by, f"array({matrix}) AS sums")
+        totals.groupBy(*by)
+        .agg(F.expr(f"map_from_entries(collect_list(struct(i * {size} + j, total))) AS totals"))
+        .selectExpr(*by, f"transform({axis}, i -> transform({axis}, j -> {entry})) AS sums")
     )
 
 

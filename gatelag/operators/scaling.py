@@ -67,4 +67,6 @@ def unpack_vectors(vectors: DataFrame) -> DataFrame:
         "features": [f"features[{slot}] AS {name}" for slot, name in enumerate(SCALED_FEATURES)],
     }
     arrays = vectors.withColumns({name: vector_to_array(F.col(name)) for name in slots})
-    return arrays.selectExpr(*[column for name in vectors.columns for column in slots.get(name, [name])])
+    columns = ", ".join(column for name in vectors.columns for column in slots.get(name, [name]))
+    # A generator gets a method of its own. Fused with the cleaning, this code would be too long for the JIT compiler.
+    return arrays.selectExpr(f"inline(array(struct({columns})))")

@@ -7,8 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from gatelag.functions.labels import DEFAULT_CLASS_WIDTH, delay_class
-from gatelag.models.catalog import MODELS, choose_models
-from gatelag.models.scoring import evaluate, predict_side_by_side
+from gatelag.models.catalog import choose_models
+from gatelag.models.scoring import predict_side_by_side, score_table
 from gatelag.models.store import load_models, save_models
 from gatelag.models.training import predictors_of, train_models
 from gatelag.models.training_set import MODEL_FIELDS, TrainingSet
@@ -16,7 +16,7 @@ from gatelag.operators.cleaning import assess_records, usable_takeoffs
 from gatelag.operators.reports import latest_reports
 from gatelag.schema import FEATURES, LABEL
 from gatelag.sources.files import Location
-from gatelag.sources.tables import publish, small_table
+from gatelag.sources.tables import publish
 
 
 def fit_and_save(
@@ -56,11 +56,4 @@ def evaluate_on_new_reports(reports: DataFrame, history: DataFrame, model_folder
     # The semi-join lets Spark thin out the history's ids at the scan, which an anti-join against them would not.
     known = history.select("flight_id").join(reports.select("flight_id").distinct(), "flight_id", "left_semi")
     new_flights = latest_reports(assessed).where("is_usable").join(known, "flight_id", "left_anti")
-
-    scores = evaluate(new_flights.withColumn("class_label", delay_class(LABEL, widths.pop())), predictors_of(models))
-    rows = [
-        (name, metric, scores[name][metric], scores[name]["n"])
-        for name, model in models.items()
-        for metric in MODELS[model.key].family.metric_names
-    ]
-    return small_table(spark, rows, "model string, metric string, value double, n bigint")
+    return score_table(new_flights.withColumn("class_label", delay_class(LABEL, widths.pop())), predictors_of(models))

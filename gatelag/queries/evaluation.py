@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gatelag.functions.labels import delay_class, top_class
 from gatelag.models import diagnostics, linear
+from gatelag.models.catalog import choose_models
 from gatelag.models.least_squares import DEPARTURE_BASELINE, LinearModel
 from gatelag.models.logistic import fit_logistic
+from gatelag.models.scoring import score_table
+from gatelag.models.training import predictors_of, train_models
 from gatelag.models.training_set import TrainingSet
 from gatelag.operators import metrics
 from gatelag.operators.split import with_split
@@ -17,6 +20,13 @@ from gatelag.schema import LABEL
 from gatelag.sources.tables import read_table
 
 
+def evaluation_report(spark: SparkSession, data_dir: str, regressors: str = "all", classifiers: str = "all") -> DataFrame:
+    """Every chosen model's score on the history's test flights, by every metric of its family."""
+    keys = choose_models(regressors, classifiers)
+    data = stored_training_set(spark, data_dir)
+    return score_table(data.test, predictors_of(train_models(data, keys)))
+
+
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE, MSE and R² of the baseline that every regressor has to beat: a flight arrives as late as it left."""
     guesses = DEPARTURE_BASELINE.predict(usable_history(spark, data_dir)).withColumnRenamed(LABEL, "label")

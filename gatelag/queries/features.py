@@ -36,10 +36,15 @@ def encode_takeoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.encode(takeoffs).select("flight_id", *index.index_columns)
 
 
-def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every flight's raw and scaled feature vectors, slot by slot, and its delay. Ranges come from all flights."""
+def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history as a training table: raw and scaled feature vectors, slot by slot, with both labels."""
     flights = usable_history(spark, data_dir)
-    return unpack_vectors(training_vectors(flights, FeatureRanges.fit(flights))).drop("class_label")
+    return unpack_vectors(training_vectors(flights, FeatureRanges.fit(flights)))
+
+
+def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flight's features, raw and scaled by the ranges of all flights, and its arrival delay."""
+    return prepare_features(spark, data_dir).drop("class_label")
 
 
 def minmax_scale_train_only(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,6 +107,11 @@ def cross_validate_classification(spark: SparkSession, data_dir: str) -> DataFra
     return _search(spark, data_dir, choose_models(regressors="none")).withColumnRenamed("mean_score", "mean_f1")
 
 
+def best_params(spark: SparkSession, data_dir: str, regressors: str = "lr", classifiers: str = "nbc") -> DataFrame:
+    """For each chosen model, the setting with the best three-fold mean score: lowest RMSE, or highest F1."""
+    return _search(spark, data_dir, choose_models(regressors, classifiers)).where("is_best").drop("is_best")
+
+
 def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven features ranked by their importance in each of the five tree models."""
     models = training.train_models(stored_training_set(spark, data_dir), choose_models("dtr,rfr,gbtr", "dtc,rfc"))

@@ -9,7 +9,7 @@ from gatelag.operators import cleaning, profiling
 from gatelag.plans.history import FlightHistory
 from gatelag.plans.ingest import quarantine
 from gatelag.queries.inputs import output_folder, raw_history, usable_history
-from gatelag.schema import CLOCK_FIELDS, LABEL
+from gatelag.schema import CLOCK_FIELDS, INTEGER_FIELDS, LABEL
 from gatelag.sources.audit import audit_lines
 from gatelag.sources.tables import read_table
 from gatelag.sources.years import keep_years
@@ -27,6 +27,16 @@ def select_years(
     return keep_years(raw_history(spark, data_dir), years)
 
 
+def drop_leakage_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record without the ten fields that are known only after landing."""
+    return cleaning.drop_leakage(raw_history(spark, data_dir))
+
+
+def filter_cancelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of flights that were flown, without the two cancellation fields."""
+    return cleaning.keep_flown(raw_history(spark, data_dir))
+
+
 def clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flown records without nulls and without the fields known only after landing, still as text."""
     return cleaning.clean(raw_history(spark, data_dir))
@@ -37,6 +47,11 @@ def hhmm_to_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_history(spark, data_dir).select("flight_id", cleaning.parsed_fields(CLOCK_FIELDS))
 
 
+def cast_integers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record's nine integer fields as numbers, null where unreadable."""
+    return raw_history(spark, data_dir).select("flight_id", cleaning.parsed_fields(INTEGER_FIELDS))
+
+
 def typed_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable flights: cleaned, with every integer and clock field read as a number."""
     return usable_history(spark, data_dir)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,3 +42,12 @@ def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ())
     path = str(scratch_folder(spark, purpose) / "rows")
     rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows cached for the length of a block. They keep their lineage, so a lost partition is recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gatelag.concurrency import run_concurrently
 from gatelag.models.least_squares import LinearModel
 from gatelag.operators.cleaning import assess_takeoffs, usable_flights
+from gatelag.sources.scratch import cached
 from gatelag.sources.versioned import VersionedTable
 from gatelag.streaming.reports import REPORT_KEYS
 from gatelag.streaming.rollup import Rollup
-from gatelag.streaming.runtime import StreamingJob, cached
+from gatelag.streaming.runtime import StreamingJob
 
 _TAKEOFF = ("flight_id", "took_off_at", "unique_carrier", "prediction")
 _REPORT = ("flight_id", "report_id", "reported_at", "arr_delay")
@@ -62,12 +64,15 @@ class ErrorMonitor(StreamingJob):
         new_takeoffs = messages.where("report_id IS NULL").select(*_TAKEOFF)
         new_reports = messages.where("report_id IS NOT NULL").select(*_REPORT)
         waiting = self.early_reports.read().join(new_takeoffs.select("flight_id").distinct(), "flight_id", "left_semi")
-        with cached(self.rollup.flights.look_up(messages)) as before:
+        with cached(messages), cached(self.rollup.flights.look_up(messages)) as before:
             takeoffs = before.select(*_TAKEOFF).union(new_takeoffs).dropDuplicates(["flight_id"])
             reports = before.select(*_REPORT).union(new_reports).union(waiting)
-            self.rollup.revise(before, _with_best_match(takeoffs, reports), batch_id)
             early = new_reports.distinct().join(takeoffs.select("flight_id"), "flight_id", "left_anti")
-            self.early_reports.append(early, batch_id)
+            run_concurrently(
+                self.spark,
+                lambda: self.rollup.revise(before, _with_best_match(takeoffs, reports), batch_id),
+                lambda: self.early_reports.append(early, batch_id),
+            )
 
 
 def _with_best_match(takeoffs: DataFrame, reports: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ class LinearRefit(StreamingJob):
     """
 
     def start(self, records: DataFrame) -> StreamingQuery:
-        return self._launch(usable_flights(records).select(*MODEL_FIELDS).writeStream.foreachBatch(self._absorb))
+        return self._for_each_batch(usable_flights(records).select(*MODEL_FIELDS), self._absorb)
 
     def model(self) -> LinearModel:
         return LinearModel.fit(self._progress()[1])

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gatelag.sources.files import Location
+from gatelag.sources.scratch import cached
 from gatelag.sources.versioned import KeyedTable, VersionedTable
-from gatelag.streaming.runtime import cached
 
 
 class Rollup:
@@ -34,9 +34,8 @@ class Rollup:
         ``before`` and only the second write is left to do.
         """
         with cached(after):
-            if not self.totals.has_batch(batch_id):
-                retracted = before.selectExpr(*self.groups, *[f"-{name}" for name in self.measures])
-                entries = self.totals.read().union(retracted).union(after.select(self.groups + self.measures))
-                totals = entries.groupBy(self.groups).agg(*[F.sum(name).alias(name) for name in self.measures])
-                self.totals.replace(totals.where(F.col(self.measures[0]) > 0), batch_id=batch_id)
+            retracted = before.selectExpr(*self.groups, *[f"-{name}" for name in self.measures])
+            entries = after.select(self.groups + self.measures).union(retracted).union(self.totals.read())
+            totals = entries.groupBy(self.groups).agg(*[F.sum(name).alias(name) for name in self.measures])
+            self.totals.replace(totals.where(F.col(self.measures[0]) > 0), batch_id=batch_id)
             self.flights.upsert(after, batch_id)

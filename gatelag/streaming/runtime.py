@@ -56,14 +56,7 @@ class StreamingJob:
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
     ) -> StreamingQuery:
         """Start calling ``handle`` with each micro-batch and its id. After a restart it may see the last one again."""
-
-        def handle_cached(batch: DataFrame, batch_id: int) -> None:
-            # Counting runs the whole batch, which the state stores need even if ``handle`` has seen it before.
-            with cached(batch):
-                if batch.count():
-                    handle(batch, batch_id)
-
-        return self._launch(stream.writeStream.outputMode(output_mode).foreachBatch(handle_cached))
+        return self._launch(stream.writeStream.outputMode(output_mode).foreachBatch(handle))
 
     def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
         conf = self.spark.conf
@@ -72,16 +65,7 @@ class StreamingJob:
             overrides["spark.sql.shuffle.partitions"] = str(self.settings.state_partitions)
         # A query copies the session's settings as it starts, so they need to hold only for that moment.
         with _session_settings(self.spark, overrides):
-            return writer.option("checkpointLocation", str(self.folder / "checkpoint")).start()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep batch-sized rows cached for the length of a block."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+            return writer.trigger(**self.settings.trigger).start(checkpointLocation=str(self.folder / "checkpoint"))
 
 
 @contextmanager

@@ -37,7 +37,7 @@ class YearFileIngest(StreamingJob):
         reader = self.spark.readStream.format("binaryFile").schema(_FILE_LISTING_SCHEMA)
         files = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).load(str(inbox))
         wanted = files.select("path", year_in_path(F.col("path")).alias("year")).where(F.col("year").isin(*years))
-        return self._launch(wanted.writeStream.foreachBatch(self._ingest))
+        return self._for_each_batch(wanted, self._ingest)
 
     def read(self) -> DataFrame:
         return self.table.read()
