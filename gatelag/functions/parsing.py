@@ -17,7 +17,7 @@ def integer_value(column: str) -> Column:
     text = f"`{column}`"
     return F.expr(
         rf"""try_cast(CASE
-            WHEN {text} NOT RLIKE '[^-0-9]' THEN {text}
+            WHEN {text} RLIKE r'\A[-0-9]*\z' THEN {text}
             WHEN {text} RLIKE r'\A\s*[+-]?\d+(\.\d*)?\s*\z' THEN substring_index({text}, '.', 1)
             WHEN {text} RLIKE r'\A\s*[+-]?\.\d+\s*\z' THEN '0'
         END AS INT)"""
@@ -28,10 +28,7 @@ def clock_minutes(column: str) -> Column:
     """The minute of the day for an hhmm clock of one to four ASCII digits. ``2400`` is 1440; nothing wraps."""
     text = f"`{column}`"
     hhmm = f"try_cast({text} AS INT)"
-    return F.expr(
-        f"""CASE WHEN octet_length({text}) <= 4 AND {text} NOT RLIKE '[^0-9]'
-            THEN int({hhmm} DIV 100) * 60 + {hhmm} % 100 END"""
-    )
+    return F.expr(rf"if({text} RLIKE r'\A\d{{1,4}}\z', int({hhmm} DIV 100) * 60 + {hhmm} % 100, NULL)")
 
 
 def numeric_value(field: str) -> Column:

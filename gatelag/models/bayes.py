@@ -24,7 +24,8 @@ def fit_naive_bayes(data: TrainingSet, folds: Folds = FOLDS, smoothing: float =
         tallies = [tally for tally in data.class_tallies(folds) if tally.class_label == label]
         n = sum(tally.n for tally in tallies)
         means.append((label, n, *[sum(totals) / n for totals in zip(*[tally.totals for tally in tallies])]))
-    mean_flights = small_table(data.spark, means, f"class_label int, weight bigint, {columns_of_type(FEATURES, 'double')}")
+    schema = f"class_label int, weight bigint, {columns_of_type(FEATURES, 'double')}"
+    mean_flights = small_table(data.spark, means, schema)
     examples = mean_flights.select(class_position(classes), "weight", feature_vector(ranges.scaled()).alias("features"))
     model = NaiveBayes(smoothing=smoothing, weightCol="weight").fit(examples.coalesce(1))
     return MLlibPredictor(model, classes, scaling=ranges)

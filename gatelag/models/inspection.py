@@ -100,7 +100,8 @@ def _read_trees(predictor: MLlibPredictor) -> list[list[_Node]]:
         slot, threshold = int(line["slot"]), float(line["threshold"])
         if predictor.bins:
             threshold = float(predictor.bins.edges[slot][int(threshold)])
-        return [_Node(number, FEATURES[slot], threshold), *subtree(2 * number, weight), *subtree(2 * number + 1, weight)]
+        below = subtree(2 * number, weight) + subtree(2 * number + 1, weight)
+        return [_Node(number, FEATURES[slot], threshold), *below]
 
     weights = getattr(model, "treeWeights", [1.0])
     divisor = 1 if isinstance(model, GBTRegressionModel) else len(weights)

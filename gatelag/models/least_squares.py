@@ -23,25 +23,27 @@ class LinearModel:
     coefficients: dict[str, float]
 
     @classmethod
-    def fit(cls, moments: Moments, penalty: float = 0.0, features: Sequence[str] = FEATURES) -> LinearModel:
+    def fit(
+        cls, moments: Moments, penalty: float = 0.0, features: Sequence[str] = FEATURES, label: str = LABEL
+    ) -> LinearModel:
         """Minimise the mean squared error plus ``penalty / s * sum(variance * coefficient²)``.
 
-        ``s`` is the delay's standard deviation; this is how MLlib weighs a ridge penalty. A constant feature gets
+        ``s`` is the label's standard deviation; this is how MLlib weighs a ridge penalty. A constant feature gets
         the coefficient 0, and of several equally good fits the one with the least standardised norm is taken.
         """
         if not moments.n:
             raise NoTrainingRows
         coefficients = dict.fromkeys(features, 0.0)
         varying = [name for name in features if moments.variance(name)]
-        if varying and moments.variance(LABEL):
+        if varying and moments.variance(label):
             spread = np.sqrt([moments.variance(name) for name in varying])
-            covariances = np.array([[moments.covariance(a, b) for b in [*varying, LABEL]] for a in varying])
-            ridge = penalty / math.sqrt(moments.variance(LABEL)) * np.eye(len(varying))
+            covariances = np.array([[moments.covariance(a, b) for b in [*varying, label]] for a in varying])
+            ridge = penalty / math.sqrt(moments.variance(label)) * np.eye(len(varying))
             system = covariances[:, :-1] / np.outer(spread, spread) + ridge
             standardised = np.linalg.lstsq(system, covariances[:, -1] / spread, rcond=1e-14)[0]
             coefficients.update(zip(varying, (standardised / spread).tolist()))
         explained = math.fsum(weight * moments.mean(name) for name, weight in coefficients.items())
-        return cls(moments.mean(LABEL) - explained, coefficients)
+        return cls(moments.mean(label) - explained, coefficients)
 
     def prediction(self) -> Column:
         terms = [f"{weight!r}D * {name}" for name, weight in self.coefficients.items()]
@@ -51,17 +53,17 @@ class LinearModel:
         """Add ``prediction``, in minutes."""
         return flights.withColumn("prediction", self.prediction())
 
-    def scores(self, moments: Moments) -> dict[str, float | None]:
+    def scores(self, moments: Moments, label: str = LABEL) -> dict[str, float | None]:
         """``rmse``, ``mse`` and ``r2`` on the rows behind ``moments``; None where they are undefined."""
         if not moments.n:
             return dict.fromkeys(("rmse", "mse", "r2"))
         # The squared error is a small difference of large sums, so it is multiplied out in whole numbers.
-        weights = {**self.coefficients, LABEL: -1.0}
+        weights = {**self.coefficients, label: -1.0}
         ratios = [w.as_integer_ratio() for w in [self.intercept, *(weights.get(name, 0.0) for name in moments.fields)]]
         unit = math.lcm(*(denominator for _, denominator in ratios))
         error = [numerator * unit // denominator for numerator, denominator in ratios]
         squared = sum(a * b * total for a, row in zip(error, moments.sums) for b, total in zip(error, row))
-        mse, variance = squared / (unit**2 * moments.n), moments.variance(LABEL)
+        mse, variance = squared / (unit**2 * moments.n), moments.variance(label)
         return {"rmse": math.sqrt(mse), "mse": mse, "r2": 1 - mse / variance if variance else None}
 
     def terms(self) -> dict[str, float]:

@@ -52,6 +52,20 @@ def feature_ablation(data: TrainingSet) -> DataFrame:
     return small_table(data.spark, rows, "left_out string, train_rmse double, test_rmse double, test_ratio double")
 
 
+def feature_collinearity(flights: DataFrame) -> DataFrame:
+    """Per feature, the ``r2`` with which the other six predict it, and the ``inflation`` of its coefficient's variance.
+
+    A coefficient with a high inflation says little on its own. Both are null for a constant feature, and the
+    inflation also for one that the others determine.
+    """
+    moments, rows = collect_moments(flights, FEATURES), []
+    for feature in FEATURES:
+        others = [name for name in FEATURES if name != feature]
+        r2 = LinearModel.fit(moments, features=others, label=feature).scores(moments, feature)["r2"]
+        rows.append((feature, r2, None if r2 in (None, 1) else 1 / (1 - r2)))
+    return small_table(flights.sparkSession, rows, "feature string, r2 double, inflation double")
+
+
 def next_year_backtest(flights: DataFrame, years: range = PUBLISHED_YEARS) -> DataFrame:
     """For every year, the scores of the model fitted on all earlier years, next to the departure delay's."""
     in_range = flights.where(F.col("flight_year").between(years[0], years[-1]))
@@ -73,7 +87,10 @@ def fit_per_group(split_flights: DataFrame, key: str, penalty: float = 0.1) -> D
     sides = (
         product_sums(split_flights, MODEL_FIELDS, [key, "is_train"])
         .groupBy(key)
-        .agg(F.expr("max(sums) FILTER (WHERE is_train) AS train"), F.expr("max(sums) FILTER (WHERE NOT is_train) AS test"))
+        .agg(
+            F.expr("first(sums) FILTER (WHERE is_train) AS train"),
+            F.expr("first(sums) FILTER (WHERE NOT is_train) AS test"),
+        )
         .where("train IS NOT NULL")
     )
     results = f"train_rows bigint, test_rows bigint, {columns_of_type(COEFFICIENT_COLUMNS, 'double')}, test_rmse double"
@@ -95,7 +112,9 @@ def fit_per_group(split_flights: DataFrame, key: str, penalty: float = 0.1) -> D
     return sides.mapInArrow(fit_groups, schema)
 
 
-def category_gain(split_flights: DataFrame, fields: Sequence[str] = ROUTE_CATEGORIES, penalty: float = 0.1) -> DataFrame:
+def category_gain(
+    split_flights: DataFrame, fields: Sequence[str] = ROUTE_CATEGORIES, penalty: float = 0.1
+) -> DataFrame:
     """The errors of the penalised model on the features alone, and with the one-hot codes of ``fields`` added."""
     spark = split_flights.sparkSession
     rows = materialize(split_flights.select("flight_id", *MODEL_FIELDS, *fields, "is_train"), "routes", ["is_train"])

@@ -22,9 +22,10 @@ def fit_logistic(
 ) -> MLlibPredictor:
     """Fit with intercepts and a ridge ``penalty``. MLlib standardises the features, so they go in unscaled."""
     classes = data.classes(folds)
-    examples = data.for_iteration(folds).select(class_position(classes), feature_vector().alias("features"))
     estimator = LogisticRegression(family="multinomial", regParam=penalty, maxIter=iterations)
-    return MLlibPredictor(estimator.fit(examples), classes)
+    with data.for_iteration(folds) as rows:
+        model = estimator.fit(rows.select(class_position(classes), feature_vector().alias("features")))
+    return MLlibPredictor(model, classes)
 
 
 def penalised_coefficients(data: TrainingSet, penalty: float = 0.1) -> DataFrame:

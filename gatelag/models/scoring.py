@@ -45,7 +45,8 @@ def predict_side_by_side(flights: DataFrame, predictors: Mapping[str, Predictor]
 
 def predict_long(flights: DataFrame, predictors: Mapping[str, Predictor], keep: Sequence[str]) -> DataFrame:
     """One row per model and flight, with the columns ``keep``, ``model`` and ``prediction``."""
-    columns = [f"{name}_{'class' if is_classifier(model) else 'delay'} AS {name}" for name, model in predictors.items()]
+    outputs = {name: "class" if is_classifier(model) else "delay" for name, model in predictors.items()}
+    columns = [f"double({name}_{output}) AS {name}" for name, output in outputs.items()]
     wide = predict_side_by_side(flights, predictors).selectExpr(*keep, *columns)
     return wide.unpivot(list(keep), list(predictors), "model", "prediction")
 

@@ -22,7 +22,7 @@ from gatelag.sources.tables import small_table
 
 @dataclass(frozen=True)
 class Trial:
-    """A setting and the mean of its family's deciding metric over the held-out folds."""
+    """A setting and its family's deciding metric on held-out flights; over several folds, the mean."""
 
     setting: Setting
     score: float
@@ -62,21 +62,40 @@ def cross_validate(data: TrainingSet, key: str, grid: Sequence[Setting]) -> tupl
 
 def _held_out(data: TrainingSet, fold: int, candidates: Sequence[Predictor], family: Family) -> list[float]:
     if isinstance(candidates[0], LinearModel):
-        scores = [candidate.scores(data.moments([fold])) for candidate in candidates]
-    else:
-        scores = evaluate(data.in_folds([fold]), {f"trial{no}": model for no, model in enumerate(candidates)}).values()
-    return [score[family.deciding_metric] for score in scores]
+        return [candidate.scores(data.moments([fold]))[family.deciding_metric] for candidate in candidates]
+    return _deciding_scores(data.in_folds([fold]), candidates, family)
+
+
+def _deciding_scores(flights: DataFrame, candidates: Sequence[Predictor], family: Family) -> list[float]:
+    scores = evaluate(flights, {f"trial{no}": model for no, model in enumerate(candidates)})
+    return [score[family.deciding_metric] for score in scores.values()]
+
+
+def _best(trials: Sequence[Trial], family: Family) -> int:
+    return min(range(len(trials)), key=lambda no: family.loss(trials[no].score))
 
 
 def train_model(data: TrainingSet, key: str, tune: bool = False, grid: Sequence[Setting] | None = None) -> TrainedModel:
     """Fit one model on all training rows. Tuning searches ``grid``, or else the model's own; ties go to the first."""
     kind = MODELS[key]
     trials = cross_validate(data, key, grid or kind.grid) if tune else ()
-    setting = min(trials, key=lambda trial: kind.family.loss(trial.score)).setting if tune else {}
+    setting = trials[_best(trials, kind.family)].setting if tune else {}
     predictor = kind.fit(data, FOLDS, **setting)
     return TrainedModel(key, predictor, setting, trials, data.ranges(), data.class_width, data.count())
 
 
+def tune_on_holdout(
+    data: TrainingSet, key: str, holdout: DataFrame, grid: Sequence[Setting] | None = None
+) -> TrainedModel:
+    """Fit every setting once on all training rows, and keep the one that does best on the flights of ``holdout``."""
+    kind = MODELS[key]
+    settings = grid or kind.grid
+    candidates = map_concurrently(data.spark, lambda setting: kind.fit(data, FOLDS, **setting), settings)
+    trials = tuple(map(Trial, settings, _deciding_scores(holdout, candidates, kind.family)))
+    best = _best(trials, kind.family)
+    return TrainedModel(key, candidates[best], settings[best], trials, data.ranges(), data.class_width, data.count())
+
+
 def train_models(data: TrainingSet, keys: Sequence[str], tune: bool = False) -> dict[str, TrainedModel]:
     """Fit several models side by side on one training set."""
     return dict(zip(keys, map_concurrently(data.spark, lambda key: train_model(data, key, tune), keys)))
@@ -93,4 +112,5 @@ def trial_table(spark: SparkSession, models: Iterable[TrainedModel]) -> DataFram
         for model in models
         for trial in model.trials
     ]
-    return small_table(spark, rows, "model string, params string, mean_score double, is_best boolean, train_rows bigint")
+    schema = "model string, params string, mean_score double, is_best boolean, train_rows bigint"
+    return small_table(spark, rows, schema)

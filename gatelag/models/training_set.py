@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Collection
+import threading
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -15,13 +17,15 @@ from gatelag.operators.moments import Moments, collect_moments_by
 from gatelag.operators.scaling import FeatureRanges
 from gatelag.operators.split import FOLDS, TRAIN_PERCENT, with_split
 from gatelag.schema import FEATURES, LABEL
-from gatelag.sources.scratch import materialize
+from gatelag.sources.scratch import ScratchTables
 
 MODEL_FIELDS = (*FEATURES, LABEL)
 BIN_COLUMNS = tuple(f"{name}_bin" for name in FEATURES)
 
 # About as many rows as make one task of an iterative fit worth starting.
 _ROWS_PER_TASK = 40_000
+# How many rows per core MLlib may hold at once, at some 200 bytes each.
+_CACHED_ROWS_PER_CORE = 2_000_000
 
 # A choice of rows by their fold. Test rows have none.
 Folds = Collection[int | None]
@@ -39,6 +43,7 @@ class TrainingSet:
     """``rows`` hold an id, the features, ``arr_delay``, ``class_label``, ``is_train`` and ``fold``.
 
     Each summary is computed when first asked for and kept by fold, so one pass serves every fit of a search.
+    Its scratch tables last as long as the application or, if it is used in a ``with`` block, as that block.
     """
 
     def __init__(self, rows: DataFrame, id_column: str = "flight_id", class_width: int = DEFAULT_CLASS_WIDTH):
@@ -46,6 +51,13 @@ class TrainingSet:
         self.spark = rows.sparkSession
         self.id_column = id_column
         self.class_width = class_width
+        self._scratch = ScratchTables()
+
+    def __enter__(self) -> TrainingSet:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._scratch.release()
 
     @classmethod
     def of(
@@ -59,8 +71,9 @@ class TrainingSet:
         return cls(label_and_split(flights, id_column, class_width, train_percent), id_column, class_width)
 
     def stored(self) -> TrainingSet:
-        """The same set in a narrow scratch table, for fits that would otherwise clean the raw text many times."""
-        return TrainingSet(materialize(self.rows, "training-set", ["fold"]), self.id_column, self.class_width)
+        """Move the rows to a narrow scratch table, so that the raw text is cleaned only once, and return this set."""
+        self.rows = self._scratch.store(self.rows, "training-set", ["fold"])
+        return self
 
     @property
     def train(self) -> DataFrame:
@@ -73,10 +86,15 @@ class TrainingSet:
     def in_folds(self, folds: Folds) -> DataFrame:
         return self.rows.where(F.col("fold").isin(*folds))
 
-    def for_iteration(self, folds: Folds) -> DataFrame:
-        """The rows of ``folds``, laid out for a fit that passes over them many times."""
+    @contextmanager
+    def for_iteration(self, folds: Folds) -> Iterator[DataFrame]:
+        """The rows of ``folds``, laid out for a fit that passes over them many times.
+
+        MLlib caches a copy of them for every such fit, so concurrent fits take turns as far as memory requires.
+        """
         self.require_rows(folds)
-        return self._evenly_spread().where(F.col("fold").isin(*folds))
+        with self._turns():
+            yield self._evenly_spread().where(F.col("fold").isin(*folds))
 
     def count(self, folds: Folds = FOLDS) -> int:
         return sum(tally.n for tally in self.class_tallies(folds))
@@ -123,7 +141,7 @@ class TrainingSet:
         """
         binned = self.bins(n_bins).with_bin_numbers(self.train, BIN_COLUMNS)
         cells = binned.groupBy("fold", *keys, *[F.expr(f"int({name}) AS {name}") for name in BIN_COLUMNS])
-        return materialize(cells.agg(F.count("*").alias("weight"), F.avg(LABEL).alias("mean_delay")), "cells")
+        return self._scratch.store(cells.agg(F.count("*").alias("weight"), F.avg(LABEL).alias("mean_delay")), "cells")
 
     @computed_once
     def _evenly_spread(self) -> DataFrame:
@@ -134,12 +152,18 @@ class TrainingSet:
         tasks = math.ceil(self.count() / _ROWS_PER_TASK)
         if tasks > self.spark.sparkContext.defaultParallelism:
             return self.train
-        return materialize(self.train.repartition(tasks, self.id_column).sortWithinPartitions(self.id_column), "spread")
+        dealt = self.train.repartition(tasks, self.id_column).sortWithinPartitions(self.id_column)
+        return self._scratch.store(dealt, "spread")
+
+    @computed_once
+    def _turns(self) -> threading.Semaphore:
+        room = self.spark.sparkContext.defaultParallelism * _CACHED_ROWS_PER_CORE
+        return threading.Semaphore(max(1, room // self.count()))
 
     @computed_once
     def _tallies(self) -> list[Row]:
         statistics = {"lows": "min({})", "highs": "max({})", "totals": "sum(double({}))"}
-        arrays = [F.expr(f"array({', '.join(map(sql.format, FEATURES))}) AS {name}") for name, sql in statistics.items()]
+        arrays = [F.array(*[F.expr(sql.format(f)) for f in FEATURES]).alias(name) for name, sql in statistics.items()]
         return self.rows.groupBy("fold", "class_label").agg(F.count("*").alias("n"), *arrays).collect()
 
     @computed_once

@@ -66,8 +66,10 @@ def fit_forest_regressor(
     data: TrainingSet, folds: Folds = FOLDS, depth: int = DEFAULT_DEPTH, bins: int = DEFAULT_BINS
 ) -> MLlibPredictor:
     """The mean of twenty bootstrapped trees that weigh three random features per split."""
-    examples = data.for_iteration(folds).select(F.col(LABEL).alias("label"), feature_vector().alias("features"))
-    return MLlibPredictor(RandomForestRegressor(**_forest_shape(data.count(folds), depth, bins)).fit(examples))
+    estimator = RandomForestRegressor(**_forest_shape(data.count(folds), depth, bins))
+    with data.for_iteration(folds) as rows:
+        model = estimator.fit(rows.select(F.col(LABEL).alias("label"), feature_vector().alias("features")))
+    return MLlibPredictor(model)
 
 
 def fit_forest_classifier(
@@ -75,9 +77,10 @@ def fit_forest_classifier(
 ) -> MLlibPredictor:
     """The mean class shares of twenty bootstrapped Gini trees that weigh three random features per split."""
     classes = data.classes(folds)
-    examples = data.for_iteration(folds).select(class_position(classes), feature_vector().alias("features"))
     estimator = RandomForestClassifier(**_forest_shape(data.count(folds), depth, bins))
-    return MLlibPredictor(estimator.fit(examples), classes)
+    with data.for_iteration(folds) as rows:
+        model = estimator.fit(rows.select(class_position(classes), feature_vector().alias("features")))
+    return MLlibPredictor(model, classes)
 
 
 def _forest_shape(rows: int, depth: int, bins: int) -> dict:

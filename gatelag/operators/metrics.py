@@ -89,6 +89,16 @@ def classification_metrics(predictions: DataFrame, by: Sequence[str] = ()) -> Da
     )
 
 
+def calibration(predictions: DataFrame, by: Sequence[str] = (), bands: int = 10) -> DataFrame:
+    """Per band of ``confidence``, its mean and the share of right predictions. The two agree in an honest model."""
+    band = F.least(F.floor(F.col("confidence") * bands), F.lit(bands - 1))
+    return predictions.groupBy(*by, (band / bands).alias("confidence_from")).agg(
+        F.count("*").alias("n"),
+        F.avg("confidence").alias("mean_confidence"),
+        F.expr("avg(int(label = prediction)) AS accuracy"),
+    )
+
+
 def as_metric_rows(scores: DataFrame, metrics: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Turn metric columns into ``(metric, value)`` rows."""
     return scores.unpivot(list(keep), list(metrics), "metric", "value")

@@ -1,4 +1,4 @@
-"""Data quality reports over raw records."""
+"""Data quality reports."""
 
 from __future__ import annotations
 
@@ -51,3 +51,24 @@ def field_profile(records: DataFrame) -> DataFrame:
         F.min("number").alias("min_value"),
         F.max("number").alias("max_value"),
     )
+
+
+def clock_agreement(flights: DataFrame) -> DataFrame:
+    """Per carrier, by how much the two departure clocks of its usable flights contradict the departure delay.
+
+    All three are features, and cleaning checks none against the others. A minute's difference is rounding, an
+    hour's points to a time zone or summer time, and anything else to a wrong clock.
+    """
+    around_the_day = "pmod(bigint(dep_time) - crs_dep_time - dep_delay, 1440)"
+    gap = F.col("gap")
+    return (
+        flights.withColumn("gap", F.expr(f"720 - abs({around_the_day} - 720)"))
+        .groupBy("unique_carrier")
+        .agg(
+            F.count("*").alias("n"),
+            F.count_if(gap == 0).alias("agreeing"),
+            F.count_if(gap == 1).alias("off_by_a_minute"),
+            F.count_if(gap == 60).alias("off_by_an_hour"),
+            F.count_if(~gap.isin(0, 1, 60)).alias("off_otherwise"),
+        )
+    )

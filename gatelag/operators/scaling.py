@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gatelag.functions.labels import DEFAULT_CLASS_WIDTH, delay_class
 from gatelag.schema import FEATURES, LABEL
+from gatelag.sources.scratch import materialize
 
 SCALED_FEATURES = tuple(f"scaled_{name}" for name in FEATURES)
 
@@ -60,6 +61,17 @@ def training_vectors(
     )
 
 
+def scale_by_own_ranges(
+    flights: DataFrame, id_column: str = "flight_id", class_width: int = DEFAULT_CLASS_WIDTH
+) -> DataFrame:
+    """``training_vectors`` with the ranges of these very flights.
+
+    That takes two passes, so the numbers are parked in a narrow table and the raw text is parsed only once.
+    """
+    numbers = materialize(flights.select(id_column, *FEATURES, LABEL), "features")
+    return training_vectors(numbers, FeatureRanges.fit(numbers), id_column, class_width)
+
+
 def unpack_vectors(vectors: DataFrame) -> DataFrame:
     """``training_vectors`` with one plain column per vector slot, for readers without MLlib."""
     slots = {
@@ -67,6 +79,4 @@ def unpack_vectors(vectors: DataFrame) -> DataFrame:
         "features": [f"features[{slot}] AS {name}" for slot, name in enumerate(SCALED_FEATURES)],
     }
     arrays = vectors.withColumns({name: vector_to_array(F.col(name)) for name in slots})
-    columns = ", ".join(column for name in vectors.columns for column in slots.get(name, [name]))
-    # A generator gets a method of its own. Fused with the cleaning, this code would be too long for the JIT compiler.
-    return arrays.selectExpr(f"inline(array(struct({columns})))")
+    return arrays.selectExpr(*[column for name in vectors.columns for column in slots.get(name, [name])])

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from gatelag.concurrency import run_concurrently
 from gatelag.functions.labels import DEFAULT_CLASS_WIDTH, check_class_width
 from gatelag.operators.cleaning import rejected_records, usable_flights
-from gatelag.operators.scaling import FeatureRanges, training_vectors
-from gatelag.schema import FEATURES, LABEL, TYPED_SCHEMA
+from gatelag.operators.scaling import scale_by_own_ranges
+from gatelag.schema import TYPED_SCHEMA
 from gatelag.sources.files import Location
-from gatelag.sources.scratch import materialize
 from gatelag.sources.tables import publish
 from gatelag.sources.versioned import VersionedTable
 from gatelag.sources.year_files import read_year_file, read_years
@@ -35,14 +34,10 @@ def build_training_table(
     target: str | Location,
     class_width: int = DEFAULT_CLASS_WIDTH,
 ) -> DataFrame:
-    """Store the usable records as raw and scaled feature vectors with both labels.
-
-    Scaling needs the ranges first, so the numbers are parked in a narrow table and the text is parsed only once.
-    """
+    """Store the usable records as raw and scaled feature vectors with both labels."""
     check_class_width(class_width)
-    usable = usable_flights(read_years(spark, input_folder, years))
-    flights = materialize(usable.select("line_id", *FEATURES, LABEL), "typed")
-    return publish(training_vectors(flights, FeatureRanges.fit(flights), "line_id", class_width), target)
+    flights = usable_flights(read_years(spark, input_folder, years))
+    return publish(scale_by_own_ranges(flights, "line_id", class_width), target)
 
 
 def quarantine(records: DataFrame, folder: str | Location) -> tuple[DataFrame, DataFrame]:

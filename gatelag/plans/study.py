@@ -2,9 +2,8 @@
 
 A study lives in its output folder::
 
-    options.json          what was asked for
-    runs/                 one entry per start
-    training_table/       usable records: typed, labelled and split
+    prepared/             options.json and the training_table: usable records, typed, labelled and split
+    runs/                 one entry per run
     exploration/<report>  correlations, heatmap, scatter, class_counts
     models/<key>/         model, predictions, preview and result.json
 
@@ -82,9 +81,9 @@ def run_study(
     source = str(Location(spark, input_folder))
     options = StudyOptions(source, list(choose_years(years)), models, check_class_width(class_width), tune)
 
-    record = Location(spark, output_folder) / "options.json"
-    if not record.exists():
-        record.write_json(asdict(options))
+    prepared = Location(spark, output_folder) / "prepared"
+    if not prepared.exists():
+        _prepare(prepared, options)
     study = Study(spark, output_folder)
     if study.options != options:
         raise OptionsChanged(f"{output_folder} holds a study with other options: {study.options}")
@@ -92,19 +91,28 @@ def run_study(
     return study
 
 
+def _prepare(target: Location, options: StudyOptions) -> None:
+    """Read the CSV files, for the only time in a study."""
+    flights = usable_flights(read_years(target.spark, options.input_folder, options.years))
+    table = label_and_split(flights.select("line_id", *NUMERIC_FIELDS), "line_id", options.class_width)
+    with target.staged() as draft:
+        publish(table, draft / "training_table", ["fold"])
+        (draft / "options.json").write_json(asdict(options))
+
+
 class Study:
     """The study in an output folder, finished or not."""
 
     def __init__(self, spark: SparkSession, folder: str | Location):
         self.spark = spark
         self.folder = Location(spark, folder)
-        self.options = StudyOptions(**(self.folder / "options.json").read_json())
+        self.options = StudyOptions(**(self.folder / "prepared/options.json").read_json())
 
     def finished_models(self) -> list[str]:
         return [key for key in self.options.models if (self.folder / "models" / key).exists()]
 
     def training_table(self) -> DataFrame:
-        return self.spark.read.schema(_TRAINING_SCHEMA).parquet(str(self.folder / "training_table"))
+        return self.spark.read.schema(_TRAINING_SCHEMA).parquet(str(self.folder / "prepared/training_table"))
 
     def exploration(self, report: str) -> DataFrame:
         """One of the tables ``correlations``, ``heatmap``, ``scatter`` and ``class_counts``."""
@@ -132,14 +140,12 @@ class Study:
         return small_table(self.spark, rows, f"model string, metric string, value double, {details}")
 
     def advance(self, max_models: int | None = None) -> None:
-        """Make the parts that are still missing. The CSV files are read once, for the training table."""
+        """Make the reports and models that are still missing, side by side."""
         runs = self.folder / "runs"
         run = runs.count_numbered(".json") + 1
         pending = [key for key in self.options.models if key not in self.finished_models()][:max_models]
         runs.numbered(run, ".json").write_json({"application": self.spark.sparkContext.applicationId, "fits": pending})
 
-        if not (self.folder / "training_table").exists():
-            self._prepare()
         flights = self.training_table()
         data = TrainingSet(flights, "line_id", self.options.class_width)
         if pending:
@@ -150,11 +156,6 @@ class Study:
             functools.partial(self._explore, flights),
         )
 
-    def _prepare(self) -> None:
-        records = read_years(self.spark, self.options.input_folder, self.options.years)
-        flights = usable_flights(records).select("line_id", *NUMERIC_FIELDS)
-        publish(label_and_split(flights, "line_id", self.options.class_width), self.folder / "training_table", ["fold"])
-
     def _explore(self, flights: DataFrame) -> None:
         def deliver(report: str, build: Callable[[], DataFrame]) -> None:
             if not (self.folder / "exploration" / report).exists():

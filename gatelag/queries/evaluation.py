@@ -9,7 +9,7 @@ from gatelag.models import diagnostics, linear
 from gatelag.models.catalog import choose_models
 from gatelag.models.least_squares import DEPARTURE_BASELINE, LinearModel
 from gatelag.models.logistic import fit_logistic
-from gatelag.models.scoring import score_table
+from gatelag.models.scoring import predict_stacked, score_table
 from gatelag.models.training import predictors_of, train_models
 from gatelag.models.training_set import TrainingSet
 from gatelag.operators import metrics
@@ -20,7 +20,9 @@ from gatelag.schema import LABEL
 from gatelag.sources.tables import read_table
 
 
-def evaluation_report(spark: SparkSession, data_dir: str, regressors: str = "all", classifiers: str = "all") -> DataFrame:
+def evaluation_report(
+    spark: SparkSession, data_dir: str, regressors: str = "all", classifiers: str = "all"
+) -> DataFrame:
     """Every chosen model's score on the history's test flights, by every metric of its family."""
     keys = choose_models(regressors, classifiers)
     data = stored_training_set(spark, data_dir)
@@ -46,6 +48,13 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.confusion_matrix(predictions, top_class(data.class_width) + 1)
 
 
+def classifier_calibration(spark: SparkSession, data_dir: str, classifiers: str = "all") -> DataFrame:
+    """Whether each classifier's confidence can be taken at its word: test accuracy per tenth of confidence."""
+    keys = choose_models("none", classifiers)
+    data = stored_training_set(spark, data_dir)
+    return metrics.calibration(predict_stacked(data.test, predictors_of(train_models(data, keys))), ["model"])
+
+
 def regressor_as_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 per delay class, when the linear model's test predictions are read as classes."""
     test, model = _tested_linear_model(spark, data_dir)
@@ -67,6 +76,11 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear.feature_ablation(TrainingSet.of(usable_history(spark, data_dir)))
 
 
+def feature_collinearity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature merely repeats the others, which tells whose linear coefficient can be trusted."""
+    return linear.feature_collinearity(usable_history(spark, data_dir))
+
+
 def next_year_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear model tested as it would be used: fitted on all earlier years, predicting the next."""
     return linear.next_year_backtest(usable_history(spark, data_dir))

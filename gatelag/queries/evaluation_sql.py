@@ -52,6 +52,14 @@ errors AS (
     FROM variants JOIN {least_squares("variants WHERE is_train")} USING (fit) GROUP BY fit)
 SELECT *, test_rmse / (SELECT nullif(test_rmse, 0) FROM errors WHERE left_out = 'none') AS test_ratio FROM errors"""
 
+FEATURE_COLLINEARITY = f"""{WITH_HISTORY},
+variants AS (
+    SELECT fit, CASE fit {each("WHEN '{0}' THEN {0}", glue=" ")} END AS arr_delay,
+        {each("if(fit = '{0}', 0, {0}) AS {0}")}
+    FROM history, (SELECT unnest([{each("'{0}'")}]) AS fit))
+SELECT fit AS feature, 1 - avg({_SQUARED_ERROR}) / var_pop(arr_delay) AS r2, 1 / (1 - r2) AS inflation
+FROM variants JOIN {least_squares("variants")} USING (fit) GROUP BY fit"""
+
 NEXT_YEAR_BACKTEST = f"""{WITH_HISTORY},
 published AS (SELECT * FROM history WHERE flight_year BETWEEN 1987 AND 2008),
 earlier AS (SELECT * FROM published JOIN (SELECT DISTINCT flight_year AS fit FROM published) ON flight_year < fit)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gatelag.operators.cleaning import usable_takeoffs
 from gatelag.operators.encoding import CategoryIndex
-from gatelag.operators.scaling import FeatureRanges, training_vectors, unpack_vectors
+from gatelag.operators.scaling import FeatureRanges, scale_by_own_ranges, unpack_vectors
 from gatelag.operators.split import with_split
 from gatelag.queries.inputs import usable_history
 from gatelag.schema import CATEGORY_FIELDS
@@ -38,8 +38,7 @@ def encode_takeoffs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history as a training table: raw and scaled feature vectors, slot by slot, with both labels."""
-    flights = usable_history(spark, data_dir)
-    return unpack_vectors(training_vectors(flights, FeatureRanges.fit(flights)))
+    return unpack_vectors(scale_by_own_ranges(usable_history(spark, data_dir)))
 
 
 def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,10 +28,12 @@ SELECT flight_id, {each("{0}")}, {each("scaled_{0}")}, arr_delay AS regression_l
 
 SCALED_FEATURES = f"SELECT * EXCLUDE (class_label) FROM ({PREPARED_FEATURES})"
 
+_ENDS = "min({0})::DOUBLE AS low_{0}, max({0})::DOUBLE AS high_{0}"
 _CLIPPED = "if(low_{0} = high_{0}, 0.5, least(1, greatest(0, ({0} - low_{0}) / (high_{0} - low_{0})))) AS scaled_{0}"
 
 FEATURES_SCALED_BY_TRAINING = f"""{WITH_HISTORY}
-SELECT flight_id, is_train, {each(_CLIPPED)}, {each("{0} NOT BETWEEN low_{0} AND high_{0}", glue=" OR ")} AS out_of_range
-FROM history, (SELECT {each("min({0})::DOUBLE AS low_{0}, max({0})::DOUBLE AS high_{0}")} FROM history WHERE is_train)"""
+SELECT flight_id, is_train, {each(_CLIPPED)},
+    {each("{0} NOT BETWEEN low_{0} AND high_{0}", glue=" OR ")} AS out_of_range
+FROM history, (SELECT {each(_ENDS)} FROM history WHERE is_train)"""
 
 TRAIN_TEST_SPLIT = f"{WITH_HISTORY} SELECT flight_id, is_train, fold FROM history"

@@ -9,6 +9,9 @@ from collections.abc import Sequence
 
 from gatelag.schema import CLOCK_FIELDS, FEATURES, INTEGER_FIELDS, KEPT_FIELDS, TAKEOFF_FIELDS
 
+# The penalties and smoothings that tuning tries.
+SETTINGS = {"lr": (0.0, 0.1), "nbc": (0.8, 1.0)}
+
 
 def each(template: str, names: Sequence[str] = FEATURES, glue: str = ", ") -> str:
     """``template`` once per name, which stands for ``{0}``."""
@@ -28,7 +31,8 @@ def number(field: str) -> str:
 
 
 def delay_class(delay: str, width: int = 10) -> str:
-    return f"(CASE WHEN {delay} <= 0 THEN 0 WHEN {delay} > 0 THEN floor(least({delay}, 180) / {width}) + 1 END)::INTEGER"
+    late_class = f"floor(least({delay}, 180) / {width}) + 1"
+    return f"(CASE WHEN {delay} <= 0 THEN 0 WHEN {delay} > 0 THEN {late_class} END)::INTEGER"
 
 
 def assessed(source: str, keep: str, fields: Sequence[str] = KEPT_FIELDS, flown: str = "cancelled = '0'") -> str:
@@ -135,10 +139,13 @@ def held_out_scores(model: str, source: str, id_column: str = "flight_id") -> st
     def trial(setting: float, fold: int) -> str:
         train, held_out = f"{source} WHERE fold <> {fold}", f"{source} WHERE fold = {fold}"
         if model == "lr":
-            name, metric, scores = "penalty", "rmse", regression_scores(linear_predictions(train, held_out, setting))
+            name, metric = "penalty", "rmse"
+            scores = regression_scores(linear_predictions(train, held_out, setting))
         else:
-            name, metric, scores = "smoothing", "f1", class_scores(bayes_predictions(train, held_out, id_column, setting))
-        return f"SELECT {setting} AS setting, '{name}={setting}' AS params, value FROM {scores} WHERE metric = '{metric}'"
+            name, metric = "smoothing", "f1"
+            scores = class_scores(bayes_predictions(train, held_out, id_column, setting))
+        columns = f"{setting} AS setting, '{name}={setting}' AS params, value"
+        return f"SELECT {columns} FROM {scores} WHERE metric = '{metric}'"
 
     trials = " UNION ALL ".join(trial(setting, fold) for setting in SETTINGS[model] for fold in range(3))
     return f"(SELECT setting::DOUBLE AS setting, params, avg(value) AS mean_score FROM ({trials}) GROUP BY ALL)"
@@ -150,8 +157,6 @@ def best_setting(model: str, source: str, id_column: str = "flight_id") -> str:
     return f"(SELECT * FROM {held_out_scores(model, source, id_column)} ORDER BY {order}, setting LIMIT 1)"
 
 
-SETTINGS = {"lr": (0.0, 0.1), "nbc": (0.8, 1.0)}
-
 # Opens a statement with ``history``: the usable flights, split and scaled.
 WITH_HISTORY = f"WITH history AS MATERIALIZED {scaled(split(usable('flights', 'flight_id')))}"
 

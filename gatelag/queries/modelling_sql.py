@@ -20,7 +20,8 @@ BAYES_PREDICTIONS = f"{WITH_HISTORY} SELECT * FROM {bayes_predictions(_TRAIN, 'h
 
 PREDICTION_PREVIEW = f"""{WITH_HISTORY},
 shown AS (SELECT * FROM history WHERE NOT is_train ORDER BY flight_id LIMIT 20)
-SELECT 'lr' AS model, flight_id, {each("{0}")}, arr_delay AS label, prediction FROM {linear_predictions(_TRAIN, "shown")}
+SELECT 'lr' AS model, flight_id, {each("{0}")}, arr_delay AS label, prediction
+FROM {linear_predictions(_TRAIN, "shown")}
 UNION ALL SELECT 'nbc', flight_id, {each("{0}")}, shown.class_label, prediction
 FROM {bayes_predictions(_TRAIN, "shown")} JOIN shown USING (flight_id)"""
 

@@ -74,6 +74,11 @@ def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.field_profile(raw_history(spark, data_dir))
 
 
+def clock_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per carrier, how many usable flights have departure clocks that contradict their departure delay."""
+    return profiling.clock_agreement(usable_history(spark, data_dir))
+
+
 def quarantine_flights(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store usable and rejected records apart, and return why each rejected one was."""
     _, rejected = quarantine(raw_history(spark, data_dir), output_folder(spark, output) / "quarantine")

@@ -74,6 +74,12 @@ FIELD_PROFILE = f"""
 SELECT * FROM ({" UNION ALL ".join(map(_profile, RECORD_FIELDS))})
     AS profile(field_name, null_rows, na_rows, distinct_values, unreadable_rows, min_value, max_value)"""
 
+CLOCK_AGREEMENT = f"""{WITH_HISTORY}
+SELECT unique_carrier, count(*) AS n, count(*) FILTER (gap = 0) AS agreeing,
+    count(*) FILTER (gap IN (1, 1439)) AS off_by_a_minute, count(*) FILTER (gap IN (60, 1380)) AS off_by_an_hour,
+    n - agreeing - off_by_a_minute - off_by_an_hour AS off_otherwise
+FROM (SELECT *, abs(dep_time::BIGINT - crs_dep_time - dep_delay) % 1440 AS gap FROM history) GROUP BY 1"""
+
 REJECTED_RECORDS = f"""
 SELECT flight_id, why[1] AS reason, why[2] AS field_name, why[3] AS raw_value
 FROM (SELECT flight_id, CASE

@@ -21,6 +21,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str | Location):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._is_own_temporary = False
 
     def __str__(self) -> str:
         return self.path
@@ -93,6 +94,15 @@ class Location:
         system.mkdirs(path)
         if temporary:
             system.deleteOnExit(path)
+            self._is_own_temporary = True
+
+    def remove_temporary(self) -> None:
+        """Remove, ahead of time, the temporary folder that this very object made. Nothing else can be removed."""
+        if not self._is_own_temporary:
+            raise PermissionError(f"{self} was not made as a temporary folder here")
+        system, path = self._resolve()
+        system.cancelDeleteOnExit(path)
+        system.delete(path, True)
 
     def move_to(self, target: Location) -> None:
         """Give this file or folder a name that is still free."""
@@ -109,7 +119,7 @@ class Location:
         """
         self._require_absent()
         folder, slash, name = self.path.rpartition("/")
-        draft = Location(self.spark, f"{folder}{slash}_draft-{name}-{uuid.uuid4().hex}")
+        draft = Location(self.spark, f"{folder}{slash}.draft-{name}-{uuid.uuid4().hex}")
         yield draft
         draft.move_to(self)
 

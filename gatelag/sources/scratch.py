@@ -33,15 +33,29 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     return folder
 
 
+class ScratchTables:
+    """Intermediate tables. Unlike a cache, they take no executor memory and are not lost with an executor."""
+
+    def __init__(self) -> None:
+        self._made: list[Location] = []
+
+    def store(self, rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Compute ``rows`` once into a new scratch folder and return that table."""
+        spark = rows.sparkSession
+        folder = scratch_folder(spark, purpose)
+        self._made.append(folder)
+        rows.write.partitionBy(*partition_by).parquet(str(folder / "rows"))
+        return spark.read.schema(rows.schema).parquet(str(folder / "rows"))
+
+    def release(self) -> None:
+        """Remove the folders that this object made, for a job that goes on running."""
+        while self._made:
+            self._made.pop().remove_temporary()
+
+
 def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return that table.
-
-    Unlike a cache, it takes no executor memory, needs no releasing and is not lost with an executor.
-    """
-    spark = rows.sparkSession
-    path = str(scratch_folder(spark, purpose) / "rows")
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    """Compute ``rows`` once into a scratch table that lasts as long as the application."""
+    return ScratchTables().store(rows, purpose, partition_by)
 
 
 @contextmanager

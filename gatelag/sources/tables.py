@@ -43,6 +43,27 @@ def publish(rows: DataFrame, target: str | Location, partition_by: Sequence[str]
     return spark.read.schema(rows.schema).parquet(str(target)).select(rows.columns)
 
 
+def publish_batch(rows: DataFrame, table: Location, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+    """Add a stream's micro-batch to a table as a partition of its own, unless it is there already."""
+    partition = table / f"batch_id={batch_id}"
+    if partition.exists():
+        discard_batch(rows)
+    else:
+        publish(rows, partition, partition_by)
+
+
+def discard_batch(rows: DataFrame) -> None:
+    """Compute a micro-batch that is offered a second time and keep nothing. Its state stores expect it to run."""
+    rows.write.format("noop").mode("append").save()
+
+
+def read_batches(table: Location, schema: str) -> DataFrame:
+    """The rows that a stream has appended to a table so far."""
+    if not table.children():
+        return small_table(table.spark, [], schema)
+    return table.spark.read.schema(schema).parquet(str(table)).select(StructType.fromDDL(schema).names)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few known rows, such as coefficients. Passing them as Arrow needs no Python workers."""
     struct = StructType.fromDDL(schema)

@@ -12,7 +12,7 @@ from gatelag.concurrency import run_concurrently
 from gatelag.models.least_squares import LinearModel
 from gatelag.operators.cleaning import assess_takeoffs, usable_flights
 from gatelag.sources.scratch import cached
-from gatelag.sources.versioned import VersionedTable
+from gatelag.sources.versioned import KeyedTable
 from gatelag.streaming.reports import REPORT_KEYS
 from gatelag.streaming.rollup import Rollup
 from gatelag.streaming.runtime import StreamingJob
@@ -40,8 +40,9 @@ class ErrorMonitor(StreamingJob):
         return Rollup(self.folder, schema, ["takeoff_date", "unique_carrier"], measures)
 
     @cached_property
-    def early_reports(self) -> VersionedTable:
-        return VersionedTable(self.spark, self.folder / "early_reports", f"{REPORT_KEYS}, arr_delay int")
+    def early_reports(self) -> KeyedTable:
+        schema = f"{REPORT_KEYS}, arr_delay int"
+        return KeyedTable(self.spark, self.folder / "early_reports", schema, "flight_id", "report_id")
 
     def start(self, takeoffs: DataFrame, reports: DataFrame, model: LinearModel) -> StreamingQuery:
         predicted = model.predict(assess_takeoffs(takeoffs).where("is_usable AND took_off_at IS NOT NULL"))
@@ -63,15 +64,14 @@ class ErrorMonitor(StreamingJob):
     def _match(self, messages: DataFrame, batch_id: int) -> None:
         new_takeoffs = messages.where("report_id IS NULL").select(*_TAKEOFF)
         new_reports = messages.where("report_id IS NOT NULL").select(*_REPORT)
-        waiting = self.early_reports.read().join(new_takeoffs.select("flight_id").distinct(), "flight_id", "left_semi")
         with cached(messages), cached(self.rollup.flights.look_up(messages)) as before:
             takeoffs = before.select(*_TAKEOFF).union(new_takeoffs).dropDuplicates(["flight_id"])
-            reports = before.select(*_REPORT).union(new_reports).union(waiting)
+            reports = before.select(*_REPORT).union(new_reports).union(self.early_reports.look_up(new_takeoffs))
             early = new_reports.distinct().join(takeoffs.select("flight_id"), "flight_id", "left_anti")
             run_concurrently(
                 self.spark,
                 lambda: self.rollup.revise(before, _with_best_match(takeoffs, reports), batch_id),
-                lambda: self.early_reports.append(early, batch_id),
+                lambda: self.early_reports.upsert(early, batch_id),
             )
 
 

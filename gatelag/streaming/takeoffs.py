@@ -14,6 +14,7 @@ from gatelag.operators.cleaning import assess_takeoffs, none_null
 from gatelag.operators.encoding import CategoryIndex
 from gatelag.operators.scaling import FeatureRanges
 from gatelag.schema import columns_of_type
+from gatelag.sources.tables import read_batches
 from gatelag.sources.versioned import KeyedTable
 from gatelag.streaming.runtime import StreamingJob
 
@@ -29,7 +30,7 @@ class TakeoffPredictions(StreamingJob):
 
     def read(self) -> DataFrame:
         schema = "flight_id bigint, took_off_at timestamp, prediction double, predicted_class int"
-        return self.spark.read.schema(schema).parquet(str(self.folder / "predictions"))
+        return read_batches(self.folder / "predictions", schema)
 
 
 class FeatureDrift(StreamingJob):

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from gatelag.functions.labels import delay_class
 from gatelag.operators.cleaning import usable_flights
 from gatelag.schema import LABEL, TYPED_SCHEMA
 from gatelag.sources.files import Location
-from gatelag.sources.versioned import VersionedTable
+from gatelag.sources.tables import publish_batch, read_batches
 from gatelag.sources.year_files import read_year_parts, year_in_path
 from gatelag.sources.years import PUBLISHED_YEARS
 from gatelag.streaming.runtime import StreamingJob
@@ -28,24 +27,21 @@ class YearFileIngest(StreamingJob):
     each batch reads those files in the ordinary way: by their own headers, and split across tasks.
     """
 
-    @cached_property
-    def table(self) -> VersionedTable:
-        schema = f"line_id bigint, file_year int, {TYPED_SCHEMA}, class_label int"
-        return VersionedTable(self.spark, self.folder / "flights", schema, partition_by="file_year")
-
-    def start(self, inbox: str | Location, years: range = PUBLISHED_YEARS, files_per_batch: int = 1000) -> StreamingQuery:
+    def start(
+        self, inbox: str | Location, years: range = PUBLISHED_YEARS, files_per_batch: int = 1000
+    ) -> StreamingQuery:
         reader = self.spark.readStream.format("binaryFile").schema(_FILE_LISTING_SCHEMA)
         files = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).load(str(inbox))
         wanted = files.select("path", year_in_path(F.col("path")).alias("year")).where(F.col("year").isin(*years))
         return self._for_each_batch(wanted, self._ingest)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return read_batches(self.folder / "flights", f"line_id bigint, file_year int, {TYPED_SCHEMA}, class_label int")
 
     def _ingest(self, files: DataFrame, batch_id: int) -> None:
         parts = defaultdict(list)
         for path, year in files.collect():
             parts[year].append(Location(self.spark, path))
         if parts:
-            flights = usable_flights(read_year_parts(self.spark, parts))
-            self.table.append(flights.withColumn("class_label", delay_class(LABEL)), batch_id)
+            flights = usable_flights(read_year_parts(self.spark, parts)).withColumn("class_label", delay_class(LABEL))
+            publish_batch(flights, self.folder / "flights", batch_id, ["file_year"])

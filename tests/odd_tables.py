@@ -95,7 +95,7 @@ def write_odd_tables(folder: Path) -> None:
         "takeoffs": delivered(takeoffs),
         "flight_reports": delivered(reports),
         "year_files": files,
-        "flight_lines": [{"line_id": no, "file_name": name, "line_text": text} for no, (name, text) in enumerate(lines)],
+        "flight_lines": [dict(line_id=no, file_name=name, line_text=text) for no, (name, text) in enumerate(lines)],
     }
     for name, rows in tables.items():
         write_file(folder / f"{name}.parquet", name, draw.sample(rows, len(rows)))

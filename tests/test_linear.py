@@ -26,7 +26,8 @@ def test_the_fit_from_moments_agrees_with_mllib(spark, data_dir, penalty):
 
 
 def test_constant_and_collinear_features_still_give_a_best_fit(spark):
-    flights = typed_flights(spark, 200, distance="500", dep_time="crs_dep_time + dep_delay", arr_delay="2 * dep_delay + 3")
+    formulas = {"distance": "500", "dep_time": "crs_dep_time + dep_delay", "arr_delay": "2 * dep_delay + 3"}
+    flights = typed_flights(spark, 200, **formulas)
     model = linear.fit_flights(flights)
     assert model.coefficients["distance"] == 0
     assert model.predict(flights).selectExpr("max(abs(prediction - arr_delay))").first()[0] < 1e-8

@@ -14,7 +14,7 @@ from gatelag.models.logistic import penalised_coefficients
 from gatelag.models.store import load_models, save_models
 from gatelag.models.training import predictors_of, train_model, train_models
 from gatelag.models.training_set import TEST, NoTrainingRows, TrainingSet
-from gatelag.operators.metrics import confusion_matrix
+from gatelag.operators.metrics import calibration, confusion_matrix
 from gatelag.queries import evaluation
 from gatelag.queries.inputs import stored_training_set
 from gatelag.schema import FEATURES
@@ -60,7 +60,8 @@ def test_models_are_chosen_by_family():
 @pytest.mark.parametrize("key", TREE_REGRESSORS)
 def test_regressors_nearly_halve_the_error_of_guessing_the_mean(scored, key):
     train, test = scored[scored.is_train], scored[~scored.is_train]
-    error, baseline = ((test.arr_delay - guess).abs().mean() for guess in (test[f"{key}_delay"], train.arr_delay.mean()))
+    error = (test.arr_delay - test[f"{key}_delay"]).abs().mean()
+    baseline = (test.arr_delay - train.arr_delay.mean()).abs().mean()
     assert error <= 0.55 * baseline
 
 
@@ -102,7 +103,8 @@ def test_trees_grown_from_cells_equal_those_grown_from_flights(data, monkeypatch
     monkeypatch.setattr(trees, "TREES", 3)
     from_cells = MODELS[key].fit(data, depth=3, bins=4)
     binned = from_cells.with_features(data.train)
-    assert rows_of(data.cells(4).select("weight")) == rows_of(binned.groupBy("fold", "features").count().select("count"))
+    cell_sizes = binned.groupBy("fold", "features").count().select("count")
+    assert rows_of(data.cells(4).select("weight")) == rows_of(cell_sizes)
 
     ours = from_cells.predict_from_features(binned).selectExpr("features", "prediction AS ours")
     both = estimator().fit(binned).transform(ours)
@@ -147,13 +149,23 @@ def test_the_confusion_matrix_has_every_cell(data, models, scored):
     ]
 
 
+def test_calibration_is_accuracy_by_tenth_of_confidence(data, models):
+    predictions = scoring.predict_stacked(data.test, {key: models[key].predictor for key in ("mlr", "dtc")})
+    rows = predictions.drop("probabilities").toPandas().eval("hit = label == prediction")
+    bands = rows.groupby(["model", np.floor(rows.confidence * 10).clip(upper=9).rename("band") / 10])
+    expected = bands.agg(n=("hit", "size"), confidence=("confidence", "mean"), accuracy=("hit", "mean")).reset_index()
+    found = calibration(predictions, ["model"]).orderBy("model", "confidence_from").toPandas()
+    assert found.iloc[:, 1:].to_numpy() == pytest.approx(expected.iloc[:, 1:].to_numpy())
+
+
 def test_the_departure_delay_matters_most_to_every_tree_model(spark, models):
     tree_models = {key: models[key].predictor for key in (*TREE_REGRESSORS, "dtc", "rfc")}
-    for _, ranking in inspection.feature_importances(spark, tree_models).toPandas().groupby("model"):
+    for key, ranking in inspection.feature_importances(spark, tree_models).toPandas().groupby("model"):
         assert ranking.importance.sum() == pytest.approx(1)
         assert ranking.importance_rank.tolist() == [1, 2, 3, 4, 5, 6, 7]
         assert ranking.importance.is_monotonic_decreasing
         assert ranking.feature.iloc[0] == "dep_delay"
+        assert key == "gbtr" or ranking.importance.iloc[0] > 0.5
 
 
 @pytest.mark.parametrize("key", TREE_REGRESSORS)

@@ -35,6 +35,10 @@ SUMMARIES = [
 JIT_LIMIT_BYTES = 8000
 
 
+def longest_method(generated: str) -> int:
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", generated)))
+
+
 @pytest.fixture
 def explain(capsys):
     def explained(result, mode: str) -> str:
@@ -53,7 +57,7 @@ def test_one_compiled_scan_and_no_python_per_flight(spark, tiny_dir, explain, qu
     assert plan.count("FileScan") == 1
     assert not re.search("EvalPython|CartesianProduct|NestedLoop", plan)
     assert ("Exchange" in plan) == ("partial_" in plan) == (query in SUMMARIES)
-    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", explain(result, "codegen")))) < JIT_LIMIT_BYTES
+    assert longest_method(explain(result, "codegen")) < JIT_LIMIT_BYTES
 
 
 def test_cleaning_reaches_the_scan_and_parses_each_field_once(spark, tiny_dir, explain):
@@ -64,6 +68,8 @@ def test_cleaning_reaches_the_scan_and_parses_each_field_once(spark, tiny_dir, e
 
 
 def test_flights_are_not_shuffled_to_meet_a_small_index(spark, tiny_dir, explain):
-    plan = explain(features.one_hot_encode(spark, tiny_dir), "simple")
+    result = features.one_hot_encode(spark, tiny_dir)
+    plan = explain(result, "simple")
+    assert longest_method(explain(result, "codegen")) < JIT_LIMIT_BYTES
     assert "BroadcastHashJoin" in plan
     assert "Exchange hashpartitioning" not in plan

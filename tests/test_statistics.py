@@ -86,7 +86,9 @@ def test_the_scatter_sample_is_full_sized_and_representative(spark, tables, hist
     assert len(sample) == sample.flight_id.nunique() == len(sample.merge(history)) == min(len(history), 10_000)
     assert sample.weight.sum() == pytest.approx(len(history))
     for column in ("flight_id", "flight_year", "arr_delay", "dep_delay"):
-        shares = [np.searchsorted(np.sort(rows[column]), history[column], "right") / len(rows) for rows in (sample, history)]
+        shares = [
+            np.searchsorted(np.sort(rows[column]), history[column], "right") / len(rows) for rows in (sample, history)
+        ]
         assert np.abs(shares[0] - shares[1]).max() < 0.03
 
 
@@ -111,7 +113,8 @@ def test_frequent_categories_are_all_found(spark, tables, history):
     assert set(found.total_rows) == {total}
     for field in CATEGORY_FIELDS:
         exact, estimates = history[field].value_counts(), found[found.field_name == field].set_index("category_value")
-        assert set(exact[exact >= 0.005 * total].index) <= set(estimates.index) <= set(exact[exact >= 0.004 * total].index)
+        required, allowed = (set(exact[exact >= share * total].index) for share in (0.005, 0.004))
+        assert required <= set(estimates.index) <= allowed
         assert ((estimates.estimate - exact[estimates.index]).abs() <= 0.001 * total).all()
 
 
@@ -131,7 +134,8 @@ def test_sketches_hold_their_bounds_once_they_overflow_and_are_merged(spark, mon
 
 def test_error_bands_lie_at_their_ranks(spark, tables):
     tested = linear_predictions("history WHERE is_train", "history WHERE NOT is_train")
-    errors = connect(tables).sql(f"{WITH_HISTORY} SELECT unique_carrier, arr_delay - prediction AS e FROM {tested}").df()
+    statement = f"{WITH_HISTORY} SELECT unique_carrier, arr_delay - prediction AS e FROM {tested}"
+    errors = connect(tables).sql(statement).df()
     bands = evaluation.error_quantiles(spark, tables).collect()
     assert {band.unique_carrier for band in bands} == set(errors.unique_carrier)
     for carrier, n, *quantiles in bands:

@@ -6,8 +6,9 @@ import time
 import pytest
 
 from gatelag.concurrency import computed_once, map_concurrently
+from gatelag.sources import versioned
 from gatelag.sources.files import Location
-from gatelag.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
+from gatelag.sources.scratch import SHARED_FOLDER_SETTING, ScratchTables, materialize, shared_folder
 from gatelag.sources.tables import publish, small_table
 from gatelag.sources.versioned import KeyedTable, VersionedTable
 from tests.support import crash_before_publishing, rows_of
@@ -76,12 +77,35 @@ def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path):
     for batch_id, rows in enumerate([[(1, 1), (2, 1)], [(2, 2), (3, 2)], [(1, 3)], [(3, None)]]):
         for _ in range(2):
             table.upsert(small_table(spark, rows, SCHEMA), batch_id)
-    assert len(table.storage.folders()) == 2
+        assert len(table.storage.folders()) <= 2
     assert rows_of(table.read()) == [(1, 3), (2, 2), (3, None)]
     assert rows_of(table.read(after_batch=1)) == [(1, 3), (3, None)]
     assert rows_of(table.look_up(small_table(spark, [[2], [2], [9]], "key bigint"))) == [(2, 2)]
 
 
+def test_a_look_up_in_a_large_table_tells_parquet_what_to_skip(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(versioned, "_SKIPPING_PAYS_BYTES", 0)
+    table = KeyedTable(spark, tmp_path, SCHEMA, "key")
+    table.upsert(spark.range(-500, 500).selectExpr("id * 9000000000000001 AS key", "2008 AS year"), 0)
+    for numbers in ([], [7], [-500, 0, 1, 2, 499]):
+        wanted = [(number * 9000000000000001, 2008) for number in numbers]
+        found = table.look_up(small_table(spark, wanted, SCHEMA))
+        assert rows_of(found) == wanted
+    found.explain("formatted")
+    assert "Or(And(GreaterThanOrEqual(key," in capsys.readouterr().out
+
+
+def test_only_scratch_folders_of_our_own_making_can_be_removed(spark, tmp_path):
+    scratch = ScratchTables()
+    (file,) = scratch.store(spark.range(3, numPartitions=1), "test").inputFiles()
+    scratch.release()
+    assert not Location(spark, file).exists()
+    with pytest.raises(PermissionError):
+        Location(spark, tmp_path).remove_temporary()
+    with pytest.raises(FileExistsError):
+        Location(spark, tmp_path).make_folder(temporary=True)
+
+
 def test_concurrent_steps_share_one_computation_and_the_job_group(spark):
     class Summary:
         computations = 0

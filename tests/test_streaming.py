@@ -10,6 +10,7 @@ import pytest
 from gatelag.models.catalog import grid
 from gatelag.models.least_squares import DEPARTURE_BASELINE
 from gatelag.models.linear import fit_flights
+from gatelag.models.registry import ModelRegistry
 from gatelag.operators.cleaning import usable_flights
 from gatelag.queries import replays
 from gatelag.queries.inputs_sql import TAKEOFFS
@@ -18,11 +19,22 @@ from gatelag.sources.tables import read_feed
 from gatelag.streaming.error_monitor import ErrorMonitor
 from gatelag.streaming.refit import LinearRefit
 from gatelag.streaming.reports import DailyClassCounts, LatestReports
-from gatelag.streaming.retraining import LiveScoring, ModelRegistry, Retraining, RetrainingPolicy
+from gatelag.streaming.retraining import LiveScoring, Retraining, RetrainingPolicy
 from gatelag.streaming.runtime import StreamSettings
 from gatelag.streaming.takeoffs import TakeoffPredictions
 from gatelag.streaming.year_files import YearFileIngest
-from tests.support import at, connect, crash_before_publishing, frame, record, report, rows_of, takeoff, write_csv, write_file
+from tests.support import (
+    at,
+    connect,
+    crash_before_publishing,
+    frame,
+    record,
+    report,
+    rows_of,
+    takeoff,
+    write_csv,
+    write_file,
+)
 
 CATCH_UP = StreamSettings({"availableNow": True}, state_partitions=2)
 
@@ -146,7 +158,7 @@ def test_year_files_are_read_by_their_own_headers_as_they_arrive(spark, tmp_path
     finish(job.start(inbox))
     write_csv(inbox / "2008.csv" / "part one", [record(0, arr_delay="-4")] * 2, RECORD_FIELDS[::-1])
     write_csv(inbox / "2009.csv", [record(0)], RECORD_FIELDS[:5])
-    with crash_before_publishing("manifests"):
+    with crash_before_publishing("batch_id=1"):
         finish(job.start(inbox))
     finish(job.start(inbox))
     stored = job.read().select("file_year", "arr_delay", "class_label")

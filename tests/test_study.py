@@ -41,7 +41,9 @@ def test_a_study_delivers_all_its_parts(spark, files, tmp_path):
     assert rows_of(study.previews().select("model", "line_id")) == [(m, no) for m in ("lr", "nbc") for no in first_ids]
 
 
-@pytest.mark.parametrize("mistake", [{"regressors": "svm"}, {"classifiers": "lr"}, {"class_width": 0}, {"years": "2012"}])
+@pytest.mark.parametrize(
+    "mistake", [{"regressors": "svm"}, {"classifiers": "lr"}, {"class_width": 0}, {"years": "2012"}]
+)
 def test_bad_options_are_rejected_before_anything_is_read_or_written(spark, tmp_path, mistake):
     with pytest.raises(ValueError):
         run_study(spark, tmp_path / "absent", tmp_path / "study", **{"years": "2008", **mistake})
@@ -57,7 +59,7 @@ def test_a_restart_keeps_finished_work_and_redoes_half_written_work(spark, files
     def run(**options):
         return run_study(spark, files, tmp_path, "2008", "lr", "nbc", **options)
 
-    with crash_before_publishing("training_table"):
+    with crash_before_publishing("options.json"):
         run()
     first_scores = rows_of(run(max_models=1).scores())
     monkeypatch.setattr(study_module, "read_years", lambda *_: pytest.fail("the files were read again"))
@@ -67,7 +69,7 @@ def test_a_restart_keeps_finished_work_and_redoes_half_written_work(spark, files
 
     scores = run().scores()
     assert rows_of(scores.where("model = 'lr'")) == first_scores
-    assert set(rows_of(scores.select("model", "fitted_in_run"))) == {("lr", 2), ("nbc", 4)}
+    assert set(rows_of(scores.select("model", "fitted_in_run"))) == {("lr", 1), ("nbc", 3)}
     with pytest.raises(OptionsChanged):
         run(class_width=5)
 

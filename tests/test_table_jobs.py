@@ -29,7 +29,8 @@ def test_the_training_table_holds_vectors_and_both_labels(spark, tmp_path):
     write_csv(tmp_path / "in" / "1999.csv", [*delays(0, 30, 120), record(0, cancelled="1")])
     ingest.build_training_table(spark, tmp_path / "in", "1999", tmp_path / "table", class_width=60)
     rows = spark.read.parquet(str(tmp_path / "table")).orderBy("regression_label").collect()
-    assert [(row.features[4], row.features[5], row.class_label) for row in rows] == [(0, 0.5, 0), (0.25, 0.5, 1), (1, 0.5, 3)]
+    scaled = [(row.features[4], row.features[5], row.class_label) for row in rows]
+    assert scaled == [(0, 0.5, 0), (0.25, 0.5, 1), (1, 0.5, 3)]
     assert rows[1].raw_features.toArray().tolist() == [575, 570, 660, 90, 30, 400, 11]
 
 

@@ -64,7 +64,8 @@ def test_fields_are_found_by_header_name(spark, tmp_path):
 def test_one_large_file_is_split_and_its_records_get_distinct_repeatable_ids(spark, tmp_path):
     write_csv(tmp_path / "2008.csv", [USABLE_RECORD] * 2000)
     with session_setting(spark, "spark.sql.files.maxPartitionBytes", "20000"):
-        first, second = (read_years(spark, tmp_path, "2008").selectExpr("line_id", "spark_partition_id()") for _ in "12")
+        scans = [read_years(spark, tmp_path, "2008") for _ in range(2)]
+        first, second = (scan.selectExpr("line_id", "spark_partition_id()") for scan in scans)
         ids, tasks = zip(*rows_of(first))
         assert rows_of(first) == rows_of(second)
     assert len(set(ids)) == 2000
