@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from gatelag.models.linear import COEFFICIENT_COLUMNS
 from gatelag.models.predictor import MLlibPredictor, class_position
 from gatelag.models.training_set import Folds, TrainingSet
-from gatelag.operators.scaling import feature_vector
 from gatelag.operators.split import FOLDS
 from gatelag.schema import columns_of_type
 from gatelag.sources.tables import small_table
@@ -24,7 +23,7 @@ def fit_logistic(
     classes = data.classes(folds)
     estimator = LogisticRegression(family="multinomial", regParam=penalty, maxIter=iterations)
     with data.for_iteration(folds) as rows:
-        model = estimator.fit(rows.select(class_position(classes), feature_vector().alias("features")))
+        model = estimator.fit(rows.select(class_position(classes), "features"))
     return MLlibPredictor(model, classes)
 
 

@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatelag.models.least_squares import LinearModel
-from gatelag.models.training_set import BIN_COLUMNS
-from gatelag.operators.binning import FeatureBins
+from gatelag.operators.binning import BIN_COLUMNS, FeatureBins
 from gatelag.operators.scaling import FeatureRanges, feature_vector
 from gatelag.schema import FEATURES
 
@@ -42,7 +41,7 @@ class MLlibPredictor:
     def with_features(self, flights: DataFrame) -> DataFrame:
         """Add the vector ``features`` as the model reads it."""
         if self.bins:
-            binned = self.bins.with_bin_numbers(flights, BIN_COLUMNS)
+            binned = self.bins.with_bin_numbers(flights)
             return binned.withColumn("features", feature_vector(BIN_COLUMNS)).drop(*BIN_COLUMNS)
         return flights.withColumn("features", feature_vector(self.scaling.scaled() if self.scaling else FEATURES))
 

@@ -12,15 +12,14 @@ from pyspark.sql import functions as F
 
 from gatelag.concurrency import computed_once
 from gatelag.functions.labels import DEFAULT_CLASS_WIDTH, delay_class
-from gatelag.operators.binning import FeatureBins
+from gatelag.operators.binning import BIN_COLUMNS, FeatureBins
 from gatelag.operators.moments import Moments, collect_moments_by
-from gatelag.operators.scaling import FeatureRanges
+from gatelag.operators.scaling import FeatureRanges, feature_vector
 from gatelag.operators.split import FOLDS, TRAIN_PERCENT, with_split
 from gatelag.schema import FEATURES, LABEL
 from gatelag.sources.scratch import ScratchTables
 
 MODEL_FIELDS = (*FEATURES, LABEL)
-BIN_COLUMNS = tuple(f"{name}_bin" for name in FEATURES)
 
 # About as many rows as make one task of an iterative fit worth starting.
 _ROWS_PER_TASK = 40_000
@@ -88,7 +87,7 @@ class TrainingSet:
 
     @contextmanager
     def for_iteration(self, folds: Folds) -> Iterator[DataFrame]:
-        """The rows of ``folds``, laid out for a fit that passes over them many times.
+        """The ``features`` and both labels of the rows in ``folds``, for a fit that passes over them many times.
 
         MLlib caches a copy of them for every such fit, so concurrent fits take turns as far as memory requires.
         """
@@ -134,14 +133,19 @@ class TrainingSet:
 
     @computed_once
     def cells(self, n_bins: int, *keys: str) -> DataFrame:
-        """The training flights merged by fold, ``keys`` and bins: their number (``weight``) and ``mean_delay``.
+        """The training flights merged by fold, ``keys`` and binned ``features``, with ``weight`` and ``mean_delay``.
 
         A tree cannot tell the flights of one cell apart, so it grows alike from one weighted row per cell. The
         number of cells is bounded by the bins, however many flights there are.
         """
-        binned = self.bins(n_bins).with_bin_numbers(self.train, BIN_COLUMNS)
-        cells = binned.groupBy("fold", *keys, *[F.expr(f"int({name}) AS {name}") for name in BIN_COLUMNS])
-        return self._scratch.store(cells.agg(F.count("*").alias("weight"), F.avg(LABEL).alias("mean_delay")), "cells")
+        cells = (
+            self.bins(n_bins)
+            .with_bin_numbers(self.train)
+            .groupBy("fold", *keys, *[F.expr(f"int({name}) AS {name}") for name in BIN_COLUMNS])
+            .agg(F.count("*").alias("weight"), F.avg(LABEL).alias("mean_delay"))
+            .select("fold", *keys, feature_vector(BIN_COLUMNS).alias("features"), "weight", "mean_delay")
+        )
+        return self._scratch.store(cells, "cells")
 
     @computed_once
     def _evenly_spread(self) -> DataFrame:
@@ -149,11 +153,12 @@ class TrainingSet:
 
         Otherwise the cost of starting tasks would outweigh their work, or one task would do nearly all of it.
         """
+        columns = ["fold", feature_vector().alias("features"), LABEL, "class_label"]
         tasks = math.ceil(self.count() / _ROWS_PER_TASK)
         if tasks > self.spark.sparkContext.defaultParallelism:
-            return self.train
+            return self.train.select(columns)
         dealt = self.train.repartition(tasks, self.id_column).sortWithinPartitions(self.id_column)
-        return self._scratch.store(dealt, "spread")
+        return self._scratch.store(dealt.select(columns), "spread")
 
     @computed_once
     def _turns(self) -> threading.Semaphore:

@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatelag.models.predictor import MLlibPredictor, class_position
-from gatelag.models.training_set import BIN_COLUMNS, Folds, TrainingSet
+from gatelag.models.training_set import Folds, TrainingSet
 from gatelag.operators.binning import DEFAULT_BINS, FeatureBins
-from gatelag.operators.scaling import feature_vector
 from gatelag.operators.split import FOLDS, SEED
 from gatelag.schema import LABEL
 
@@ -56,7 +55,7 @@ def grow_class_tree(
     cells: DataFrame, bins: FeatureBins, classes: tuple[int, ...], depth: int = DEFAULT_DEPTH
 ) -> MLlibPredictor:
     """The Gini tree for cells whose ``class_label`` is one of ``classes``."""
-    examples = cells.select(class_position(classes), "weight", feature_vector(BIN_COLUMNS).alias("features"))
+    examples = cells.select(class_position(classes), "weight", "features")
     most_bins = max(len(edges) + 1 for edges in bins.edges)
     estimator = DecisionTreeClassifier(maxDepth=depth, maxBins=most_bins, weightCol="weight", seed=SEED)
     return MLlibPredictor(estimator.fit(examples), classes, bins)
@@ -68,7 +67,7 @@ def fit_forest_regressor(
     """The mean of twenty bootstrapped trees that weigh three random features per split."""
     estimator = RandomForestRegressor(**_forest_shape(data.count(folds), depth, bins))
     with data.for_iteration(folds) as rows:
-        model = estimator.fit(rows.select(F.col(LABEL).alias("label"), feature_vector().alias("features")))
+        model = estimator.fit(rows.select(F.col(LABEL).alias("label"), "features"))
     return MLlibPredictor(model)
 
 
@@ -79,7 +78,7 @@ def fit_forest_classifier(
     classes = data.classes(folds)
     estimator = RandomForestClassifier(**_forest_shape(data.count(folds), depth, bins))
     with data.for_iteration(folds) as rows:
-        model = estimator.fit(rows.select(class_position(classes), feature_vector().alias("features")))
+        model = estimator.fit(rows.select(class_position(classes), "features"))
     return MLlibPredictor(model, classes)
 
 
@@ -90,4 +89,4 @@ def _forest_shape(rows: int, depth: int, bins: int) -> dict:
 
 def _mean_delays(data: TrainingSet, folds: Folds, bins: int) -> DataFrame:
     cells = data.cells(bins).where(F.col("fold").isin(*folds))
-    return cells.select(F.col("mean_delay").alias("label"), "weight", feature_vector(BIN_COLUMNS).alias("features"))
+    return cells.select(F.col("mean_delay").alias("label"), "weight", "features")

@@ -14,6 +14,7 @@ from gatelag.operators.counting import value_counts
 from gatelag.schema import FEATURES
 
 DEFAULT_BINS = 32
+BIN_COLUMNS = tuple(f"{name}_bin" for name in FEATURES)
 
 
 def quantile_edges(flights: DataFrame, bins: int = DEFAULT_BINS, fields: Sequence[str] = FEATURES) -> DataFrame:
@@ -65,7 +66,7 @@ class FeatureBins:
         found = quantile_edges(flights, bins).collect()
         return cls(tuple(tuple(sorted({row.edge for row in found if row.feature == name})) for name in FEATURES))
 
-    def with_bin_numbers(self, flights: DataFrame, names: Sequence[str]) -> DataFrame:
-        """Add each feature's bin number as a column with the given name."""
+    def with_bin_numbers(self, flights: DataFrame) -> DataFrame:
+        """Add each feature's bin number as ``<feature>_bin``."""
         splits = [[-math.inf, *[edge + 0.5 for edge in edges], math.inf] for edges in self.edges]
-        return Bucketizer(splitsArray=splits, inputCols=list(FEATURES), outputCols=list(names)).transform(flights)
+        return Bucketizer(splitsArray=splits, inputCols=list(FEATURES), outputCols=list(BIN_COLUMNS)).transform(flights)

@@ -16,6 +16,7 @@ from gatelag.operators.cleaning import assess_records, usable_takeoffs
 from gatelag.operators.reports import latest_reports
 from gatelag.schema import FEATURES, LABEL
 from gatelag.sources.files import Location
+from gatelag.sources.scratch import cached
 from gatelag.sources.tables import publish
 
 
@@ -30,8 +31,8 @@ def fit_and_save(
 ) -> None:
     """Fit the chosen models on usable flights, by default on all of them, and save each with its feature ranges."""
     keys = choose_models(regressors, classifiers)
-    data = TrainingSet.of(flights, class_width=class_width, train_percent=train_percent).stored()
-    save_models(flights.sparkSession, train_models(data, keys, tune), model_folder)
+    with TrainingSet.of(flights, class_width=class_width, train_percent=train_percent).stored() as data:
+        save_models(flights.sparkSession, train_models(data, keys, tune), model_folder)
 
 
 def score_takeoffs(takeoffs: DataFrame, model_folder: str | Location, target: str | Location) -> DataFrame:
@@ -56,4 +57,5 @@ def evaluate_on_new_reports(reports: DataFrame, history: DataFrame, model_folder
     # The semi-join lets Spark thin out the history's ids at the scan, which an anti-join against them would not.
     known = history.select("flight_id").join(reports.select("flight_id").distinct(), "flight_id", "left_semi")
     new_flights = latest_reports(assessed).where("is_usable").join(known, "flight_id", "left_anti")
-    return score_table(new_flights.withColumn("class_label", delay_class(LABEL, widths.pop())), predictors_of(models))
+    with cached(new_flights.withColumn("class_label", delay_class(LABEL, widths.pop()))) as labelled:
+        return score_table(labelled, predictors_of(models))

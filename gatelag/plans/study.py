@@ -147,14 +147,12 @@ class Study:
         runs.numbered(run, ".json").write_json({"application": self.spark.sparkContext.applicationId, "fits": pending})
 
         flights = self.training_table()
-        data = TrainingSet(flights, "line_id", self.options.class_width)
-        if pending:
-            log.info("Run %d fits %s on %d records", run, ", ".join(pending), data.require_rows())
-        run_concurrently(
-            self.spark,
-            *[functools.partial(self._finish_model, data, key, run) for key in pending],
-            functools.partial(self._explore, flights),
-        )
+        with TrainingSet(flights, "line_id", self.options.class_width) as data:
+            if pending:
+                train_rows = data.require_rows()
+                log.info("Run %d fits %s on %d records", run, ", ".join(pending), train_rows)
+            fits = [functools.partial(self._finish_model, data, key, run) for key in pending]
+            run_concurrently(self.spark, *fits, functools.partial(self._explore, flights))
 
     def _explore(self, flights: DataFrame) -> None:
         def deliver(report: str, build: Callable[[], DataFrame]) -> None:

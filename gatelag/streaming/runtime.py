@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -19,6 +20,7 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_LAUNCHING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -59,13 +61,16 @@ class StreamingJob:
         return self._launch(stream.writeStream.outputMode(output_mode).foreachBatch(handle))
 
     def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
-        conf = self.spark.conf
-        overrides = {name: value for name, value in _STATE_DEFAULTS.items() if conf.get(name, None) is None}
-        if self.settings.state_partitions:
-            overrides["spark.sql.shuffle.partitions"] = str(self.settings.state_partitions)
+        writer = writer.trigger(**self.settings.trigger).option("checkpointLocation", str(self.folder / "checkpoint"))
         # A query copies the session's settings as it starts, so they need to hold only for that moment.
-        with _session_settings(self.spark, overrides):
-            return writer.trigger(**self.settings.trigger).start(checkpointLocation=str(self.folder / "checkpoint"))
+        with _LAUNCHING, _session_settings(self.spark, self._state_settings()):
+            return writer.start()
+
+    def _state_settings(self) -> dict[str, str]:
+        settings = {name: self.spark.conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
+        if self.settings.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.settings.state_partitions)
+        return settings
 
 
 @contextmanager

@@ -92,6 +92,6 @@ def test_edges_are_exact_across_the_whole_integer_range(spark):
 
 
 def test_an_edge_belongs_to_the_bin_below_it(spark):
-    bins, names = FeatureBins(((0, 10),) * len(FEATURES)), [f"bin{no}" for no in range(len(FEATURES))]
+    bins = FeatureBins(((0, 10),) * len(FEATURES))
     rows = small_table(spark, [[-1], [0], [1], [10], [11]], "x int").selectExpr(*[f"x AS {name}" for name in FEATURES])
-    assert rows_of(bins.with_bin_numbers(rows, names).select("bin0")) == [(0,), (0,), (1,), (1,), (2,)]
+    assert rows_of(bins.with_bin_numbers(rows).select("distance_bin")) == [(0,), (0,), (1,), (1,), (2,)]
