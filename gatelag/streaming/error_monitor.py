@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from contextlib import ExitStack
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gatelag.concurrency import run_concurrently
+from gatelag.functions.times import MICROS_PER_DAY, utc_date
 from gatelag.models.least_squares import LinearModel
 from gatelag.operators.cleaning import assess_takeoffs, usable_flights
+from gatelag.operators.joins import salted_join
 from gatelag.sources.scratch import cached
 from gatelag.sources.versioned import KeyedTable
 from gatelag.streaming.reports import REPORT_KEYS
@@ -19,7 +22,6 @@ from gatelag.streaming.runtime import StreamingJob
 
 _TAKEOFF = ("flight_id", "took_off_at", "unique_carrier", "prediction")
 _REPORT = ("flight_id", "report_id", "reported_at", "arr_delay")
-_MICROS_PER_DAY = 24 * 60 * 60 * 10**6
 # Errors are summed as decimals, so that taking one out again leaves no rounding residue behind.
 _ERROR_TYPE = "decimal(38, 12)"
 
@@ -61,36 +63,40 @@ class ErrorMonitor(StreamingJob):
             "sqrt(try_divide(double(squared_error), n_matched)) AS rmse",
         )
 
-    def _match(self, messages: DataFrame, batch_id: int) -> None:
-        new_takeoffs = messages.where("report_id IS NULL").select(*_TAKEOFF)
-        new_reports = messages.where("report_id IS NOT NULL").select(*_REPORT)
-        with cached(messages), cached(self.rollup.flights.look_up(messages)) as before:
-            takeoffs = before.select(*_TAKEOFF).union(new_takeoffs).dropDuplicates(["flight_id"])
-            reports = before.select(*_REPORT).union(new_reports).union(self.early_reports.look_up(new_takeoffs))
-            early = new_reports.distinct().join(takeoffs.select("flight_id"), "flight_id", "left_anti")
+    def _match(self, batch: DataFrame, batch_id: int) -> None:
+        with ExitStack() as stack:
+
+            def keep(rows: DataFrame) -> DataFrame:
+                return stack.enter_context(cached(rows))
+
+            messages = keep(batch.distinct())
+            new_takeoffs, new_reports = messages.where("report_id IS NULL"), messages.where("report_id IS NOT NULL")
+            before = keep(self.rollup.flights.look_up(messages))
+            takeoffs = before.select(*_TAKEOFF).union(new_takeoffs.select(*_TAKEOFF)).dropDuplicates(["flight_id"])
+            candidates = [before.where("n_matched = 1"), new_reports, self.early_reports.look_up(new_takeoffs)]
+            reports = reduce(DataFrame.union, [rows.select(*_REPORT) for rows in candidates])
+            timed = keep(salted_join(reports, takeoffs["flight_id", "took_off_at"], "flight_id", ["report_id"], "left"))
             run_concurrently(
                 self.spark,
-                lambda: self.rollup.revise(before, _with_best_match(takeoffs, reports), batch_id),
-                lambda: self.early_reports.upsert(early, batch_id),
+                lambda: self.rollup.revise(before, _with_best_match(takeoffs, timed), batch_id),
+                lambda: self.early_reports.upsert(timed.where("took_off_at IS NULL"), batch_id),
             )
 
 
-def _with_best_match(takeoffs: DataFrame, reports: DataFrame) -> DataFrame:
-    """One row per takeoff, with its match among ``reports`` and what it adds to the totals."""
+def _with_best_match(takeoffs: DataFrame, timed_reports: DataFrame) -> DataFrame:
+    """One row per takeoff, with its match among the reports and what it adds to the totals."""
     matches = (
-        reports.join(takeoffs.select("flight_id", "took_off_at"), "flight_id")
-        .where(f"unix_micros(reported_at) - unix_micros(took_off_at) BETWEEN 0 AND {_MICROS_PER_DAY}")
+        timed_reports.where(f"unix_micros(reported_at) - unix_micros(took_off_at) BETWEEN 0 AND {MICROS_PER_DAY}")
         .groupBy("flight_id")
         .agg(F.min(F.struct("reported_at", "report_id", "arr_delay")).alias("match"))
     )
-    micros = "unix_micros(took_off_at)"
-    utc_day = f"int(({micros} - pmod({micros}, {_MICROS_PER_DAY})) DIV {_MICROS_PER_DAY})"
-    return takeoffs.join(matches, "flight_id", "left").selectExpr(
+    error = F.col("prediction") - F.col("match.arr_delay")
+    return takeoffs.join(matches, "flight_id", "left").select(
         *_TAKEOFF,
         "match.*",
-        f"date_from_unix_date({utc_day}) AS takeoff_date",
-        "1L AS n_takeoffs",
-        "bigint(match IS NOT NULL) AS n_matched",
-        f"CAST(prediction - match.arr_delay AS {_ERROR_TYPE}) AS error",
-        f"CAST(pow(prediction - match.arr_delay, 2) AS {_ERROR_TYPE}) AS squared_error",
+        utc_date("took_off_at").alias("takeoff_date"),
+        F.lit(1).alias("n_takeoffs"),
+        F.isnotnull("match").cast("int").alias("n_matched"),
+        error.cast(_ERROR_TYPE).alias("error"),
+        (error * error).cast(_ERROR_TYPE).alias("squared_error"),
     )

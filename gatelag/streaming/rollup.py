@@ -1,4 +1,4 @@
-"""Totals over flights that stay right when a flight is revised."""
+"""Totals that a stream keeps current."""
 
 from __future__ import annotations
 
@@ -13,19 +13,39 @@ from gatelag.sources.scratch import cached
 from gatelag.sources.versioned import KeyedTable, VersionedTable
 
 
-class Rollup:
-    """One row per ``flight_id`` in ``flights``, and the sums of its ``measures`` per group in ``totals``.
+class RunningTotals:
+    """The sums of ``measures`` per group, for entries with the given schema.
 
-    A streaming aggregation can only add. Here a revised flight's old row is taken out of its group as the new
-    one is put in. The first measure counts the flights, and a group goes when that count falls to 0.
+    The first measure counts the entries, and a group goes when that count falls to 0.
     """
 
     def __init__(self, folder: Location, schema: str, groups: Sequence[str], measures: Sequence[str]):
         self.groups, self.measures = list(groups), list(measures)
         columns = StructType.fromDDL(schema)
-        totals_schema = StructType([columns[name] for name in self.groups + self.measures]).toDDL()
+        kept = StructType([columns[name] for name in self.groups + self.measures])
+        self.table = VersionedTable(folder.spark, folder, kept.toDDL())
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def add(self, entries: DataFrame, batch_id: int, retracted: DataFrame | None = None) -> None:
+        """Add a batch's entries and take out the ``retracted`` ones. A batch that is offered again changes nothing."""
+        terms = self.read().union(entries.select(self.groups + self.measures))
+        if retracted is not None:
+            terms = terms.union(retracted.selectExpr(*self.groups, *[f"-{name}" for name in self.measures]))
+        totals = terms.groupBy(self.groups).agg(*[F.sum(name).alias(name) for name in self.measures])
+        self.table.replace(totals.where(F.col(self.measures[0]) > 0), batch_id=batch_id)
+
+
+class Rollup:
+    """One row per ``flight_id`` in ``flights``, and ``totals`` over them that stay right when a flight is revised.
+
+    A streaming aggregation can only add. Here a flight's old row is taken out of its group as the new one is put in.
+    """
+
+    def __init__(self, folder: Location, schema: str, groups: Sequence[str], measures: Sequence[str]):
         self.flights = KeyedTable(folder.spark, folder / "flights", schema, "flight_id")
-        self.totals = VersionedTable(folder.spark, folder / "totals", totals_schema)
+        self.totals = RunningTotals(folder / "totals", schema, groups, measures)
 
     def revise(self, before: DataFrame, after: DataFrame, batch_id: int) -> None:
         """Replace the stored rows ``before`` by ``after``, which has one row for each of them and for new flights.
@@ -34,8 +54,5 @@ class Rollup:
         ``before`` and only the second write is left to do.
         """
         with cached(after):
-            retracted = before.selectExpr(*self.groups, *[f"-{name}" for name in self.measures])
-            entries = after.select(self.groups + self.measures).union(retracted).union(self.totals.read())
-            totals = entries.groupBy(self.groups).agg(*[F.sum(name).alias(name) for name in self.measures])
-            self.totals.replace(totals.where(F.col(self.measures[0]) > 0), batch_id=batch_id)
+            self.totals.add(after, batch_id, retracted=before)
             self.flights.upsert(after, batch_id)

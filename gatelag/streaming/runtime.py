@@ -9,7 +9,8 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from gatelag.sources.files import Location
 
@@ -22,6 +23,8 @@ _STATE_DEFAULTS = {
 }
 _LAUNCHING = threading.Lock()
 
+BatchHandler = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -47,24 +50,29 @@ class StreamingJob:
         self.folder = Location(spark, folder)
         self.settings = settings or StreamSettings()
 
-    def _first_deliveries(self, feed: DataFrame, id_column: str) -> DataFrame:
-        """Each message once. The feeds deliver at least once, and rows with the same id are exact copies."""
-        horizon = self.settings.redelivery_horizon
-        if horizon is None:
-            return feed.drop("received_at").dropDuplicates([id_column])
-        return feed.withWatermark("received_at", horizon).dropDuplicates([id_column, "received_at"]).drop("received_at")
-
-    def _for_each_batch(
-        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
-    ) -> StreamingQuery:
+    def _for_each_batch(self, stream: DataFrame, handle: BatchHandler, output_mode: str = "append") -> StreamingQuery:
         """Start calling ``handle`` with each micro-batch and its id. After a restart it may see the last one again."""
-        return self._launch(stream.writeStream.outputMode(output_mode).foreachBatch(handle))
-
-    def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
-        writer = writer.trigger(**self.settings.trigger).option("checkpointLocation", str(self.folder / "checkpoint"))
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**self.settings.trigger)
         # A query copies the session's settings as it starts, so they need to hold only for that moment.
         with _LAUNCHING, _session_settings(self.spark, self._state_settings()):
-            return writer.start()
+            return writer.start(checkpointLocation=str(self.folder / "checkpoint"))
+
+    def _for_first_deliveries(self, feed: DataFrame, id_column: str, handle: BatchHandler) -> StreamingQuery:
+        """Like ``_for_each_batch``, but ``handle`` gets each message once, in the batch that first delivers it.
+
+        On a stream, ``dropDuplicates`` would send all copies of a message to one task. An aggregation folds them
+        before the shuffle. It keeps the times of a message's first and last batch, which are equal only at first.
+        """
+        keys, content = [id_column], [name for name in feed.columns if name not in (id_column, "received_at")]
+        if self.settings.redelivery_horizon:
+            feed = feed.withWatermark("received_at", self.settings.redelivery_horizon)
+            keys.append("received_at")
+        messages = (
+            feed.withColumn("batch_time", F.current_timestamp())
+            .groupBy(keys)
+            .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"), *[F.first(c).alias(c) for c in content])
+        )
+        return self._for_each_batch(messages.where("is_new").select(id_column, *content), handle, "update")
 
     def _state_settings(self) -> dict[str, str]:
         settings = {name: self.spark.conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}

@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gatelag.functions.labels import delay_class
+from gatelag.functions.times import utc_hour
 from gatelag.models.least_squares import LinearModel
 from gatelag.operators.cleaning import assess_takeoffs, none_null
 from gatelag.operators.encoding import CategoryIndex
 from gatelag.operators.scaling import FeatureRanges
 from gatelag.schema import columns_of_type
-from gatelag.sources.tables import read_batches
-from gatelag.sources.versioned import KeyedTable
+from gatelag.sources.tables import publish_batch, read_batches
+from gatelag.streaming.rollup import RunningTotals
 from gatelag.streaming.runtime import StreamingJob
 
+_DRIFT_COUNTS = ("n_takeoffs", "n_usable", "n_out_of_range", "n_unseen")
+
 
 class TakeoffPredictions(StreamingJob):
     """Appends one predicted delay and class per flight. Both are null if its takeoff message isn't usable."""
@@ -25,50 +28,41 @@ class TakeoffPredictions(StreamingJob):
     def start(self, takeoffs: DataFrame, model: LinearModel) -> StreamingQuery:
         prediction = F.when(F.col("is_usable"), model.prediction()).alias("prediction")
         scored = assess_takeoffs(takeoffs).select("flight_id", "took_off_at", "received_at", prediction)
-        rows = self._first_deliveries(scored, "flight_id").withColumn("predicted_class", delay_class("prediction"))
-        return self._launch(rows.writeStream.format("parquet").option("path", str(self.folder / "predictions")))
+        return self._for_first_deliveries(scored, "flight_id", self._append)
 
     def read(self) -> DataFrame:
         schema = "flight_id bigint, took_off_at timestamp, prediction double, predicted_class int"
         return read_batches(self.folder / "predictions", schema)
 
+    def _append(self, scored: DataFrame, batch_id: int) -> None:
+        rows = scored.withColumn("predicted_class", delay_class("prediction"))
+        publish_batch(rows, self.folder / "predictions", batch_id)
+
 
 class FeatureDrift(StreamingJob):
     """Counts, per UTC hour, the takeoffs with a feature outside the fitted ranges or a category value never seen.
 
-    No hour is ever closed, so late messages still count; the state for that is one row per hour.
+    No hour is ever closed, so late messages still count.
     """
 
     @cached_property
-    def table(self) -> KeyedTable:
-        counts = columns_of_type(["n_takeoffs", "n_usable", "n_out_of_range", "n_unseen"], "bigint")
-        schema = f"hour_start timestamp, {counts}, mean_dep_delay double"
-        return KeyedTable(self.spark, self.folder / "hours", schema, "hour_start")
+    def totals(self) -> RunningTotals:
+        measures = [*_DRIFT_COUNTS, "dep_delay"]
+        schema = f"hour_start timestamp, {columns_of_type(measures, 'bigint')}"
+        return RunningTotals(self.folder / "hours", schema, ["hour_start"], measures)
 
     def start(self, takeoffs: DataFrame, ranges: FeatureRanges, index: CategoryIndex) -> StreamingQuery:
         usable = F.col("is_usable")
-        flagged = index.look_up(assess_takeoffs(takeoffs.where("took_off_at IS NOT NULL"))).select(
+        flags = [F.lit(True), usable, usable & ranges.exceeded(), usable & ~none_null(index.index_columns)]
+        entries = index.look_up(assess_takeoffs(takeoffs.where("took_off_at IS NOT NULL"))).select(
             "flight_id",
-            "took_off_at",
             "received_at",
-            "is_usable",
-            (usable & ranges.exceeded()).alias("is_out_of_range"),
-            (usable & ~none_null(index.index_columns)).alias("is_unseen"),
+            utc_hour("took_off_at").alias("hour_start"),
+            *[flag.cast("bigint").alias(name) for name, flag in zip(_DRIFT_COUNTS, flags)],
             F.when(usable, F.col("dep_delay")).alias("dep_delay"),
         )
-        hours = (
-            self._first_deliveries(flagged, "flight_id")
-            .groupBy(F.window("took_off_at", "1 hour"))
-            .agg(
-                F.count("*").alias("n_takeoffs"),
-                F.count_if("is_usable").alias("n_usable"),
-                F.count_if("is_out_of_range").alias("n_out_of_range"),
-                F.count_if("is_unseen").alias("n_unseen"),
-                F.avg("dep_delay").alias("mean_dep_delay"),
-            )
-            .withColumn("hour_start", F.col("window.start"))
-        )
-        return self._for_each_batch(hours, self.table.upsert, "update")
+        return self._for_first_deliveries(entries, "flight_id", self.totals.add)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        mean_delay = F.try_divide("dep_delay", "n_usable").alias("mean_dep_delay")
+        return self.totals.read().select("hour_start", *_DRIFT_COUNTS, mean_delay)

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 
+from gatelag.operators.joins import salted_join
 from gatelag.queries import evaluation, exploration, features, preparation
+from tests.support import rows_of, session_setting
 
 ROW_BY_ROW = [
     preparation.select_years,
@@ -73,3 +76,17 @@ def test_flights_are_not_shuffled_to_meet_a_small_index(spark, tiny_dir, explain
     assert longest_method(explain(result, "codegen")) < JIT_LIMIT_BYTES
     assert "BroadcastHashJoin" in plan
     assert "Exchange hashpartitioning" not in plan
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, how):
+    many = spark.range(9000).selectExpr("if(id % 3 = 0, 0, nullif(id, 1)) AS key", "id")
+    one = spark.range(5000).selectExpr("id AS key", "-id AS value")
+    assert rows_of(salted_join(many, one, "key", ["id"], how)) == rows_of(many.join(one, "key", how))
+    with (
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        session_setting(spark, "spark.sql.adaptive.enabled", "false"),
+    ):
+        tasks = salted_join(many, one, "key", ["id"], how).selectExpr("spark_partition_id()")
+        sizes = Counter(rows_of(tasks)).values()
+    assert max(sizes) < 1.5 * min(sizes)
