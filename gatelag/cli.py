@@ -14,6 +14,7 @@ from gatelag.plans import forecast, ingest
 from gatelag.plans.history import FlightHistory
 from gatelag.plans.study import run_study
 from gatelag.queries.inputs import raw_history, usable_history
+from gatelag.schema import INTEGER_FIELDS
 from gatelag.sources.audit import audit_folder
 from gatelag.sources.tables import read_table
 
@@ -35,6 +36,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def study(spark: SparkSession, **options) -> None:
     """Explore yearly CSV files, fit models on them and show their test scores. Resumes a stopped study."""
     result = run_study(spark, **options)
+    heatmap = result.exploration("heatmap").groupBy("row_pos", "row_label").pivot("col_label", list(INTEGER_FIELDS))
+    _show(heatmap.max("correlation").orderBy("row_pos").drop("row_pos"))
     _show(result.exploration("class_counts").orderBy("class_label"))
     if result.finished_models():
         _show(result.previews().drop("probabilities").orderBy("model", "line_id"))

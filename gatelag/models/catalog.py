@@ -27,7 +27,7 @@ def describe_setting(setting: Setting) -> str:
 
 @dataclass(frozen=True)
 class Family:
-    """What a group of models predicts and how they are judged. The first metric decides between settings."""
+    """What a group of models predicts and how they are scored. The first metric decides between settings."""
 
     name: str
     label: str

@@ -130,10 +130,10 @@ def category_gain(
     coded = assembler.transform(index.one_hot(rows)).select("features", F.col(LABEL).alias("label"), "is_train")
     # MLlib solves the normal equations up to 4,096 inputs; the iteration limits apply beyond that.
     wide = LinearRegression(regParam=penalty, maxIter=1000, tol=1e-10, aggregationDepth=3).fit(coded.where("is_train"))
-    wide_rmse = dict(regression_metrics(wide.transform(coded), ["is_train"]).select("is_train", "rmse").collect())
+    tested = regression_metrics(wide.transform(coded.where("NOT is_train"))).collect()[0]
 
     results = [
         ("features", len(FEATURES), plain.scores(train)["rmse"], plain.scores(test)["rmse"]),
-        ("features_and_categories", wide.numFeatures, wide_rmse[True], wide_rmse.get(False)),
+        ("features_and_categories", wide.numFeatures, wide.summary.rootMeanSquaredError, tested.rmse),
     ]
     return small_table(spark, results, "inputs string, n_inputs int, train_rmse double, test_rmse double")

@@ -1,4 +1,4 @@
-"""Apply fitted models to flights and judge them. However many models there are, the flights are read once."""
+"""Apply fitted models to flights and score them. However many models there are, the flights are read once."""
 
 from __future__ import annotations
 

@@ -167,6 +167,7 @@ class TrainingSet:
 
     @computed_once
     def _tallies(self) -> list[Row]:
+        """At most one row for each of the four parts of the split and the 181 classes."""
         statistics = {"lows": "min({})", "highs": "max({})", "totals": "sum(double({}))"}
         arrays = [F.array(*[F.expr(sql.format(f)) for f in FEATURES]).alias(name) for name, sql in statistics.items()]
         return self.rows.groupBy("fold", "class_label").agg(F.count("*").alias("n"), *arrays).collect()

@@ -58,6 +58,7 @@ class CategoryIndex:
             F.sum(entry_bytes).alias("total_bytes"),
             F.max(entry_bytes).alias("largest"),
         )
+        # About one row per shuffle partition, however many values there are.
         blocks = sorted(blocks.collect())
 
         sizes, shifts = {}, []

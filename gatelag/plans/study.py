@@ -25,7 +25,7 @@ from gatelag.functions.labels import DEFAULT_CLASS_WIDTH, check_class_width
 from gatelag.models.catalog import MODELS, choose_models, describe_setting
 from gatelag.models.scoring import PREVIEW_ROWS, predict_stacked
 from gatelag.models.store import load_model, save_model
-from gatelag.models.training import TrainedModel, train_model
+from gatelag.models.training import TrainedModel, train_model, trial_table
 from gatelag.models.training_set import TrainingSet, label_and_split
 from gatelag.operators import exploration
 from gatelag.operators.cleaning import usable_flights
@@ -119,9 +119,13 @@ class Study:
         return self.spark.read.parquet(str(self.folder / "exploration" / report))
 
     def model(self, key: str) -> TrainedModel:
-        """A finished model, with the scores of all settings that were tried for it."""
+        """A finished model, with its setting and the feature ranges that scale its input where it needs that."""
         return load_model(self.folder / "models" / key / "model")
 
+    def trials(self) -> DataFrame:
+        """For a tuned study, every setting that was tried, with its cross-validated score."""
+        return trial_table(self.spark, map(self.model, self.finished_models()))
+
     def predictions(self) -> DataFrame:
         """One row per finished model and test record."""
         return self._of_all_models("predictions")

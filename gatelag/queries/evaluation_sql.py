@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from gatelag.queries.inputs_sql import (
+    LATEST_REPORTS,
     LINEAR_PREDICTION,
     WITH_HISTORY,
     class_scores,
@@ -74,3 +75,16 @@ SELECT origin, n AS train_rows, count(*) - n AS test_rows, intercept, {each("coe
     sqrt(avg({_SQUARED_ERROR}) FILTER (NOT is_train)) AS test_rmse
 FROM history JOIN {least_squares("by_origin", penalty=0.1)} ON origin = fit
 GROUP BY origin, n, intercept, {each("coef_{0}")}"""
+
+# The errors whose quantiles ``error_quantiles`` estimates.
+TEST_ERRORS = f"{WITH_HISTORY} SELECT unique_carrier, arr_delay - prediction AS error FROM {_TESTED}"
+
+# The linear model's rows of ``evaluate_on_new_reports``.
+LINEAR_SCORES_ON_NEW_REPORTS = f"""{WITH_HISTORY},
+fresh AS (SELECT * FROM {LATEST_REPORTS} ANTI JOIN flights USING (flight_id) WHERE is_usable)
+SELECT 'lr' AS model, *, (SELECT count(*) FROM fresh) AS n
+FROM {regression_scores(linear_predictions("history", "fresh"))}"""
+
+# The linear model's rows of ``evaluation_report``.
+LINEAR_TEST_SCORES = f"""{WITH_HISTORY}
+SELECT 'lr' AS model, *, (SELECT count(*) FROM history WHERE NOT is_train) AS n FROM {regression_scores(_TESTED)}"""

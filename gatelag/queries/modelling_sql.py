@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from gatelag.queries.inputs_sql import (
+    TAKEOFFS,
     WITH_HISTORY,
     bayes_predictions,
     best_setting,
     each,
+    held_out_scores,
     least_squares,
     linear_predictions,
 )
@@ -41,3 +43,10 @@ BEST_PARAMS = f"""{WITH_HISTORY}
 SELECT model, params, mean_score, (SELECT count(*) FROM {_TRAIN}) AS train_rows
 FROM (SELECT 'lr' AS model, * FROM {best_setting("lr", "history")}
       UNION ALL SELECT 'nbc', * FROM {best_setting("nbc", "history")})"""
+
+LINEAR_TRIALS = f"{WITH_HISTORY} SELECT params, mean_score FROM {held_out_scores('lr', 'history')}"
+
+BAYES_TRIALS = f"{WITH_HISTORY} SELECT params, mean_score FROM {held_out_scores('nbc', 'history')}"
+
+LINEAR_TAKEOFF_DELAYS = f"""{WITH_HISTORY}
+SELECT flight_id, prediction AS lr_delay FROM {linear_predictions("history", TAKEOFFS)} WHERE is_usable"""

@@ -30,7 +30,7 @@ class RunningTotals:
 
     def add(self, entries: DataFrame, batch_id: int, retracted: DataFrame | None = None) -> None:
         """Add a batch's entries and take out the ``retracted`` ones. A batch that is offered again changes nothing."""
-        terms = self.read().union(entries.select(self.groups + self.measures))
+        terms = entries.select(self.groups + self.measures).union(self.read())
         if retracted is not None:
             terms = terms.union(retracted.selectExpr(*self.groups, *[f"-{name}" for name in self.measures]))
         totals = terms.groupBy(self.groups).agg(*[F.sum(name).alias(name) for name in self.measures])

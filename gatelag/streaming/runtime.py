@@ -31,14 +31,14 @@ class StreamSettings:
     """How a streaming job runs.
 
     trigger: arguments of ``DataStreamWriter.trigger``, such as ``{"availableNow": True}`` to catch up and stop.
-    state_partitions: the partitions of a new job's state; the session's shuffle partitions if None.
+    partitions: how many a new job's state and shuffles have; the session's shuffle partitions if None.
     redelivery_horizon: an interval such as ``"10 days"`` after whose passing, by ``received_at``, a message's id
         is forgotten and the message no longer accepted. It bounds the state of a feed that is read in order of
         receipt. If None, ids are kept for good and messages may come in any order.
     """
 
     trigger: Mapping[str, Any] = field(default_factory=lambda: {"processingTime": "0 seconds"})
-    state_partitions: int | None = None
+    partitions: int | None = None
     redelivery_horizon: str | None = None
 
 
@@ -76,8 +76,8 @@ class StreamingJob:
 
     def _state_settings(self) -> dict[str, str]:
         settings = {name: self.spark.conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
-        if self.settings.state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(self.settings.state_partitions)
+        if self.settings.partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.settings.partitions)
         return settings
 
 

@@ -39,6 +39,7 @@ class YearFileIngest(StreamingJob):
         return read_batches(self.folder / "flights", f"line_id bigint, file_year int, {TYPED_SCHEMA}, class_label int")
 
     def _ingest(self, files: DataFrame, batch_id: int) -> None:
+        """``files`` lists at most ``files_per_batch`` names."""
         parts = defaultdict(list)
         for path, year in files.collect():
             parts[year].append(Location(self.spark, path))

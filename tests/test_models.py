@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 
+from gatelag.concurrency import map_concurrently
 from gatelag.models import diagnostics, inspection, scoring, trees
 from gatelag.models.catalog import MODELS, choose_models
 from gatelag.models.logistic import penalised_coefficients
@@ -15,12 +16,20 @@ from gatelag.models.store import load_models, save_models
 from gatelag.models.training import predictors_of, train_model, train_models
 from gatelag.models.training_set import TEST, NoTrainingRows, TrainingSet
 from gatelag.operators.metrics import calibration, confusion_matrix
-from gatelag.queries import evaluation
+from gatelag.queries import evaluation, evaluation_sql, modelling
 from gatelag.queries.inputs import stored_training_set
 from gatelag.schema import FEATURES
-from tests.support import rows_of, typed_flights
+from tests.support import assert_matches_sql, connect, rows_of, typed_flights
 
 TREE_REGRESSORS = ("dtr", "rfr", "gbtr")
+PREDICTION_QUERIES = {
+    modelling.decision_tree_regression: "dtr_delay",
+    modelling.random_forest_regression: "rfr_delay",
+    modelling.gbt_regression: "gbtr_delay",
+    modelling.logistic_classification: "mlr_class",
+    modelling.decision_tree_classification: "dtc_class",
+    modelling.random_forest_classification: "rfc_class",
+}
 
 
 @pytest.fixture(scope="module")
@@ -257,3 +266,38 @@ def test_every_model_can_be_fitted_on_a_single_flight(spark):
 def test_no_model_is_fitted_on_nothing(spark, key):
     with pytest.raises(NoTrainingRows):
         MODELS[key].fit(TrainingSet.of(typed_flights(spark, 0)).stored())
+
+
+@pytest.mark.slow
+def test_each_prediction_query_returns_its_own_model(spark, data_dir, scored):
+    results = map_concurrently(spark, lambda query: query(spark, data_dir).toPandas(), PREDICTION_QUERIES)
+    for result, column in zip(results, PREDICTION_QUERIES.values()):
+        both = result.merge(scored)
+        assert len(both) == len(result) == len(scored)
+        assert np.allclose(both.prediction, both[column])
+
+
+@pytest.mark.slow
+def test_the_reports_on_several_models_agree_with_each_other(spark, odd_dir):
+    queries = [
+        modelling.score_models,
+        evaluation.evaluation_report,
+        evaluation.confusion_matrix,
+        evaluation.classifier_calibration,
+        evaluation.gbt_error_by_round,
+        modelling.export_tree_models,
+        modelling.tree_feature_importance,
+        modelling.logistic_penalised_fit,
+    ]
+    tables = map_concurrently(spark, lambda query: query(spark, odd_dir), queries)
+    assert_matches_sql(tables[1].where("model = 'lr'"), connect(odd_dir), evaluation_sql.LINEAR_TEST_SCORES)
+    stacked, report, confusion, bands, curve, rules, importances, logistic = (table.toPandas() for table in tables)
+
+    last = curve.iloc[-1]
+    assert stacked.model.value_counts().to_dict() == dict.fromkeys(MODELS, last.test_rows)
+    assert {*report.n, confusion.n.sum(), *bands.groupby("model").n.sum()} == {last.test_rows}
+    assert {*rules[rules.node_no == 1].train_rows, logistic.train_rows.sum()} == {last.train_rows}
+    assert report.query("model == 'gbtr' and metric == 'rmse'").value.item() == pytest.approx(last.test_rmse)
+    for key in TREE_REGRESSORS:
+        split_on = set(rules[rules.model == key].feature.dropna())
+        assert split_on == set(importances[(importances.model == key) & (importances.importance > 0)].feature)

@@ -9,8 +9,8 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionE
 from gatelag.operators import metrics, sketches
 from gatelag.operators.exploration import correlations, heatmap_cells, uniform_sample
 from gatelag.operators.moments import collect_moments
-from gatelag.queries import evaluation, exploration, preparation
-from gatelag.queries.inputs_sql import WITH_HISTORY, linear_predictions
+from gatelag.queries import evaluation, evaluation_sql, exploration, preparation
+from gatelag.queries.inputs_sql import WITH_HISTORY
 from gatelag.schema import CATEGORY_FIELDS
 from gatelag.sources.tables import small_table
 from tests.support import connect, rows_of, write_file
@@ -133,13 +133,11 @@ def test_sketches_hold_their_bounds_once_they_overflow_and_are_merged(spark, mon
 
 
 def test_error_bands_lie_at_their_ranks(spark, tables):
-    tested = linear_predictions("history WHERE is_train", "history WHERE NOT is_train")
-    statement = f"{WITH_HISTORY} SELECT unique_carrier, arr_delay - prediction AS e FROM {tested}"
-    errors = connect(tables).sql(statement).df()
+    errors = connect(tables).sql(evaluation_sql.TEST_ERRORS).df()
     bands = evaluation.error_quantiles(spark, tables).collect()
     assert {band.unique_carrier for band in bands} == set(errors.unique_carrier)
     for carrier, n, *quantiles in bands:
-        ordered = np.sort(errors[errors.unique_carrier == carrier].e)
+        ordered = np.sort(errors[errors.unique_carrier == carrier].error)
         assert n == len(ordered)
         for q, value in zip((0.05, 0.5, 0.95, 0.99), quantiles):
             low, high = np.clip([math.floor((q - 0.002) * n), math.ceil((q + 0.002) * n) + 1], 1, n)

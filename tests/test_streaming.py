@@ -36,7 +36,7 @@ from tests.support import (
     write_file,
 )
 
-CATCH_UP = StreamSettings({"availableNow": True}, state_partitions=2)
+CATCH_UP = StreamSettings({"availableNow": True}, partitions=2)
 
 
 class Feed:

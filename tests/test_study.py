@@ -30,6 +30,8 @@ def test_a_study_delivers_all_its_parts(spark, files, tmp_path):
     assert [row.metric for row in scores] == ["rmse", "mse", "r2", "f1", "accuracy", "weightedPrecision"]
     assert {row.train_rows + row.test_rows for row in scores} == {usable}
     assert scores[0].cv_score == min(trial.score for trial in study.model("lr").trials)
+    chosen = study.trials().where("is_best").select("model", "params", "mean_score")
+    assert set(rows_of(chosen)) == {(row.model, row.params, row.cv_score) for row in scores}
     assert study.exploration("correlations").count() == study.exploration("heatmap").count() == 81
     for report in ("scatter", "class_counts"):
         assert sum(row.n for row in study.exploration(report).collect()) == usable

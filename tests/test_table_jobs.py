@@ -3,15 +3,20 @@ from __future__ import annotations
 import pytest
 
 from gatelag import cli
-from gatelag.plans import ingest
+from gatelag.plans import forecast, ingest
 from gatelag.plans.history import FlightHistory
-from gatelag.queries import evaluation, modelling
-from gatelag.queries.inputs_sql import LATEST_REPORTS, TAKEOFFS, WITH_HISTORY, linear_predictions, regression_scores
-from tests.support import connect, crash_before_publishing, frame, record, report, rows_of, write_csv
-
-NEW_FLIGHT_SCORES = f"""{WITH_HISTORY},
-fresh AS (SELECT * FROM {LATEST_REPORTS} ANTI JOIN flights USING (flight_id) WHERE is_usable)
-SELECT *, (SELECT count(*) FROM fresh) FROM {regression_scores(linear_predictions("history", "fresh"))}"""
+from gatelag.queries import evaluation, evaluation_sql, modelling, modelling_sql
+from gatelag.sources.tables import read_table
+from tests.support import (
+    assert_matches_sql,
+    connect,
+    crash_before_publishing,
+    frame,
+    record,
+    report,
+    rows_of,
+    write_csv,
+)
 
 
 def delays(*minutes: int) -> list[dict]:
@@ -86,11 +91,12 @@ def test_saved_models_predict_takeoffs_and_are_checked_on_new_reports(spark, odd
     cli.main(["predict", odd_dir, models, table])
     cli.main(["check", odd_dir, models])
 
-    predicted = linear_predictions("history", f"{TAKEOFFS} WHERE is_usable")
-    expected = dict(duck.sql(f"{WITH_HISTORY} SELECT flight_id, prediction FROM {predicted}").fetchall())
-    stored = rows_of(spark.read.parquet(table).select("flight_id", "lr_delay"))
-    assert (len(stored), dict(stored)) == (len(expected), pytest.approx(expected))
-    assert str(duck.sql(NEW_FLIGHT_SCORES).fetchall()[0][1])[:8] in capsys.readouterr().out
+    assert "weightedPrecision" in capsys.readouterr().out
+    stored = spark.read.parquet(table).select("flight_id", "lr_delay")
+    assert_matches_sql(stored, duck, modelling_sql.LINEAR_TAKEOFF_DELAYS)
+    reports, history = (read_table(spark, odd_dir, name) for name in ("flight_reports", "flights"))
+    scores = forecast.evaluate_on_new_reports(reports, history, models)
+    assert_matches_sql(scores.where("model = 'lr'"), duck, evaluation_sql.LINEAR_SCORES_ON_NEW_REPORTS)
 
 
 @pytest.mark.slow
@@ -104,9 +110,9 @@ def test_the_three_service_models_agree_on_takeoffs(spark, data_dir):
 
 @pytest.mark.slow
 def test_the_three_service_models_hold_on_new_reports(spark, data_dir, duck):
-    scores = {row[:2]: row[2:] for row in rows_of(evaluation.evaluate_on_new_reports(spark, data_dir))}
+    table = evaluation.evaluate_on_new_reports(spark, data_dir)
+    assert_matches_sql(table.where("model = 'lr'"), duck, evaluation_sql.LINEAR_SCORES_ON_NEW_REPORTS)
+    scores = {row[:2]: row[2:] for row in rows_of(table)}
     assert len(scores) == 9
-    for metric, *expected in duck.sql(NEW_FLIGHT_SCORES).fetchall():
-        assert scores["lr", metric] == pytest.approx(expected)
     assert scores["gbtr", "r2"][0] >= 0.35
     assert scores["mlr", "f1"][0] >= 0.55
