@@ -11,8 +11,10 @@ from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.ml.feature import OneHotEncoder
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gatelag.operators.cleaning import none_null
 from gatelag.operators.counting import value_counts
@@ -23,6 +25,8 @@ from gatelag.sources.tables import small_table
 BROADCAST_BYTES = 32 * 2**20
 # What an entry takes in a broadcast table beyond its text.
 _ENTRY_OVERHEAD_BYTES = 64
+# MLlib's encoder is the faster way to a vector, but it lists every slot in the schema.
+_MOST_NAMED_SLOTS = 100_000
 
 
 @dataclass(frozen=True)
@@ -93,17 +97,11 @@ class CategoryIndex:
 
     def one_hot(self, rows: DataFrame, id_column: str = "flight_id") -> DataFrame:
         """Add a sparse ``<field>_vec`` per category, with one slot per indexed value. An unseen value sets none."""
-        # Unseen values take one further slot, which is the one that the encoder drops. Declaring the number of
-        # slots saves it a pass over the rows.
-        slots = [
-            F.coalesce(column, F.lit(size.values)).alias(
-                column, metadata={"ml_attr": {"type": "nominal", "num_vals": max(size.values, 1) + 1}}
-            )
-            for column, size in zip(self.index_columns, self.sizes.values())
-        ]
-        indexed = self.look_up(rows, id_column).select(*rows.columns, *slots)
-        encoder = OneHotEncoder(inputCols=self.index_columns, outputCols=[f"{field}_vec" for field in self.sizes])
-        return encoder.fit(indexed).transform(indexed).drop(*self.index_columns)
+        coded = self.look_up(rows, id_column)
+        for field, size in self.sizes.items():
+            encode = _named_code if 0 < size.values <= _MOST_NAMED_SLOTS else _unnamed_code
+            coded = encode(coded, f"{field}_idx", f"{field}_vec", size.values)
+        return coded.select(*rows.columns, *[f"{field}_vec" for field in self.sizes])
 
     def _look_up_field(self, rows: DataFrame, field: str, id_column: str, broadcast_bytes: int) -> DataFrame:
         size, target = self.sizes[field], f"{field}_idx"
@@ -124,3 +122,18 @@ class CategoryIndex:
             .withColumn(target, F.coalesce(target, "rare_idx"))
             .drop("lookup_key", "rare_idx")
         )
+
+
+def _named_code(rows: DataFrame, index: str, target: str, slots: int) -> DataFrame:
+    # Unseen values take one further slot, which is the one that the encoder drops. Declaring the number of slots
+    # saves it a pass over the rows.
+    declared = rows.fillna({index: slots}).withMetadata(index, {"ml_attr": {"type": "nominal", "num_vals": slots + 1}})
+    return OneHotEncoder(inputCol=index, outputCol=target).fit(declared).transform(declared)
+
+
+def _unnamed_code(rows: DataFrame, index: str, target: str, slots: int) -> DataFrame:
+    # Parsing JSON is the one built-in function that makes a sparse vector from its parts.
+    ones = f"array_compact(array({index})) AS indices, array_repeat(1, int({index} IS NOT NULL)) AS values"
+    text = F.expr(f"to_json(struct(struct(0 AS type, {slots} AS size, {ones}) AS code))")
+    coded = rows.withColumn(target, F.from_json(text, StructType().add("code", VectorUDT()))["code"])
+    return coded.withMetadata(target, {"ml_attr": {"num_attrs": slots}})

@@ -4,8 +4,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.ml.feature import MinMaxScaler, StringIndexer
+from pyspark.ml.feature import MinMaxScaler, StringIndexer, VectorAssembler
 
+from gatelag.operators import encoding
 from gatelag.operators.binning import FeatureBins, quantile_edges
 from gatelag.operators.cleaning import usable_flights
 from gatelag.operators.encoding import CategoryIndex
@@ -47,10 +48,13 @@ def test_an_index_too_large_to_broadcast_gives_the_same_answer(spark, broadcast_
     assert rows_of(joined.select("flight_id", "origin_idx")) == rows_of(index.look_up(rows).drop("origin"))
 
 
-def test_one_hot_vectors_have_one_slot_per_value_and_none_for_an_unseen_one(spark):
+@pytest.mark.parametrize("most_named_slots", [2, 3])
+def test_one_hot_vectors_have_one_slot_per_value_and_none_for_an_unseen_one(spark, monkeypatch, most_named_slots):
+    monkeypatch.setattr(encoding, "_MOST_NAMED_SLOTS", most_named_slots)
     index = CategoryIndex.fit(origins(spark, ["b", "b", "9", "10"]), ["origin"])
     rows = origins(spark, ["b", "10", "9", "B"])
-    codes = {row.origin: row.origin_vec.toArray().tolist() for row in index.one_hot(rows).collect()}
+    assembled = VectorAssembler(inputCols=["origin_vec"], outputCol="features").transform(index.one_hot(rows))
+    codes = {row.origin: row.features.toArray().tolist() for row in assembled.collect()}
     assert codes == {"b": [1, 0, 0], "10": [0, 1, 0], "9": [0, 0, 1], "B": [0, 0, 0]}
     assert index.encode(rows).count() == 3
 

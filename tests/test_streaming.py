@@ -15,6 +15,7 @@ from gatelag.operators.cleaning import usable_flights
 from gatelag.queries import replays
 from gatelag.queries.inputs_sql import TAKEOFFS
 from gatelag.schema import RECORD_FIELDS
+from gatelag.sources import versioned
 from gatelag.sources.tables import read_feed
 from gatelag.streaming.error_monitor import ErrorMonitor
 from gatelag.streaming.refit import LinearRefit
@@ -123,8 +124,12 @@ def test_a_redelivery_horizon_bounds_the_state(spark, tmp_path, takeoffs):
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
-def test_takeoffs_and_reports_match_whichever_comes_first(spark, tmp_path, takeoffs, reports):
+@pytest.mark.parametrize("as_if_large", [False, True])
+def test_takeoffs_and_reports_match_whichever_comes_first(spark, tmp_path, takeoffs, reports, monkeypatch, as_if_large):
     job = ErrorMonitor(spark, tmp_path / "job", CATCH_UP)
+    if as_if_large:
+        monkeypatch.setattr(versioned, "_SKIPPING_PAYS_BYTES", 0)
+        job.rollup.flights.compact_after = job.early_reports.compact_after = 2
 
     def errors_after(new_takeoffs, new_reports):
         finish(job.start(takeoffs.send(*new_takeoffs), reports.send(*new_reports), DEPARTURE_BASELINE))
