@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,17 +52,28 @@ class FeatureDrift(StreamingJob):
         return RunningTotals(self.folder / "hours", schema, ["hour_start"], measures)
 
     def start(self, takeoffs: DataFrame, ranges: FeatureRanges, index: CategoryIndex) -> StreamingQuery:
-        usable = F.col("is_usable")
-        flags = [F.lit(True), usable, usable & ranges.exceeded(), usable & ~none_null(index.index_columns)]
-        entries = index.look_up(assess_takeoffs(takeoffs.where("took_off_at IS NOT NULL"))).select(
+        assessed = assess_takeoffs(takeoffs.where("took_off_at IS NOT NULL"))
+        watched = assessed.select(
             "flight_id",
             "received_at",
             utc_hour("took_off_at").alias("hour_start"),
-            *[flag.cast("bigint").alias(name) for name, flag in zip(_DRIFT_COUNTS, flags)],
-            F.when(usable, F.col("dep_delay")).alias("dep_delay"),
+            "is_usable",
+            ranges.exceeded().alias("is_out_of_range"),
+            "dep_delay",
+            *index.sizes,
         )
-        return self._for_first_deliveries(entries, "flight_id", self.totals.add)
+        return self._for_first_deliveries(watched, "flight_id", partial(self._count, index))
 
     def read(self) -> DataFrame:
         mean_delay = F.try_divide("dep_delay", "n_usable").alias("mean_dep_delay")
         return self.totals.read().select("hour_start", *_DRIFT_COUNTS, mean_delay)
+
+    def _count(self, index: CategoryIndex, takeoffs: DataFrame, batch_id: int) -> None:
+        usable = F.col("is_usable")
+        flags = [F.lit(True), usable, usable & F.col("is_out_of_range"), usable & ~none_null(index.index_columns)]
+        entries = index.look_up(takeoffs).select(
+            "hour_start",
+            *[flag.cast("bigint").alias(name) for name, flag in zip(_DRIFT_COUNTS, flags)],
+            F.when(usable, F.col("dep_delay")).alias("dep_delay"),
+        )
+        self.totals.add(entries, batch_id)

@@ -72,6 +72,13 @@ def test_a_write_that_dies_changes_nothing_and_a_repeated_batch_counts_once(spar
     assert rows_of(table.read()) == [(1, 2008)]
 
 
+def test_a_stream_that_lost_its_checkpoint_is_stopped_instead_of_ignored(spark, tmp_path):
+    table, rows = VersionedTable(spark, tmp_path, SCHEMA), small_table(spark, [(1, 2008)], SCHEMA)
+    table.append(rows, batch_id=7)
+    with pytest.raises(ValueError, match="checkpoint"):
+        table.append(rows, batch_id=0)
+
+
 def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, SCHEMA, "key", compact_after=2)
     for batch_id, rows in enumerate([[(1, 1), (2, 1)], [(2, 2), (3, 2)], [(1, 3)], [(3, None)]]):
