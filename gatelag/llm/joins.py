@@ -1,0 +1,44 @@
+"""Bring decisions back to the rows they concern, without trusting a table to be small or a key to be rare."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from gatelag.operators.joins import salted_join
+
+BROADCAST_SETTING = "spark.gatelag.llm.broadcastBytes"
+_BROADCAST_BYTES = 32 << 20
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table, measured as JSON, stays within ``spark.gatelag.llm.broadcastBytes`` (32 MB unless set).
+
+    This reads the table, so it should be a stored one.
+    """
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
+def look_up(many: DataFrame, one: DataFrame, key: str, spread_by: Sequence[str], how: str = "left") -> DataFrame:
+    """Join a table of one row per key to ``many``: by broadcast if it is measured to be small, else with salts."""
+    if fits_broadcast(one):
+        return many.join(F.broadcast(one), key, how)
+    return salted_join(many, one, key, spread_by, how)
+
+
+def row_key(doc_id: Column, text: Column) -> Column:
+    """What tells documents apart even where ids are null or repeated. Keys sort by id, null ids last."""
+    return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), F.xxhash64(text).alias("text_hash"))
+
+
+def filter_by_key(docs: DataFrame, keys: DataFrame, id_column: str, text_column: str, how: str) -> DataFrame:
+    """The documents whose ``row_key`` is (``semi``) or is not (``anti``) in the column ``key`` of ``keys``."""
+    listed = broadcast_if_small(keys.select("key"))
+    return docs.join(listed, row_key(docs[id_column], docs[text_column]) == listed["key"], how)
