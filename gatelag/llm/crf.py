@@ -20,8 +20,9 @@ from gatelag.llm.text import ALPHANUMERIC, CONTINUATION, LINE_FEED, SHAPES, Span
 
 # The words whose features count for a word's tag, by their distance from it.
 _NEIGHBOURS = (-2, -1, 0, 1)
-# Feature numbers that stand for no hash: one not seen in training, and the place beyond a line's end.
-_UNKNOWN, _BEYOND, _FIRST_KNOWN = range(3)
+# Feature numbers that stand for no hash: a new word, a new shape, and the place beyond a line's end. A new word keeps
+# the weight 0. Otherwise it would learn to stand for "no cue", and any word seen in training would be half a cue.
+_NEW_WORD, _NEW_SHAPE, _BEYOND, _FIRST_KNOWN = range(4)
 _LEAST_OCCURRENCES = 3
 
 
@@ -92,10 +93,11 @@ def _describe(raw: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndar
 
 def _feature_numbers(known: HashIndex, lines: _Lines) -> np.ndarray:
     """Per word type, and last for the place beyond a line, the numbers of its features."""
-    numbers = np.full(lines.features.size + lines.features.shape[1], _UNKNOWN)
+    numbers = np.full((len(lines.features) + 1, lines.features.shape[1]), _NEW_SHAPE)
+    numbers[:, 0], numbers[-1] = _NEW_WORD, _BEYOND
     positions, slots = known.find(lines.features.ravel())
-    numbers[positions], numbers[-1] = slots + _FIRST_KNOWN, _BEYOND
-    return numbers.reshape(-1, lines.features.shape[1])
+    numbers.put(positions, slots + _FIRST_KNOWN)
+    return numbers
 
 
 def _emissions(weights: np.ndarray, numbers: np.ndarray, neighbours: Sequence[np.ndarray]) -> np.ndarray:
@@ -182,7 +184,9 @@ def train_tagger(texts: Sequence[str], spans: Sequence[Sequence[Span]], penalty:
             np.bincount(active.ravel(), np.repeat(errors, active.shape[1]), shape[0] * shape[1])
             for errors in (beliefs - is_gold).T
         ]
-        gradient = np.append(expected_moves - gold_moves, np.stack(by_tag, axis=1))
+        weight_gradient = np.stack(by_tag, axis=1).reshape(shape)
+        weight_gradient[:, _NEW_WORD] = 0
+        gradient = np.append(expected_moves - gold_moves, weight_gradient)
         return loss + penalty * (point @ point) / 2, gradient + penalty * point
 
     best = minimize(objective, tag_count**2 + int(np.prod(shape)), steps)

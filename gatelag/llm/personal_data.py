@@ -34,7 +34,7 @@ _TAGGED_DIGITS = {"card": (13, 19), "phone": (8, 15), "ssn": (9, 9)}
 _ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 
 
-def fit_tagger(examples: DataFrame, most_rows: int = 5_000, penalty: float = 0.1, steps: int = 60) -> Tagger:
+def fit_tagger(examples: DataFrame, most_rows: int = 5_000, penalty: float = 0.05, steps: int = 80) -> Tagger:
     """Train on at most ``most_rows`` rows of ``(text, spans)``, chosen by a hash. Texts should be a few lines each.
 
     Null texts, spans and span fields are ignored. Without any span, the tagger finds nothing.

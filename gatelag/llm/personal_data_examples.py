@@ -32,7 +32,7 @@ _PERSONAL = {
 }
 # Forms that resemble personal data and are none: capitalised words, numbers, dates, and bits of code.
 _HARMLESS = (
-    "^;^ ^;^ ^ ^ ^;^. ^;^, ^;^. ^. ^;is ^;is. ^;on ^ ^;at ^;the name of ^;~: ^;^ ^, ^ #.#.;"
+    "^;^ ^;^ ^ ^ ^ ^ ^ ^ ^;^. ^;^, ^;^. ^. ^;~: ^;^ ^, ^ #.#.;the name of ^;is ^;Is. ^;Is ^ ^;on ^ ^;at ^;At ^ ^ ^;"
     "#;##;###;19##;#### ####;######;## ^;# ^ ^;#.#;#.#.#;version #.;$##.##;#,###,###;+##;(###);"
     "##:##;20##-0#-1#;on 0#/1#/20##;on 1#.0#.20##;19##-20##;##-##;(19##);"
     '(~);~.com;https://~.org/~;@~;~-~;~=%;~ = "%";%;| ~ | ^ |;~*** ^&&&;-;ID#X##;NOTE;AB-CD #.#.'
@@ -40,7 +40,7 @@ _HARMLESS = (
 _TRAILERS = ";;;;,;.;."
 
 
-def made_up_examples(spark: SparkSession, rows: int = 800, seed: int = 0) -> DataFrame:
+def made_up_examples(spark: SparkSession, rows: int = 1500, seed: int = 0) -> DataFrame:
     """``(text, spans)``: short lines with one piece of personal data among fillers and harmless look-alikes."""
     chance = random.Random(seed)
     one_per_cue = [kind for kind, (cues, _) in _PERSONAL.items() for _ in cues.split(";")]
@@ -52,14 +52,13 @@ def _example(chance: random.Random, kind: str) -> tuple[str, list[Span]]:
     cues, forms = _PERSONAL[kind]
     before = "".join(f"{part} " for part in [*_fillers(chance), _one_of(chance, cues)] if part)
     value = _one_of(chance, forms)
-    after = " ".join([_one_of(chance, _TRAILERS), *_fillers(chance, first="~")])
+    # Where a name ends would be a guess if a capitalised word could follow it.
+    after = " ".join([_one_of(chance, " ~;,;." if kind == "name" else _TRAILERS), *_fillers(chance)])
     return before + value + after, [(kind, len(before), len(before) + len(value))]
 
 
-def _fillers(chance: random.Random, first: str | None = None) -> list[str]:
+def _fillers(chance: random.Random) -> list[str]:
     choices = [chance.choice([_HARMLESS, "~"]) for _ in range(chance.randint(0, 5))]
-    if first and choices:
-        choices[0] = first
     return [_one_of(chance, forms) + _one_of(chance, _TRAILERS) for forms in choices]
 
 
