@@ -27,14 +27,25 @@ def spark():
     return session
 
 
+def _supplied_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / size)
+
+
+@pytest.fixture(scope="session")
+def tiny_dir() -> str:
+    return _supplied_tables("sf0.001")
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _supplied_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
-def tiny_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def large_dir() -> str:
+    return _supplied_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

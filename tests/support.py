@@ -128,12 +128,15 @@ def _same(found, wanted) -> bool:
 
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str):
-    before = spark.conf.get(name)
+    before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 @contextmanager
