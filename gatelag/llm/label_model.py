@@ -65,26 +65,20 @@ class LabelModel:
 def fit_label_model(counts: DataFrame, voters: Sequence[str], correlated: bool = False) -> LabelModel:
     """Fit to ``(pattern, label, count)``, which has at most three rows per possible pattern however large the corpus.
 
-    ``label`` is 1 or 0 where the class is known, else null. If ``correlated``, the fit of independent voters is
-    refined: the tree that keeps most of their dependence within the classes is chosen, and the model fitted again.
+    ``label`` is 1 or 0 where the class is known, else null. If ``correlated``, every step also chooses the tree that
+    keeps most of the voters' dependence within the classes. Otherwise they are taken to be independent.
     """
     table = counts.toArrow().sort_by([("pattern", "ascending"), ("label", "ascending")])
     patterns, weights = table["pattern"].to_numpy(), table["count"].to_numpy()
     known = table["label"].cast("double").to_numpy()
     votes = _votes_of(patterns, len(voters))
 
-    def converge(belief: np.ndarray, parents: np.ndarray) -> tuple[LabelModel, np.ndarray]:
-        for _ in range(_MOST_STEPS):
-            model = _maximise(tuple(voters), votes, weights * np.stack([1 - belief, belief]), parents)
-            former, belief = belief, np.where(np.isnan(known), model.posterior(patterns), known)
-            if np.abs(belief - former).max(initial=0) < _TOLERANCE:
-                break
-        return model, belief
-
-    first_guess = np.where(np.isnan(known), 1 - 0.5 ** (votes == FLAGS).sum(axis=1), known)
-    model, belief = converge(first_guess, np.full(len(voters), -1))
-    if correlated:
-        model, _ = converge(belief, _dependence_tree(_pair_counts(votes, weights * np.stack([1 - belief, belief]))))
+    belief = np.where(np.isnan(known), 1 - 0.5 ** (votes == FLAGS).sum(axis=1), known)
+    for _ in range(_MOST_STEPS):
+        model = _maximise(tuple(voters), votes, weights * np.stack([1 - belief, belief]), correlated)
+        former, belief = belief, np.where(np.isnan(known), model.posterior(patterns), known)
+        if np.abs(belief - former).max(initial=0) < _TOLERANCE:
+            break
     return model
 
 
@@ -107,9 +101,10 @@ def _pair_counts(votes: np.ndarray, class_weights: np.ndarray) -> np.ndarray:
     return by_class.reshape(2, voters, 3, voters, 3).transpose(1, 3, 0, 2, 4)
 
 
-def _maximise(voters: tuple[str, ...], votes: np.ndarray, class_weights: np.ndarray, parents: np.ndarray) -> LabelModel:
+def _maximise(voters: tuple[str, ...], votes: np.ndarray, class_weights: np.ndarray, correlated: bool) -> LabelModel:
     each = np.arange(len(voters))
     pairs = _pair_counts(votes, class_weights)
+    parents = _dependence_tree(pairs) if correlated else np.full(len(voters), -1)
     cast = pairs[each, each].sum(axis=2)
     alone = _normalised(cast + _PSEUDO_VOTES)[:, :, None, :]
     given_parent = _normalised(pairs[parents, each] + alone)

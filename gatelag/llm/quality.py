@@ -37,6 +37,9 @@ class Labeller:
     clears_below: float = -1.0
     min_words: int = 1
 
+    def votes(self, values: np.ndarray) -> np.ndarray:
+        return vote(flags=values > self.flags_above, clears=values < self.clears_below)
+
 
 LABELLERS = {
     "symbols_per_word": Labeller(0.1),
@@ -47,7 +50,7 @@ LABELLERS = {
     "stutter_share": Labeller(0.25, min_words=8),
     "reused_word_share": Labeller(0.8, clears_below=0.35, min_words=8),
     "vocabulary_shortfall": Labeller(0.25, clears_below=0.1, min_words=8),
-    "repeated_window_share": Labeller(0.65, clears_below=0.1, min_words=10),
+    "repeated_window_share": Labeller(0.65, clears_below=0.1, min_words=60),
     "repeated_line_share": Labeller(0.5),
     "unfinished_line_share": Labeller(0.9, clears_below=0.1, min_words=10),
     "long_word_share": Labeller(0.95, min_words=30),
@@ -116,13 +119,13 @@ def _word_edges(measures: Measures) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _junk_measures(measures: Measures) -> dict[str, np.ndarray]:
-    """The measure of each labeller, for every text."""
+    """The measure of each labeller for every text; not a number where the text is too short to tell."""
     texts, words = measures.texts, measures.words
     n_words, n_chars = np.maximum(measures.n_words, 1), np.maximum(measures.n_word_chars, 1)
     n_lines, n_distinct = np.maximum(measures.n_lines, 1), np.maximum(measures.n_distinct_words, 1)
     firsts, lasts = _word_edges(measures)
     is_plain = np.isin(firsts, _PLAIN_STARTS) & np.isin(lasts, _PLAIN_ENDS)
-    return {
+    values = {
         "symbols_per_word": measures.n_symbols / n_words,
         "noise_share": texts.count(_NOISE) / n_chars,
         "odd_word_share": words.total(~is_plain) / n_words,
@@ -136,16 +139,11 @@ def _junk_measures(measures: Measures) -> dict[str, np.ndarray]:
         "unfinished_line_share": 1 - measures.lines_ending_in(np.isin(lasts, _SENTENCE_ENDS)) / n_lines,
         "long_word_share": words.total(words.lengths > 3) / n_words,
     }
+    return {name: np.where(measures.n_words >= LABELLERS[name].min_words, values[name], np.nan) for name in LABELLERS}
 
 
 def _patterns(strings: pa.Array) -> np.ndarray:
-    measures = Measures(strings)
-    values = _junk_measures(measures)
-    votes = {}
-    for name, labeller in LABELLERS.items():
-        value = np.where(measures.n_words >= labeller.min_words, values[name], np.nan)
-        votes[name] = vote(flags=value > labeller.flags_above, clears=value < labeller.clears_below)
-    return pattern_of(votes)
+    return pattern_of({name: LABELLERS[name].votes(value) for name, value in _junk_measures(Measures(strings)).items()})
 
 
 def _features(strings: pa.Array) -> list[Features]:
