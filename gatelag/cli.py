@@ -18,8 +18,6 @@ from gatelag.schema import INTEGER_FIELDS
 from gatelag.sources.audit import audit_folder
 from gatelag.sources.tables import read_table
 
-_SHOWN_ROWS = 200
-
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
@@ -78,7 +76,7 @@ def check(spark: SparkSession, data_dir: str, model_folder: str) -> None:
 
 
 def _show(table: DataFrame) -> None:
-    table.show(_SHOWN_ROWS, truncate=False)
+    table.show(table.count(), truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:

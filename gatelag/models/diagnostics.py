@@ -74,7 +74,8 @@ def class_width_sweep(flights: DataFrame, widths: Sequence[int] = CLASS_WIDTHS)
     def fit(width: int) -> tuple[MLlibPredictor, int]:
         cells = by_minute.withColumn("class_label", delay_class("mean_delay", width))
         sizes = dict(sorted(cells.groupBy("class_label").sum("weight").collect()))
-        return grow_class_tree(cells, data.bins(DEFAULT_BINS), tuple(sizes)), max(sizes, key=sizes.get)
+        with data.fitting_turn():
+            return grow_class_tree(cells, data.bins(DEFAULT_BINS), tuple(sizes)), max(sizes, key=sizes.get)
 
     fits = dict(zip(widths, map_concurrently(data.spark, fit, widths)))
     scored = predict_side_by_side(data.rows, {f"tree{width}": tree for width, (tree, _) in fits.items()})

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import vector_to_array
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gatelag.concurrency import map_concurrently
 from gatelag.models.predictor import MLlibPredictor
 from gatelag.models.training import TrainedModel
+from gatelag.operators.scaling import FeatureRanges
 from gatelag.schema import FEATURES, LABEL
 from gatelag.sources.tables import small_table
 
@@ -23,18 +24,36 @@ _PRINTED_NODE = re.compile(r"If \(feature (?P<slot>\d+) <= (?P<threshold>\S+)\)|
 
 
 def learned_terms(spark: SparkSession, models: Iterable[TrainedModel]) -> DataFrame:
-    """``(model, target, term, value)`` for linear and naive Bayes models, in terms of the scaled features."""
-    describers = {"lr": _linear_terms, "nbc": _bayes_terms}
-    rows = [(model.key, *term) for model in models if model.key in describers for term in describers[model.key](model)]
+    """``(model, target, term, value)``: weights of the scaled features or, for tree models, their ``importance``."""
+    describers = {"lr": _linear_terms, "mlr": _logistic_terms, "nbc": _bayes_terms}
+    rows = [(model.key, *term) for model in models for term in describers.get(model.key, _tree_terms)(model)]
     return small_table(spark, rows, "model string, target string, term string, value double")
 
 
 def _linear_terms(model: TrainedModel) -> Iterator[tuple[str, str, float]]:
-    intercept = model.predictor.intercept
-    for name, low, high in zip(FEATURES, model.ranges.lows, model.ranges.highs):
-        intercept += model.predictor.coefficients[name] * low
-        yield LABEL, name, model.predictor.coefficients[name] * (high - low)
-    yield LABEL, "intercept", intercept
+    weights = [model.predictor.coefficients[name] for name in FEATURES]
+    return _scaled_terms(LABEL, model.predictor.intercept, weights, model.ranges)
+
+
+def _logistic_terms(model: TrainedModel) -> Iterator[tuple[str, str, float]]:
+    fitted = model.predictor.model
+    intercepts, weights = fitted.interceptVector.toArray().tolist(), fitted.coefficientMatrix.toArray().tolist()
+    for label, *terms in zip(model.predictor.classes, intercepts, weights):
+        yield from _scaled_terms(f"class_{label}", *terms, model.ranges)
+
+
+def _scaled_terms(
+    target: str, intercept: float, weights: Sequence[float], ranges: FeatureRanges
+) -> Iterator[tuple[str, str, float]]:
+    for name, weight, low, high in zip(FEATURES, weights, ranges.lows, ranges.highs):
+        intercept += weight * low
+        yield target, name, weight * (high - low)
+    yield target, "intercept", intercept
+
+
+def _tree_terms(model: TrainedModel) -> Iterator[tuple[str, str, float]]:
+    for name, share in zip(FEATURES, model.predictor.model.featureImportances.toArray().tolist()):
+        yield "importance", name, share
 
 
 def _bayes_terms(model: TrainedModel) -> Iterator[tuple[str, str, float]]:
@@ -104,7 +123,7 @@ def _read_trees(predictor: MLlibPredictor) -> list[list[_Node]]:
         return [_Node(number, FEATURES[slot], threshold), *below]
 
     weights = getattr(model, "treeWeights", [1.0])
-    divisor = 1 if isinstance(model, GBTRegressionModel) else len(weights)
+    divisor = 1 if isinstance(model, GBTRegressionModel) else len(weights) - predictor.empty_trees
     return [subtree(1, weight / divisor) for weight in weights]
 
 

@@ -130,6 +130,8 @@ def category_gain(
     coded = assembler.transform(index.one_hot(rows)).select("features", F.col(LABEL).alias("label"), "is_train")
     # MLlib solves the normal equations up to 4,096 inputs; the iteration limits apply beyond that.
     wide = LinearRegression(regParam=penalty, maxIter=1000, tol=1e-10, aggregationDepth=3).fit(coded.where("is_train"))
+    if wide.summary.totalIterations >= wide.getMaxIter():
+        raise RuntimeError(f"the fit on {wide.numFeatures} inputs has not converged; try a larger penalty")
     tested = regression_metrics(wide.transform(coded.where("NOT is_train"))).collect()[0]
 
     results = [

@@ -30,13 +30,15 @@ def class_position(classes: Sequence[int]) -> Column:
 class MLlibPredictor:
     """``model`` reads bin numbers if there are ``bins``, scaled features if ``scaling``, and otherwise raw ones.
 
-    For a classifier, ``classes`` are the delay classes behind its labels 0, 1, 2 and so on.
+    For a classifier, ``classes`` are the delay classes behind its labels 0, 1, 2 and so on. For a regression
+    forest, ``empty_trees`` drew no row; MLlib's mean counts them as predicting 0, which is undone here.
     """
 
     model: PredictionModel
     classes: tuple[int, ...] | None = None
     bins: FeatureBins | None = None
     scaling: FeatureRanges | None = None
+    empty_trees: int = 0
 
     def with_features(self, flights: DataFrame) -> DataFrame:
         """Add the vector ``features`` as the model reads it."""
@@ -52,6 +54,9 @@ class MLlibPredictor:
     def predict_from_features(self, flights: DataFrame) -> DataFrame:
         """``predict`` for flights that have been through ``with_features``."""
         scored = self.model.transform(flights)
+        if self.empty_trees:
+            trees = self.model.getNumTrees
+            return scored.withColumn("prediction", F.col("prediction") * trees / (trees - self.empty_trees))
         if self.classes is None:
             return scored
         scored = scored.withColumn("seen", vector_to_array(F.col("probability")))
@@ -64,6 +69,15 @@ class MLlibPredictor:
             f"array({', '.join(slots)}) AS probabilities",
         )
 
+    def with_class_scores(self, flights: DataFrame, column: str) -> DataFrame:
+        """Add an array with a struct ``(scored_class, raw_score, probability)`` per class seen in training."""
+        scores = F.arrays_zip(
+            F.lit(list(self.classes)).alias("scored_class"),
+            vector_to_array(F.col("rawPrediction")).alias("raw_score"),
+            vector_to_array(F.col("probability")).alias("probability"),
+        )
+        return self.model.transform(self.with_features(flights)).select(*flights.columns, scores.alias(column))
+
 
 Predictor = LinearModel | MLlibPredictor
 

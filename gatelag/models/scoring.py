@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from gatelag.models.catalog import CLASSIFIERS, REGRESSORS, Family
 from gatelag.models.predictor import MLlibPredictor, Predictor, is_classifier
@@ -78,6 +80,13 @@ def classify(flights: DataFrame, classifier: Predictor) -> DataFrame:
     )
 
 
+def class_scores(flights: DataFrame, classifiers: Mapping[str, MLlibPredictor], keep: Sequence[str]) -> DataFrame:
+    """One row per classifier, flight and class seen in training, with its ``raw_score`` and ``probability``."""
+    for name, classifier in classifiers.items():
+        flights = classifier.with_class_scores(flights, name)
+    return flights.unpivot(list(keep), list(classifiers), "model", "scores").select("model", *keep, F.inline("scores"))
+
+
 def preview(flights: DataFrame, predictors: Mapping[str, Predictor], id_column: str = "flight_id") -> DataFrame:
     """``predict_stacked`` for the twenty flights with the smallest ids, with their features. Only they are scored."""
     return predict_stacked(flights.orderBy(id_column).limit(PREVIEW_ROWS), predictors, [id_column, *FEATURES])
@@ -103,3 +112,35 @@ def score_table(flights: DataFrame, predictors: Mapping[str, Predictor]) -> Data
         for metric in family_of(predictor).metric_names
     ]
     return small_table(flights.sparkSession, rows, "model string, metric string, value double, n bigint")
+
+
+def compare_models(flights: DataFrame, predictors: Mapping[str, Predictor]) -> DataFrame:
+    """Every two models of a family, compared flight by flight in one pass.
+
+    A regressor's loss is its squared error, a classifier's 1 if it is wrong. ``std_error`` is that of the mean
+    difference in loss, which is much smaller than either mean's own, since both models find the same flights hard.
+    """
+
+    def loss(name: str) -> Column:
+        if is_classifier(predictors[name]):
+            return (F.col(f"{name}_class") != F.col(CLASSIFIERS.label)).cast("double")
+        return (F.col(f"{name}_delay") - F.col(REGRESSORS.label)) ** 2
+
+    def summary(first: str, second: str) -> Column:
+        a, b = F.col(first), F.col(second)
+        return F.struct(
+            F.lit(first).alias("model_a"),
+            F.lit(second).alias("model_b"),
+            F.count("*").alias("test_rows"),
+            F.avg(a).alias("loss_a"),
+            F.avg(b).alias("loss_b"),
+            F.count_if(a < b).alias("a_wins"),
+            F.count_if(b < a).alias("b_wins"),
+            F.try_divide(F.stddev_samp(a - b), F.sqrt(F.count("*"))).alias("std_error"),
+        )
+
+    pairs = [(a, b) for a, b in combinations(predictors, 2) if family_of(predictors[a]) is family_of(predictors[b])]
+    if not pairs:
+        raise ValueError("a comparison needs two models of one family")
+    losses = predict_side_by_side(flights, predictors).select(*[loss(name).alias(name) for name in predictors])
+    return losses.agg(F.array(*[summary(*pair) for pair in pairs]).alias("pairs")).select(F.inline("pairs"))

@@ -41,61 +41,52 @@ class TrainedModel:
     train_rows: int
 
 
-def cross_validate(data: TrainingSet, key: str, grid: Sequence[Setting]) -> tuple[Trial, ...]:
-    """Score every setting on each fold after fitting it on the other two.
+def cross_validate(
+    data: TrainingSet, key: str, grid: Sequence[Setting], held_out: Sequence[int] = FOLDS
+) -> tuple[Trial, ...]:
+    """Score every setting on each fold of ``held_out`` after fitting it on the other two.
 
     The fits run side by side, and all candidates of a fold are then scored in one pass over it.
     """
     kind = MODELS[key]
-    if not all(data.count([fold]) for fold in FOLDS):
+    if not all(data.count([fold]) for fold in held_out):
         raise NoTrainingRows("tuning needs usable flights in each of the three folds")
 
     def fit_without(job: tuple[int, Setting]) -> Predictor:
-        held_out, setting = job
-        return kind.fit(data, [fold for fold in FOLDS if fold != held_out], **setting)
+        left_out, setting = job
+        return kind.fit(data, [fold for fold in FOLDS if fold != left_out], **setting)
 
-    fitted = iter(map_concurrently(data.spark, fit_without, product(FOLDS, grid)))
-    candidates = {fold: [next(fitted) for _ in grid] for fold in FOLDS}
-    by_fold = map_concurrently(data.spark, lambda fold: _held_out(data, fold, candidates[fold], kind.family), FOLDS)
+    fitted = iter(map_concurrently(data.spark, fit_without, product(held_out, grid)))
+    candidates = {fold: [next(fitted) for _ in grid] for fold in held_out}
+    by_fold = map_concurrently(data.spark, lambda fold: _held_out(data, fold, candidates[fold], kind.family), held_out)
     return tuple(Trial(setting, fmean(scores)) for setting, scores in zip(grid, zip(*by_fold)))
 
 
 def _held_out(data: TrainingSet, fold: int, candidates: Sequence[Predictor], family: Family) -> list[float]:
     if isinstance(candidates[0], LinearModel):
         return [candidate.scores(data.moments([fold]))[family.deciding_metric] for candidate in candidates]
-    return _deciding_scores(data.in_folds([fold]), candidates, family)
-
-
-def _deciding_scores(flights: DataFrame, candidates: Sequence[Predictor], family: Family) -> list[float]:
-    scores = evaluate(flights, {f"trial{no}": model for no, model in enumerate(candidates)})
+    scores = evaluate(data.in_folds([fold]), {f"trial{no}": model for no, model in enumerate(candidates)})
     return [score[family.deciding_metric] for score in scores.values()]
 
 
-def _best(trials: Sequence[Trial], family: Family) -> int:
-    return min(range(len(trials)), key=lambda no: family.loss(trials[no].score))
-
+def train_model(
+    data: TrainingSet,
+    key: str,
+    tune: bool = False,
+    grid: Sequence[Setting] | None = None,
+    held_out: Sequence[int] = FOLDS,
+) -> TrainedModel:
+    """Fit one model on all training rows.
 
-def train_model(data: TrainingSet, key: str, tune: bool = False, grid: Sequence[Setting] | None = None) -> TrainedModel:
-    """Fit one model on all training rows. Tuning searches ``grid``, or else the model's own; ties go to the first."""
+    Tuning first searches ``grid``, or else the model's own, on the folds ``held_out``. Ties go to the first setting.
+    """
     kind = MODELS[key]
-    trials = cross_validate(data, key, grid or kind.grid) if tune else ()
-    setting = trials[_best(trials, kind.family)].setting if tune else {}
+    trials = cross_validate(data, key, grid or kind.grid, held_out) if tune else ()
+    setting = min(trials, key=lambda trial: kind.family.loss(trial.score)).setting if tune else {}
     predictor = kind.fit(data, FOLDS, **setting)
     return TrainedModel(key, predictor, setting, trials, data.ranges(), data.class_width, data.count())
 
 
-def tune_on_holdout(
-    data: TrainingSet, key: str, holdout: DataFrame, grid: Sequence[Setting] | None = None
-) -> TrainedModel:
-    """Fit every setting once on all training rows, and keep the one that does best on the flights of ``holdout``."""
-    kind = MODELS[key]
-    settings = grid or kind.grid
-    candidates = map_concurrently(data.spark, lambda setting: kind.fit(data, FOLDS, **setting), settings)
-    trials = tuple(map(Trial, settings, _deciding_scores(holdout, candidates, kind.family)))
-    best = _best(trials, kind.family)
-    return TrainedModel(key, candidates[best], settings[best], trials, data.ranges(), data.class_width, data.count())
-
-
 def train_models(data: TrainingSet, keys: Sequence[str], tune: bool = False) -> dict[str, TrainedModel]:
     """Fit several models side by side on one training set."""
     return dict(zip(keys, map_concurrently(data.spark, lambda key: train_model(data, key, tune), keys)))

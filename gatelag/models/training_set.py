@@ -5,14 +5,16 @@ from __future__ import annotations
 import math
 import threading
 from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from gatelag.concurrency import computed_once
 from gatelag.functions.labels import DEFAULT_CLASS_WIDTH, delay_class
 from gatelag.operators.binning import BIN_COLUMNS, FeatureBins
+from gatelag.operators.counting import value_counts
 from gatelag.operators.moments import Moments, collect_moments_by
 from gatelag.operators.scaling import FeatureRanges, feature_vector
 from gatelag.operators.split import FOLDS, TRAIN_PERCENT, with_split
@@ -21,8 +23,8 @@ from gatelag.sources.scratch import ScratchTables
 
 MODEL_FIELDS = (*FEATURES, LABEL)
 
-# About as many rows as make one task of an iterative fit worth starting.
-_ROWS_PER_TASK = 40_000
+# The fewest rows that make a task of an iterative fit worth starting, and the most that one should hold.
+_FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 10_000, 2_000_000
 # How many rows per core MLlib may hold at once, at some 200 bytes each.
 _CACHED_ROWS_PER_CORE = 2_000_000
 
@@ -51,12 +53,14 @@ class TrainingSet:
         self.id_column = id_column
         self.class_width = class_width
         self._scratch = ScratchTables()
+        self._held = ExitStack()
+        self._held.callback(self._scratch.release)
 
     def __enter__(self) -> TrainingSet:
         return self
 
     def __exit__(self, *_) -> None:
-        self._scratch.release()
+        self._held.close()
 
     @classmethod
     def of(
@@ -87,13 +91,17 @@ class TrainingSet:
 
     @contextmanager
     def for_iteration(self, folds: Folds) -> Iterator[DataFrame]:
-        """The ``features`` and both labels of the rows in ``folds``, for a fit that passes over them many times.
-
-        MLlib caches a copy of them for every such fit, so concurrent fits take turns as far as memory requires.
-        """
+        """The ``features`` and both labels of the rows in ``folds``, for a fit that passes over them many times."""
         self.require_rows(folds)
-        with self._turns():
-            yield self._evenly_spread().where(F.col("fold").isin(*folds))
+        with self.fitting_turn():
+            rows = self._dealt().where(F.col("fold").isin(*folds))
+            yield rows.select(feature_vector().alias("features"), LABEL, "class_label")
+
+    @computed_once
+    def fitting_turn(self) -> threading.Semaphore:
+        """To be held during any MLlib fit on rows or cells. Each caches a copy, so only so many fit in memory."""
+        room = self.spark.sparkContext.defaultParallelism * _CACHED_ROWS_PER_CORE
+        return threading.Semaphore(max(1, room // self.require_rows()))
 
     def count(self, folds: Folds = FOLDS) -> int:
         return sum(tally.n for tally in self.class_tallies(folds))
@@ -123,47 +131,53 @@ class TrainingSet:
         """The moments of the features and the delay over ``folds``."""
         return sum((part for fold, part in self._moments().items() if fold in folds), Moments.of(MODEL_FIELDS))
 
+    def bins(self, n_bins: int, folds: Folds = FOLDS) -> FeatureBins:
+        """Bins of about equal size in the rows of ``folds``. No other row has a say in them."""
+        return self._bins(n_bins, frozenset(folds))
+
+    def cells(self, n_bins: int, *keys: str, folds: Folds = FOLDS) -> DataFrame:
+        """The flights of ``folds`` merged by ``keys`` and binned ``features``, with ``weight`` and ``mean_delay``.
+
+        A tree cannot tell the flights of one cell apart, so it grows alike from one weighted row per cell. The
+        number of cells is bounded by the bins, however many flights there are.
+        """
+        return self._cells(n_bins, keys, frozenset(folds))
+
+    @computed_once
+    def _value_counts(self) -> DataFrame:
+        return self._scratch.store(value_counts(self.train, FEATURES, by=["fold"]), "feature-values")
+
     @computed_once
-    def bins(self, n_bins: int) -> FeatureBins:
-        """Bins of about equal size in the training rows."""
-        bins = FeatureBins.fit(self.train, n_bins)
+    def _bins(self, n_bins: int, folds: frozenset) -> FeatureBins:
+        chosen = self._value_counts().where(F.col("fold").isin(*folds))
+        bins = FeatureBins.of_counts(chosen.groupBy("field_name", "value").agg(F.sum("n").alias("n")), n_bins)
         if not any(bins.edges):
             raise NoTrainingRows
         return bins
 
     @computed_once
-    def cells(self, n_bins: int, *keys: str) -> DataFrame:
-        """The training flights merged by fold, ``keys`` and binned ``features``, with ``weight`` and ``mean_delay``.
-
-        A tree cannot tell the flights of one cell apart, so it grows alike from one weighted row per cell. The
-        number of cells is bounded by the bins, however many flights there are.
-        """
+    def _cells(self, n_bins: int, keys: tuple[str, ...], folds: frozenset) -> DataFrame:
         cells = (
-            self.bins(n_bins)
-            .with_bin_numbers(self.train)
-            .groupBy("fold", *keys, *[F.expr(f"int({name}) AS {name}") for name in BIN_COLUMNS])
+            self.bins(n_bins, folds)
+            .with_bin_numbers(self.in_folds(folds))
+            .groupBy(*keys, *[F.expr(f"int({name}) AS {name}") for name in BIN_COLUMNS])
             .agg(F.count("*").alias("weight"), F.avg(LABEL).alias("mean_delay"))
-            .select("fold", *keys, feature_vector(BIN_COLUMNS).alias("features"), "weight", "mean_delay")
+            .select(*keys, feature_vector(BIN_COLUMNS).alias("features"), "weight", "mean_delay")
         )
         return self._scratch.store(cells, "cells")
 
     @computed_once
-    def _evenly_spread(self) -> DataFrame:
-        """Training rows that can keep every core busy are read as they lie. Fewer are dealt out anew by id.
+    def _dealt(self) -> DataFrame:
+        """The training rows, dealt out and sorted by id into a number of partitions that follows from their number.
 
-        Otherwise the cost of starting tasks would outweigh their work, or one task would do nearly all of it.
+        MLlib seeds its draws by partition, so this makes a forest the same whatever the input's order and the
+        cluster's size. A table would be split anew when read; a cache keeps the layout, and recomputes a lost part.
         """
-        columns = ["fold", feature_vector().alias("features"), LABEL, "class_label"]
-        tasks = math.ceil(self.count() / _ROWS_PER_TASK)
-        if tasks > self.spark.sparkContext.defaultParallelism:
-            return self.train.select(columns)
-        dealt = self.train.repartition(tasks, self.id_column).sortWithinPartitions(self.id_column)
-        return self._scratch.store(dealt.select(columns), "spread")
-
-    @computed_once
-    def _turns(self) -> threading.Semaphore:
-        room = self.spark.sparkContext.defaultParallelism * _CACHED_ROWS_PER_CORE
-        return threading.Semaphore(max(1, room // self.count()))
+        rows = self.count()
+        tasks = math.ceil(max(math.sqrt(rows / _FEWEST_ROWS_PER_TASK), rows / _MOST_ROWS_PER_TASK))
+        dealt = self.train.repartition(tasks, self.id_column).sortWithinPartitions(self.id_column, *MODEL_FIELDS)
+        self._held.callback(dealt.unpersist)
+        return dealt.persist(StorageLevel.DISK_ONLY)
 
     @computed_once
     def _tallies(self) -> list[Row]:

@@ -7,6 +7,7 @@ draws a bootstrap sample of the flights themselves, so it reads the rows; its tr
 
 from __future__ import annotations
 
+from pyspark.ml import Estimator, PredictionModel
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -21,8 +22,7 @@ from gatelag.schema import LABEL
 DEFAULT_DEPTH = 5
 TREES = 20
 BOOSTING_STEP = 0.1
-# MLlib draws each row's count on its own, so a sample of fewer rows might come out empty and its tree predict 0.
-_FEWEST_ROWS_TO_RESAMPLE = 20
+FEATURES_PER_SPLIT = 3
 
 
 def fit_tree_regressor(
@@ -30,7 +30,7 @@ def fit_tree_regressor(
 ) -> MLlibPredictor:
     """One tree whose splits reduce the variance of the delay most."""
     estimator = DecisionTreeRegressor(maxDepth=depth, maxBins=bins, weightCol="weight", seed=SEED)
-    return MLlibPredictor(estimator.fit(_mean_delays(data, folds, bins)), bins=data.bins(bins))
+    return _fit_mean_delays(estimator, data, folds, bins)
 
 
 def fit_boosted_trees(
@@ -40,15 +40,16 @@ def fit_boosted_trees(
     estimator = GBTRegressor(
         maxIter=TREES, stepSize=BOOSTING_STEP, maxDepth=depth, maxBins=bins, weightCol="weight", seed=SEED
     )
-    return MLlibPredictor(estimator.fit(_mean_delays(data, folds, bins)), bins=data.bins(bins))
+    return _fit_mean_delays(estimator, data, folds, bins)
 
 
 def fit_tree_classifier(
     data: TrainingSet, folds: Folds = FOLDS, depth: int = DEFAULT_DEPTH, bins: int = DEFAULT_BINS
 ) -> MLlibPredictor:
     """One tree whose splits reduce the Gini impurity of the class most."""
-    cells = data.cells(bins, "class_label").where(F.col("fold").isin(*folds))
-    return grow_class_tree(cells, data.bins(bins), data.classes(folds), depth)
+    cells = data.cells(bins, "class_label", folds=folds)
+    with data.fitting_turn():
+        return grow_class_tree(cells, data.bins(bins, folds), data.classes(folds), depth)
 
 
 def grow_class_tree(
@@ -64,29 +65,38 @@ def grow_class_tree(
 def fit_forest_regressor(
     data: TrainingSet, folds: Folds = FOLDS, depth: int = DEFAULT_DEPTH, bins: int = DEFAULT_BINS
 ) -> MLlibPredictor:
-    """The mean of twenty bootstrapped trees that weigh three random features per split."""
-    estimator = RandomForestRegressor(**_forest_shape(data.count(folds), depth, bins))
+    """The mean of twenty bootstrapped trees that weigh three random features per split.
+
+    MLlib draws each row's count on its own, so a tree's sample can be empty. Such a tree is left out of the mean.
+    """
+    estimator = RandomForestRegressor(**_forest_shape(depth, bins))
     with data.for_iteration(folds) as rows:
         model = estimator.fit(rows.select(F.col(LABEL).alias("label"), "features"))
-    return MLlibPredictor(model)
+    return MLlibPredictor(model, empty_trees=tree_sample_sizes(model).count(0))
 
 
 def fit_forest_classifier(
     data: TrainingSet, folds: Folds = FOLDS, depth: int = DEFAULT_DEPTH, bins: int = DEFAULT_BINS
 ) -> MLlibPredictor:
-    """The mean class shares of twenty bootstrapped Gini trees that weigh three random features per split."""
+    """The mean class shares of twenty Gini trees, drawn as for the regressor. MLlib itself skips an empty tree."""
     classes = data.classes(folds)
-    estimator = RandomForestClassifier(**_forest_shape(data.count(folds), depth, bins))
+    estimator = RandomForestClassifier(**_forest_shape(depth, bins))
     with data.for_iteration(folds) as rows:
         model = estimator.fit(rows.select(class_position(classes), "features"))
     return MLlibPredictor(model, classes)
 
 
-def _forest_shape(rows: int, depth: int, bins: int) -> dict:
-    resample = rows >= _FEWEST_ROWS_TO_RESAMPLE
-    return {"numTrees": TREES, "maxDepth": depth, "maxBins": bins, "bootstrap": resample, "seed": SEED}
+def tree_sample_sizes(forest: PredictionModel) -> list[int]:
+    """How many rows, repeats included, each tree of a forest drew."""
+    return [int(tree.rootNode().impurityStats().count()) for tree in forest._java_obj.trees()]
+
+
+def _forest_shape(depth: int, bins: int) -> dict:
+    sampling = {"bootstrap": True, "featureSubsetStrategy": str(FEATURES_PER_SPLIT), "seed": SEED}
+    return {"numTrees": TREES, "maxDepth": depth, "maxBins": bins, **sampling}
 
 
-def _mean_delays(data: TrainingSet, folds: Folds, bins: int) -> DataFrame:
-    cells = data.cells(bins).where(F.col("fold").isin(*folds))
-    return cells.select(F.col("mean_delay").alias("label"), "weight", "features")
+def _fit_mean_delays(estimator: Estimator, data: TrainingSet, folds: Folds, bins: int) -> MLlibPredictor:
+    examples = data.cells(bins, folds=folds).select(F.col("mean_delay").alias("label"), "weight", "features")
+    with data.fitting_turn():
+        return MLlibPredictor(estimator.fit(examples), bins=data.bins(bins, folds))

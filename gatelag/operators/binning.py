@@ -23,9 +23,13 @@ def quantile_edges(flights: DataFrame, bins: int = DEFAULT_BINS, fields: Sequenc
     Features are whole numbers with few different values, so counting them is cheaper than a quantile sketch
     and always gives the same edges.
     """
+    return _edges_of_counts(value_counts(flights, fields), bins)
+
+
+def _edges_of_counts(counts: DataFrame, bins: int) -> DataFrame:
     if bins < 2:
         raise ValueError(f"a feature needs at least 2 bins, not {bins}")
-    spans = _with_running_total(value_counts(flights, fields)).selectExpr(
+    spans = _with_running_total(counts).selectExpr(
         "*",
         f"int(preceding * {bins} DIV total) + 1 AS first_edge",
         f"least(int((preceding + n) * {bins} DIV total), {bins - 1}) AS last_edge",
@@ -63,7 +67,12 @@ class FeatureBins:
     @classmethod
     def fit(cls, flights: DataFrame, bins: int = DEFAULT_BINS) -> FeatureBins:
         """At most ``bins`` bins per feature; fewer where one value fills several."""
-        found = quantile_edges(flights, bins).collect()
+        return cls.of_counts(value_counts(flights, FEATURES), bins)
+
+    @classmethod
+    def of_counts(cls, counts: DataFrame, bins: int = DEFAULT_BINS) -> FeatureBins:
+        """``fit`` for flights whose features have been through ``value_counts``."""
+        found = _edges_of_counts(counts, bins).collect()
         return cls(tuple(tuple(sorted({row.edge for row in found if row.feature == name})) for name in FEATURES))
 
     def with_bin_numbers(self, flights: DataFrame) -> DataFrame:

@@ -15,9 +15,9 @@ def field_values(rows: DataFrame, fields: Sequence[str], keep: Sequence[str] = (
     return rows.unpivot(list(keep), list(fields), "field_name", "value")
 
 
-def value_counts(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """``(field_name, value, n)`` for every value that occurs. Tasks count their own rows before the shuffle."""
-    return field_values(rows, fields).groupBy("field_name", "value").agg(F.count("*").alias("n"))
+def value_counts(rows: DataFrame, fields: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """``(*by, field_name, value, n)`` for every value that occurs. Tasks count their own rows before the shuffle."""
+    return field_values(rows, fields, by).groupBy(*by, "field_name", "value").agg(F.count("*").alias("n"))
 
 
 def with_every_field(counts: DataFrame, fields: Sequence[str]) -> DataFrame:

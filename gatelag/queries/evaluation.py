@@ -9,7 +9,7 @@ from gatelag.models import diagnostics, linear
 from gatelag.models.catalog import choose_models
 from gatelag.models.least_squares import DEPARTURE_BASELINE, LinearModel
 from gatelag.models.logistic import fit_logistic
-from gatelag.models.scoring import predict_stacked, score_table
+from gatelag.models.scoring import compare_models, predict_stacked, score_table
 from gatelag.models.training import predictors_of, train_models
 from gatelag.models.training_set import TrainingSet
 from gatelag.operators import metrics
@@ -29,6 +29,12 @@ def evaluation_report(
     return score_table(data.test, predictors_of(train_models(data, keys)))
 
 
+def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every two models of a family on the same test flights, to tell whether one's lead is more than chance."""
+    data = stored_training_set(spark, data_dir)
+    return compare_models(data.test, predictors_of(train_models(data, choose_models())))
+
+
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE, MSE and R² of the baseline that every regressor has to beat: a flight arrives as late as it left."""
     guesses = DEPARTURE_BASELINE.predict(usable_history(spark, data_dir)).withColumnRenamed(LABEL, "label")

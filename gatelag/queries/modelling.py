@@ -76,7 +76,7 @@ def logistic_penalised_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_models(
     spark: SparkSession, data_dir: str, regressors: str = "lr", classifiers: str = "nbc", output: str | None = None
 ) -> DataFrame:
-    """Fit and save the chosen models, reload them, and list the numbers that ``lr`` and ``nbc`` have learned."""
+    """Fit and save the chosen models, reload them, and list the numbers that they have learned."""
     folder = output_folder(spark, output) / "models"
     forecast.fit_and_save(usable_history(spark, data_dir), folder, regressors, classifiers, train_percent=TRAIN_PERCENT)
     return inspection.learned_terms(spark, load_models(spark, folder).values())
@@ -89,6 +89,14 @@ def score_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.predict_stacked(data.test, predictors, ["flight_id"]).drop("probabilities")
 
 
+def classifier_class_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each classifier's raw score and probability for every class seen in training, for every test flight."""
+    data = stored_training_set(spark, data_dir)
+    classifiers = training.predictors_of(training.train_models(data, choose_models(regressors="none")))
+    scores = scoring.class_scores(data.test, classifiers, ["flight_id", "class_label"])
+    return scores.select("model", "flight_id", "scored_class", "class_label", "raw_score", "probability")
+
+
 def prediction_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty test flights with their features, as scored by the linear model and by naive Bayes."""
     data = stored_training_set(spark, data_dir)
@@ -107,7 +115,7 @@ def cross_validate_classification(spark: SparkSession, data_dir: str) -> DataFra
     return _search(spark, data_dir, choose_models(regressors="none")).withColumnRenamed("mean_score", "mean_f1")
 
 
-def best_params(spark: SparkSession, data_dir: str, regressors: str = "lr", classifiers: str = "nbc") -> DataFrame:
+def best_params(spark: SparkSession, data_dir: str, regressors: str = "all", classifiers: str = "all") -> DataFrame:
     """For each chosen model, the setting with the best three-fold mean score: lowest RMSE, or highest F1."""
     return _search(spark, data_dir, choose_models(regressors, classifiers)).where("is_best").drop("is_best")
 

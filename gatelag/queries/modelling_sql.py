@@ -39,7 +39,7 @@ UNION ALL SELECT 'nbc', 'class_' || class_label, unnest(['prior', {each("'{0}'")
     unnest([prior, {each("ln(({0} + 1) / (total + 7))")}])
 FROM classes"""
 
-BEST_PARAMS = f"""{WITH_HISTORY}
+BEST_LINEAR_AND_BAYES_PARAMS = f"""{WITH_HISTORY}
 SELECT model, params, mean_score, (SELECT count(*) FROM {_TRAIN}) AS train_rows
 FROM (SELECT 'lr' AS model, * FROM {best_setting("lr", "history")}
       UNION ALL SELECT 'nbc', * FROM {best_setting("nbc", "history")})"""

@@ -103,20 +103,21 @@ def test_leaves_hold_the_mean_delay_or_class_share_of_their_training_flights(dat
 @pytest.mark.parametrize(
     ("key", "estimator"),
     [
-        ("dtr", lambda: DecisionTreeRegressor(labelCol="arr_delay", maxDepth=3)),
-        ("gbtr", lambda: GBTRegressor(labelCol="arr_delay", maxDepth=3, maxIter=3)),
-        ("dtc", lambda: DecisionTreeClassifier(labelCol="class_label", maxDepth=3)),
+        ("dtr", lambda: DecisionTreeRegressor(labelCol="arr_delay")),
+        ("gbtr", lambda: GBTRegressor(labelCol="arr_delay", maxIter=3)),
+        ("dtc", lambda: DecisionTreeClassifier(labelCol="class_label")),
     ],
 )
-def test_trees_grown_from_cells_equal_those_grown_from_flights(data, monkeypatch, key, estimator):
+@pytest.mark.parametrize(("depth", "bins"), [(3, 4), (5, 32)])
+def test_trees_grown_from_cells_equal_those_grown_from_flights(data, monkeypatch, key, estimator, depth, bins):
     monkeypatch.setattr(trees, "TREES", 3)
-    from_cells = MODELS[key].fit(data, depth=3, bins=4)
+    from_cells = MODELS[key].fit(data, depth=depth, bins=bins)
     binned = from_cells.with_features(data.train)
-    cell_sizes = binned.groupBy("fold", "features").count().select("count")
-    assert rows_of(data.cells(4).select("weight")) == rows_of(cell_sizes)
+    cell_sizes = binned.groupBy("features").count().select("count")
+    assert rows_of(data.cells(bins).select("weight")) == rows_of(cell_sizes)
 
     ours = from_cells.predict_from_features(binned).selectExpr("features", "prediction AS ours")
-    both = estimator().fit(binned).transform(ours)
+    both = estimator().setMaxDepth(depth).fit(binned).transform(ours)
     assert both.selectExpr("max(abs(ours - prediction))").first()[0] < 1e-8
 
 
@@ -128,6 +129,42 @@ def test_neither_test_labels_nor_row_order_affect_a_model(data, scored, key):
     assert again.prediction.to_numpy() == pytest.approx(again.filter(regex=f"{key}_(delay|class)").squeeze().to_numpy())
 
 
+def test_a_forest_on_many_flights_ignores_their_partitioning(spark):
+    flights, cores = typed_flights(spark, 400_000), spark.sparkContext.defaultParallelism
+    grown = []
+    for given in (flights, flights.repartition(2 * cores + 1)):
+        with TrainingSet.of(given, train_percent=100).stored() as data:
+            grown.append(trees.fit_forest_regressor(data, depth=2).model.toDebugString.splitlines()[1:])
+    assert grown[0] == grown[1]
+
+
+@pytest.mark.parametrize("key", ["rfr", "rfc"])
+def test_even_a_few_flights_are_bootstrapped(spark, key):
+    forest = MODELS[key].fit(TrainingSet.of(typed_flights(spark, 19), train_percent=100))
+    assert len(set(trees.tree_sample_sizes(forest.model))) > 3
+
+
+@pytest.mark.parametrize("key", ["rfr", "rfc"])
+def test_a_forest_weighs_three_of_the_seven_features_per_split(models, key):
+    # Every tree that may split its root by the departure delay does.
+    roots = [nodes[0].feature for nodes in inspection._read_trees(models[key].predictor)]
+    assert 4 <= roots.count("dep_delay") <= 14
+    assert models[key].predictor.model.getFeatureSubsetStrategy() == "3"
+
+
+def test_trees_that_drew_no_flight_do_not_pull_a_forest_out_of_the_training_delays(spark, tmp_path):
+    data = TrainingSet.of(typed_flights(spark, 2, arr_delay="100 + flight_id"), train_percent=100)
+    save_models(spark, train_models(data, ["rfr"]), tmp_path)
+    forest = load_models(spark, tmp_path)["rfr"].predictor
+    assert forest.empty_trees > 0
+    assert all(100 <= row.prediction <= 101 for row in forest.predict(typed_flights(spark, 50)).collect())
+
+
+def test_every_model_lists_what_it_has_learned(spark, models):
+    terms = inspection.learned_terms(spark, models.values()).toPandas()
+    assert all(set(FEATURES) <= set(terms[terms.model == key].term) for key in MODELS)
+
+
 def test_saved_models_predict_alike(spark, data, models, tmp_path):
     save_models(spark, models, tmp_path)
     reloaded = load_models(spark, tmp_path)
@@ -147,6 +184,30 @@ def test_scores_are_those_of_the_predictions(data, models, scored):
     assert [row[2:] for row in rows_of(unscored)] == [(None, 0)] * 24
 
 
+def test_raw_scores_give_each_classifier_its_probabilities(data, models, scored):
+    classifiers = {key: models[key].predictor for key in choose_models("none")}
+    scores, test = scoring.class_scores(data.test, classifiers, ["flight_id"]).toPandas(), scored[~scored.is_train]
+    for key, own in scores.groupby("model"):
+        table = own.pivot(index="flight_id", columns="scored_class").loc[test.flight_id]
+        raw = table.raw_score
+        odds = np.exp(raw.sub(raw.max(axis=1), axis=0)) if key in ("mlr", "nbc") else raw
+        assert tuple(raw.columns) == data.classes()
+        assert np.allclose(odds.div(odds.sum(axis=1), axis=0), table.probability)
+        assert np.allclose(np.stack(test[f"{key}_probabilities"])[:, data.classes()], table.probability)
+    leaf_sizes = scores.query("model == 'dtc'").groupby("flight_id").raw_score.sum()
+    assert set(leaf_sizes) <= set(inspection._rows_per_leaf(data.train, classifiers["dtc"]).values())
+
+
+def test_models_are_compared_flight_by_flight(data, models, scored):
+    test, pairs = scored[~scored.is_train], scoring.compare_models(data.test, predictors_of(models)).collect()
+    losses = {key: (test[f"{key}_delay"] - test.arr_delay) ** 2 for key in choose_models(classifiers="none")}
+    losses |= {key: 1.0 * (test[f"{key}_class"] != test.class_label) for key in choose_models(regressors="none")}
+    assert len(pairs) == 12
+    for first, second, *found in pairs:
+        a, b = losses[first], losses[second]
+        assert found == pytest.approx([len(test), a.mean(), b.mean(), (a < b).sum(), (b < a).sum(), (a - b).sem()])
+
+
 def test_the_confusion_matrix_has_every_cell(data, models, scored):
     predictions = models["mlr"].predictor.predict(data.test).withColumnRenamed("class_label", "label")
     test = scored[~scored.is_train]
