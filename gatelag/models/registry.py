@@ -53,10 +53,10 @@ class ModelRegistry:
         self.folder = Location(spark, folder)
         self._loaded: dict[tuple[str, int], Predictor] = {}
 
-    def seed(self, history: DataFrame, keys: Sequence[str]) -> None:
-        """Unless there are models already, fit the first generation on the training side of usable flights."""
+    def seed(self, history: TrainingSet, keys: Sequence[str]) -> None:
+        """Unless there are models already, fit the first generation on the training side of the history."""
         if not self.folder.count_numbered():
-            models = train_models(TrainingSet.of(history).stored(), keys)
+            models = train_models(history, keys)
             self._add_generation(models, [Decision.about(model) for model in models.values()], batch_id=-1)
 
     def challenge(self, challengers: Mapping[str, TrainedModel], test_flights: DataFrame, batch_id: int) -> None:

@@ -9,47 +9,37 @@ from gatelag.operators.cleaning import assess_records, usable_flights
 from gatelag.operators.reports import latest_reports, report_rank
 from gatelag.schema import KEPT_FIELDS, TYPED_SCHEMA
 from gatelag.sources.files import Location
-from gatelag.sources.scratch import materialize
-from gatelag.sources.versioned import VersionedTable
+from gatelag.sources.keyed import KeyedTable
 
-_SCHEMA = f"flight_id bigint, report_id bigint, reported_at timestamp, is_usable boolean, shelf int, {TYPED_SCHEMA}"
-# Rows are stored by year. Implausible years share one partition, so dirty text cannot multiply them.
-_SHELF = "if(flight_year BETWEEN 1980 AND 2100, flight_year, 0)"
+_SCHEMA = f"flight_id bigint, report_id bigint, reported_at timestamp, is_usable boolean, {TYPED_SCHEMA}"
 
 
 class FlightHistory:
-    """One row per flight. A merge rewrites only the years that it changes, and takes effect in one step.
+    """One row per flight. A merge reads the id ranges that it concerns, and appends its changes in one step.
 
     A flight whose latest report is unusable stays behind as a hidden row, so that an older report that turns up
     in a later merge cannot bring it back. Merges may therefore come in any order, and be repeated.
     """
 
     def __init__(self, spark: SparkSession, path: str | Location):
-        self.storage = VersionedTable(spark, path, _SCHEMA, partition_by="shelf")
+        self.table = KeyedTable(spark, path, _SCHEMA, "flight_id")
 
     def seed(self, records: DataFrame) -> None:
         """Unless the history has been started already, start it from the usable ones among raw records."""
-        if not self.storage.version():
+        if not self.table.storage.version():
             unreported = ["bigint(NULL) AS report_id", "CAST(NULL AS TIMESTAMP) AS reported_at", "true AS is_usable"]
-            self.storage.replace(usable_flights(records).selectExpr("*", *unreported, f"{_SHELF} AS shelf"))
+            self.table.load(usable_flights(records).selectExpr("*", *unreported), ids=records)
 
     def read(self) -> DataFrame:
         """The current flights. ``report_id`` names the report behind a row, and is null for untouched history."""
-        return self.storage.read().where("is_usable").select("flight_id", "report_id", *KEPT_FIELDS)
+        return self.table.read().where("is_usable").select("flight_id", "report_id", *KEPT_FIELDS)
 
     def merge(self, reports: DataFrame) -> None:
         """Let each flight's latest raw report add, replace or, if it is unusable, remove that flight."""
-        reported = reports.select("flight_id").distinct()
-        stored = self.storage.read().join(reported, "flight_id", "left_semi")
-        previous = stored.select("flight_id", report_rank().alias("old_rank"), F.col("shelf").alias("old_shelf"))
-        changes = materialize(
+        previous = self.table.look_up(reports).select("flight_id", report_rank().alias("old_rank"))
+        changes = (
             latest_reports(assess_records(reports.drop("received_at")))
             .join(previous, "flight_id", "left")
             .where(F.isnull("old_rank") | (report_rank() > F.col("old_rank")))
-            .withColumn("shelf", F.expr(_SHELF)),
-            "merge",
         )
-        shelves = changes.select(F.explode(F.array_compact(F.array("shelf", "old_shelf")))).distinct()
-        if touched := {shelf for (shelf,) in shelves.collect()}:
-            unchanged = self.storage.read(touched).join(changes.select("flight_id"), "flight_id", "left_anti")
-            self.storage.replace(unchanged.union(changes.select(unchanged.columns)), touched)
+        self.table.upsert(changes, batch_id=self.table.storage.version())

@@ -9,13 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gatelag.concurrency import run_concurrently
 from gatelag.functions.times import MICROS_PER_DAY, utc_date
 from gatelag.models.least_squares import LinearModel
 from gatelag.operators.cleaning import assess_takeoffs, usable_flights
 from gatelag.operators.joins import salted_join
+from gatelag.sources.keyed import KeyedTable
 from gatelag.sources.scratch import cached
-from gatelag.sources.versioned import KeyedTable
 from gatelag.streaming.reports import REPORT_KEYS
 from gatelag.streaming.rollup import Rollup
 from gatelag.streaming.runtime import StreamingJob
@@ -31,7 +30,7 @@ class ErrorMonitor(StreamingJob):
 
     Either side may come first, and an earlier report may still displace a match days later. A stream-to-stream
     join could do that only by holding both feeds in state for good. Instead the takeoffs are kept in a table
-    with their best match so far, and only reports that come before their takeoff are set aside.
+    with their best match so far, and only reports that come before their takeoff are set aside, until it comes.
     """
 
     @cached_property
@@ -73,14 +72,13 @@ class ErrorMonitor(StreamingJob):
             new_takeoffs, new_reports = messages.where("report_id IS NULL"), messages.where("report_id IS NOT NULL")
             before = keep(self.rollup.flights.look_up(messages))
             takeoffs = before.select(*_TAKEOFF).union(new_takeoffs.select(*_TAKEOFF)).dropDuplicates(["flight_id"])
-            candidates = [before.where("n_matched = 1"), new_reports, self.early_reports.look_up(new_takeoffs)]
+            waiting = keep(self.early_reports.look_up(new_takeoffs))
+            candidates = [before.where("n_matched = 1"), new_reports, waiting]
             reports = reduce(DataFrame.union, [rows.select(*_REPORT) for rows in candidates])
             timed = keep(salted_join(reports, takeoffs["flight_id", "took_off_at"], "flight_id", ["report_id"], "left"))
-            run_concurrently(
-                self.spark,
-                lambda: self.rollup.revise(before, _with_best_match(takeoffs, timed), batch_id),
-                lambda: self.early_reports.upsert(timed.where("took_off_at IS NULL"), batch_id),
-            )
+            # In this order: a batch that is repeated must find its waiting reports until their matches are stored.
+            self.rollup.revise(before, _with_best_match(takeoffs, timed), batch_id)
+            self.early_reports.upsert(timed.where("took_off_at IS NULL"), batch_id, removed=waiting)
 
 
 def _with_best_match(takeoffs: DataFrame, timed_reports: DataFrame) -> DataFrame:

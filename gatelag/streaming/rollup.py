@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gatelag.sources.files import Location
+from gatelag.sources.keyed import KeyedTable
 from gatelag.sources.scratch import cached
-from gatelag.sources.versioned import KeyedTable, VersionedTable
+from gatelag.sources.versioned import VersionedTable
 
 
 class RunningTotals:

@@ -1,4 +1,4 @@
-"""What all streaming jobs share: how they are started, and how repeated deliveries are dropped."""
+"""What all streaming jobs share: how they are started and resumed, and how repeated deliveries are dropped."""
 
 from __future__ import annotations
 
@@ -26,20 +26,20 @@ _LAUNCHING = threading.Lock()
 BatchHandler = Callable[[DataFrame, int], None]
 
 
+class CheckpointLost(RuntimeError):
+    """A job's folder holds the output of another stream than the one that its checkpoint describes."""
+
+
 @dataclass(frozen=True)
 class StreamSettings:
     """How a streaming job runs.
 
     trigger: arguments of ``DataStreamWriter.trigger``, such as ``{"availableNow": True}`` to catch up and stop.
     partitions: how many a new job's state and shuffles have; the session's shuffle partitions if None.
-    redelivery_horizon: an interval such as ``"10 days"`` after whose passing, by ``received_at``, a message's id
-        is forgotten and the message no longer accepted. It bounds the state of a feed that is read in order of
-        receipt. If None, ids are kept for good and messages may come in any order.
     """
 
     trigger: Mapping[str, Any] = field(default_factory=lambda: {"processingTime": "0 seconds"})
     partitions: int | None = None
-    redelivery_horizon: str | None = None
 
 
 class StreamingJob:
@@ -52,27 +52,30 @@ class StreamingJob:
 
     def _for_each_batch(self, stream: DataFrame, handle: BatchHandler, output_mode: str = "append") -> StreamingQuery:
         """Start calling ``handle`` with each micro-batch and its id. After a restart it may see the last one again."""
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**self.settings.trigger)
+        owner, checkpoint = self.folder / "stream.json", self.folder / "checkpoint"
+        # Outputs recognise a repeated batch by its id. A new checkpoint counts from 0 again, so its batches would
+        # pass for repeats and be thrown away.
+        if owner.exists() and owner.read_json() != _stream_id(checkpoint):
+            raise CheckpointLost(f"{self.folder} was written under another checkpoint; restore it or use a new folder")
+
+        def claim_and_handle(batch: DataFrame, batch_id: int) -> None:
+            if not owner.exists():
+                owner.write_json(_stream_id(checkpoint))
+            handle(batch, batch_id)
+
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(claim_and_handle)
         # A query copies the session's settings as it starts, so they need to hold only for that moment.
         with _LAUNCHING, _session_settings(self.spark, self._state_settings()):
-            return writer.start(checkpointLocation=str(self.folder / "checkpoint"))
+            return writer.trigger(**self.settings.trigger).start(checkpointLocation=str(checkpoint))
 
     def _for_first_deliveries(self, feed: DataFrame, id_column: str, handle: BatchHandler) -> StreamingQuery:
         """Like ``_for_each_batch``, but ``handle`` gets each message once, in the batch that first delivers it.
 
-        On a stream, ``dropDuplicates`` would send all copies of a message to one task. An aggregation folds them
-        before the shuffle. It keeps the times of a message's first and last batch, which are equal only at first.
+        Only ids are kept as state, and for good, so no message is ever too late. Copies are first dropped among the
+        rows of each input partition, which keeps a message that is repeated without end from flooding one task.
         """
-        keys, content = [id_column], [name for name in feed.columns if name not in (id_column, "received_at")]
-        if self.settings.redelivery_horizon:
-            feed = feed.withWatermark("received_at", self.settings.redelivery_horizon)
-            keys.append("received_at")
-        messages = (
-            feed.withColumn("batch_time", F.current_timestamp())
-            .groupBy(keys)
-            .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"), *[F.first(c).alias(c) for c in content])
-        )
-        return self._for_each_batch(messages.where("is_new").select(id_column, *content), handle, "update")
+        thinned = feed.withColumn("read_by", F.spark_partition_id()).dropDuplicates([id_column, "read_by"])
+        return self._for_each_batch(thinned.drop("read_by").dropDuplicates([id_column]), handle)
 
     def _state_settings(self) -> dict[str, str]:
         settings = {name: self.spark.conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
@@ -81,6 +84,12 @@ class StreamingJob:
         return settings
 
 
+def _stream_id(checkpoint: Location) -> str | None:
+    """The id of the stream that has begun batches under a checkpoint, if there is one."""
+    has_begun = (checkpoint / "metadata").exists() and (checkpoint / "offsets").children()
+    return (checkpoint / "metadata").read_json()["id"] if has_begun else None
+
+
 @contextmanager
 def _session_settings(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in overrides}

@@ -27,7 +27,7 @@ class TakeoffPredictions(StreamingJob):
 
     def start(self, takeoffs: DataFrame, model: LinearModel) -> StreamingQuery:
         prediction = F.when(F.col("is_usable"), model.prediction()).alias("prediction")
-        scored = assess_takeoffs(takeoffs).select("flight_id", "took_off_at", "received_at", prediction)
+        scored = assess_takeoffs(takeoffs).select("flight_id", "took_off_at", prediction)
         return self._for_first_deliveries(scored, "flight_id", self._append)
 
     def read(self) -> DataFrame:
@@ -55,7 +55,6 @@ class FeatureDrift(StreamingJob):
         assessed = assess_takeoffs(takeoffs.where("took_off_at IS NOT NULL"))
         watched = assessed.select(
             "flight_id",
-            "received_at",
             utc_hour("took_off_at").alias("hour_start"),
             "is_usable",
             ranges.exceeded().alias("is_out_of_range"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gatelag.functions.labels import delay_class
-from gatelag.operators.cleaning import usable_flights
+from gatelag.operators.cleaning import usable_file_records
 from gatelag.schema import LABEL, TYPED_SCHEMA
 from gatelag.sources.files import Location
 from gatelag.sources.tables import publish_batch, read_batches
@@ -44,5 +44,6 @@ class YearFileIngest(StreamingJob):
         for path, year in files.collect():
             parts[year].append(Location(self.spark, path))
         if parts:
-            flights = usable_flights(read_year_parts(self.spark, parts)).withColumn("class_label", delay_class(LABEL))
-            publish_batch(flights, self.folder / "flights", batch_id, ["file_year"])
+            flights = usable_file_records(read_year_parts(self.spark, parts))
+            labelled = flights.withColumn("class_label", delay_class(LABEL))
+            publish_batch(labelled, self.folder / "flights", batch_id, ["file_year"])

@@ -6,11 +6,11 @@ import time
 import pytest
 
 from gatelag.concurrency import computed_once, map_concurrently
-from gatelag.sources import versioned
 from gatelag.sources.files import Location
+from gatelag.sources.keyed import KeyedTable
 from gatelag.sources.scratch import SHARED_FOLDER_SETTING, ScratchTables, materialize, shared_folder
 from gatelag.sources.tables import publish, small_table
-from gatelag.sources.versioned import KeyedTable, VersionedTable
+from gatelag.sources.versioned import VersionedTable
 from tests.support import crash_before_publishing, rows_of
 
 SCHEMA = "key bigint, year int"
@@ -90,16 +90,24 @@ def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path):
     assert rows_of(table.look_up(small_table(spark, [[2], [2], [9]], "key bigint"))) == [(2, 2)]
 
 
-def test_a_look_up_in_a_large_table_tells_parquet_what_to_skip(spark, tmp_path, monkeypatch, capsys):
-    monkeypatch.setattr(versioned, "_SKIPPING_PAYS_BYTES", 0)
-    table = KeyedTable(spark, tmp_path, SCHEMA, "key")
-    table.upsert(spark.range(-500, 500).selectExpr("id * 9000000000000001 AS key", "2008 AS year"), 0)
-    for numbers in ([], [7], [-500, 0, 1, 2, 499]):
-        wanted = [(number * 9000000000000001, 2008) for number in numbers]
-        found = table.look_up(small_table(spark, wanted, SCHEMA))
-        assert rows_of(found) == wanted
-    found.explain("formatted")
-    assert "Or(And(GreaterThanOrEqual(key," in capsys.readouterr().out
+def test_look_ups_and_compactions_touch_only_their_own_id_ranges(spark, tmp_path):
+    def rows(numbers, year: int = 0) -> list[tuple[int, int]]:
+        return [(number * 9000000000000001, year) for number in numbers]
+
+    table = KeyedTable(spark, tmp_path, SCHEMA, "key", compact_after=2, rows_per_range=250)
+    loaded = small_table(spark, rows(range(-500, 500)), SCHEMA)
+    table.load(loaded, loaded)
+    *untouched, _ = sorted(table.storage.partitions().items())
+    assert len(untouched) == 3
+    for numbers, ranges in ([], 0), ([7, 8], 1), ([-500, 7, 499], 3):
+        found = table.look_up(small_table(spark, rows(numbers), SCHEMA))
+        assert (rows_of(found), len(found.inputFiles())) == (rows(numbers), ranges)
+
+    table.upsert(small_table(spark, rows(range(499, 700), 1), SCHEMA), 0)
+    table.upsert(small_table(spark, rows([699], 2), SCHEMA), 1, removed=small_table(spark, rows([498]), SCHEMA))
+    after = sorted(table.storage.partitions().items())
+    assert (after[:3], len(after)) == (untouched, 5)
+    assert rows_of(table.read()) == rows(range(-500, 498)) + rows(range(499, 699), 1) + rows([699], 2)
 
 
 def test_only_scratch_folders_of_our_own_making_can_be_removed(spark, tmp_path):

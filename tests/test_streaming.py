@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 from datetime import date
 from itertools import count
 
@@ -11,18 +13,22 @@ from gatelag.models.catalog import grid
 from gatelag.models.least_squares import DEPARTURE_BASELINE
 from gatelag.models.linear import fit_flights
 from gatelag.models.registry import ModelRegistry
+from gatelag.models.training_set import TrainingSet
 from gatelag.operators.cleaning import usable_flights
+from gatelag.operators.encoding import CategoryIndex
+from gatelag.operators.scaling import FeatureRanges
+from gatelag.operators.split import with_split
 from gatelag.queries import replays
 from gatelag.queries.inputs_sql import TAKEOFFS
 from gatelag.schema import RECORD_FIELDS
-from gatelag.sources import versioned
+from gatelag.sources import keyed
 from gatelag.sources.tables import read_feed
 from gatelag.streaming.error_monitor import ErrorMonitor
 from gatelag.streaming.refit import LinearRefit
 from gatelag.streaming.reports import DailyClassCounts, LatestReports
 from gatelag.streaming.retraining import LiveScoring, Retraining, RetrainingPolicy
-from gatelag.streaming.runtime import StreamSettings
-from gatelag.streaming.takeoffs import TakeoffPredictions
+from gatelag.streaming.runtime import CheckpointLost, StreamingJob, StreamSettings
+from gatelag.streaming.takeoffs import FeatureDrift, TakeoffPredictions
 from gatelag.streaming.year_files import YearFileIngest
 from tests.support import (
     at,
@@ -114,22 +120,60 @@ def test_a_takeoff_is_predicted_once_however_late_it_is_repeated(spark, tmp_path
     assert rows_of(job.read()) == [(1, at(1), 5.0, 1), (2, None, 5.0, 1), (3, at(1), None, None)]
 
 
-def test_a_redelivery_horizon_bounds_the_state(spark, tmp_path, takeoffs):
-    job = TakeoffPredictions(spark, tmp_path / "job", StreamSettings({"availableNow": True}, 1, "10 days"))
-    messages = [takeoff(number, 0, received_at=at(number * 1000)) for number in range(3)]
-    for received in (1, 2, 3):
-        query = job.start(takeoffs.send(*messages[:received]), DEPARTURE_BASELINE)
-        finish(query)
-    assert rows_of(job.read().select("flight_id")) == [(0,), (1,), (2,)]
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+def test_the_state_of_a_feed_holds_ids_and_not_messages(spark, tmp_path, takeoffs):
+    messages = [takeoff(number, 1, tail_num=os.urandom(5000).hex()) for number in range(50)]
+    job, delivered = StreamingJob(spark, tmp_path / "job", CATCH_UP), []
+    feed = takeoffs.send(*messages, *messages)
+    finish(job._for_first_deliveries(feed, "flight_id", lambda batch, _: delivered.extend(batch.collect())))
+    assert sorted(row.tail_num for row in delivered) == sorted(message["tail_num"] for message in messages)
+    assert (job.folder / "checkpoint").size() < 100_000
+
+
+JOBS = [
+    LatestReports,
+    DailyClassCounts,
+    TakeoffPredictions,
+    FeatureDrift,
+    ErrorMonitor,
+    LinearRefit,
+    YearFileIngest,
+    Retraining,
+    LiveScoring,
+]
+
+
+@pytest.mark.parametrize("kind", JOBS)
+def test_a_job_that_lost_its_checkpoint_refuses_to_start(spark, tmp_path, takeoffs, reports, kind):
+    flights = usable_flights(frame(spark, "flights", [record(1)]))
+    history, registry = TrainingSet.of(flights, train_percent=100), ModelRegistry(spark, tmp_path / "registry")
+    if kind in (Retraining, LiveScoring):
+        registry.seed(history, ["lr"])
+    write_csv(tmp_path / "files" / "2007.csv", [record(0)])
+    departed, reported = takeoffs.send(takeoff(1, 1)), reports.send(report(1, 1, 2))
+    inputs = {
+        TakeoffPredictions: lambda: (departed, DEPARTURE_BASELINE),
+        FeatureDrift: lambda: (departed, FeatureRanges.fit(flights), CategoryIndex.fit(flights, ["origin"])),
+        ErrorMonitor: lambda: (departed, reported, DEPARTURE_BASELINE),
+        LinearRefit: lambda: (Feed(spark, tmp_path, "flights").send(record(1)),),
+        YearFileIngest: lambda: (tmp_path / "files",),
+        Retraining: lambda: (reported, history, registry, RetrainingPolicy(9)),
+        LiveScoring: lambda: (departed, registry),
+    }.get(kind, lambda: (reported,))()
+
+    finish(kind(spark, tmp_path / "job", CATCH_UP).start(*inputs))
+    for lost in ("checkpoint", "offsets"):
+        shutil.copytree(tmp_path / "job", tmp_path / f"without-{lost}", ignore=shutil.ignore_patterns(lost))
+        with pytest.raises(CheckpointLost, match="another checkpoint"):
+            kind(spark, tmp_path / f"without-{lost}", CATCH_UP).start(*inputs)
 
 
 @pytest.mark.parametrize("as_if_large", [False, True])
 def test_takeoffs_and_reports_match_whichever_comes_first(spark, tmp_path, takeoffs, reports, monkeypatch, as_if_large):
     job = ErrorMonitor(spark, tmp_path / "job", CATCH_UP)
     if as_if_large:
-        monkeypatch.setattr(versioned, "_SKIPPING_PAYS_BYTES", 0)
+        monkeypatch.setattr(keyed, "_BROADCAST_IDS", 0)
         job.rollup.flights.compact_after = job.early_reports.compact_after = 2
+        job.rollup.flights.rows_per_range = job.early_reports.rows_per_range = 1
 
     def errors_after(new_takeoffs, new_reports):
         finish(job.start(takeoffs.send(*new_takeoffs), reports.send(*new_reports), DEPARTURE_BASELINE))
@@ -144,6 +188,7 @@ def test_takeoffs_and_reports_match_whichever_comes_first(spark, tmp_path, takeo
     assert errors_after([], []) == [2, 1, 4, 4]
     tied = [report(5, 1, 23, arr_delay="500"), report(4, 1, 23, arr_delay="2")]
     assert errors_after([takeoff(1, 23), takeoff(3, 23)], tied) == [3, 2, 0, 3]
+    assert rows_of(job.early_reports.read()) == []
 
 
 def test_the_refitted_model_is_exactly_the_one_of_a_single_fit(spark, tmp_path):
@@ -171,7 +216,8 @@ def test_year_files_are_read_by_their_own_headers_as_they_arrive(spark, tmp_path
 
 
 def test_live_scoring_switches_to_a_retrained_model_only_if_it_tests_better(spark, tmp_path, takeoffs, reports):
-    history = usable_flights(frame(spark, "flights", [record(no, arr_delay="0") for no in range(40)]))
+    punctual = frame(spark, "flights", [record(no, arr_delay="0") for no in range(40)])
+    history = TrainingSet.of(usable_flights(punctual)).stored()
     registry = ModelRegistry(spark, tmp_path / "registry")
     registry.seed(history, ["dtr"])
     scoring, retraining = LiveScoring(spark, tmp_path / "live", CATCH_UP), Retraining(spark, tmp_path / "fit", CATCH_UP)
@@ -190,11 +236,13 @@ def test_live_scoring_switches_to_a_retrained_model_only_if_it_tests_better(spar
     assert live_after(range(141, 180)) == ("dtr", 2, 80)
     decisions = registry.decisions().select("generation", "went_live", "is_live", "score", "incumbent_score")
     assert rows_of(decisions) == [(1, True, False, None, None), (2, True, True, 0, 80), (3, False, False, 0, 0)]
+    training_side = with_split(spark.range(180).where("id NOT BETWEEN 40 AND 99"), "id").where("is_train")
+    assert registry.decisions().where("generation = 3").first().train_rows == training_side.count()
 
 
 @pytest.mark.slow
 def test_replayed_retraining_scores_every_takeoff_once_with_a_model_that_went_live(spark, tiny_dir):
-    generations = replays.retrain_models(spark, tiny_dir).toPandas()
+    generations = replays.retrain_models(spark, tiny_dir, min_new_flights=200).toPandas()
     (usable,) = connect(tiny_dir).sql(f"SELECT count(*) FROM {TAKEOFFS} WHERE is_usable").fetchall()[0]
     assert generations.generation.max() > 1
     assert generations.groupby("model")[["takeoffs_scored", "is_live"]].sum().values.tolist() == [[usable, 1]] * 7
@@ -202,6 +250,7 @@ def test_replayed_retraining_scores_every_takeoff_once_with_a_model_that_went_li
     challenged = generations[generations.generation > 1]
     gain = (challenged.score - challenged.incumbent_score) * challenged.metric.map({"f1": 1, "rmse": -1})
     assert (challenged.went_live == (gain > 0)).all()
+    assert challenged.params.str.contains("bins=").sum() == 5
 
 
 @pytest.mark.parametrize("messages", [0, 1])

@@ -70,7 +70,7 @@ def test_a_load_replaces_its_own_years_and_no_others(spark, tmp_path):
 def test_merges_may_be_stopped_repeated_and_out_of_order(spark, tmp_path):
     history = FlightHistory(spark, tmp_path)
     history.seed(frame(spark, "flights", [record(1, flight_year="1999"), record(2, flight_year="2007"), record(3)]))
-    untouched_year = history.storage.folders([1999])
+    seeded = history.table.storage.folders()
     newer = frame(spark, "flight_reports", [report(10, 2, 5), report(11, 3, 5, cancelled="1"), report(12, 4, None)])
     older = frame(spark, "flight_reports", [report(20, 2, 1, arr_delay="99"), report(21, 3, 1), report(9, 4, None)])
 
@@ -81,8 +81,18 @@ def test_merges_may_be_stopped_repeated_and_out_of_order(spark, tmp_path):
 
     stored = history.read().select("flight_id", "report_id", "flight_year")
     assert rows_of(stored) == [(1, None, 1999), (2, 10, 2008), (4, 12, 2008)]
-    assert history.storage.folders([1999]) == untouched_year
-    assert history.storage.version() == 2
+    assert history.table.storage.folders()[:-1] == seeded
+
+
+def test_correcting_one_flight_writes_one_row(spark, tmp_path):
+    history = FlightHistory(spark, tmp_path)
+    history.table.rows_per_range = 25
+    history.seed(frame(spark, "flights", map(record, range(100))))
+    seeded = history.table.storage.folders()
+    history.merge(frame(spark, "flight_reports", [report(1, 60, 1, arr_delay="99")]))
+    *kept, added = history.table.storage.folders()
+    assert (kept, len(kept), spark.read.parquet(added).count()) == (seeded, 4, 1)
+    assert rows_of(history.read().groupBy("arr_delay").count()) == [(12, 99), (99, 1)]
 
 
 def test_saved_models_predict_takeoffs_and_are_checked_on_new_reports(spark, odd_dir, tmp_path, capsys):
