@@ -1,7 +1,7 @@
 """From raw text records to usable flights.
 
 A record is usable if the flight was flown, no category is null, and every integer and clock field is readable.
-Columns that aren't record fields, such as ids and timestamps, pass through every step and never cost a row.
+Columns that are neither record fields nor categories, such as ids and timestamps, pass through and never cost a row.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from gatelag.schema import (
     CANCELLATION_FIELDS,
     CATEGORY_FIELDS,
     CLOCK_FIELDS,
+    EXTRA_PREFIX,
+    HEADER_NAMES,
     INTEGER_FIELDS,
     KEPT_FIELDS,
     LEAKAGE_FIELDS,
@@ -34,6 +36,15 @@ def none_null(columns: Sequence[str]) -> Column:
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 
+def categories_of(records: DataFrame) -> dict[str, str]:
+    """The columns of ``records`` that are categories, the usual ones and extra ones, with their header names."""
+    return {
+        field.name: field.metadata.get("header", HEADER_NAMES.get(field.name, field.name))
+        for field in records.schema
+        if field.name in CATEGORY_FIELDS or field.name.startswith(EXTRA_PREFIX)
+    }
+
+
 def drop_leakage(records: DataFrame) -> DataFrame:
     """Remove the fields that are known only after landing, as far as they are there."""
     return records.drop(*LEAKAGE_FIELDS)
@@ -46,7 +57,7 @@ def keep_flown(records: DataFrame) -> DataFrame:
 
 def drop_incomplete(records: DataFrame) -> DataFrame:
     """Remove the records with a null in any field that cleaning keeps, even one that no model uses."""
-    return records.where(none_null(KEPT_FIELDS))
+    return records.where(none_null([*NUMERIC_FIELDS, *categories_of(records)]))
 
 
 def clean(records: DataFrame) -> DataFrame:
@@ -75,6 +86,17 @@ def usable_flights(records: DataFrame) -> DataFrame:
     return drop_incomplete(parse_numbers(clean(records)))
 
 
+def usable_file_records(records: DataFrame) -> DataFrame:
+    """``usable_flights`` for the records of yearly files, each with a ``line_id`` even if its file gave it none.
+
+    Such an id is a hash of the file's year and the typed fields, and equal records share it. So the side of the split
+    that a record falls on depends neither on its place in a file nor on what else is read.
+    """
+    flights = usable_flights(records)
+    content = F.xxhash64("file_year", *NUMERIC_FIELDS, *sorted(categories_of(flights)))
+    return flights.withColumn("line_id", F.coalesce("line_id", content))
+
+
 def assess_records(records: DataFrame) -> DataFrame:
     """Every record, typed as far as it is readable, with ``is_usable``."""
     typed = parse_numbers(drop_leakage(records))

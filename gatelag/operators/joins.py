@@ -1,4 +1,4 @@
-"""A join for keys of which one may hold much of a table."""
+"""Joins for keys of which one may hold much of a table."""
 
 from __future__ import annotations
 
@@ -7,9 +7,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_SETTING = "spark.gatelag.broadcastBytes"
+_BROADCAST_BYTES = 32 * 2**20
 _SALTS = 4096
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table, measured as JSON, stays within ``spark.gatelag.broadcastBytes`` (32 MB unless set).
+
+    This reads the table, so it should be a stored one.
+    """
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
+
+
+def look_up(many: DataFrame, one: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
+    """The result of ``salted_join``, but by a broadcast if ``one`` is measured to be small."""
+    if fits_broadcast(one):
+        return many.join(F.broadcast(one), key, how)
+    return salted_join(many, one, key, spread_by, how)
+
+
 def salted_join(many: DataFrame, one: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
     """An ``inner`` or ``left`` join of ``many`` with ``one``, which has a single row per key.
 

@@ -5,15 +5,18 @@ from __future__ import annotations
 import functools
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatelag.concurrency import run_concurrently
 from gatelag.functions.labels import DEFAULT_CLASS_WIDTH, check_class_width
-from gatelag.operators.cleaning import rejected_records, usable_flights
+from gatelag.operators.cleaning import categories_of, rejected_records, usable_file_records, usable_flights
+from gatelag.operators.encoding import CategoryIndex
 from gatelag.operators.scaling import scale_by_own_ranges
+from gatelag.operators.split import with_split
 from gatelag.schema import TYPED_SCHEMA
 from gatelag.sources.files import Location
+from gatelag.sources.scratch import ScratchTables
 from gatelag.sources.tables import publish
 from gatelag.sources.versioned import VersionedTable
 from gatelag.sources.year_files import read_year_file, read_years
@@ -36,18 +39,62 @@ def build_training_table(
 ) -> DataFrame:
     """Store the usable records as raw and scaled feature vectors with both labels."""
     check_class_width(class_width)
-    flights = usable_flights(read_years(spark, input_folder, years))
+    flights = usable_file_records(read_years(spark, input_folder, years))
     return publish(scale_by_own_ranges(flights, "line_id", class_width), target)
 
 
+def store_training_sets(
+    spark: SparkSession, input_folder: str | Location, years: str | Iterable[int], target: str | Location
+) -> DataFrame:
+    """Store the usable records, typed, as a test set and three folds. Reading more years moves no record."""
+    flights = with_split(usable_file_records(read_years(spark, input_folder, years)), "line_id")
+    return publish(flights, target, ["is_train", "fold"])
+
+
+def store_encoded_records(
+    spark: SparkSession, input_folder: str | Location, years: str | Iterable[int], folder: str | Location
+) -> tuple[DataFrame, DataFrame]:
+    """Store the usable records with a one-hot code for each category that their header has; return both tables.
+
+    ``records`` has the typed fields and a ``<column>_vec`` per category. ``codes`` says, by header name, which ``slot``
+    stands for which value. They are subfolders of a new folder, and appear together or not at all.
+    """
+    scratch = ScratchTables()
+    try:
+        flights = scratch.store(usable_file_records(read_years(spark, input_folder, years)), "typed")
+        headers = categories_of(flights)
+        if not headers:
+            raise ValueError(f"the files in {input_folder} have no category to encode")
+        index = CategoryIndex.fit(flights, list(headers))
+
+        def by_field(values: list) -> Column:
+            return F.map_from_arrays(F.lit(list(headers)), F.lit(values))[F.col("field_name")]
+
+        codes = index.table.select(
+            by_field(list(headers.values())).alias("field_name"),
+            "category_value",
+            F.col("idx").alias("slot"),
+            by_field([size.values for size in index.sizes.values()]).alias("code_size"),
+            "n",
+        )
+        tables = {"records": index.one_hot(flights, "line_id"), "codes": codes}
+        return _publish_together(tables, Location(spark, folder))
+    finally:
+        scratch.release()
+
+
 def quarantine(records: DataFrame, folder: str | Location) -> tuple[DataFrame, DataFrame]:
     """Store the usable flights, typed, and the rejected records, whole and with their reason; return both tables.
 
     They are the subfolders ``usable`` and ``rejected`` of a new folder, and appear together or not at all.
     """
-    spark = records.sparkSession
     tables = {"usable": usable_flights(records), "rejected": rejected_records(records)}
-    with Location(spark, folder).staged() as draft:
+    return _publish_together(tables, Location(records.sparkSession, folder))
+
+
+def _publish_together(tables: Mapping[str, DataFrame], folder: Location) -> tuple[DataFrame, ...]:
+    spark = folder.spark
+    with folder.staged() as draft:
         run_concurrently(spark, *[functools.partial(publish, rows, draft / name) for name, rows in tables.items()])
     return tuple(spark.read.schema(rows.schema).parquet(f"{folder}/{name}") for name, rows in tables.items())
 
@@ -78,4 +125,5 @@ class YearTable:
         self._load(functools.reduce(DataFrame.unionByName, scans), tuple(files))
 
     def _load(self, records: DataFrame, years: tuple[int, ...]) -> None:
-        self.storage.replace(usable_flights(records).withColumn("load_no", F.lit(self.storage.version() + 1)), years)
+        flights = usable_file_records(records).withColumn("load_no", F.lit(self.storage.version() + 1))
+        self.storage.replace(flights, years)

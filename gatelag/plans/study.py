@@ -28,7 +28,7 @@ from gatelag.models.store import load_model, save_model
 from gatelag.models.training import TrainedModel, train_model, trial_table
 from gatelag.models.training_set import TrainingSet, label_and_split
 from gatelag.operators import exploration
-from gatelag.operators.cleaning import usable_flights
+from gatelag.operators.cleaning import usable_file_records
 from gatelag.schema import FEATURES, NUMERIC_FIELDS, columns_of_type
 from gatelag.sources.files import Location
 from gatelag.sources.tables import publish, small_table
@@ -93,7 +93,7 @@ def run_study(
 
 def _prepare(target: Location, options: StudyOptions) -> None:
     """Read the CSV files, for the only time in a study."""
-    flights = usable_flights(read_years(target.spark, options.input_folder, options.years))
+    flights = usable_file_records(read_years(target.spark, options.input_folder, options.years))
     table = label_and_split(flights.select("line_id", *NUMERIC_FIELDS), "line_id", options.class_width)
     with target.staged() as draft:
         publish(table, draft / "training_table", ["fold"])

@@ -68,6 +68,8 @@ LEAKAGE_FIELDS = (
     "late_aircraft_delay",
 )
 CANCELLATION_FIELDS = ("cancelled", "cancellation_code")
+# A column of a CSV file that is no record field is a further category, and is named with this prefix.
+EXTRA_PREFIX = "extra_"
 
 NUMERIC_FIELDS = tuple(name for name in RECORD_FIELDS if name in INTEGER_FIELDS + CLOCK_FIELDS)
 KEPT_FIELDS = tuple(name for name in RECORD_FIELDS if name in NUMERIC_FIELDS + CATEGORY_FIELDS)

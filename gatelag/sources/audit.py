@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatelag.functions.csv_text import field_count, is_blank, split_fields
+from gatelag.operators.joins import look_up
 from gatelag.schema import HEADER_NAMES
 from gatelag.sources.files import Location
 from gatelag.sources.tables import small_table
@@ -16,13 +17,18 @@ from gatelag.sources.years import PUBLISHED_YEARS
 
 
 def audit_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row of findings per file, from ``(file_name, header_line)`` and ``(file_name, line_text)`` rows."""
+    """One row of findings per file, from ``(file_name, header_line)`` and ``(file_name, line_text)`` rows.
+
+    If the lines name their ``part``, they come from whole parts, and one header line per part is no record.
+    """
     expected = F.lit(list(HEADER_NAMES.values()))
     headers = files.withColumn("names", split_fields(F.col("header_line")))
 
     line = F.col("line_text")
-    shapes = lines.join(headers.select("file_name", "header_line", F.size("names").alias("width")), "file_name").select(
+    widths = headers.select("file_name", "header_line", F.size("names").alias("width"))
+    shapes = look_up(lines, widths, "file_name", ["line_text"]).select(
         "file_name",
+        F.col("part") if "part" in lines.columns else F.lit(None).alias("part"),
         (~is_blank(line)).alias("is_record"),
         (field_count(line) - F.col("width")).alias("surplus"),
         (line == F.col("header_line")).alias("is_header"),
@@ -34,7 +40,15 @@ def audit_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
         "long_lines": "is_record AND surplus > 0",
         "header_repeats": "is_record AND is_header",
     }
-    counts = shapes.groupBy("file_name").agg(*[F.count_if(F.expr(test)).alias(name) for name, test in findings.items()])
+    tallies = [F.count_if(F.expr(test)).alias(name) for name, test in findings.items()]
+    opening = F.expr("int(part IS NOT NULL AND header_repeats > 0)")
+    counts = (
+        shapes.groupBy("file_name", "part")
+        .agg(*tallies)
+        .withColumns({name: F.col(name) - opening for name in ("records", "header_repeats")})
+        .groupBy("file_name")
+        .agg(*[F.sum(name).alias(name) for name in findings])
+    )
 
     return headers.join(counts, "file_name", "left").select(
         "file_name",
@@ -51,21 +65,14 @@ def audit_folder(spark: SparkSession, folder: str | Location) -> DataFrame:
     sources = [source for source in Location(spark, folder).children() if source.name.endswith(".csv")]
     if not sources:
         raise FileNotFoundError(f"{folder} holds no CSV file")
-    files = small_table(spark, map(_describe, sources), "file_name string, header_line string, headers bigint")
+    openings = [(source.name, source.opening_line()) for source in sources]
     scans = [
         spark.read.text(str(source), recursiveFileLookup=True).select(
-            F.lit(source.name).alias("file_name"), F.col("value").alias("line_text")
+            F.lit(source.name).alias("file_name"),
+            F.col("_metadata.file_path").alias("part"),
+            F.col("value").alias("line_text"),
         )
         for source in sources
     ]
-    findings = audit_lines(files, functools.reduce(DataFrame.union, scans))
-    # A text scan also returns the header that rightly opens each part.
-    corrected = {name: F.col(name) - F.col("headers") for name in ("records", "header_repeats")}
-    return findings.join(files, "file_name").withColumns(corrected).select(findings.columns)
-
-
-def _describe(source: Location) -> tuple[str, str, int]:
-    """A source's name, its header line, and how many of its parts open with that line."""
-    openings = [line for part in source.data_files() if (line := part.first_line())]
-    header = openings[0] if openings else ""
-    return source.name, header, openings.count(header)
+    files = small_table(spark, openings, "file_name string, header_line string")
+    return audit_lines(files, functools.reduce(DataFrame.union, scans))

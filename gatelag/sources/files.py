@@ -1,6 +1,6 @@
 """Small operations on whichever file system a path names (HDFS, an object store, a mounted folder).
 
-Only names, header lines and small JSON documents pass through here. Rows are always read and written by Spark.
+Only names, the ends of files and small JSON documents pass through here. Rows are always read and written by Spark.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+_CODEC_FACTORY = "org.apache.hadoop.io.compress.CompressionCodecFactory"
+
 
 class Location:
     """A file or folder, reached with the session's Hadoop configuration."""
@@ -69,13 +71,26 @@ class Location:
                 yield from child.data_files()
 
     def first_line(self) -> str:
-        """The first line of this file that isn't blank, or empty text if there is none."""
+        """The first line that isn't blank, or empty text if there is none. As in Spark, a suffix names the codec."""
         system, path = self._resolve()
-        java_io = self.spark._jvm.java.io
-        with closing(java_io.BufferedReader(java_io.InputStreamReader(system.open(path), "UTF-8"))) as reader:
+        java_io, codecs = self.spark._jvm.java.io, getattr(self.spark._jvm, _CODEC_FACTORY)
+        codec = codecs(self.spark._jsc.hadoopConfiguration()).getCodec(path)
+        with closing(system.open(path)) as file, closing(codec.createInputStream(file) if codec else file) as stream:
+            reader = java_io.BufferedReader(java_io.InputStreamReader(stream, "UTF-8"))
             lines = (line.removeprefix("\N{BYTE ORDER MARK}") for line in iter(reader.readLine, None))
             return next((line for line in lines if line.strip()), "")
 
+    def opening_line(self) -> str:
+        """The ``first_line`` of this file, or of the first file below this folder that has one."""
+        return next(filter(None, (part.first_line() for part in self.data_files())), "")
+
+    def last_bytes(self, count: int) -> bytes:
+        """The end of this file, as it is stored."""
+        system, path = self._resolve()
+        with closing(system.open(path)) as file:
+            file.seek(max(0, system.getFileStatus(path).getLen() - count))
+            return bytes(file.readNBytes(count))
+
     def read_json(self) -> Any:
         """The document that ``write_json`` stored here."""
         return json.loads(self.first_line())

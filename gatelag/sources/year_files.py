@@ -1,26 +1,34 @@
 """Read yearly CSV files.
 
-The records of year Y are in ``Y.csv``: one file, or a folder of parts that each begin with the same header.
-Years may order their columns differently, so fields are always found by header name. A file may number its
-records in an extra ``LineId`` column.
+The records of year Y are in ``Y.csv``: one file, or a folder of parts, compressed or not, that each begin with the same
+header. Years may order their columns differently, so fields are always found by header name. The years that are read
+together must have the same columns. ``Cancelled`` and the integer and clock fields are required; absent leakage fields
+are null, and unknown columns become categories. A file may number its records in a ``LineId`` column.
 """
 
 from __future__ import annotations
 
 import csv
 import functools
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from gatelag.schema import HEADER_NAMES
+from gatelag.concurrency import map_concurrently
+from gatelag.schema import CATEGORY_FIELDS, EXTRA_PREFIX, HEADER_NAMES, NUMERIC_FIELDS
 from gatelag.sources.files import Location
 from gatelag.sources.years import PUBLISHED_YEARS, choose_years
 
 LINE_ID_HEADER = "LineId"
+_REQUIRED_HEADERS = [HEADER_NAMES[name] for name in ("cancelled", *NUMERIC_FIELDS)]
+# The 48 bits that close a bzip2 stream. A checksum of 32 bits follows, and padding to a whole byte.
+_BZIP2_END = 0x177245385090
 
 Header = tuple[str, ...]
 
@@ -31,9 +39,11 @@ def year_file_name(year: int) -> str:
 
 def read_header(source: Location) -> Header:
     """The column names of a CSV file, or of the first part in a folder."""
-    lines = (part.first_line() for part in source.data_files())
-    line = next(filter(None, lines), None)
-    if line is None:
+    try:
+        line = source.opening_line()
+    except Py4JJavaError as error:
+        raise ValueError(f"{source} cannot be read: {error.java_exception.getMessage()}") from error
+    if not line:
         raise ValueError(f"{source} has no header line")
     return tuple(next(csv.reader([line])))
 
@@ -41,7 +51,8 @@ def read_header(source: Location) -> Header:
 def read_csv(spark: SparkSession, path: str | Location) -> DataFrame:
     """One CSV file as text columns named by its header.
 
-    Empty fields are null and blank lines are skipped. Short lines are padded with nulls, long ones are cut.
+    Empty fields are null, and lines of only spaces and control characters are skipped. Short lines are padded with
+    nulls, long ones are cut.
     """
     return _scan(spark, read_header(Location(spark, path)), [path])
 
@@ -55,10 +66,9 @@ def read_year_file(spark: SparkSession, path: str | Location, year: int) -> Data
 def read_years(
     spark: SparkSession, folder: str | Location, years: str | Iterable[int], available: range = PUBLISHED_YEARS
 ) -> DataFrame:
-    """The raw records of the chosen years' files: ``line_id``, ``file_year`` and the 29 fields as text.
+    """The raw records of the chosen years' files: ``line_id`` if they give one, ``file_year``, and text fields.
 
-    No other file in ``folder`` is opened. A missing file or a header with other columns fails before any
-    record is read.
+    No other file in ``folder`` is opened. A missing file or an unfit header fails before any record is read.
     """
     sources = {year: Location(spark, folder) / year_file_name(year) for year in choose_years(years, available)}
     missing = [source.name for source in sources.values() if not source.exists()]
@@ -72,6 +82,10 @@ def read_year_parts(spark: SparkSession, parts: Mapping[int, Sequence[Location]]
     layouts: dict[Header, list[Location]] = defaultdict(list)
     for sources in parts.values():
         layouts[_record_header(sources[0])].extend(sources)
+    (first, (one, *_)), *others = layouts.items()
+    for header, (other, *_) in others:
+        if differing := sorted(set(header).symmetric_difference(first) - {LINE_ID_HEADER}):
+            raise ValueError(f"the columns of {one} and {other} differ in {differing}")
     year = year_in_path(F.col("_metadata.file_path"))
     scans = [_as_records(_scan(spark, header, sources), year) for header, sources in layouts.items()]
     return functools.reduce(DataFrame.unionByName, scans)
@@ -84,11 +98,11 @@ def year_in_path(path: Column) -> Column:
 
 def _record_header(source: Location) -> Header:
     header = read_header(source)
-    names = [name for name in header if name != LINE_ID_HEADER]
-    if sorted(names) != sorted(HEADER_NAMES.values()):
-        lacking = [name for name in HEADER_NAMES.values() if name not in names]
-        extra = sorted({name for name in names if name not in HEADER_NAMES.values() or names.count(name) > 1})
-        raise ValueError(f"the columns of {source} differ from a record's: missing {lacking}, unexpected {extra}")
+    missing = [name for name in _REQUIRED_HEADERS if name not in header]
+    folded = [name.lower() for name in header]
+    repeated = sorted({name for name in header if folded.count(name.lower()) > 1})
+    if missing or repeated:
+        raise ValueError(f"the columns of {source} are unfit: missing {missing}, repeated {repeated}")
     return header
 
 
@@ -96,14 +110,29 @@ def _scan(spark: SparkSession, header: Header, sources: Sequence[str | Location]
     schema = StructType([StructField(name, StringType()) for name in header])
     # Without enforceSchema, Spark checks every part's header instead of reading its columns by position.
     reader = spark.read.schema(schema).options(header=True, enforceSchema=False, escape='"', recursiveFileLookup=True)
-    return reader.csv([str(source) for source in sources])
+    lines = reader.csv([str(source) for source in sources])
+    archives = [Location(spark, unquote(file)) for file in lines.inputFiles() if file.endswith(".bz2")]
+    map_concurrently(spark, _require_whole_bzip2, archives)
+    return lines
+
+
+def _require_whole_bzip2(part: Location) -> None:
+    """Spark looks for the blocks of a bzip2 file, so it takes a file without any, or with some missing, for sound."""
+    ending = int.from_bytes(part.last_bytes(11))
+    if all((ending >> 32 + padding) % 2**48 != _BZIP2_END for padding in range(8)):
+        raise ValueError(f"{part} is cut off, or is no bzip2 file")
 
 
 def _as_records(lines: DataFrame, year: Column) -> DataFrame:
-    if LINE_ID_HEADER in lines.columns:
-        line_id = F.col(LINE_ID_HEADER).try_cast("bigint")
-    else:
-        # Stands for the record's place in the scan, so it repeats while files and split sizes stay the same.
-        line_id = F.xxhash64(year, "_metadata.file_name", F.monotonically_increasing_id())
-    fields = [F.expr(f"{header} AS {name}") for name, header in HEADER_NAMES.items()]
+    present = set(lines.columns)
+
+    def text(header: str) -> str:
+        return f"`{header.replace('`', '``')}`" if header in present else "string(NULL)"
+
+    known = [name for name, header in HEADER_NAMES.items() if header in present or name not in CATEGORY_FIELDS]
+    fields = [F.expr(f"{text(HEADER_NAMES[name])} AS {name}") for name in known]
+    for number, header in enumerate(sorted(present - {LINE_ID_HEADER, *HEADER_NAMES.values()}), 1):
+        name = f"{EXTRA_PREFIX}{number}_{re.sub('[^a-z0-9]', '_', header.lower())}"
+        fields.append(F.expr(text(header)).alias(name, metadata={"header": header}))
+    line_id = F.expr(text(LINE_ID_HEADER)).try_cast("bigint")
     return lines.select(line_id.alias("line_id"), year.alias("file_year"), *fields)

@@ -89,6 +89,7 @@ def write_odd_tables(folder: Path) -> None:
         if texts:
             texts += ["", "   ", header, texts[0], texts[1] + ",", texts[2] + ",x,y", "2008,1", "#" + texts[3], ",,,"]
         lines += [(name, text) for text in draw.sample(texts, len(texts))]
+    lines += [("2008.csv", "\t"), ("2008.csv", " \x01\t")]
 
     tables = {
         "flights": flights,

@@ -1,7 +1,13 @@
 from __future__ import annotations
 
+import bz2
+import gzip
+
 import pytest
 
+from gatelag.operators.cleaning import usable_file_records
+from gatelag.operators.split import with_split
+from gatelag.plans.ingest import store_encoded_records, store_training_sets
 from gatelag.schema import HEADER_NAMES, RECORD_FIELDS
 from gatelag.sources.audit import audit_folder
 from gatelag.sources.year_files import read_csv, read_years
@@ -35,7 +41,7 @@ def test_a_choice_without_a_year_is_rejected(choice):
 
 
 def test_ragged_blank_and_quoted_lines(spark, tmp_path):
-    lines = ['\N{BYTE ORDER MARK}"a",b,c', 'NA,,""', "1", "1,2,3,4", "", "  ", '"a",b,c', ' 1 ,"x,y","z\\"', "#,0,0"]
+    lines = ['\N{BYTE ORDER MARK}"a",b,c', 'NA,,""', "1", "1,2,3,4", "", " \t", '"a",b,c', ' 1 ,"x,y","z\\"', "#,0,0"]
     (tmp_path / "file.csv").write_text("\r\n".join(lines))
     table = read_csv(spark, tmp_path / "file.csv")
     assert table.columns == ["a", "b", "c"]
@@ -61,15 +67,49 @@ def test_fields_are_found_by_header_name(spark, tmp_path):
     assert rows_of(records) == [(year, *fields) for year in (1999, 2000, 2001, 2001)]
 
 
-def test_one_large_file_is_split_and_its_records_get_distinct_repeatable_ids(spark, tmp_path):
-    write_csv(tmp_path / "2008.csv", [USABLE_RECORD] * 2000)
+def test_a_record_without_an_id_keeps_its_side_whatever_else_is_read_and_however(spark, tmp_path, capsys):
+    for year in (2000, 2007):
+        write_csv(tmp_path / f"{year}.csv", [record(0, flight_num=str(number % 1500)) for number in range(year)])
+    alone = store_training_sets(spark, tmp_path, "2000", tmp_path / "sets").select("flight_num", "is_train", "fold")
     with session_setting(spark, "spark.sql.files.maxPartitionBytes", "20000"):
-        scans = [read_years(spark, tmp_path, "2008") for _ in range(2)]
-        first, second = (scan.selectExpr("line_id", "spark_partition_id()") for scan in scans)
-        ids, tasks = zip(*rows_of(first))
-        assert rows_of(first) == rows_of(second)
-    assert len(set(ids)) == 2000
-    assert len(set(tasks)) > 4
+        both = with_split(usable_file_records(read_years(spark, tmp_path, "2000,2007")), "line_id")
+        assert both.selectExpr("spark_partition_id()").distinct().count() > 4
+        assert rows_of(both.where("file_year = 2000").select(alone.columns)) == rows_of(alone)
+    assert (alone.count(), alone.distinct().count()) == (2000, 1500)
+    assert alone.where("is_train").count() == pytest.approx(1400, abs=80)
+    both.explain("formatted")
+    assert "(Cancelled,0)" in capsys.readouterr().out.partition("PushedFilters")[2].splitlines()[0]
+
+
+@pytest.mark.parametrize(("suffix", "compress"), [("gz", gzip.compress), ("bz2", bz2.compress)])
+def test_compressed_parts_are_read_and_a_damaged_one_is_named(spark, tmp_path, suffix, compress):
+    write_csv(tmp_path / "2008.csv" / "m.csv", [record(0, flight_num=str(number)) for number in range(500)])
+    packed = compress((tmp_path / "2008.csv" / "m.csv").read_bytes())
+    for name in "az":
+        (tmp_path / "2008.csv" / f"{name}.csv.{suffix}").write_bytes(packed)
+    assert read_years(spark, tmp_path, "2008").count() == audit_folder(spark, tmp_path).first().records == 1500
+
+    # The damage is made up for the test: a part that is cut off, and one that holds something else.
+    for name in "za":
+        for damaged in (packed[:-40], b"no archive at all"):
+            (tmp_path / "2008.csv" / f"{name}.csv.{suffix}").write_bytes(damaged)
+            with pytest.raises(Exception, match="2008.csv"):
+                read_years(spark, tmp_path, "2008").collect()
+
+
+def test_unknown_columns_become_categories_and_absent_ones_are_ignored(spark, tmp_path):
+    order = [name for name in RECORD_FIELDS if name not in ("air_time", "cancellation_code", "tail_num")]
+    for year, stands in {2007: ["b", "a", None], 2008: ["b"]}.items():
+        file = tmp_path / "in" / f"{year}.csv"
+        fields = order[:: 1 if year % 2 else -1]
+        write_csv(file, [record(0, taxi_in=stand) for stand in stands], fields)
+        file.write_text(file.read_text().replace("TaxiIn", "Stand `no`."))
+
+    records, codes = store_encoded_records(spark, tmp_path / "in", "2007-2008", tmp_path / "out")
+    assert {row.field_name for row in codes.collect()} == {"UniqueCarrier", "FlightNum", "Origin", "Dest", "Stand `no`."}
+    assert rows_of(codes.where("field_name LIKE 'Stand%'").drop("field_name")) == [("a", 1, 2, 1), ("b", 0, 2, 2)]
+    coded = sorted((row.extra_1_stand__no__, list(row.extra_1_stand__no___vec.toArray())) for row in records.collect())
+    assert coded == [("a", [0, 1]), ("b", [1, 0]), ("b", [1, 0])]
 
 
 def test_a_missing_file_is_named(spark, tmp_path):
@@ -78,10 +118,19 @@ def test_a_missing_file_is_named(spark, tmp_path):
         read_years(spark, tmp_path, "1999-2000")
 
 
-def test_a_file_with_other_columns_is_named(spark, tmp_path):
-    (tmp_path / "1999.csv").write_text(",".join(HEADER_NAMES.values()).replace("TaxiIn", "Gate"))
-    with pytest.raises(ValueError, match=r"1999.csv.*missing \['TaxiIn'\], unexpected \['Gate'\]"):
-        read_years(spark, tmp_path, "1999")
+@pytest.mark.parametrize(
+    ("old", "new", "complaint"),
+    [
+        ("TaxiIn", "Gate", r"1998.csv and .*1999.csv differ in \['Gate', 'TaxiIn'\]"),
+        ("TaxiOut", "Gate", r"1999.csv.*missing \['TaxiOut'\]"),
+        ("TaxiIn", "year", r"1999.csv.*repeated \['Year', 'year'\]"),
+    ],
+)
+def test_a_file_with_other_columns_is_named(spark, tmp_path, old, new, complaint):
+    write_csv(tmp_path / "1998.csv", [])
+    (tmp_path / "1999.csv").write_text(",".join(HEADER_NAMES.values()).replace(old, new))
+    with pytest.raises(ValueError, match=complaint):
+        read_years(spark, tmp_path, "1998-1999")
 
 
 def test_parts_that_disagree_on_the_header_are_not_mixed_up(spark, tmp_path):
