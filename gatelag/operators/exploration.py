@@ -12,6 +12,7 @@ from gatelag.functions.labels import DEFAULT_CLASS_WIDTH, delay_class
 from gatelag.operators.counting import field_values, with_every_field
 from gatelag.operators.moments import product_sums
 from gatelag.schema import CATEGORY_FIELDS, INTEGER_FIELDS, LABEL
+from gatelag.sources.scratch import materialize
 
 
 def correlations(flights: DataFrame, fields: Sequence[str] = INTEGER_FIELDS, by: Sequence[str] = ()) -> DataFrame:
@@ -89,19 +90,19 @@ def variance_explained(flights: DataFrame, fields: Sequence[str] = CATEGORY_FIEL
     ``delay_explained`` is that share for the arrival delay, ``gain_explained`` for the part of it that arose
     after departure. Values seen once explain their own flight for free, so ``single_values`` counts them.
     """
-    measures = {"delay": f"double({LABEL})", "gain": f"double({LABEL}) - dep_delay"}
+    measures = {"delay": f"bigint({LABEL})", "gain": f"bigint({LABEL}) - dep_delay"}
     measured = flights.withColumns({name: F.expr(sql) for name, sql in measures.items()})
-    statistics = [f"{of}({name}) AS {name}_{of}" for name in measures for of in ("sum", "var_pop", "min", "max")]
-    per_value = (
-        field_values(measured, fields, keep=list(measures))
-        .groupBy("field_name", "value")
-        .agg(F.count("*").alias("n"), *map(F.expr, statistics))
-    )
+    sums = [F.sum(F.col(name).cast("decimal(18, 0)")).alias(f"{name}_sum") for name in measures]
+    spreads = [F.var_pop(name).alias(f"{name}_spread") for name in measures]
+    by_value = field_values(measured, fields, keep=list(measures)).groupBy("field_name", "value")
+    per_value = materialize(by_value.agg(F.count("*").alias("n"), *sums, *spreads), "category-means")
+    centres = per_value.selectExpr(*[f"bigint(sum({name}_sum) / sum(n)) AS {name}" for name in measures]).first()
 
     def share_between(name: str) -> Column:
-        between = f"greatest(0D, sum({name}_sum * {name}_sum / n) - sum({name}_sum) * sum({name}_sum) / sum(n))"
-        within = f"sum(n * {name}_var_pop)"
-        return F.expr(f"if(min({name}_min) < max({name}_max), try_divide({between}, {between} + {within}), NULL)")
+        # The sums are centred while they are still exact, so that no two huge doubles are subtracted.
+        centred = f"double({name}_sum - CAST(n AS DECIMAL(19)) * {centres[name] or 0})"
+        between = f"greatest(0D, sum({centred} * {centred} / n) - sum({centred}) * sum({centred}) / sum(n))"
+        return F.expr(f"try_divide({between}, {between} + sum(n * {name}_spread))")
 
     return (
         with_every_field(per_value, fields)

@@ -9,6 +9,7 @@ from gatelag.functions.parsing import clock_minutes, integer_value
 from gatelag.operators.cleaning import none_null, parsed_fields, was_flown
 from gatelag.operators.counting import value_counts, with_every_field
 from gatelag.schema import CLOCK_FIELDS, INTEGER_FIELDS, KEPT_FIELDS, MISSING, NUMERIC_FIELDS, RECORD_FIELDS
+from gatelag.sources.scratch import materialize
 
 
 def cleaning_funnel(records: DataFrame) -> DataFrame:
@@ -72,3 +73,25 @@ def clock_agreement(flights: DataFrame) -> DataFrame:
             F.count_if(~gap.isin(0, 1, 60)).alias("off_otherwise"),
         )
     )
+
+
+def route_clock_shifts(flights: DataFrame) -> DataFrame:
+    """Per route, the time zone difference that its timetable implies, and the flights that contradict it.
+
+    A flight's shift is what its scheduled local clocks differ by beyond its scheduled duration, from -720 to 719
+    minutes. ``return_agrees`` tells whether the opposite route's usual shift undoes this one's, if it is flown.
+    """
+    shift = F.expr("int(pmod(bigint(crs_arr_time) - crs_dep_time - crs_elapsed_time + 720, 1440) - 720)")
+    tallies = flights.groupBy("origin", "dest", shift.alias("shift")).count()
+    routes = materialize(
+        tallies.groupBy("origin", "dest").agg(
+            F.sum("count").alias("n"),
+            F.min_by("shift", F.struct(-F.col("count"), "shift")).alias("usual_shift"),
+            (F.sum("count") - F.max("count")).alias("n_disagree"),
+        ),
+        "routes",
+    )
+    opposite = routes.selectExpr("dest AS origin", "origin AS dest", "usual_shift AS return_shift")
+    return routes.join(opposite, ["origin", "dest"], "left").select(
+        *routes.columns, F.expr("(usual_shift + return_shift) % 1440 = 0").alias("return_agrees")
+    )

@@ -79,6 +79,11 @@ def clock_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.clock_agreement(usable_history(spark, data_dir))
 
 
+def route_clock_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each route's time zone difference, and how many of its flights have scheduled clocks that contradict it."""
+    return profiling.route_clock_shifts(usable_history(spark, data_dir))
+
+
 def quarantine_flights(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store usable and rejected records apart, and return why each rejected one was."""
     _, rejected = quarantine(raw_history(spark, data_dir), output_folder(spark, output) / "quarantine")

@@ -80,6 +80,16 @@ SELECT unique_carrier, count(*) AS n, count(*) FILTER (gap = 0) AS agreeing,
     n - agreeing - off_by_a_minute - off_by_an_hour AS off_otherwise
 FROM (SELECT *, abs(dep_time::BIGINT - crs_dep_time - dep_delay) % 1440 AS gap FROM history) GROUP BY 1"""
 
+ROUTE_CLOCK_SHIFTS = f"""{WITH_HISTORY},
+gaps AS (SELECT origin, dest, crs_arr_time::BIGINT - crs_dep_time - crs_elapsed_time AS gap FROM history),
+shifts AS (SELECT origin, dest, (gap - 1440 * floor((gap + 720) / 1440))::INTEGER AS shift FROM gaps),
+usual AS (SELECT origin, dest, first(shift ORDER BY n DESC, shift) AS usual_shift
+          FROM (SELECT *, count(*) AS n FROM shifts GROUP BY ALL) GROUP BY ALL)
+SELECT s.origin, s.dest, count(*) AS n, u.usual_shift, count(*) FILTER (shift <> u.usual_shift) AS n_disagree,
+    (u.usual_shift + back.usual_shift) IN (0, -1440) AS return_agrees
+FROM shifts s JOIN usual u ON (s.origin, s.dest) = (u.origin, u.dest)
+LEFT JOIN usual back ON (s.origin, s.dest) = (back.dest, back.origin) GROUP BY ALL"""
+
 REJECTED_RECORDS = f"""
 SELECT flight_id, why[1] AS reason, why[2] AS field_name, why[3] AS raw_value
 FROM (SELECT flight_id, CASE

@@ -13,7 +13,7 @@ from gatelag.queries import evaluation, evaluation_sql, exploration, preparation
 from gatelag.queries.inputs_sql import WITH_HISTORY
 from gatelag.schema import CATEGORY_FIELDS
 from gatelag.sources.tables import small_table
-from tests.support import connect, rows_of, write_file
+from tests.support import connect, record, rows_of, write_file
 
 
 @pytest.fixture(params=["data_dir", "odd_dir"])
@@ -67,6 +67,14 @@ def test_metrics_agree_with_mllib(spark):
             assert ours[name] == pytest.approx(evaluator(metricName=name).evaluate(rows))
 
 
+def test_variance_shares_stay_right_for_huge_delays(spark, tmp_path):
+    delays = [("A", 0), ("A", 2), ("B", 2), ("B", 4)]
+    records = [record(no, origin=at, arr_delay=str(2_000_000_000 + late)) for no, (at, late) in enumerate(delays)]
+    write_file(tmp_path / "flights.parquet", "flights", records)
+    shares = {row[0]: row[3:] for row in rows_of(exploration.category_variance_explained(spark, tmp_path))}
+    assert (shares["origin"], shares["dest"]) == ((0.5, 0.5), (0, 0))
+
+
 def test_reports_keep_their_shape_without_flights(spark, tmp_path):
     write_file(tmp_path / "flights.parquet", "flights", [])
     for query, size in [
