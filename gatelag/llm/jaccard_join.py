@@ -1,13 +1,13 @@
 """Near duplicates by the Jaccard similarity of word shingles, found with a grouped prefix join.
 
-1. Documents with the same shingle set become one record, and shingles are ordered from rare to common.
+1. Documents with the same shingle set become one record. Records that provably have no partner are set aside, and
+   the shingles of the others are ordered from rare to common.
 2. Records with the same size and prefix become one group. Like records are stored together, in bounded blocks.
 3. A group visits the blocks that hold one of its prefix shingles. There, pairs of groups are filtered by prefix,
    size and position, and the members of the remaining pairs are verified. Pairs never leave that task.
 4. The links that the tasks found are merged into connected components.
 
-No link is lost by a filter. Shingles are compared by their hashes, of which 48 to 64 bits count, and sets by a 64-bit
-hash together with their size.
+No link is lost by a filter. Shingles, and whole sets of them, are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gatelag.llm.components import connected_components
-from gatelag.llm.joins import filter_by_key, row_key
 from gatelag.llm.prefix_groups import LINKS_SCHEMA, Tile, cut_into_blocks
-from gatelag.llm.shingles import set_summary, shared_shingles
+from gatelag.llm.row_keys import filter_by_key, row_key
+from gatelag.llm.shingles import ShingleCounter, set_summary
 from gatelag.operators.joins import salted_join
 from gatelag.sources.scratch import ScratchTables, materialize
 
@@ -40,7 +40,7 @@ class JoinSettings:
 
     shingle_words: int = 5
     percent: int = 80
-    shingles_per_bucket: int = 1_500_000
+    shingles_per_bucket: int = 500_000
     block_weight: int = 200_000
     edges_per_task: int = 250_000
 
@@ -104,11 +104,14 @@ def _classes(docs: DataFrame, id_column: str, text_column: str, settings: JoinSe
         by_set = rows.where("size > 0").groupBy("set_hash", "size", "nominees")
         sets = scratch.store(by_set.agg(F.min("key").alias("set_key"), F.count("*").alias("copies")), "distinct-sets")
 
-        shared = shared_shingles(docs, text_column, sets, settings.shingle_words, settings.shingles_per_bucket)
-        weighed = shared.join(sets.select("set_hash", "size", "copies"), ["set_hash", "size"])
-        join = _GroupedJoin(weighed, settings, scratch)
+        counter = ShingleCounter(sets, text_column, settings.shingle_words, settings.shingles_per_bucket)
+        sets = sets.drop("nominees")
+        suspects = scratch.store(counter.suspects(docs, sets, settings.percent), "suspects")
+        their_docs = filter_by_key(docs, suspects.withColumnRenamed("set_key", "key"), id_column, text_column, "semi")
+        join = _GroupedJoin(counter.with_shared(their_docs, suspects.drop("set_key")), settings, scratch)
+
         linked = sets.join(join.with_link_counts() if count_links else join.components(), ["set_hash", "size"], "left")
-        return materialize(_name_components(rows, scratch.store(linked.drop("nominees"), "linked-sets")), "classes")
+        return materialize(_name_components(rows, scratch.store(linked, "linked-sets")), "classes")
     finally:
         scratch.release()
 

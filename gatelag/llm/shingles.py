@@ -1,13 +1,13 @@
 """Shingle sets of texts, and the corpus-wide order of shingles from rare to common that prefix filters need.
 
-Most shingles occur in one set only. They can never be part of an intersection, so only their number is kept.
-Finding them takes one shuffle of all shingles; it moves six-byte codes packed into binary values, not rows.
+Most shingles occur in one set only, and most sets have too many of those to be like any other. So shingles are counted
+twice: a part of every set, which proves that for most of them, and then all shingles of the sets that remain.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -19,13 +19,10 @@ from gatelag.llm import arrays
 from gatelag.llm.arrays import HashIndex
 from gatelag.llm.text import Spans, Texts, chunks, map_texts, text_of, window_hashes, words_left
 
-# Within its bucket, a shingle is known by the low six bytes of its hash.
-_CODE_BYTES = 6
-_CODE_MASK = np.uint64((1 << 8 * _CODE_BYTES) - 1)
-# A set's hash and size, and how many of the codes that follow are its own.
-_SET_HEADER = np.dtype([("set_hash", "<i8"), ("size", "<i4"), ("codes", "<i4")])
 _SHINGLES_PER_FLUSH = 500_000
 _REMEMBERED_SETS = 200_000
+# For screening, a prefix is lengthened by one in so many of the shingles that a partner must share.
+_EXTENSION_ODDS = 8
 
 # Every set nominates one in so many of its shingles. Often nominated ones are too common to be sent to one task.
 _NOMINATION_ODDS = 256
@@ -38,7 +35,7 @@ _FIRST_HOT_CLASS = 64
 
 
 def shingle_sets(strings: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct hashes of each text's runs of ``width`` words, and their offsets. Fewer words make one shingle."""
+    """Each text's distinct hashes of runs of ``width`` words, ascending, and their offsets. Fewer words make one."""
     words = Texts(strings).words()
     lowered = Spans(words.raw.lower(), words.starts, words.ends, words.offsets)
     windows = window_hashes(lowered.hashes(), words_left(words.offsets), width)
@@ -55,114 +52,123 @@ def set_summary(text_column: str, width: int) -> Column:
         shingles, offsets = shingle_sets(strings, width)
         set_hashes, sizes = arrays.segment_sums(shingles, offsets), np.diff(offsets)
         drawn = np.flatnonzero(arrays.scramble(shingles + np.repeat(set_hashes, sizes)) % _NOMINATION_ODDS == 0)
-        nominees = arrays.to_lists((shingles[drawn] & _CODE_MASK).view(np.int64), np.searchsorted(drawn, offsets))
+        nominees = arrays.to_lists(shingles[drawn].view(np.int64), np.searchsorted(drawn, offsets))
         return arrays.to_structs(set_hash=set_hashes.view(np.int64), size=sizes.astype(np.int32), nominees=nominees)
 
     return map_texts(text_column, summarize, "set_hash long, size int, nominees array<long>")
 
 
-def shared_shingles(docs: DataFrame, text_column: str, sets: DataFrame, width: int, per_bucket: int) -> DataFrame:
-    """``(set_hash, size, shared)``: the ranks, rarest first, of those shingles of a set that other sets have too.
+class ShingleCounter:
+    """Finds which shingles several sets have. ``sets`` holds the ``set_summary`` of each distinct set of a corpus.
 
-    ``sets`` holds the ``set_summary`` of each distinct set. Shingles are counted in buckets of about ``per_bucket``.
-    The hot ones, at most a million, are ranked by their nominations instead and spread over all buckets.
+    Shingles are counted in buckets of about ``per_bucket``, to which they travel as arrays rather than as rows. The
+    hot ones, at most a million, are ranked by their nominations instead and spread over all buckets.
     """
-    buckets = max(1, math.ceil((sets.agg(F.sum("size")).first()[0] or 0) / per_bucket))
-    nominated = sets.select(F.explode("nominees").alias("code")).groupBy("code").count()
-    hottest = nominated.where(F.col("count") >= _NOMINATIONS_OF_HOT).orderBy(F.desc("count"), "code")
-    table = hottest.limit(_MOST_HOT_SHINGLES).toArrow().sort_by("code")
-    hot, nominations = HashIndex(table["code"].to_numpy().view(np.uint64)), table["count"].to_numpy()
 
-    def rank(postings: pa.Table) -> pa.Table:
-        return _rank_bucket(postings, hot, nominations)
+    def __init__(self, sets: DataFrame, text_column: str, width: int, per_bucket: int):
+        self._text_column, self._width, self._per_bucket = text_column, width, per_bucket
+        nominated = sets.select(F.explode("nominees").alias("shingle")).groupBy("shingle").count()
+        hottest = nominated.where(F.col("count") >= _NOMINATIONS_OF_HOT).orderBy(F.desc("count"), "shingle")
+        table = hottest.limit(_MOST_HOT_SHINGLES).toArrow()
+        shingles = table["shingle"].to_numpy().view(np.uint64)
+        self._hot, self._nominations = HashIndex(shingles), table["count"].to_numpy()[np.argsort(shingles)]
 
-    pack = partial(_pack_partition, width=width, buckets=buckets, hot=hot)
-    packed = docs.select(text_of(text_column).alias("text")).mapInArrow(pack, "bucket long, sets binary, codes binary")
-    ranked = packed.groupBy("bucket").applyInArrow(rank, "set_hash long, size int, ranks array<long>")
-    by_set = ranked.repartition("set_hash", "size").groupBy("set_hash", "size")
-    return by_set.agg(F.sort_array(F.flatten(F.collect_list("ranks"))).alias("shared"))
+    def suspects(self, docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+        """The rows of ``sets`` that may have ``percent`` of their shingles in common with another set.
 
+        In any fixed order, here that of the hashes, similar sets share a shingle of their prefixes. If each prefix is
+        lengthened, they share as many more as the lesser extension (Wang, Li and Feng, 2012). So none is missed.
+        """
 
-def _pack_partition(
-    batches: Iterator[pa.RecordBatch], width: int, buckets: int, hot: HashIndex
+        def least_overlap(size: str) -> str:
+            return f"(({size}) * {percent}L + 99) div 100"
+
+        def sent_length(size: int) -> int:
+            beyond_prefix = (size * percent + 99) // 100 - 1
+            return size - beyond_prefix + beyond_prefix // _EXTENSION_ODDS
+
+        met = self._shared(docs, sets, sent_length).groupBy("set_hash").agg(F.count("*").alias("met"))
+        needed = f"1 + ({least_overlap(least_overlap('size'))} - 1) div {_EXTENSION_ODDS}"
+        return sets.join(met, "set_hash").where(f"met >= {needed}").drop("met")
+
+    def with_shared(self, docs: DataFrame, sets: DataFrame) -> DataFrame:
+        """Add to the ``sets`` of ``docs`` the ranks, rarest first, of the shingles that they have ``shared``."""
+        by_set = self._shared(docs, sets, lambda size: size).repartition("set_hash").groupBy("set_hash")
+        return by_set.agg(F.sort_array(F.collect_list("rank")).alias("shared")).join(sets, "set_hash")
+
+    def _shared(self, docs: DataFrame, sets: DataFrame, sent_length: Callable[[int], int]) -> DataFrame:
+        """``(set_hash, rank)`` for each of a set's first shingles that is among the first of another set too."""
+        hot, nominations = self._hot, self._nominations
+        buckets = math.ceil(sent_length(sets.agg(F.sum("size")).first()[0] or 1) / self._per_bucket)
+
+        def rank(postings: pa.Table) -> pa.Table:
+            return _rank_bucket(postings, hot, nominations)
+
+        send = partial(_send_partition, width=self._width, sent_length=sent_length, buckets=buckets, hot=hot)
+        texts = docs.select(text_of(self._text_column).alias("text"))
+        parcels = texts.mapInArrow(send, "bucket long, set_hashes array<long>, shingles array<long>")
+        return parcels.groupBy("bucket").applyInArrow(rank, "set_hash long, rank long")
+
+
+def _send_partition(
+    batches: Iterator[pa.RecordBatch], width: int, sent_length: Callable[[int], int], buckets: int, hot: HashIndex
 ) -> Iterator[pa.RecordBatch]:
-    """Send each shingle to its bucket. Copies of a set that this task has just sent are left out."""
-    sent: set[tuple[int, int]] = set()
-    waiting: list[np.ndarray] = []
+    """Address each shingle to its bucket. Copies of a set that this task has just sent are left out."""
+    sent: set[int] = set()
+    waiting: dict[int, np.ndarray] = {}
     waiting_shingles = 0
     for strings in (chunk for batch in batches for chunk in chunks(batch["text"])):
         shingles, offsets = shingle_sets(strings, width)
-        keys = zip(arrays.segment_sums(shingles, offsets).tolist(), np.diff(offsets).tolist())
-        for start, (set_hash, size) in zip(offsets.tolist(), keys):
-            if size and (set_hash, size) not in sent:
-                sent.add((set_hash, size))
-                waiting.append(shingles[start : start + size].copy())
-                waiting_shingles += size
+        set_hashes = arrays.segment_sums(shingles, offsets).tolist()
+        for set_hash, start, size in zip(set_hashes, offsets.tolist(), np.diff(offsets).tolist()):
+            if size and set_hash not in sent:
+                sent.add(set_hash)
+                waiting[set_hash] = shingles[start : start + sent_length(size)].copy()
+                waiting_shingles += len(waiting[set_hash])
         if waiting_shingles >= _SHINGLES_PER_FLUSH:
-            yield _pack(waiting, buckets, hot)
-            waiting, waiting_shingles = [], 0
+            yield _parcels(waiting, buckets, hot)
+            waiting, waiting_shingles = {}, 0
         if len(sent) > _REMEMBERED_SETS:
             sent.clear()
     if waiting:
-        yield _pack(waiting, buckets, hot)
-
+        yield _parcels(waiting, buckets, hot)
 
-def _pack(sets: list[np.ndarray], buckets: int, hot: HashIndex) -> pa.RecordBatch:
-    shingles, sizes = np.concatenate(sets), np.array([len(members) for members in sets])
-    offsets = arrays.offsets_of(sizes)
-    set_hashes, owners = arrays.segment_sums(shingles, offsets), arrays.owners_of(offsets)
-    codes = shingles & _CODE_MASK
-    spread, _ = hot.find(codes)
-    shingles[spread] = set_hashes[owners[spread]]
-    targets = (((shingles >> 32) * np.uint64(buckets)) >> 32).astype(np.min_scalar_type(buckets))
 
+def _parcels(sets: dict[int, np.ndarray], buckets: int, hot: HashIndex) -> pa.RecordBatch:
+    shingles = np.concatenate(list(sets.values()))
+    set_hashes = np.repeat(np.array(list(sets), np.uint64), [len(members) for members in sets.values()])
+    addresses = shingles.copy()
+    spread, _ = hot.find(shingles)
+    addresses[spread] += set_hashes[spread]
+    targets = (addresses % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
     order = np.argsort(targets, kind="stable")
-    targets, owners, codes = targets[order], owners[order], codes[order]
-    runs, rows = arrays.run_offsets(targets, owners), arrays.run_offsets(targets)
-    senders = owners[runs[:-1]]
-    headers = np.rec.fromarrays([set_hashes.view(np.int64)[senders], sizes[senders], np.diff(runs)], _SET_HEADER)
-    code_bytes = codes.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8)[:, :_CODE_BYTES]
+    offsets = arrays.run_offsets(targets[order])
     return pa.record_batch(
         {
-            "bucket": targets[rows[:-1]].astype(np.int64),
-            "sets": _binaries(headers.tobytes(), np.searchsorted(runs, rows) * _SET_HEADER.itemsize),
-            "codes": _binaries(code_bytes.tobytes(), rows * _CODE_BYTES),
+            "bucket": targets[order[offsets[:-1]]].astype(np.int64),
+            "set_hashes": arrays.to_lists(set_hashes[order].view(np.int64), offsets),
+            "shingles": arrays.to_lists(shingles[order].view(np.int64), offsets),
         }
     )
 
 
-def _binaries(data: bytes, offsets: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
-
-
-def _unpack(postings: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The headers of a bucket's distinct sets, and their codes."""
-    headers = np.frombuffer(b"".join(postings["sets"].to_pylist()), _SET_HEADER)
-    offsets = arrays.offsets_of(headers["codes"])
-    packed = b"".join([*postings["codes"].to_pylist(), bytes(8 - _CODE_BYTES)])
-    codes = np.ndarray(offsets[-1], "<u8", packed, strides=(_CODE_BYTES,))
-    order = np.lexsort([headers["size"], headers["set_hash"]])
-    distinct = order[arrays.run_offsets(headers["set_hash"][order], headers["size"][order])[:-1]]
-    return headers[distinct], codes[arrays.expand_ranges(offsets[distinct], headers["codes"][distinct])] & _CODE_MASK
-
-
 def _rank_bucket(postings: pa.Table, hot: HashIndex, nominations: np.ndarray) -> pa.Table:
-    headers, codes = _unpack(postings)
-    ordered = np.sort(codes)
-    repeated, repeats = np.unique(ordered[1:][ordered[1:] == ordered[:-1]], return_counts=True)
-
-    ranks = np.zeros(len(codes), np.int64)
-    positions, slots = HashIndex(repeated).find(codes)
-    bucket = postings["bucket"][0].as_py()
-    ranks[positions] = _frequency_class(repeats[slots] + 1) << _CLASS_SHIFT | bucket << _BUCKET_SHIFT | slots
-    positions, slots = hot.find(codes)
+    set_hashes, shingles = (arrays.from_lists(postings[name])[0].view(np.uint64) for name in ("set_hashes", "shingles"))
+    ordered = np.sort(shingles)
+    wanted, _ = HashIndex(ordered[1:][ordered[1:] == ordered[:-1]]).find(shingles)
+    wanted = np.append(wanted, hot.find(shingles)[0])
+    wanted = wanted[np.lexsort([set_hashes[wanted], shingles[wanted]])]
+    distinct = wanted[arrays.run_offsets(shingles[wanted], set_hashes[wanted])[:-1]]
+    set_hashes, shingles = set_hashes[distinct], shingles[distinct]
+
+    offsets = arrays.run_offsets(shingles)
+    numbers = arrays.owners_of(offsets)
+    holders = np.diff(offsets)[numbers]
+    ranks = _frequency_class(holders) << _CLASS_SHIFT | postings["bucket"][0].as_py() << _BUCKET_SHIFT | numbers
+    positions, slots = hot.find(shingles)
     ranks[positions] = (_FIRST_HOT_CLASS + _frequency_class(nominations[slots])) << _CLASS_SHIFT | slots
-
-    shared = np.flatnonzero(ranks)
-    offsets = np.searchsorted(shared, arrays.offsets_of(headers["codes"]))
-    columns = {"set_hash": headers["set_hash"], "size": headers["size"], "ranks": arrays.to_lists(ranks[shared], offsets)}
-    return pa.table(columns).filter(np.diff(offsets) > 0)
+    shared = pa.table({"set_hash": set_hashes.view(np.int64), "rank": ranks}).filter(ranks >> _CLASS_SHIFT > 0)
+    return shared.sort_by("set_hash")
 
 
 def _frequency_class(counts: np.ndarray) -> np.ndarray:
