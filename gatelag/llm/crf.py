@@ -35,7 +35,7 @@ class _Lines:
         self.types = pa.array(self.words.hashes()).dictionary_encode().indices.to_numpy()
         examples = np.zeros(self.types.max(initial=-1) + 1, np.int64)
         examples[self.types] = np.arange(len(self.types))
-        self.features, self._core_lengths = _describe(self.texts.raw, self.words.starts[examples], self.words.ends[examples])
+        self.features, self._core_lengths = _describe(self.words, examples)
 
         offsets = np.append(0, np.searchsorted(self.words.starts, self.texts.where(LINE_FEED)))
         lengths = np.diff(offsets)
@@ -46,6 +46,7 @@ class _Lines:
         self._positions = arrays.owners_of(self.steps)
         lines = longest_first[np.arange(self.steps[-1]) - self.steps[self._positions]]
         self.order = offsets[lines] + self._positions
+        self.is_first = self._positions == 0
         self.following = lengths[lines] - self._positions - 1
 
     def neighbours(self, distance: int) -> np.ndarray:
@@ -64,18 +65,19 @@ class _Lines:
         starts = self.words.starts[first_words]
         ends = self.words.starts[last_words] + self._core_lengths[self.types[last_words]]
         texts = np.searchsorted(self.texts.bounds, starts, "right") - 1
-        continuations = self.texts.where(CONTINUATION)
-        origin, start, end = (at - np.searchsorted(continuations, at) for at in (self.texts.bounds[texts], starts, ends))
+        in_bytes = np.stack([self.texts.bounds[texts], starts, ends])
+        origin, start, end = in_bytes - np.searchsorted(self.texts.where(CONTINUATION), in_bytes)
         return texts, start - origin, end - origin
 
 
-def _describe(raw: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Four feature hashes per word, and the length of its core: the word without trailing punctuation.
+def _describe(words: Spans, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Four feature hashes per chosen word, and the length of its core: the word without trailing punctuation.
 
     For ``Ab-123,`` they stand for ``ab-123``, the trailing ``,``, the shape ``Xx-999`` and the short shape ``Xx-9``.
     """
-    offsets = arrays.offsets_of(ends - starts + 1)
-    spelled = np.frombuffer(raw, np.uint8)[arrays.expand_ranges(starts, ends - starts + 1)].tobytes()
+    with_space = words.lengths[chosen] + 1
+    offsets = arrays.offsets_of(with_space)
+    spelled = np.frombuffer(words.raw, np.uint8)[arrays.expand_ranges(words.starts[chosen], with_space)].tobytes()
     starts, ends = offsets[:-1], offsets[1:] - 1
     is_core = np.frombuffer(spelled.translate(ALPHANUMERIC), bool)
     core_ends = np.maximum(starts, np.maximum.accumulate(np.where(is_core, np.arange(1, len(spelled) + 1), 0))[ends])
@@ -127,13 +129,13 @@ class Tagger:
 
         kinds = (tags + 1) // 2
         continues = (tags % 2 == 0) & (kinds == np.roll(kinds, 1))
-        continues[lines.order[: lines.steps[1:2].sum()]] = False
+        continues[lines.order[lines.is_first]] = False
         runs = np.append(np.flatnonzero(~continues), len(tags))
         is_span = kinds[runs[:-1]] > 0
         firsts, lasts = runs[:-1][is_span], runs[1:][is_span] - 1
 
         spans: list[list[Span]] = [[] for _ in range(len(strings))]
-        for kind, text, start, end in zip(*(column.tolist() for column in (kinds[firsts], *lines.places(firsts, lasts)))):
+        for kind, text, start, end in np.column_stack([kinds[firsts], *lines.places(firsts, lasts)]).tolist():
             if start < end:
                 spans[text].append((self.kinds[kind - 1], start, end))
         return spans
@@ -141,14 +143,14 @@ class Tagger:
 
 def viterbi(emissions: np.ndarray, moves: np.ndarray, steps: np.ndarray) -> np.ndarray:
     """The best tags of many lines, whose words come step by step, longest line first. Ties go to the lower tag."""
-    best = np.ascontiguousarray(emissions.T)
-    bounds = steps.tolist()
-    best[:, : sum(bounds[1:2])] += moves[0][:, None]
+    best, bounds = emissions.T.copy(), steps.tolist()
+    line_count = bounds[1] if len(emissions) else 0
+    best[:, :line_count] += moves[0][:, None]
     for before, start, end in zip(bounds, bounds[1:], bounds[2:]):
         best[:, start:end] += (best[:, None, before : before + end - start] + moves[:, :, None]).max(axis=0)
 
     tags = np.zeros(len(emissions), np.int64)
-    next_tags = np.zeros(sum(bounds[1:2]), np.int64)
+    next_tags = np.zeros(line_count, np.int64)
     for start, end in zip(reversed(bounds[:-1]), reversed(bounds[1:])):
         chosen = (best[:, start:end] + moves[:, next_tags[: end - start]]).argmax(axis=0)
         tags[start:end] = next_tags[: end - start] = chosen
@@ -207,9 +209,9 @@ def _gold_tags(lines: _Lines, spans: Sequence[Sequence[Span]], kinds: Sequence[s
 
 def _forward_backward(emissions: np.ndarray, moves: np.ndarray, lines: _Lines) -> tuple[float, np.ndarray, np.ndarray]:
     """From factors: the log of the sum over all taggings, each word's belief in each tag, and the expected moves."""
-    first_step, is_last = slice(0, lines.steps[1:2].sum()), lines.following == 0
+    is_last = lines.following == 0
     factors = emissions.copy()
-    factors[first_step] *= moves[0]
+    factors[lines.is_first] *= moves[0]
     factors[is_last] *= moves[:, 0]
 
     scales = factors.sum(axis=1, keepdims=True)
@@ -226,6 +228,6 @@ def _forward_backward(emissions: np.ndarray, moves: np.ndarray, lines: _Lines) -
         expected_moves += forward[before].T @ onward * moves
 
     beliefs = forward * backward
-    expected_moves[0] += beliefs[first_step].sum(axis=0)
+    expected_moves[0] += beliefs[lines.is_first].sum(axis=0)
     expected_moves[:, 0] += beliefs[is_last].sum(axis=0)
     return float(np.log(scales).sum()), beliefs, expected_moves

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatelag.llm.edit_search import PieceIndex
-from gatelag.llm.joins import filter_by_key, look_up, row_key
+from gatelag.llm.row_keys import filter_by_key, row_key
 from gatelag.llm.text import map_texts, text_of
+from gatelag.operators.joins import look_up
 from gatelag.sources.scratch import materialize
 
 _HIT = pa.struct({"item": pa.int64(), "distance": pa.int32()})
@@ -52,11 +53,12 @@ def find_contamination(
     Repeated documents stay repeated. Other columns are ignored, and without items no document is contaminated.
     """
     numbered, matches = _matches(docs, items, id_column, text_column, settings)
-    named = look_up(matches, numbered.select("item", "item_ids"), "item", ["key"], "inner")
+    named = look_up(matches.distinct(), numbered.select("item", "item_ids"), "item", ["key"])
     item_ids = F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids")
     by_document = named.groupBy("key").agg(item_ids, F.min("distance").alias("least_distance"))
     keys = docs.select(row_key(F.col(id_column), F.col(text_column)).alias("key"))
-    return keys.join(by_document, "key", "left").select(
+    # Stored, so that Spark knows its size and is free to split the join where a row is repeated very often.
+    return keys.join(materialize(by_document, "contaminated"), "key", "left").select(
         F.col("key.id").alias(id_column),
         F.col("least_distance").isNotNull().alias("contaminated"),
         F.coalesce("item_ids", F.array()).alias("item_ids"),
@@ -90,7 +92,7 @@ def _matches(
 def _in_blocks(items: DataFrame, block_bytes: int) -> DataFrame:
     """Cut the distinct texts into blocks by their running size, which is summed in shards and then across them."""
     ids = F.collect_set(F.struct("item_id"))["item_id"].alias("item_ids")
-    distinct = items.groupBy(text_of("text").alias("text")).agg(ids)
+    distinct = items.where(F.col("text").rlike(r"\S")).groupBy(text_of("text").alias("text")).agg(ids)
     stored = materialize(distinct.withColumn("item", F.monotonically_increasing_id()), "benchmark-texts")
     sized = stored.withColumns({"shard": F.shiftright("item", 16), "bytes": F.octet_length("text") + 1})
     before = F.sum("bytes").over(Window.orderBy("shard")) - F.col("bytes")

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatelag.llm.arrays import to_structs
-from gatelag.llm.joins import look_up
 from gatelag.llm.measures import Measures
 from gatelag.llm.text import map_texts
+from gatelag.operators.joins import look_up
 from gatelag.sources.scratch import materialize
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -58,10 +58,9 @@ def judge_documents(
     """
     checked = materialize(apply_rules(docs, host_column, id_column, text_column, rules), "rule-failures")
     verdicts = host_verdicts(checked, rules).select("host", "host_failure_rate", "host_blocked")
-    blocked = F.coalesce("host_blocked", F.lit(False))
-    return look_up(checked, verdicts, "host", [id_column, *COUNTS]).select(
-        *checked.columns, "host_failure_rate", blocked.alias("host_blocked"), (~F.col("failed") & ~blocked).alias("kept")
-    )
+    judged = look_up(checked, verdicts, "host", [id_column, *COUNTS], "left").fillna({"host_blocked": False})
+    kept = ~F.col("failed") & ~F.col("host_blocked")
+    return judged.select(*checked.columns, "host_failure_rate", "host_blocked", kept.alias("kept"))
 
 
 def apply_rules(docs: DataFrame, host_column: str, id_column: str, text_column: str, rules: Rules) -> DataFrame:

@@ -68,11 +68,11 @@ def schedule_sources(
     names = sorted(name for name in weights if name is not None)
     stream_weights = [int(weights.get(name, 0)) for name in [*names, None]]
     named = F.array_position(F.lit(names).cast("array<string>"), F.col(source_column).cast("string"))
-    passed_on = [docs[f"`{name.replace('`', '``')}`"] for name in docs.columns if name.lower() not in SCHEDULE_COLUMNS]
+    passed_on = [name for name in docs.columns if name.lower() not in SCHEDULE_COLUMNS]
     rows = docs.select(
         F.when(named > 0, named - 1).otherwise(len(names)).cast("int").alias("stream"),
         F.xxhash64(F.lit(seed), *shuffle_by).alias("draw"),
-        *(column.alias(f"column_{number}") for number, column in enumerate(passed_on)),
+        *(F.col(f"`{name.replace('`', '``')}`").alias(f"column_{number}") for number, name in enumerate(passed_on)),
     )
     sizes = dict(rows.groupBy("stream").count().collect())
     stream_sizes = [sizes.get(stream, 0) for stream in range(len(stream_weights))]
@@ -81,9 +81,8 @@ def schedule_sources(
 
     ranked = _rank_in_stream(rows, stream_sizes, rows_per_task)
     blocks = period.place(ranked.withColumn("block", F.expr(f"rank div {block_rows}")))
-    kept_names = [name for name in docs.columns if name.lower() not in SCHEDULE_COLUMNS]
     return blocks.select(
-        *(F.col(f"column_{number}").alias(name) for number, name in enumerate(kept_names)),
+        *(F.col(f"column_{number}").alias(name) for number, name in enumerate(passed_on)),
         (F.zeroifnull("weight") / period.length).alias("target_share"),
         F.when(F.col("slot").isNotNull(), F.col("block")).alias("block"),
         F.expr(f"block * {period.length} div weight").alias("release"),

@@ -46,7 +46,8 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def host_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's rule counts and verdict, with its source as its host."""
     judged = host_rules.judge_documents(read_corpus_table(spark, data_dir))
-    return judged.select("doc_id", *host_rules.COUNTS, "base_failed", "kept", "host", "host_failure_rate", "host_blocked")
+    about_host = ["host", "host_failure_rate", "host_blocked"]
+    return judged.select("doc_id", *host_rules.COUNTS, "base_failed", "kept", *about_host)
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +84,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity. A fifth of the ids are ``held_out``: neither their labels nor texts are learned from."""
+    """Each document's toxicity. A fifth of the ids are ``held_out``: nothing is learned from those rows."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     docs, labels = read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
     model = toxicity.fit_toxicity_model(docs.where(~held_out), labels.where(~held_out))

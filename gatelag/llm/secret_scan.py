@@ -36,7 +36,7 @@ _PATTERNS = {
 }
 _COMPILED = {kind: re.compile(pattern, re.ASCII) for kind, pattern in _PATTERNS.items()}
 _SHORTEST_VALUE = 6
-_PLACEHOLDER = re.compile(r"example|sample|dummy|placeholder|changeme|your|password|secret|123456|abcdef|(.)\1{5}", re.I)
+_PLACEHOLDER = re.compile(r"(?i)example|sample|dummy|placeholder|changeme|your|password|secret|123456|abcdef|(.)\1{5}")
 # Bits per character from which a value looks generated, and from which a string with no other sign is a candidate.
 _LIVE_ENTROPY, _RANDOM_ENTROPY = 2.5, 4.2
 

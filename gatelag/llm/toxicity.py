@@ -55,8 +55,9 @@ def fit_toxicity_model(
     scratch = ScratchTables()
     try:
         texts = docs.select(F.col(id_column).alias("id"), text_of(text_column).alias("text"))
-        given = texts.limit(0).withColumn("label", F.lit(0))
-        if labels is not None:
+        if labels is None:
+            given = texts.limit(0).withColumn("label", F.lit(0))
+        else:
             given = labels.select(F.col(id_column).alias("id"), F.col(label_column).try_cast("int").alias("label"))
         known = scratch.store(_undisputed(given), "labels")
         chosen = bounded_sample(known, "id", known.count(), training_texts, scratch)
@@ -128,7 +129,7 @@ def _marking_terms(texts: DataFrame, toxic_share: float) -> np.ndarray:
     toxic, share = F.sum("label"), F.avg("label")
     clean_part = F.zeroifnull((F.count("*") - toxic) * F.log((1 - share) / (1 - toxic_share)))
     weighed = tally.agg(share.alias("share"), (toxic * F.log(share / toxic_share) + clean_part).alias("evidence"))
-    likely = weighed.where((F.col("share") > max(_LEAST_PRECISION, toxic_share)) & (F.col("evidence") > _LEAST_EVIDENCE))
+    likely = weighed.where(f"share > {max(_LEAST_PRECISION, toxic_share)} AND evidence > {_LEAST_EVIDENCE}")
     best_first = likely.orderBy(F.desc("evidence"), "term").limit(_MOST_CANDIDATES).toArrow()
     ranked = best_first.sort_by([("evidence", "descending"), ("term", "ascending")])["term"].to_numpy().view(np.uint64)
     candidates, ranks = HashIndex(ranked), np.argsort(ranked)

@@ -12,7 +12,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatelag.llm.joins import look_up
+from gatelag.operators.joins import look_up
 from gatelag.sources.scratch import materialize
 
 VERDICTS = ("allow", "block")
@@ -61,12 +61,13 @@ def judge_urls(
     expressions = parsed.distinct().select("page", F.inline(_expressions(listed)))
     hashed = expressions.select("page", "as_written", _digest(F.col("host"), F.col("path")).alias("digest"))
     probes = hashed.withColumn("prefix", _prefix(F.col("digest"), prefix_bytes))
-    hits = look_up(probes, buckets, "prefix", ["page"], "inner")
+    hits = look_up(probes, buckets, "prefix", ["page"])
 
     confirmed = F.get(F.filter("bucket", lambda rule: rule.digest == F.col("digest")), 0).ruling
     rulings = hits.select("page", "as_written", confirmed.alias("ruling")).where("ruling IS NOT NULL")
     best = rulings.groupBy("page").agg(F.max(F.struct("as_written", "ruling")).alias("best"))
-    return parsed.join(best, "page", "left").select(
+    # Stored, so that Spark knows its size and is free to split the join where a row is repeated very often.
+    return parsed.join(materialize(best, "url-rulings"), "page", "left").select(
         F.col("page.id").alias(id_column),
         "page.host",
         "page.path",

@@ -13,8 +13,8 @@ from hypothesis import strategies as st
 from gatelag.llm import edit_search
 from gatelag.llm.decontamination import MatchSettings, find_contamination, remove_contaminated
 from gatelag.llm.edit_search import PieceIndex, substring_distance
-from gatelag.llm.joins import BROADCAST_SETTING
 from gatelag.llm.queries import benchmark_contamination, read_corpus_table
+from gatelag.operators.joins import BROADCAST_SETTING
 from gatelag.sources.tables import small_table
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, with_clashes
 from tests.support import rows_of, session_setting
@@ -87,4 +87,5 @@ def test_edited_items_are_found_in_odd_tables_whatever_the_blocks(spark, block_b
 
 
 def test_without_items_no_document_is_contaminated(spark):
-    assert rows_of(find_contamination(numbered(spark, [QUESTION]), small_table(spark, [], ITEMS))) == [(0, False, [], None)]
+    found = find_contamination(numbered(spark, [QUESTION]), small_table(spark, [], ITEMS))
+    assert rows_of(found) == [(0, False, [], None)]

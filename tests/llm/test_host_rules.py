@@ -11,9 +11,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from gatelag.llm.host_rules import COUNTS, fit_prior, judge_documents
-from gatelag.llm.joins import BROADCAST_SETTING
 from gatelag.llm.measures import Measures
 from gatelag.llm.queries import host_rule_verdicts, read_corpus_table
+from gatelag.operators.joins import BROADCAST_SETTING
 from gatelag.sources.tables import small_table
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, with_clashes, words_of
 from tests.support import rows_of, session_setting
@@ -39,7 +39,8 @@ def test_counts_equal_those_of_plain_python(texts):
 def test_the_supplied_documents_are_counted_rightly_and_junk_goes(spark, data_dir):
     verdicts = host_rule_verdicts(spark, data_dir)
     texts = rows_of(read_corpus_table(spark, data_dir).select("doc_id", "text"))
-    assert rows_of(verdicts.select("doc_id", *COUNTS, "base_failed")) == [(no, *brute_force(text)) for no, text in texts]
+    expected = [(number, *brute_force(text)) for number, text in texts]
+    assert rows_of(verdicts.select("doc_id", *COUNTS, "base_failed")) == expected
     judged = verdicts.join(read_corpus_table(spark, data_dir, "labels"), "doc_id").toPandas()
     assert not judged.query("base_failed").kept.any()
     assert judged.query("quality == 1 and not base_failed").kept.all()
@@ -49,8 +50,9 @@ def test_the_supplied_documents_are_counted_rightly_and_junk_goes(spark, data_di
 @pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
 def test_a_large_bad_host_is_blocked_and_a_small_unlucky_one_is_not(spark, broadcast_bytes):
     good = prose(random.Random(0), 40)
-    sizes = {f"fine{number}": (30, number % 8) for number in range(40)} | {"farm": (5, 95), "new": (1, 2), None: (1, 50)}
-    rows = [(1, text, host) for host, (passing, failing) in sizes.items() for text in [good] * passing + ["x"] * failing]
+    sizes = {f"fine{number}": (30, number % 8) for number in range(40)}
+    sizes |= {"farm": (5, 95), "new": (1, 2), None: (1, 50)}
+    rows = [(1, text, host) for host, (passes, fails) in sizes.items() for text in [good] * passes + ["x"] * fails]
     with session_setting(spark, BROADCAST_SETTING, broadcast_bytes):
         judged = judge_documents(with_clashes(documents(spark, rows), "host", "kept", "counts")).toPandas()
     assert len(judged) == len(rows)

@@ -20,8 +20,12 @@ CRAMPED = {"shingles_per_bucket": 500, "block_weight": 1500, "edges_per_task": 1
 
 def brute_force(texts, width=5, percent=80) -> list[tuple[int, int, int, int]]:
     """Every text's number, set size, component and number of links, from all pairs."""
-    lowered = [[word.encode().lower() for word in words_of(text)] for text in texts]
-    sets = [{tuple(words[at : at + width]) for at in range(max(len(words) - width, 0) + bool(words))} for words in lowered]
+
+    def shingles_of(text: str | None) -> set[tuple]:
+        words = [word.encode().lower() for word in words_of(text)]
+        return {tuple(words[start : start + width]) for start in range(max(len(words) - width, 0) + bool(words))}
+
+    sets = list(map(shingles_of, texts))
     labels, links = list(range(len(sets))), [0] * len(sets)
     for (one, ours), (other, theirs) in combinations(enumerate(sets), 2):
         common = len(ours & theirs)
@@ -68,7 +72,8 @@ def test_the_supplied_documents_get_the_classes_of_all_pairs(spark, tiny_dir):
 def test_no_link_is_lost_across_buckets_blocks_and_hot_shingles(spark, texts, monkeypatch):
     monkeypatch.setattr(shingles, "_NOMINATION_ODDS", 3)
     docs = with_clashes(numbered(spark, texts), "size", "summary", "component_id")
-    assert rows_of(similarity_classes(docs, settings=JoinSettings(**CRAMPED))) == [row[:3] for row in brute_force(texts)]
+    classes = similarity_classes(docs, settings=JoinSettings(**CRAMPED))
+    assert rows_of(classes) == [row[:3] for row in brute_force(texts)]
 
 
 def test_links_are_counted_exactly_at_another_threshold(spark, texts):

@@ -22,7 +22,10 @@ def brute_force(weights: dict[str, int], slots: int) -> list[tuple[str, int, int
     shares = {name: Fraction(weight, sum(weights.values())) for name, weight in sorted(weights.items())}
     served, schedule = Counter(), []
     for slot in range(slots):
-        heads = [(name, served[name], served[name] // w, math.ceil((served[name] + 1) / w)) for name, w in shares.items()]
+        heads = [
+            (name, served[name], served[name] // share, math.ceil((served[name] + 1) / share))
+            for name, share in shares.items()
+        ]
         schedule.append(min((head for head in heads if head[2] <= slot), key=lambda head: head[3]))
         served[schedule[-1][0]] += 1
     return schedule
@@ -55,7 +58,8 @@ def test_the_mixture_ends_when_a_source_runs_out_and_ignores_partitioning(spark)
 
 
 def test_odd_rows_and_clashing_columns_pass_through(spark):
-    docs = with_clashes(documents(spark, [(None, text) for text in ODD_TEXTS * 2]), "rank", "Slot", "stream", "column_0")
+    rows = [(None, text) for text in ODD_TEXTS * 2]
+    docs = with_clashes(documents(spark, rows), "rank", "Slot", "stream", "column_0")
     mixture = mix_sources(docs, tempered_weights(docs))
     assert mixture.columns == [name for name in docs.columns if name != "Slot"] + list(SCHEDULE_COLUMNS[:-1])
     assert rows_of(mixture.drop(*SCHEDULE_COLUMNS)) == rows_of(docs.drop("Slot"))
@@ -63,7 +67,7 @@ def test_odd_rows_and_clashing_columns_pass_through(spark):
 
 
 def test_tempered_weights_tame_a_hot_source_and_pool_tiny_ones(spark):
-    docs = sources(spark, {"hot": 900, "mid": 400, "rare": 25} | {f"tiny{number}": 1 for number in range(99)} | {None: 1})
+    docs = sources(spark, {"hot": 900, "mid": 400, "rare": 25, None: 1} | {f"tiny{no}": 1 for no in range(99)})
     assert tempered_weights(docs, parts=100) == {"hot": 46, "mid": 30, "rare": 3, None: 14}
 
 

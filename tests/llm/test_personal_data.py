@@ -22,7 +22,7 @@ from gatelag.sources.tables import small_table
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, with_clashes
 from tests.support import rows_of
 
-FRAGMENTS = ["a", "_", "@", "b.c", ".", "-", " ", "+", "(", "é", "1", "255", "256", "0001.", "1.2.3.", "4111" + "1" * 12]
+FRAGMENTS = [*"a_@.- +(é1", "b.c", "255", "256", "0001.", "1.2.3.", "4111" + "1" * 12]
 
 
 def brute_force(text: str) -> list[tuple[str, int, int]]:
@@ -30,7 +30,8 @@ def brute_force(text: str) -> list[tuple[str, int, int]]:
         return [int(digit) for digit in re.findall("[0-9]", value)]
 
     def luhn(value: str) -> bool:
-        return sum(sum(digits(str(digit * (1 + place % 2)))) for place, digit in enumerate(digits(value)[::-1])) % 10 == 0
+        weighted = [digit * (1 + place % 2) for place, digit in enumerate(digits(value)[::-1])]
+        return sum(digits(str(weighted))) % 10 == 0
 
     kinds = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda value: True),
@@ -38,7 +39,12 @@ def brute_force(text: str) -> list[tuple[str, int, int]]:
         "card": (r"[0-9]([\x20-]?[0-9])+", lambda value: 16 <= len(digits(value)) <= 19 and luhn(value)),
         "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 8 <= len(digits(value)) <= 15),
     }
-    return [(kind, *hit.span()) for kind, (form, valid) in kinds.items() for hit in re.finditer(form, text) if valid(hit[0])]
+    return [
+        (kind, *hit.span())
+        for kind, (pattern, is_valid) in kinds.items()
+        for hit in re.finditer(pattern, text)
+        if is_valid(hit[0])
+    ]
 
 
 @pytest.fixture(scope="module")

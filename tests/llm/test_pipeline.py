@@ -38,7 +38,7 @@ def test_each_stage_removes_or_changes_just_what_it_should(spark, tiny_dir):
         assert (docs.columns, rows_of(docs.select("doc_id"))) == (columns, [(number,) for number in sorted(ids)])
 
     texts = [*clean, planted[106].replace("zed@example.org", "[EMAIL]")]
-    assert [row[1:] for row in rows_of(docs.select("doc_id", "text", "n_chars"))] == [(text, len(text)) for text in texts]
+    assert rows_of(docs.select("text", "n_chars")) == [(text, len(text)) for text in sorted(texts)]
     mixed = dict(rows_of(corpus_pipeline.mix(spark, docs, tiny_dir).groupBy("source").count()))
     assert mixed[None] == 12 and mixed["large"] < 2.5 * mixed[None]
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from operator import attrgetter
 
 import pyarrow as pa
 import pytest
@@ -48,9 +49,9 @@ def test_ownership_tells_examples_from_live_credentials(spark):
     rows += [(4, own, "ann"), (4, own, "ann"), (5, own, "ann"), (6, own, "ann"), (None, "db://u:Fp29xLq7@h", None)]
     docs = with_clashes(documents(spark, rows), "owner", "digest", "row", "secrets")
     found = scan_secrets(docs, "source", "doc_id", spread=Spread(owners=3, repositories=2)).collect()
-    listed = [(row.doc_id, [(hit.kind, hit.n_repositories, hit.n_owners, hit.verdict) for hit in row.secrets]) for row in found]
-    assert len(listed) == len(rows)
-    assert dict(listed) == {
+    summary = attrgetter("kind", "n_repositories", "n_owners", "verdict")
+    assert len(found) == len(rows)
+    assert {row.doc_id: list(map(summary, row.secrets)) for row in found} == {
         **dict.fromkeys([1, 2, 3], [("assign", 3, 3, "example")]),
         **dict.fromkeys([4, 5, 6], [("assign", 3, 1, "live"), ("vendor", 3, 1, "live")]),
         7: [("assign", 1, 1, "placeholder")],

@@ -46,7 +46,8 @@ def test_plain_words_ignore_case_and_punctuation_in_any_script():
 
 def test_chunks_are_bounded_and_keep_texts_whole():
     texts = ["a" * length for length in (3, 3, 50, 0, 4, 4, 4)]
-    assert [chunk.to_pylist() for chunk in chunks(pa.array(texts), 10)] == [texts[:2], texts[2:3], texts[3:5], texts[5:]]
+    found = [chunk.to_pylist() for chunk in chunks(pa.array(texts), 10)]
+    assert found == [texts[:2], texts[2:3], texts[3:5], texts[5:]]
 
 
 @given(st.sets(st.integers(0, 2**64 - 1)), st.lists(st.integers(0, 2**64 - 1)))
@@ -73,6 +74,6 @@ def test_null_and_broken_text_reach_python_as_valid_text(spark):
 def test_task_code_runs_where_the_library_is_not_installed(tmp_path):
     program = "import pickle, sys; work, arguments = pickle.load(sys.stdin.buffer); print(work(*arguments)[1])"
     task = cloudpickle.dumps((shingle_sets, (pa.array(["a b c"]), 2)), pickle.HIGHEST_PROTOCOL)
-    environment = os.environ | {"PYTHONPATH": ""}
-    run = subprocess.run([sys.executable, "-c", program], input=task, cwd=tmp_path, env=environment, capture_output=True)
+    elsewhere = {"cwd": tmp_path, "env": os.environ | {"PYTHONPATH": ""}}
+    run = subprocess.run([sys.executable, "-c", program], input=task, capture_output=True, **elsewhere)
     assert run.stdout.strip() == b"[0 2]", run.stderr

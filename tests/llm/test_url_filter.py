@@ -8,9 +8,9 @@ from collections import Counter
 
 import pytest
 
-from gatelag.llm.joins import BROADCAST_SETTING
 from gatelag.llm.queries import URL_RULES, read_corpus_table, url_verdicts
 from gatelag.llm.url_filter import judge_urls
+from gatelag.operators.joins import BROADCAST_SETTING
 from gatelag.sources.tables import small_table
 from tests.llm.corpus import with_clashes
 from tests.support import rows_of, session_setting
@@ -52,8 +52,8 @@ def test_colliding_prefixes_and_long_lists_change_no_verdict(spark, prefix_bytes
 
 
 def test_odd_urls_and_rules_have_defined_verdicts(spark):
-    plain = [None, "", "x.net/", "://", "ftp://İX.NET/", "a://planet/", "a://x.org?/fr/", "a://x.net/\n", "a?b://net/c://d"]
-    plain.append(f"a://{'x.' * 50_000}example.net/en/{'y/' * 50_000}")
+    plain = [None, "", "x.net/", "://", "ftp://İX.NET/", "a://planet/", "a://x.org?/fr/", "a://x.net/\n"]
+    plain += ["a?b://net/c://d", f"a://{'x.' * 50_000}example.net/en/{'y/' * 50_000}"]
     evasive = ["a://x.net", "a://x.net:8080/", "a://x.net./", "a://user@example.com/de/1"]
     rules = small_table(spark, [*URL_RULES, (None, "/", "block"), ("", None, "block"), ("planet", "/", None)], RULES)
     found = rows_of(judge_urls(small_table(spark, enumerate(plain + evasive), PAGES), rules))

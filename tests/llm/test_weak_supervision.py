@@ -56,7 +56,8 @@ def test_a_voter_that_copies_another_is_found_out_and_counts_once(spark):
 
 def test_a_sample_is_bounded_and_ignores_order_and_copies(spark):
     rows = spark.range(6000).selectExpr("id % 2000 AS value")
-    first, second = (bounded_sample(given, "value", 2000, 100, ScratchTables()) for given in (rows, rows.repartition(5)))
+    orders = rows, rows.repartition(5)
+    first, second = (bounded_sample(given, "value", 2000, 100, ScratchTables()) for given in orders)
     assert rows_of(first) == rows_of(second.distinct())
     assert 70 < first.count() <= 100
 
@@ -98,8 +99,8 @@ def test_held_out_labels_and_other_columns_never_reach_a_toxicity_score(spark, t
     flipped = labels.withColumn("toxic", F.expr("if(crc32(string(doc_id)) % 5 = 0, 1 - toxic, toxic)"))
     flipped.write.parquet(str(tmp_path / "labels.parquet"))
     docs.repartition(3).drop("lang", "source").write.parquet(str(tmp_path / "documents.parquet"))
-    before, after = (queries.toxicity_scores(spark, folder).orderBy("doc_id").toPandas() for folder in (tiny_dir, tmp_path))
-    assert after.score.tolist() == pytest.approx(before.score.tolist())
+    before, after = (queries.toxicity_scores(spark, folder)["doc_id", "score"] for folder in (tiny_dir, tmp_path))
+    assert dict(rows_of(after)) == pytest.approx(dict(rows_of(before)))
 
 
 def test_toxicity_is_learned_without_labels_and_reaches_beyond_the_lexicons(spark):
