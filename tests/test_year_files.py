@@ -106,7 +106,7 @@ def test_unknown_columns_become_categories_and_absent_ones_are_ignored(spark, tm
         file.write_text(file.read_text().replace("TaxiIn", "Stand `no`."))
 
     records, codes = store_encoded_records(spark, tmp_path / "in", "2007-2008", tmp_path / "out")
-    assert {row.field_name for row in codes.collect()} == {"UniqueCarrier", "FlightNum", "Origin", "Dest", "Stand `no`."}
+    assert set(codes.toPandas().field_name) == {"UniqueCarrier", "FlightNum", "Origin", "Dest", "Stand `no`."}
     assert rows_of(codes.where("field_name LIKE 'Stand%'").drop("field_name")) == [("a", 1, 2, 1), ("b", 0, 2, 2)]
     coded = sorted((row.extra_1_stand__no__, list(row.extra_1_stand__no___vec.toArray())) for row in records.collect())
     assert coded == [("a", [0, 1]), ("b", [1, 0]), ("b", [1, 0])]
