@@ -65,7 +65,7 @@ def similarity_classes(
 
     ``count_links`` adds ``n_links``, the number of other rows that a row links with. That must verify every pair of
     different near copies. Without it, records that are already connected are not compared, so a family of near
-    copies costs time in proportion to its size.
+    copies costs time in proportion to its size. Only a copy that just fails to link is compared with all of it.
     """
     classes = _classes(docs, id_column, text_column, settings, count_links)
     return classes.select(
@@ -224,14 +224,15 @@ class _GroupedJoin:
     def _compare(
         self, records: DataFrame, visits: DataFrame, within_blocks: bool = True, count_links: bool = False
     ) -> DataFrame:
-        """Join each block with its visitors. A much visited block is copied, so that every tile stays bounded."""
+        """Join each block with its visitors, in tiles: one copy of the block for about its own weight of them."""
         percent = self._settings.percent
         trips = self._records.groupBy("block", "group").agg(F.sum("weight").alias("weight")).join(visits, "group")
         traffic = trips.groupBy("target", "block").agg(
             F.sum("weight").alias("weight"), F.collect_list("group").alias("groups")
         )
+        room = self._records.groupBy(F.col("block").alias("target")).agg(F.sum("weight").alias("room"))
         arrived = F.sum("weight").over(Window.partitionBy("target").orderBy("block")) - F.col("weight")
-        tiled = traffic.withColumn("tile", F.floor(arrived / self._settings.block_weight))
+        tiled = traffic.join(room, "target").withColumn("tile", F.floor(arrived / F.col("room")))
         routes = self._scratch.store(tiled.select("target", "tile", F.explode("groups").alias("group")), "routes")
 
         tiles = routes.select("target", "tile").distinct().withColumn("block", F.col("target"))
