@@ -52,9 +52,8 @@ class TrainingSet:
         self.spark = rows.sparkSession
         self.id_column = id_column
         self.class_width = class_width
-        self._scratch = ScratchTables()
         self._held = ExitStack()
-        self._held.callback(self._scratch.release)
+        self._scratch = self._held.enter_context(ScratchTables())
 
     def __enter__(self) -> TrainingSet:
         return self

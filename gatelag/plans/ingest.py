@@ -59,8 +59,7 @@ def store_encoded_records(
     ``records`` has the typed fields and a ``<column>_vec`` per category. ``codes`` says, by header name, which ``slot``
     stands for which value. They are subfolders of a new folder, and appear together or not at all.
     """
-    scratch = ScratchTables()
-    try:
+    with ScratchTables() as scratch:
         flights = scratch.store(usable_file_records(read_years(spark, input_folder, years)), "typed")
         headers = categories_of(flights)
         if not headers:
@@ -79,8 +78,6 @@ def store_encoded_records(
         )
         tables = {"records": index.one_hot(flights, "line_id"), "codes": codes}
         return _publish_together(tables, Location(spark, folder))
-    finally:
-        scratch.release()
 
 
 def quarantine(records: DataFrame, folder: str | Location) -> tuple[DataFrame, DataFrame]:

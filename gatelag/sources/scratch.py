@@ -34,11 +34,20 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Location:
 
 
 class ScratchTables:
-    """Intermediate tables. Unlike a cache, they take no executor memory and are not lost with an executor."""
+    """Intermediate tables. Unlike a cache, they take no executor memory and are not lost with an executor.
+
+    They last as long as the application or, if this object is used in a ``with`` block, as that block.
+    """
 
     def __init__(self) -> None:
         self._made: list[Location] = []
 
+    def __enter__(self) -> ScratchTables:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release()
+
     def store(self, rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Compute ``rows`` once into a new scratch folder and return that table."""
         spark = rows.sparkSession
