@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gatelag.sources.scratch import materialize
@@ -25,6 +25,8 @@ Weights = Mapping[str | None, int]
 LONGEST_PERIOD = 10_000
 SCHEDULE_COLUMNS = ("target_share", "block", "release", "deadline", "slot", "position", "selected")
 
+_SHARDS_PER_BAND = 64
+
 
 def tempered_weights(
     docs: DataFrame, source_column: str = "source", power: float = 0.5, most_boost: float = 2.0, parts: int = 1000
@@ -104,13 +106,25 @@ def _rank_in_stream(rows: DataFrame, sizes: Sequence[int], rows_per_task: int) -
     shard_rows = max(1, min(rows_per_task, sum(sizes) // (8 * partitions)))
     shards = F.lit([max(1, math.ceil(size / shard_rows)) for size in sizes])
     sharded = rows.withColumn("shard", F.pmod("draw", F.get(shards, "stream")))
-    before = F.sum("count").over(Window.partitionBy("stream").orderBy("shard")) - F.col("count")
-    offsets = sharded.groupBy("stream", "shard").count().select("stream", "shard", before.alias("before"))
+    offsets = _shard_offsets(materialize(sharded.groupBy("stream", "shard").count(), "shard-sizes"))
     within = F.row_number().over(Window.partitionBy("stream", "shard").orderBy("draw")) - 1
     numbered = sharded.withColumn("within", within).join(offsets, ["stream", "shard"])
     return numbered.withColumn("rank", F.col("before") + F.col("within"))
 
 
+def _shard_offsets(sizes: DataFrame) -> DataFrame:
+    """Per shard, the rows of its stream ``before`` it. They are summed in bands, as a large stream has many shards."""
+
+    def earlier(window: WindowSpec) -> Column:
+        return F.sum("count").over(window) - F.col("count")
+
+    banded = sizes.withColumn("band", F.expr(f"shard div {_SHARDS_PER_BAND}"))
+    bands = banded.groupBy("stream", "band").agg(F.sum("count").alias("count"))
+    starts = bands.select("stream", "band", earlier(Window.partitionBy("stream").orderBy("band")).alias("start"))
+    before = F.col("start") + earlier(Window.partitionBy("stream", "band").orderBy("shard"))
+    return banded.join(starts, ["stream", "band"]).select("stream", "shard", before.alias("before"))
+
+
 class _Period:
     """One period of the schedule for streams that are numbered from 0. It has at most ``LONGEST_PERIOD`` slots."""
 
