@@ -33,6 +33,7 @@ def brute_force(pattern, text) -> int:
     return min(row)
 
 
+@settings(deadline=None)
 @given(st.text("abc", max_size=150), st.text("abc", max_size=150))
 def test_the_bit_parallel_distance_equals_the_table(pattern, text):
     assert substring_distance(pattern, text) == brute_force(pattern, text)

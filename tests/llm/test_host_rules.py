@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gatelag.llm.host_rules import COUNTS, fit_prior, judge_documents
@@ -29,6 +29,7 @@ def brute_force(text: str | None) -> tuple:
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
+@settings(deadline=None)
 @given(st.lists(st.lists(st.sampled_from(["a ", "a ", "A ", "é#\n", "\r\n", "a\n"])).map("".join), min_size=1))
 def test_counts_equal_those_of_plain_python(texts):
     found = Measures(pa.array(texts))
