@@ -64,14 +64,9 @@ class FeatureBins:
 
     edges: tuple[tuple[int, ...], ...]
 
-    @classmethod
-    def fit(cls, flights: DataFrame, bins: int = DEFAULT_BINS) -> FeatureBins:
-        """At most ``bins`` bins per feature; fewer where one value fills several."""
-        return cls.of_counts(value_counts(flights, FEATURES), bins)
-
     @classmethod
     def of_counts(cls, counts: DataFrame, bins: int = DEFAULT_BINS) -> FeatureBins:
-        """``fit`` for flights whose features have been through ``value_counts``."""
+        """At most ``bins`` bins per feature, from their ``value_counts``; fewer where one value fills several."""
         found = _edges_of_counts(counts, bins).collect()
         return cls(tuple(tuple(sorted({row.edge for row in found if row.feature == name})) for name in FEATURES))
 
