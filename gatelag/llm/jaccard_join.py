@@ -24,6 +24,7 @@ from gatelag.llm.components import connected_components
 from gatelag.llm.prefix_groups import LINKS_SCHEMA, Tile, cut_into_blocks
 from gatelag.llm.row_keys import filter_by_key, row_key
 from gatelag.llm.shingles import ShingleCounter, set_summary
+from gatelag.llm.text import small_batches
 from gatelag.operators.joins import salted_join
 from gatelag.sources.scratch import ScratchTables, materialize
 
@@ -96,8 +97,7 @@ def drop_near_duplicates(
 
 def _classes(docs: DataFrame, id_column: str, text_column: str, settings: JoinSettings, count_links: bool) -> DataFrame:
     """A stored table with every row's ``key``, ``size``, ``n_links`` and the ``first_key`` of its component."""
-    scratch = ScratchTables()
-    try:
+    with ScratchTables() as scratch, small_batches(docs.sparkSession):
         summary = set_summary(text_column, settings.shingle_words).alias("summary")
         keyed = docs.select(row_key(F.col(id_column), F.col(text_column)).alias("key"), summary)
         rows = scratch.store(keyed.select("key", "summary.*"), "shingle-sets")
@@ -112,8 +112,6 @@ def _classes(docs: DataFrame, id_column: str, text_column: str, settings: JoinSe
 
         linked = sets.join(join.with_link_counts() if count_links else join.components(), ["set_hash", "size"], "left")
         return materialize(_name_components(rows, scratch.store(linked, "linked-sets")), "classes")
-    finally:
-        scratch.release()
 
 
 def _name_components(rows: DataFrame, sets: DataFrame) -> DataFrame:

@@ -4,18 +4,20 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from gatelag.llm.arrays import GOLDEN, bounded_slices, offsets_of, scramble, segment_sums
 
 CHUNK_BYTES = 1 << 19
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -125,6 +127,22 @@ def chunks(strings: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[pa.Array]:
         yield strings[part]
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Within this block, send texts to Python a few megabytes at a time, unless the session has chosen a size.
+
+    A batch is buffered several times outside the heap, and by default it holds thousands of texts.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_BATCH_SETTING)
+
+
 def text_of(column: str | Column) -> Column:
     """A column as text that Python can decode: null is empty, and broken UTF-8 becomes U+FFFD."""
     text = F.col(column) if isinstance(column, str) else column

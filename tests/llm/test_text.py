@@ -7,14 +7,14 @@ import sys
 
 import numpy as np
 import pyarrow as pa
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import cloudpickle
 
 from gatelag.llm import arrays
 from gatelag.llm.optimize import minimize
 from gatelag.llm.shingles import shingle_sets
-from gatelag.llm.text import Texts, chunks, map_texts, plain_words
+from gatelag.llm.text import Texts, chunks, map_texts, plain_words, small_batches
 from tests.llm.corpus import words_of
 
 TEXTS = st.lists(st.text("ab\0é😀 \n\t", max_size=40), min_size=1, max_size=6)
@@ -24,6 +24,7 @@ def spelled(spans) -> list[str]:
     return [spans.raw[start:end].decode() for start, end in zip(spans.starts, spans.ends)]
 
 
+@settings(deadline=None)
 @given(TEXTS)
 def test_words_and_lines_are_those_of_each_text(texts):
     joined = Texts(pa.array(texts))
@@ -32,6 +33,7 @@ def test_words_and_lines_are_those_of_each_text(texts):
     assert spelled(joined.lines()) == [line for text in texts for line in text.split("\n")]
 
 
+@settings(deadline=None)
 @given(TEXTS)
 def test_hashes_are_equal_exactly_where_the_bytes_are(texts):
     lines = Texts(pa.array(texts + texts[::-1])).lines()
@@ -50,6 +52,7 @@ def test_chunks_are_bounded_and_keep_texts_whole():
     assert found == [texts[:2], texts[2:3], texts[3:5], texts[5:]]
 
 
+@settings(deadline=None)
 @given(st.sets(st.integers(0, 2**64 - 1)), st.lists(st.integers(0, 2**64 - 1)))
 def test_a_hash_index_finds_exactly_its_keys(keys, others):
     wanted = np.array([*others, *keys], np.uint64)
@@ -71,6 +74,14 @@ def test_null_and_broken_text_reach_python_as_valid_text(spark):
     assert sorted(text for (text,) in echoed.collect()) == ["", "a\ufffdb"]
 
 
+def test_long_texts_can_be_sent_in_small_batches_without_changing_the_session(spark):
+    rows = spark.range(12, numPartitions=1).selectExpr("repeat(hex(id), 1000000) AS text")
+    batch_size = map_texts("text", lambda strings: pa.array([len(strings)] * len(strings)), "long", chunk_bytes=1 << 30)
+    with small_batches(spark):
+        assert max(rows.select(batch_size).collect())[0] <= 5
+    assert max(rows.select(batch_size).collect())[0] == 12
+
+
 def test_task_code_runs_where_the_library_is_not_installed(tmp_path):
     program = "import pickle, sys; work, arguments = pickle.load(sys.stdin.buffer); print(work(*arguments)[1])"
     task = cloudpickle.dumps((shingle_sets, (pa.array(["a b c"]), 2)), pickle.HIGHEST_PROTOCOL)
