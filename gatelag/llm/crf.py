@@ -1,7 +1,8 @@
 """A linear-chain conditional random field that tags the words of a line by their shapes.
 
 Tag 0 is "outside"; every kind of span has a tag for its first word and one for its further words. A line begins and
-ends as if next to an outside word. All lines of a chunk advance together, one word position at a time.
+ends as if next to an outside word. Most words are provably outside, and cut a line into short stretches that can be
+decoded on their own. All stretches of a chunk advance together, one word position at a time.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from gatelag.llm import arrays
 from gatelag.llm.arrays import HashIndex
 from gatelag.llm.optimize import minimize
 from gatelag.llm.spans import Span
-from gatelag.llm.text import ALPHANUMERIC, CONTINUATION, LINE_FEED, SHAPES, Spans, Texts
+from gatelag.llm.text import ALPHANUMERIC, CONTINUATION, LINE_FEED, SHAPES, Spans, Texts, words_left
 
 # The words whose features count for a word's tag, by their distance from it.
 _NEIGHBOURS = (-2, -1, 0, 1)
@@ -24,10 +25,34 @@ _NEIGHBOURS = (-2, -1, 0, 1)
 # the weight 0. Otherwise it would learn to stand for "no cue", and any word seen in training would be half a cue.
 _NEW_WORD, _NEW_SHAPE, _BEYOND, _FIRST_KNOWN = range(4)
 _LEAST_OCCURRENCES = 3
+# Bounds on what a tag can gain are kept above a floor, so that their sums stay precise, and allow for rounding.
+_LOWEST_GAIN, _ROUNDING = -1000.0, 0.01
+
+
+class _Steps:
+    """Runs of words, laid out for stepping through all of them at once.
+
+    Step t holds word t of every run that has one, longest run first. ``order`` lists the words step by step, and
+    ``bounds`` says where each step begins in that list.
+    """
+
+    def __init__(self, starts: np.ndarray, lengths: np.ndarray):
+        longest_first = np.argsort(-lengths, kind="stable")
+        self.bounds = arrays.offsets_of(len(lengths) - np.cumsum(np.bincount(lengths))[:-1])
+        positions = arrays.owners_of(self.bounds)
+        runs = longest_first[np.arange(self.bounds[-1]) - self.bounds[positions]]
+        self.order = starts[runs] + positions
+        self.is_first, self.is_last = positions == 0, positions == lengths[runs] - 1
+
+    def transitions(self) -> Iterator[tuple[slice, slice]]:
+        """For each step but the first: the words before its words, and its words."""
+        bounds = self.bounds.tolist()
+        for before, start, end in zip(bounds, bounds[1:], bounds[2:]):
+            yield slice(before, before + end - start), slice(start, end)
 
 
 class _Lines:
-    """The words of some texts, with features per distinct word, laid out for stepping through all lines at once."""
+    """The words of some texts in their lines, with features per distinct word."""
 
     def __init__(self, strings: pa.Array):
         self.texts = Texts(strings)
@@ -37,28 +62,24 @@ class _Lines:
         examples[self.types] = np.arange(len(self.types))
         self.features, self._core_lengths = _describe(self.words, examples)
 
-        offsets = np.append(0, np.searchsorted(self.words.starts, self.texts.where(LINE_FEED)))
-        lengths = np.diff(offsets)
-        longest_first = np.argsort(-lengths, kind="stable")
-        alive = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-        # Step t holds word t of every line that has one, longest line first. ``order`` lists the words step by step.
-        self.steps = arrays.offsets_of(alive)
-        self._positions = arrays.owners_of(self.steps)
-        lines = longest_first[np.arange(self.steps[-1]) - self.steps[self._positions]]
-        self.order = offsets[lines] + self._positions
-        self.is_first = self._positions == 0
-        self.following = lengths[lines] - self._positions - 1
+        self._offsets = np.append(0, np.searchsorted(self.words.starts, self.texts.where(LINE_FEED)))
+        self._left = words_left(self._offsets)
+        self.positions = np.repeat(np.diff(self._offsets), np.diff(self._offsets)) - self._left
 
     def neighbours(self, distance: int) -> np.ndarray:
-        """In step order, the type of the word at a distance from each word. Beyond the line it is one past the last."""
-        inside = self._positions >= -distance if distance < 0 else self.following >= distance
-        return np.where(inside, self.types.take(self.order + distance, mode="clip"), len(self.features))
+        """The type of the word at a distance from each word. Beyond the line it is one past the last type."""
+        inside = self.positions >= -distance if distance < 0 else self._left > distance
+        return np.where(inside, np.roll(self.types, -distance), len(self.features))
 
-    def transitions(self) -> Iterator[tuple[slice, slice]]:
-        """For each step but the first: the words before its words, and its words."""
-        steps = self.steps.tolist()
-        for before, start, end in zip(steps, steps[1:], steps[2:]):
-            yield slice(before, before + end - start), slice(start, end)
+    def whole(self) -> _Steps:
+        """All words, each line being one run."""
+        return _Steps(self._offsets[:-1], np.diff(self._offsets))
+
+    def stretches(self, is_chosen: np.ndarray) -> _Steps:
+        """The chosen words, in runs that end where a line ends or a word is left out."""
+        chosen = np.flatnonzero(is_chosen)
+        runs = arrays.run_offsets(chosen - np.arange(len(chosen)), chosen - self.positions[chosen])
+        return _Steps(chosen[runs[:-1]], np.diff(runs))
 
     def places(self, first_words: np.ndarray, last_words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text, start and end in code points of runs of words, without the punctuation that trails them."""
@@ -103,7 +124,7 @@ def _feature_numbers(known: HashIndex, lines: _Lines) -> np.ndarray:
 
 
 def _emissions(weights: np.ndarray, numbers: np.ndarray, neighbours: Sequence[np.ndarray]) -> np.ndarray:
-    """In step order, each word's score for each tag."""
+    """Each word's score for each tag, in the order of ``neighbours``."""
     scores = np.zeros((len(neighbours[0]), weights.shape[-1]), weights.dtype)
     for table, types in zip(weights, neighbours):
         scores += sum(table.take(column, axis=0) for column in numbers.T).take(types, axis=0)
@@ -124,12 +145,11 @@ class Tagger:
         lines = _Lines(strings)
         neighbours = [lines.neighbours(distance) for distance in _NEIGHBOURS]
         emissions = _emissions(self.weights, _feature_numbers(self.known, lines), neighbours)
-        tags = np.zeros(len(lines.order), np.int64)
-        tags[lines.order] = viterbi(emissions, self.moves, lines.steps)
+        tags = _decode(emissions, self.moves, lines)
 
         kinds = (tags + 1) // 2
         continues = (tags % 2 == 0) & (kinds == np.roll(kinds, 1))
-        continues[lines.order[lines.is_first]] = False
+        continues[lines.positions == 0] = False
         runs = np.append(np.flatnonzero(~continues), len(tags))
         is_span = kinds[runs[:-1]] > 0
         firsts, lasts = runs[:-1][is_span], runs[1:][is_span] - 1
@@ -141,16 +161,40 @@ class Tagger:
         return spans
 
 
+def _decode(emissions: np.ndarray, moves: np.ndarray, lines: _Lines) -> np.ndarray:
+    """The best tags of whole lines, found from their stretches in doubt. So a very long line takes few steps."""
+    steps = lines.stretches(_in_doubt(emissions, moves))
+    tags = np.zeros(len(emissions), np.int64)
+    tags[steps.order] = viterbi(emissions[steps.order], moves, steps.bounds)
+    return tags
+
+
+def _in_doubt(emissions: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """Whether a word could be anything but outside under the best tags.
+
+    A run of tagged words must score at least what leaving them outside would. Each of its words gains at most its best
+    tag with the best move into that tag, and the run's end the best move out. If no run around a word breaks even on
+    these terms, the word is outside.
+    """
+    move_gains = moves - moves[0, 0]
+    best = np.full(len(emissions), -np.inf, emissions.dtype)
+    for tag in range(1, len(moves)):
+        np.maximum(best, emissions[:, tag] + move_gains[:, tag].max(), out=best)
+    totals = np.append(0, np.cumsum(np.maximum(best - emissions[:, 0], _LOWEST_GAIN), dtype=np.float64))
+    best_run = np.maximum.accumulate(totals[:0:-1])[::-1] - np.minimum.accumulate(totals[:-1])
+    return best_run + move_gains[1:, 0].max(initial=_LOWEST_GAIN) > -_ROUNDING
+
+
 def viterbi(emissions: np.ndarray, moves: np.ndarray, steps: np.ndarray) -> np.ndarray:
-    """The best tags of many lines, whose words come step by step, longest line first. Ties go to the lower tag."""
+    """The best tags of many runs, whose words come step by step, longest run first. Ties go to the lower tag."""
     best, bounds = emissions.T.copy(), steps.tolist()
-    line_count = bounds[1] if len(emissions) else 0
-    best[:, :line_count] += moves[0][:, None]
+    run_count = bounds[1] if len(emissions) else 0
+    best[:, :run_count] += moves[0][:, None]
     for before, start, end in zip(bounds, bounds[1:], bounds[2:]):
         best[:, start:end] += (best[:, None, before : before + end - start] + moves[:, :, None]).max(axis=0)
 
     tags = np.zeros(len(emissions), np.int64)
-    next_tags = np.zeros(line_count, np.int64)
+    next_tags = np.zeros(run_count, np.int64)
     for start, end in zip(reversed(bounds[:-1]), reversed(bounds[1:])):
         chosen = (best[:, start:end] + moves[:, next_tags[: end - start]]).argmax(axis=0)
         tags[start:end] = next_tags[: end - start] = chosen
@@ -161,17 +205,18 @@ def train_tagger(texts: Sequence[str], spans: Sequence[Sequence[Span]], penalty:
     """Maximise the penalised likelihood of the given spans. A word belongs to a span that it overlaps."""
     kinds = tuple(sorted({kind for listed in spans for kind, _, _ in listed}))
     lines = _Lines(pa.array([*texts, ""], pa.string()))
-    gold = _gold_tags(lines, spans, kinds)[lines.order]
+    layout = lines.whole()
+    gold = _gold_tags(lines, spans, kinds)[layout.order]
     seen, occurrences = np.unique(lines.features[lines.types], return_counts=True)
     known = HashIndex(seen[occurrences >= _LEAST_OCCURRENCES])
 
     numbers = _feature_numbers(known, lines)
-    neighbours = [lines.neighbours(distance) for distance in _NEIGHBOURS]
+    neighbours = [lines.neighbours(distance)[layout.order] for distance in _NEIGHBOURS]
     tag_count = 1 + 2 * len(kinds)
     shape = (len(_NEIGHBOURS), _FIRST_KNOWN + len(known.keys), tag_count)
     active = np.hstack([numbers[types] + place * shape[1] for place, types in enumerate(neighbours)])
     is_gold = np.eye(tag_count)[gold]
-    _, _, gold_moves = _forward_backward(is_gold, np.ones((tag_count, tag_count)), lines)
+    _, _, gold_moves = _forward_backward(is_gold, np.ones((tag_count, tag_count)), layout)
 
     def unpack(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return point[tag_count**2 :].reshape(shape), point[: tag_count**2].reshape(tag_count, tag_count)
@@ -180,7 +225,7 @@ def train_tagger(texts: Sequence[str], spans: Sequence[Sequence[Span]], penalty:
         weights, moves = unpack(point)
         emissions = _emissions(weights, numbers, neighbours)
         emissions -= emissions.max(axis=1, keepdims=True)
-        log_total, beliefs, expected_moves = _forward_backward(np.exp(emissions), np.exp(moves), lines)
+        log_total, beliefs, expected_moves = _forward_backward(np.exp(emissions), np.exp(moves), layout)
         loss = log_total - (emissions * is_gold).sum() - (moves * gold_moves).sum()
         by_tag = [
             np.bincount(active.ravel(), np.repeat(errors, active.shape[1]), shape[0] * shape[1])
@@ -207,27 +252,26 @@ def _gold_tags(lines: _Lines, spans: Sequence[Sequence[Span]], kinds: Sequence[s
     return tags
 
 
-def _forward_backward(emissions: np.ndarray, moves: np.ndarray, lines: _Lines) -> tuple[float, np.ndarray, np.ndarray]:
+def _forward_backward(emissions: np.ndarray, moves: np.ndarray, steps: _Steps) -> tuple[float, np.ndarray, np.ndarray]:
     """From factors: the log of the sum over all taggings, each word's belief in each tag, and the expected moves."""
-    is_last = lines.following == 0
     factors = emissions.copy()
-    factors[lines.is_first] *= moves[0]
-    factors[is_last] *= moves[:, 0]
+    factors[steps.is_first] *= moves[0]
+    factors[steps.is_last] *= moves[:, 0]
 
     scales = factors.sum(axis=1, keepdims=True)
     forward = factors / scales
-    for before, now in lines.transitions():
+    for before, now in steps.transitions():
         reached = forward[before] @ moves * factors[now]
         scales[now] = reached.sum(axis=1, keepdims=True)
         forward[now] = reached / scales[now]
 
     backward, expected_moves = np.ones_like(forward), np.zeros_like(moves)
-    for before, now in reversed(list(lines.transitions())):
+    for before, now in reversed(list(steps.transitions())):
         onward = backward[now] * factors[now] / scales[now]
         backward[before] = onward @ moves.T
         expected_moves += forward[before].T @ onward * moves
 
     beliefs = forward * backward
-    expected_moves[0] += beliefs[lines.is_first].sum(axis=0)
-    expected_moves[:, 0] += beliefs[is_last].sum(axis=0)
+    expected_moves[0] += beliefs[steps.is_first].sum(axis=0)
+    expected_moves[:, 0] += beliefs[steps.is_last].sum(axis=0)
     return float(np.log(scales).sum()), beliefs, expected_moves

@@ -60,12 +60,18 @@ def personal_spans(tagger: Tagger, text_column: str = "text") -> Column:
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger, text_column: str = "text") -> DataFrame:
-    """Every row, repeated or not, with its ``personal_spans`` as ``personal_data``; a column so named is replaced."""
+    """Every row, repeated or not, with its ``personal_spans`` as ``personal_data``; a column so named is replaced.
+
+    Other columns pass through, nulls included, and no rows give no rows. Where tags tie, "outside" wins.
+    """
     return docs.withColumn("personal_data", personal_spans(tagger, text_column))
 
 
 def mask_personal_data(docs: DataFrame, tagger: Tagger, text_column: str = "text") -> DataFrame:
-    """Every row with ``[EMAIL]`` and the like in place of all its spans. Null texts and other columns stay."""
+    """Every row, repeated or not, with ``[EMAIL]`` and the like in place of all the spans of its whole text.
+
+    Null and empty texts and other columns stay as they are, and no rows give no rows.
+    """
 
     def masked(strings: pa.Array) -> pa.Array:
         found = zip(strings, _find(tagger, strings))

@@ -80,8 +80,35 @@ def test_viterbi_and_the_total_over_taggings_equal_enumeration():
         }
         best += max(paths, key=paths.get)
         log_total += np.logaddexp.reduce(list(paths.values()))
-    assert crf.viterbi(scores[lines.order], moves, lines.steps).tolist() == np.array(best)[lines.order].tolist()
-    assert crf._forward_backward(np.exp(scores[lines.order]), np.exp(moves), lines)[0] == pytest.approx(log_total)
+    steps = lines.whole()
+    assert crf.viterbi(scores[steps.order], moves, steps.bounds).tolist() == np.array(best)[steps.order].tolist()
+    assert crf._forward_backward(np.exp(scores[steps.order]), np.exp(moves), steps)[0] == pytest.approx(log_total)
+
+
+@pytest.mark.parametrize("lead_of_outside", [0, 3, 6, 100])
+def test_decoding_only_the_words_in_doubt_changes_no_tag(lead_of_outside):
+    chance = np.random.default_rng(lead_of_outside)
+    lines = crf._Lines(pa.array(["".join(chance.choice(["w ", "\n"], 400, p=[0.9, 0.1])) for _ in range(5)]))
+    steps = lines.whole()
+    for _ in range(25):
+        scores, moves = chance.standard_t(3, (len(steps.order), 5)), chance.normal(size=(5, 5))
+        scores[:, 0] += lead_of_outside
+        of_whole_lines = crf.viterbi(scores[steps.order], moves, steps.bounds)
+        assert crf._decode(scores, moves, lines)[steps.order].tolist() == of_whole_lines.tolist()
+
+
+def test_a_very_long_line_is_decoded_in_few_steps(tagger, monkeypatch):
+    line = prose(random.Random(0), 100_000).replace("\n", " ") + " call (555) 010-4477 today."
+    step_counts, viterbi = [], crf.viterbi
+
+    def counting(emissions, moves, steps):
+        step_counts.append(len(steps))
+        return viterbi(emissions, moves, steps)
+
+    monkeypatch.setattr(crf, "viterbi", counting)
+    [spans] = tagger.tag(pa.array([line]))
+    assert [(kind, line[start:end]) for kind, start, end in spans] == [("phone", "(555) 010-4477")]
+    assert sum(step_counts) < 200
 
 
 def test_the_tagger_is_right_on_held_out_examples(spark, tagger):
