@@ -1,16 +1,17 @@
 """Find and remove the documents that contain an item of a benchmark, verbatim or lightly edited.
 
-Case, punctuation and spacing are ignored, and an edit inserts, deletes or replaces one word. The corpus is never
-shuffled: it is scanned once for each block of the benchmark, whose index goes to the executors.
+Case, punctuation and spacing are ignored, and an edit inserts, deletes or replaces one word. The search shuffles no
+text: the corpus is scanned once for each block of the benchmark, whose index goes to the executors.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatelag.llm.edit_search import PieceIndex
@@ -50,9 +51,11 @@ def find_contamination(
 
     ``items`` has the columns ``item_id`` and ``text``. Texts of any length are searched whole; a null or wordless text
     or item matches nothing. Items with equal texts are all listed, a null id included, and repeated items once.
-    Repeated documents stay repeated. Other columns are ignored, and without items no document is contaminated.
+    Repeated documents stay repeated, and none give none. Other columns are ignored, and without items no document is
+    contaminated.
     """
-    numbered, matches = _matches(docs, items, id_column, text_column, settings)
+    numbered = _in_blocks(items, settings.block_bytes)
+    matches = _matches(docs, _blocks_of(numbered), id_column, text_column, settings)
     named = look_up(matches.distinct(), numbered.select("item", "item_ids"), "item", ["key"])
     item_ids = F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids")
     by_document = named.groupBy("key").agg(item_ids, F.min("distance").alias("least_distance"))
@@ -73,24 +76,33 @@ def remove_contaminated(
     text_column: str = "text",
     settings: MatchSettings = MatchSettings(),
 ) -> DataFrame:
-    """The rows in which ``find_contamination`` finds nothing, with all their columns."""
-    _, matches = _matches(docs, items, id_column, text_column, settings)
-    return filter_by_key(docs, matches.select("key").distinct(), id_column, text_column, "anti")
+    """The rows in which ``find_contamination`` finds nothing, with all their columns.
+
+    The last block filters the rows as they are read. So a benchmark of one block takes one scan and no join, however
+    many documents it contaminates.
+    """
+    *earlier, last = _blocks_of(_in_blocks(items, settings.block_bytes))
+    if earlier:
+        matches = _matches(docs, earlier, id_column, text_column, settings)
+        docs = filter_by_key(docs, matches.select("key").distinct(), id_column, text_column, "anti")
+    return docs.where(F.size(_hits(last, text_column, settings)) == 0)
 
 
 def _matches(
-    docs: DataFrame, items: DataFrame, id_column: str, text_column: str, settings: MatchSettings
-) -> tuple[DataFrame, DataFrame]:
-    """The distinct item texts, numbered as ``item``; and ``(key, item, distance)`` for every match. Both are stored."""
-    numbered = materialize(_in_blocks(items, settings.block_bytes), "benchmark")
-    blocks = [row.block for row in numbered.select("block").distinct().collect()] or [0]
-    keyed = docs.select(row_key(F.col(id_column), F.col(text_column)).alias("key"), F.col(text_column).alias("text"))
-    found = (_search(keyed, numbered.where(F.col("block") == block), settings) for block in blocks)
-    return numbered, reduce(DataFrame.union, (materialize(matches, "contamination") for matches in found))
+    docs: DataFrame, blocks: Sequence[DataFrame], id_column: str, text_column: str, settings: MatchSettings
+) -> DataFrame:
+    """``(key, item, distance)`` for every match with an item of the blocks, stored block by block."""
+    key = row_key(F.col(id_column), F.col(text_column)).alias("key")
+    keyed = docs.select(key, F.col(text_column).alias("text"))
+    found = (keyed.select("key", F.inline(_hits(block, "text", settings))) for block in blocks)
+    return reduce(DataFrame.union, (materialize(matches, "contamination") for matches in found))
 
 
 def _in_blocks(items: DataFrame, block_bytes: int) -> DataFrame:
-    """Cut the distinct texts into blocks by their running size, which is summed in shards and then across them."""
+    """The distinct texts as a stored table, each with its ``item`` number, its ``item_ids`` and its ``block``.
+
+    Blocks are cut by the running size, which is summed in shards and then across them.
+    """
     ids = F.collect_set(F.struct("item_id"))["item_id"].alias("item_ids")
     distinct = items.where(F.col("text").rlike(r"\S")).groupBy(text_of("text").alias("text")).agg(ids)
     stored = materialize(distinct.withColumn("item", F.monotonically_increasing_id()), "benchmark-texts")
@@ -98,10 +110,18 @@ def _in_blocks(items: DataFrame, block_bytes: int) -> DataFrame:
     before = F.sum("bytes").over(Window.orderBy("shard")) - F.col("bytes")
     offsets = sized.groupBy("shard").agg(F.sum("bytes").alias("bytes")).select("shard", before.alias("before"))
     start = F.col("before") + F.sum("bytes").over(Window.partitionBy("shard").orderBy("item")) - F.col("bytes")
-    return sized.join(offsets, "shard").select("item", "item_ids", "text", F.floor(start / block_bytes).alias("block"))
+    block = F.floor(start / block_bytes).alias("block")
+    return materialize(sized.join(offsets, "shard").select("item", "item_ids", "text", block), "benchmark")
+
+
+def _blocks_of(numbered: DataFrame) -> list[DataFrame]:
+    """The items of each block. Without items there is one empty block."""
+    numbers = sorted(row.block for row in numbered.select("block").distinct().collect())
+    return [numbered.where(F.col("block") == number) for number in numbers or [0]]
 
 
-def _search(keyed: DataFrame, block: DataFrame, settings: MatchSettings) -> DataFrame:
+def _hits(block: DataFrame, text_column: str, settings: MatchSettings) -> Column:
+    """An array of ``(item, distance)`` for the items of one block that a text contains."""
     table = block.select("item", "text").toArrow()
     numbers = table["item"].to_numpy()
     index = PieceIndex(table["text"].combine_chunks(), settings.error_percent, settings.min_words)
@@ -110,5 +130,4 @@ def _search(keyed: DataFrame, block: DataFrame, settings: MatchSettings) -> Data
         hits = [[(numbers[item], distance) for item, distance in found.items()] for found in index.search(strings)]
         return pa.array(hits, pa.list_(_HIT))
 
-    hits = map_texts("text", search, "array<struct<item long, distance int>>")
-    return keyed.select("key", F.inline(hits))
+    return map_texts(text_column, search, "array<struct<item long, distance int>>")

@@ -15,6 +15,7 @@ from gatelag.llm.decontamination import MatchSettings, find_contamination, remov
 from gatelag.llm.edit_search import PieceIndex, substring_distance
 from gatelag.llm.queries import benchmark_contamination, read_corpus_table
 from gatelag.operators.joins import BROADCAST_SETTING
+from gatelag.sources.scratch import materialize
 from gatelag.sources.tables import small_table
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, with_clashes
 from tests.support import rows_of, session_setting
@@ -87,6 +88,15 @@ def test_edited_items_are_found_in_odd_tables_whatever_the_blocks(spark, block_b
     assert rows_of(kept) == rows_of(docs.where("doc_id != 20"))
 
 
+def test_a_benchmark_of_one_block_is_removed_without_a_join_or_shuffle(spark, capsys):
+    docs = materialize(numbered(spark, [QUESTION] * 20 + ["Nothing of the kind.", None]), "test")
+    with session_setting(spark, BROADCAST_SETTING, "0"):
+        kept = remove_contaminated(docs, small_table(spark, [(1, QUESTION)], ITEMS))
+    kept.explain()
+    assert not re.search("Join|Exchange", capsys.readouterr().out)
+    assert rows_of(kept.select("doc_id")) == [(20,), (21,)]
+
+
 def test_without_items_no_document_is_contaminated(spark):
     found = find_contamination(numbered(spark, [QUESTION]), small_table(spark, [], ITEMS))
     assert rows_of(found) == [(0, False, [], None)]
