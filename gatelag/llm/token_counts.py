@@ -14,7 +14,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, repeat
 from pathlib import Path
 
 import numpy as np
@@ -98,7 +98,10 @@ def token_count(counter: TokenCounter, text_column: str = "text") -> Column:
 
 
 def count_tokens(docs: DataFrame, counter: TokenCounter, text_column: str = "text") -> DataFrame:
-    """Every row, repeated or not, with ``n_bytes`` (UTF-8) and ``n_tokens``, which replace columns of those names."""
+    """Every row, repeated or not, with ``n_bytes`` (UTF-8) and ``n_tokens``, which replace columns of those names.
+
+    Both are 0 for a null or empty text. Other columns pass through, nulls included, and no rows give no rows.
+    """
     n_bytes = F.zeroifnull(F.octet_length(text_column)).cast("long")
     return docs.withColumns({"n_bytes": n_bytes, "n_tokens": token_count(counter, text_column)})
 
@@ -119,10 +122,9 @@ class _Lengths:
     def of(self, pre_tokens: list[bytes]) -> np.ndarray:
         if len(self._known) > len(self._whole) + _REMEMBERED_PRE_TOKENS:
             self._known = dict(self._whole)
-        lengths = np.array([self._known.get(pre_token, 0) for pre_token in pre_tokens], np.int64)
-        for place in np.flatnonzero(lengths == 0).tolist():
-            pre_token = pre_tokens[place]
-            lengths[place] = length = len(self._merger.encode(pre_token.decode()))
-            if len(pre_token) <= _LONGEST_REMEMBERED:
-                self._known[pre_token] = length
+        lengths = np.fromiter(map(self._known.get, pre_tokens, repeat(0)), np.int64, len(pre_tokens))
+        if places := np.flatnonzero(lengths == 0).tolist():
+            unknown = [pre_tokens[place] for place in places]
+            lengths[places] = merged = list(map(len, self._merger.encode(unknown, num_threads=1)))
+            self._known.update(entry for entry in zip(unknown, merged) if len(entry[0]) <= _LONGEST_REMEMBERED)
         return lengths
