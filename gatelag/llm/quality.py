@@ -99,6 +99,7 @@ def classify_quality(docs: DataFrame, model: QualityModel, text_column: str = "t
     """Every row with its ``quality_score`` and whether it is ``kept``, which a score of exactly ``least`` is.
 
     Columns of those two names are replaced. The others pass through and play no part, so equal texts score alike.
+    Repeated rows stay repeated, and no rows give no rows.
     """
     scored = docs.withColumn("quality_score", quality_score(model, text_column))
     return scored.withColumn("kept", F.col("quality_score") >= least)

@@ -83,6 +83,7 @@ def classify_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str =
     """Every row with its ``score`` and ``predicted``, which is 1 from a score of exactly 0.5 on, else 0.
 
     Columns of those two names are replaced. The others pass through and play no part, so equal texts score alike.
+    Repeated rows stay repeated, and no rows give no rows.
     """
     scored = docs.withColumn("score", toxicity_score(model, text_column))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
