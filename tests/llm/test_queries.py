@@ -23,7 +23,7 @@ REPORTS = [
     queries.url_verdicts,
     queries.token_counts,
 ]
-CLASHING = "kept score predicted host path spans secrets personal_data block position item n_tokens component_id".split()
+CLASHING = "kept score predicted host path spans secrets personal_data block position item n_tokens component_id"
 
 PASSAGE = prose(random.Random(0), 40)
 TEXTS = [*ODD_TEXTS, PASSAGE, f"{PASSAGE} zed@example.org token=Qx7Lm2Vb9Rt4"]
@@ -41,7 +41,7 @@ def folder_and_ids(request, spark, tmp_path_factory) -> tuple[str, list[tuple]]:
     folder = str(tmp_path_factory.mktemp("corpus"))
     for name, (rows, schema) in TABLES.items():
         table = small_table(spark, rows[: request.param], schema).coalesce(2)
-        with_clashes(table, *CLASHING).write.parquet(f"{folder}/{name}.parquet")
+        with_clashes(table, *CLASHING.split()).write.parquet(f"{folder}/{name}.parquet")
     return folder, rows_of(queries.read_corpus_table(spark, folder).select("doc_id"))
 
 
