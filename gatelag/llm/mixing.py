@@ -5,8 +5,8 @@ Each source is shuffled and cut into blocks. If its share is ``w``, its block ``
 deadline. No deadline is ever missed (Baruah, Cohen, Plaxton and Varvel, 1996), so after any number ``t`` of slots a
 source has had ``w * t`` blocks, give or take less than one.
 
-With whole-number weights the schedule repeats after as many slots as they add up to. One period is worked out, and a
-block's slot follows from its number by arithmetic. Everything here is a built-in Spark expression.
+Every source has its own share, however many and however small they are. With whole-number weights the schedule repeats
+after as many slots as they add up to, so no more are worked out. Everything here is a built-in Spark expression.
 """
 
 from __future__ import annotations
@@ -14,35 +14,47 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gatelag.sources.scratch import materialize
+from gatelag.llm.deadlines import earliest_deadline_first
+from gatelag.sources.scratch import ScratchTables, materialize
 
-# Whole-number weights by source. The key None stands for all other sources together, null included.
-Weights = Mapping[str | None, int]
+# Either a table with one ``weight`` per ``source``, where null is a source like any other, or whole numbers by source,
+# where the key None stands for all other sources together, null included.
+Weights = DataFrame | Mapping[str | None, int]
 
 LONGEST_PERIOD = 10_000
 SCHEDULE_COLUMNS = ("target_share", "block", "release", "deadline", "slot", "position", "selected")
 
 _SHARDS_PER_BAND = 64
+_BLOCKS_PER_PIECE = 1024
+# The largest weight of a table is scaled to a whole number of so many bits, which is more than a double has.
+_WEIGHT_BITS = 60
 
 
 def tempered_weights(
-    docs: DataFrame, source_column: str = "source", power: float = 0.5, most_boost: float = 2.0, parts: int = 1000
-) -> dict[str | None, int]:
-    """Weights of at most ``parts`` in all, in proportion to a power of each source's size, which tames large ones.
+    docs: DataFrame, source_column: str = "source", power: float = 0.5, most_boost: float = 2.0
+) -> DataFrame:
+    """A positive ``weight`` for every ``source``, in proportion to a power of its size, which tames large ones.
 
     No source gets more than ``most_boost`` times its share of the rows, so a tiny one cannot end the mixture early.
-    Sources of less than one part are pooled under None, which bounds the result however many sources there are.
+    What that withholds goes to the other sources, in proportion to their weights.
     """
     sizes = materialize(docs.groupBy(F.col(source_column).cast("string").alias("source")).count(), "source-sizes")
-    total = sizes.agg(F.sum("count")).first()[0] or 0
-    pooled = sizes.groupBy(F.when(F.col("count") * parts >= total, F.col("source")).alias("source"))
-    rows = F.col("rows")
-    share = F.least(rows**power / F.sum(rows**power).over(Window.partitionBy()), most_boost * rows / max(total, 1))
-    weights = pooled.agg(F.sum("count").alias("rows")).select("source", F.floor(F.round(parts * share, 6)))
-    return {source: weight for source, weight in weights.collect() if weight}
+    rows, tempered = F.col("count"), F.col("count") ** power
+    total = sizes.agg(F.sum(rows)).first()[0] or 0
+    # Holding some sources back raises the shares of the rest, so the limit is lowered until it holds for them too.
+    most_per_row = math.inf
+    while True:
+        held = tempered > most_per_row * rows
+        # Summed as decimals, so that the result does not depend on the order of the rows.
+        free = F.when(~held, tempered.cast("decimal(38, 15)"))
+        held_rows, free_weight = sizes.agg(F.zeroifnull(F.sum(F.when(held, rows))), F.sum(free)).first()
+        room = total - most_boost * held_rows
+        if not free_weight or room <= 0 or (limit := most_boost * float(free_weight) / room) >= most_per_row:
+            return sizes.select("source", F.least(tempered, most_per_row * rows).alias("weight"))
+        most_per_row = limit
 
 
 def schedule_sources(
@@ -58,40 +70,33 @@ def schedule_sources(
 
     ``position`` is the row's place in the mixture, from 0. The mixture ends at the first slot whose source cannot fill
     it, since the shares could not be kept beyond. Rows up to there are ``selected``, and their positions have no gaps.
-    The others keep the places they would have had.
+    The others keep the places they would have had. A source of fewer than ``block_rows`` rows fills its first slot with
+    what it has, or it would end the mixture before it had any part in it. Shares count slots, short or not.
 
     Weights of sources without rows are ignored. A source without a weight has share 0, no places and is not selected.
     Within a source, rows are ordered by a hash of the columns ``shuffle_by``, nulls allowed; rows that tie take
-    neighbouring places in any order. Equal deadlines go to the source whose name sorts first, the pool last. Texts
+    neighbouring places in any order. Equal deadlines go to the source whose name sorts first, None last. Texts
     pass through whatever their length, and no rows give no rows. About ``rows_per_task`` rows are ranked together.
     """
-    if block_rows < 1 or any(weight < 0 or weight != int(weight) for weight in weights.values()):
-        raise ValueError("block_rows must be positive, and weights must be whole numbers that are not negative")
-    names = sorted(name for name in weights if name is not None)
-    stream_weights = [int(weights.get(name, 0)) for name in [*names, None]]
-    named = F.array_position(F.lit(names).cast("array<string>"), F.col(source_column).cast("string"))
+    if block_rows < 1:
+        raise ValueError("block_rows must be positive")
+    source = F.col(source_column).cast("string")
+    if isinstance(weights, Mapping):
+        source = F.when(source.isin([name for name in weights if name is not None]), source)
     passed_on = [name for name in docs.columns if name.lower() not in SCHEDULE_COLUMNS]
     rows = docs.select(
-        F.when(named > 0, named - 1).otherwise(len(names)).cast("int").alias("stream"),
+        _stream_of(source).alias("stream"),
         F.xxhash64(F.lit(seed), *shuffle_by).alias("draw"),
         *(F.col(f"`{name.replace('`', '``')}`").alias(f"column_{number}") for number, name in enumerate(passed_on)),
     )
-    sizes = dict(rows.groupBy("stream").count().collect())
-    stream_sizes = [sizes.get(stream, 0) for stream in range(len(stream_weights))]
-    period = _Period(docs.sparkSession, [weight if size else 0 for weight, size in zip(stream_weights, stream_sizes)])
-    end = period.first_slot_of([size // block_rows for size in stream_sizes])
-
-    ranked = _rank_in_stream(rows, stream_sizes, rows_per_task)
-    blocks = period.place(ranked.withColumn("block", F.expr(f"rank div {block_rows}")))
-    return blocks.select(
+    sizes = materialize(rows.groupBy("stream").agg(F.count("*").alias("rows")), "stream-sizes")
+    weigh = _weigh_by_mapping if isinstance(weights, Mapping) else _weigh_by_table
+    blocks = _schedule_blocks(weigh(sizes, weights), block_rows)
+    return _deal_to_blocks(_in_shards(rows, sizes, rows_per_task), blocks, block_rows).select(
         *(F.col(f"column_{number}").alias(name) for number, name in enumerate(passed_on)),
-        (F.zeroifnull("weight") / period.length).alias("target_share"),
-        F.when(F.col("slot").isNotNull(), F.col("block")).alias("block"),
-        F.expr(f"block * {period.length} div weight").alias("release"),
-        F.expr(f"((block + 1) * {period.length} + weight - 1) div weight").alias("deadline"),
-        "slot",
-        (F.col("slot") * block_rows + F.col("rank") % block_rows).alias("position"),
-        F.coalesce(F.col("slot") < end, F.lit(False)).alias("selected"),
+        F.zeroifnull("place.target_share").alias("target_share"),
+        *(f"place.{name}" for name in SCHEDULE_COLUMNS[1:-1]),
+        F.coalesce("place.selected", F.lit(False)).alias("selected"),
     )
 
 
@@ -100,16 +105,118 @@ def mix_sources(docs: DataFrame, weights: Weights, **options) -> DataFrame:
     return schedule_sources(docs, weights, **options).where("selected").drop("selected")
 
 
-def _rank_in_stream(rows: DataFrame, sizes: Sequence[int], rows_per_task: int) -> DataFrame:
-    """Add ``rank``, from 0 within each stream. A stream is ranked in shards, whose sizes give their offsets."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shard_rows = max(1, min(rows_per_task, sum(sizes) // (8 * partitions)))
-    shards = F.lit([max(1, math.ceil(size / shard_rows)) for size in sizes])
-    sharded = rows.withColumn("shard", F.pmod("draw", F.get(shards, "stream")))
-    offsets = _shard_offsets(materialize(sharded.groupBy("stream", "shard").count(), "shard-sizes"))
-    within = F.row_number().over(Window.partitionBy("stream", "shard").orderBy("draw")) - 1
-    numbered = sharded.withColumn("within", within).join(offsets, ["stream", "shard"])
-    return numbered.withColumn("rank", F.col("before") + F.col("within"))
+def _stream_of(source: Column) -> Column:
+    """A key that is never null and sorts like the source's name, null last."""
+    return F.coalesce(F.concat(F.lit("0"), source.cast("string")), F.lit("1"))
+
+
+def _weigh_by_mapping(sizes: DataFrame, weights: Mapping[str | None, int]) -> DataFrame:
+    """The streams that have a ``weight``, in lowest terms."""
+    if any(weight < 0 or weight != int(weight) for weight in weights.values()):
+        raise ValueError("weights must be whole numbers that are not negative")
+    streams = F.transform(F.lit(list(weights)).cast("array<string>"), _stream_of)
+    listed = F.map_from_arrays(streams, F.lit([int(weight) for weight in weights.values()]).cast("array<long>"))
+    weighed = sizes.withColumn("weight", F.try_element_at(listed, "stream")).where("weight > 0")
+    used = [row.weight for row in weighed.collect()]
+    divisor = math.gcd(*used) or 1
+    if (slots := sum(used) // divisor) > LONGEST_PERIOD:
+        raise ValueError(f"the weights add up to {slots} in lowest terms; beyond {LONGEST_PERIOD}, give a table")
+    return weighed.withColumn("weight", F.expr(f"weight div {divisor}"))
+
+
+def _weigh_by_table(sizes: DataFrame, weights: DataFrame) -> DataFrame:
+    """The streams that have a ``weight``. It is scaled to a whole number, so that the shares add up to exactly 1."""
+    weight = F.col("weight")
+    listed = weights.select(_stream_of(F.col("source")).alias("stream"), weight.cast("double"))
+    repeats = F.count("*") - F.count_distinct("stream")
+    least, most, repeated = listed.agg(F.zeroifnull(F.min(weight)), F.zeroifnull(F.max(weight)), repeats).first()
+    if least < 0 or not math.isfinite(most) or repeated:
+        raise ValueError("weights must be finite, not negative and one per source")
+    scale = math.ldexp(1, _WEIGHT_BITS - math.frexp(most)[1])
+    return sizes.join(listed.where(weight > 0), "stream").withColumn("weight", F.ceil(weight * scale))
+
+
+def _schedule_blocks(streams: DataFrame, block_rows: int) -> DataFrame:
+    """The ``SCHEDULE_COLUMNS`` of the first row of each stream's blocks, up to the first block that it cannot fill."""
+    with ScratchTables() as scratch:
+        streams = scratch.store(streams.withColumn("unfilled", F.expr(f"greatest(rows div {block_rows}, 1)")), "shares")
+        period = int(streams.agg(F.sum(F.col("weight").cast("decimal(38, 0)"))).first()[0] or 1)
+        total = f"CAST({period} AS DECIMAL(38, 0))"
+
+        def window_of(block: str) -> dict[str, Column]:
+            return {
+                "release": F.expr(f"{block} * {total} div weight"),
+                "deadline": F.expr(f"(({block} + 1) * {total} + weight - 1) div weight"),
+            }
+
+        # Blocks that are due later than all of these cannot displace any of them.
+        slots = min(period, streams.agg(F.max(window_of("unfilled")["deadline"])).first()[0] or 1)
+        turns = _count_off(streams, F.expr(f"CAST({slots} AS DECIMAL(38, 0)) * weight div {total}"), "turn")
+        timed = turns.withColumns(window_of("turn")).select("stream", "turn", "release", "deadline")
+        order = earliest_deadline_first(timed, slots, scratch).select("stream", "turn", "slot")
+
+        blocks = _count_off(streams, F.col("unfilled") + 1, "block").withColumn("turn", F.expr("block % weight"))
+        placed = blocks.join(order, ["stream", "turn"]).select(
+            "stream",
+            (F.col("weight") / float(period)).alias("target_share"),
+            "block",
+            *(bound.alias(name) for name, bound in window_of("block").items()),
+            F.expr(f"bigint((block div weight) * {total}) + slot").alias("slot"),
+            F.expr(f"if(block = 0, greatest({block_rows} - rows, 0), 0)").alias("missing"),
+            F.expr("block = unfilled").alias("is_unfilled"),
+        )
+        placed = materialize(placed, "blocks")
+    end, missing = placed.selectExpr("min(slot) FILTER (WHERE is_unfilled)", "sum(missing)").first()
+    placed = placed.withColumns({"position": F.col("slot") * block_rows, "selected": F.col("slot") < (end or 0)})
+    return _close_gaps(placed) if missing else placed
+
+
+def _count_off(streams: DataFrame, count: Column, name: str) -> DataFrame:
+    """``count`` copies of each row, numbered from 0 in the column ``name``. A large count is spread over tasks."""
+    starts = F.explode(F.sequence(F.lit(0), count - 1, F.lit(_BLOCKS_PER_PIECE)))
+    pieces = streams.where(count > 0).withColumn("start", starts).repartition(_partitions(streams))
+    numbers = F.sequence("start", F.least(F.col("start") + _BLOCKS_PER_PIECE, count) - 1)
+    return pieces.withColumn(name, F.explode(numbers)).drop("start")
+
+
+def _close_gaps(blocks: DataFrame) -> DataFrame:
+    """Lower each ``position`` by the rows that are ``missing`` from the blocks in earlier slots."""
+    sharded = blocks.withColumn("shard", F.expr(f"slot div {_BLOCKS_PER_PIECE}"))
+    gaps = sharded.groupBy("shard").agg(F.sum("missing").alias("count")).withColumn("stream", F.lit(0))
+    offsets = materialize(_shard_offsets(materialize(gaps, "gaps")).drop("stream"), "gap-offsets")
+    within = F.sum("missing").over(Window.partitionBy("shard").orderBy("slot")) - F.col("missing")
+    closed = sharded.join(offsets, "shard").withColumn("position", F.col("position") - F.col("before") - within)
+    return closed.select(blocks.columns)
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _in_shards(rows: DataFrame, sizes: DataFrame, rows_per_task: int) -> DataFrame:
+    """Add ``shard``, the part of its stream in which a row is ranked. Only streams of several shards are broadcast."""
+    total = sizes.agg(F.sum("rows")).first()[0] or 0
+    shard_rows = max(1, min(rows_per_task, total // (8 * _partitions(rows))))
+    large = sizes.select("stream", F.ceil(F.col("rows") / shard_rows).alias("shards")).where("shards > 1")
+    shard = F.pmod("draw", F.coalesce("shards", F.lit(1)))
+    return rows.join(F.broadcast(large), "stream", "left").withColumn("shard", shard)
+
+
+def _deal_to_blocks(rows: DataFrame, blocks: DataFrame, block_rows: int) -> DataFrame:
+    """Add ``place``, a struct of the ``SCHEDULE_COLUMNS``. Places go to their rows' shards, so the rows move once."""
+    shards = _shard_offsets(materialize(rows.groupBy("stream", "shard").count(), "shard-sizes"))
+    first, last = F.col("before"), F.col("before") + F.col("count") - 1
+    spanned = F.explode(F.expr(f"sequence(before div {block_rows}, (before + count - 1) div {block_rows})"))
+    found = shards.repartition(_partitions(rows)).withColumn("block", spanned).join(blocks, ["stream", "block"])
+    start = F.col("block") * block_rows
+    ranks = F.explode(F.sequence(F.greatest(first, start), F.least(last, start + block_rows - 1)))
+    ranked = found.withColumn("rank", ranks).withColumn("position", F.col("position") + F.col("rank") - start)
+    places = ranked.select("stream", "shard", F.col("rank").alias("draw"), F.struct(*SCHEDULE_COLUMNS).alias("place"))
+
+    both = rows.unionByName(places, allowMissingColumns=True).withColumn("is_row", F.isnull("place"))
+    within = F.row_number().over(Window.partitionBy("stream", "shard", "is_row").orderBy("draw"))
+    paired = F.first("place", ignorenulls=True).over(Window.partitionBy("stream", "shard", "within"))
+    return both.repartition("stream", "shard").withColumn("within", within).withColumn("place", paired).where("is_row")
 
 
 def _shard_offsets(sizes: DataFrame) -> DataFrame:
@@ -122,51 +229,4 @@ def _shard_offsets(sizes: DataFrame) -> DataFrame:
     bands = banded.groupBy("stream", "band").agg(F.sum("count").alias("count"))
     starts = bands.select("stream", "band", earlier(Window.partitionBy("stream").orderBy("band")).alias("start"))
     before = F.col("start") + earlier(Window.partitionBy("stream", "band").orderBy("shard"))
-    return banded.join(starts, ["stream", "band"]).select("stream", "shard", before.alias("before"))
-
-
-class _Period:
-    """One period of the schedule for streams that are numbered from 0. It has at most ``LONGEST_PERIOD`` slots."""
-
-    def __init__(self, spark: SparkSession, weights: Sequence[int]):
-        divisor = math.gcd(*weights) or 1
-        self._weights = F.lit([weight // divisor for weight in weights])
-        slots = sum(weights) // divisor
-        if slots > LONGEST_PERIOD:
-            raise ValueError(f"the weights add up to {slots} in lowest terms; use at most {LONGEST_PERIOD} parts")
-        self.length = max(slots, 1)
-        order = spark.range(1).select(F.posexplode(self._earliest_deadline_first(slots)).alias("offset", "stream"))
-        turn = F.row_number().over(Window.partitionBy("stream").orderBy("offset")) - 1
-        self._turns = materialize(order.withColumn("turn", turn), "period")
-
-    def place(self, blocks: DataFrame) -> DataFrame:
-        """Add to ``(stream, block)`` its ``weight`` and ``slot``; both are null for a stream without weight."""
-        weighed = blocks.withColumn("weight", F.nullifzero(F.get(self._weights, "stream")))
-        in_turn = weighed.withColumn("turn", (F.col("block") % F.col("weight")).cast("int"))
-        placed = in_turn.join(F.broadcast(self._turns), ["stream", "turn"], "left")
-        return placed.withColumn("slot", F.expr(f"(block div weight) * {self.length} + offset"))
-
-    def first_slot_of(self, blocks: Sequence[int]) -> int:
-        """The earliest slot among one given block per stream."""
-        listed = F.posexplode(F.lit(list(blocks)).cast("array<long>")).alias("stream", "block")
-        return self.place(self._turns.sparkSession.range(1).select(listed)).agg(F.min("slot")).first()[0] or 0
-
-    def _earliest_deadline_first(self, slots: int) -> Column:
-        """The array of the streams that take the period's slots."""
-
-        def fill(state: Column, slot: Column) -> Column:
-            def deadline_if_released(served: Column, weight: Column) -> Column:
-                return F.when(served * slots < (slot + 1) * weight, F.ceil((served + 1) * slots / weight))
-
-            deadlines = F.zip_with(state.served, self._weights, deadline_if_released)
-            chosen = F.array((F.array_position(deadlines, F.array_min(deadlines)) - 1).cast("int"))
-            # Passing the choice through a lambda evaluates it once per slot, not once per stream.
-            return F.transform(chosen, lambda stream: serve(state, stream))[0]
-
-        def serve(state: Column, stream: Column) -> Column:
-            served = F.transform(state.served, lambda count, index: count + (index == stream).cast("int"))
-            return F.struct(served.alias("served"), F.array_append(state.streams, stream).alias("streams"))
-
-        idle = F.struct(F.transform(self._weights, lambda _: F.lit(0)), F.array())
-        every_slot = F.slice(F.sequence(F.lit(0), F.lit(slots)), 1, slots)
-        return F.aggregate(every_slot, idle.cast("struct<served array<int>, streams array<int>>"), fill).streams
+    return banded.join(starts, ["stream", "band"]).select("stream", "shard", "count", before.alias("before"))

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import heapq
 import math
 from collections import Counter
 from fractions import Fraction
@@ -8,6 +9,7 @@ import pytest
 
 from gatelag.llm.mixing import SCHEDULE_COLUMNS, mix_sources, schedule_sources, tempered_weights
 from gatelag.llm.queries import read_corpus_table, source_schedule
+from gatelag.sources.tables import small_table
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashes
 from tests.support import rows_of
 
@@ -31,6 +33,24 @@ def brute_force(weights: dict[str, int], slots: int) -> list[tuple[str, int, int
     return schedule
 
 
+def assert_earliest_deadline_first(rows, weights: dict[str, float]) -> None:
+    """Compare every row, selected or not, with a queue that is stepped through in exact fractions."""
+    total = sum(map(Fraction, weights.values()))
+    shares = {name: Fraction(weight) / total for name, weight in weights.items()}
+    coming, released, schedule = [(0, name, 0) for name in sorted(shares)], [], []
+    for slot in range(max(row.slot for row in rows) + 1):
+        while coming and coming[0][0] <= slot:
+            release, name, block = heapq.heappop(coming)
+            heapq.heappush(released, (math.ceil((block + 1) / shares[name]), name, block, release))
+        schedule.append(heapq.heappop(released))
+        _, name, block, _ = schedule[-1]
+        heapq.heappush(coming, ((block + 1) // shares[name], name, block + 1))
+    for row in rows:
+        assert (row.deadline, row.source, row.block, row.release) == schedule[row.slot]
+        assert row.release <= row.slot < row.deadline
+        assert math.isclose(row.target_share, shares[row.source], rel_tol=1e-12)
+
+
 # With one heavy source, merely sorting by deadline would let it run many blocks ahead.
 @pytest.mark.parametrize("weights", [{"web": 12} | dict.fromkeys("abcdefghijk", 1), {"a": 14, "b": 10, "c": 6, "d": 4}])
 def test_the_schedule_is_earliest_deadline_first_and_never_a_block_off(spark, weights):
@@ -66,9 +86,36 @@ def test_odd_rows_and_clashing_columns_pass_through(spark):
     assert rows_of(mixture.select("position")) == [(place,) for place in range(2 * len(ODD_TEXTS))]
 
 
-def test_tempered_weights_tame_a_hot_source_and_pool_tiny_ones(spark):
-    docs = sources(spark, {"hot": 900, "mid": 400, "rare": 25, None: 1} | {f"tiny{no}": 1 for no in range(99)})
-    assert tempered_weights(docs, parts=100) == {"hot": 46, "mid": 30, "rare": 3, None: 14}
+def test_tempered_weights_tame_a_hot_source_and_weigh_each_tiny_one(spark):
+    tiny = [None, *(f"tiny{no}" for no in range(99))]
+    docs = sources(spark, {"hot": 900, "mid": 400, "rare": 25} | dict.fromkeys(tiny, 1))
+    weights = dict(tempered_weights(docs).collect())
+    # Of 1,425 rows, the small sources get twice their own, and the large ones divide the rest as 30 to 20.
+    expected = {"hot": 705, "mid": 470, "rare": 50} | dict.fromkeys(tiny, 2)
+    assert {name: 1425 * weight / sum(weights.values()) for name, weight in weights.items()} == pytest.approx(expected)
+
+
+def test_each_of_many_small_sources_has_its_own_share_and_deadlines(spark):
+    sizes = {"hot": 2800} | {f"small{no}": 8 for no in range(700)}
+    docs = sources(spark, sizes)
+    rows = schedule_sources(docs, tempered_weights(docs)).collect()
+    assert Counter(row.source for row in rows) == sizes
+    assert {round(row.target_share, 3) for row in rows if row.source == "hot"} == {0.026}
+    assert_earliest_deadline_first(rows, {name: math.sqrt(size) for name, size in sizes.items()})
+
+
+def test_sources_smaller_than_a_block_neither_end_the_mixture_nor_leave_gaps(spark):
+    sizes = {"a": 3000, "b": 2500} | {f"tiny{no}": 1 + no % 3 for no in range(60)}
+    docs = sources(spark, sizes)
+    weights = tempered_weights(docs)
+    rows = schedule_sources(docs, weights).orderBy("position").collect()
+    assert_earliest_deadline_first(rows, dict(weights.collect()))
+    assert len({row.position for row in rows}) == sum(sizes.values())
+    assert [row.slot for row in rows] == sorted(row.slot for row in rows)
+    mixture = [row for row in rows if row.selected]
+    assert [row.position for row in mixture] == list(range(len(mixture)))
+    assert len(mixture) > len(rows) / 2
+    assert all(row.selected for row in rows if sizes[row.source] == 3)
 
 
 def test_the_report_covers_every_document_and_runs_no_python(spark, data_dir, capsys):
@@ -83,3 +130,9 @@ def test_the_report_covers_every_document_and_runs_no_python(spark, data_dir, ca
 def test_unusable_weights_are_refused(spark, weights):
     with pytest.raises(ValueError, match="weights"):
         schedule_sources(sources(spark, {"a": 1, "b": 1}), weights)
+
+
+@pytest.mark.parametrize("rows", [[("a", -1.0)], [("a", math.nan)], [("a", 1.0), ("a", 2.0)]])
+def test_unusable_tables_of_weights_are_refused(spark, rows):
+    with pytest.raises(ValueError, match="weights"):
+        schedule_sources(sources(spark, {"a": 1}), small_table(spark, rows, "source string, weight double"))
