@@ -118,6 +118,21 @@ def test_sources_smaller_than_a_block_neither_end_the_mixture_nor_leave_gaps(spa
     assert all(row.selected for row in rows if sizes[row.source] == 3)
 
 
+def test_a_source_with_a_tiny_fraction_of_the_rows_is_part_of_the_mixture(spark):
+    sizes = {"rare": 8} | {f"large{no}": 1000 for no in range(21)}
+    docs = sources(spark, sizes)
+    weights = tempered_weights(docs)
+    mixture = mix_sources(docs, weights).collect()
+    assert [row.target_share for row in mixture if row.source == "rare"] == pytest.approx([2 * 8 / 21_008] * 8)
+    assert_earliest_deadline_first(mixture, dict(weights.collect()))
+
+
+def test_tempered_weights_are_not_rounded(spark):
+    docs = sources(spark, {"hot": 1200} | {f"small{no}": 4 for no in range(600)})
+    weights = dict(tempered_weights(docs).collect())
+    assert weights["hot"] / sum(weights.values()) == pytest.approx(1200**0.5 / (1200**0.5 + 600 * 2), rel=1e-12)
+
+
 def test_the_report_covers_every_document_and_runs_no_python(spark, data_dir, capsys):
     schedule = source_schedule(spark, data_dir)
     assert schedule.select("position").distinct().count() == read_corpus_table(spark, data_dir).count()
