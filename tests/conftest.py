@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.ml import Estimator
 from pyspark.sql import SparkSession
 
 from tests.odd_tables import write_odd_tables
@@ -27,6 +28,14 @@ def spark():
     return session
 
 
+@pytest.fixture
+def mllib_fits(monkeypatch) -> list[Estimator]:
+    """The MLlib estimators that have been fitted since the test began."""
+    fitted, fit = [], Estimator.fit
+    monkeypatch.setattr(Estimator, "fit", lambda estimator, rows: fitted.append(estimator) or fit(estimator, rows))
+    return fitted
+
+
 def _supplied_tables(size: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
