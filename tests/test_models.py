@@ -5,13 +5,14 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 
 from gatelag.concurrency import map_concurrently
-from gatelag.models import diagnostics, inspection, scoring, trees
+from gatelag.models import blocks, diagnostics, inspection, scoring, trees
 from gatelag.models.catalog import MODELS, choose_models
-from gatelag.models.logistic import penalised_coefficients
+from gatelag.models.logistic import fit_logistic, penalised_coefficients
+from gatelag.models.predictor import class_position
 from gatelag.models.store import load_models, save_models
 from gatelag.models.training import predictors_of, train_model, train_models
 from gatelag.models.training_set import TEST, NoTrainingRows, TrainingSet
@@ -19,7 +20,7 @@ from gatelag.operators.metrics import calibration, confusion_matrix
 from gatelag.queries import evaluation, evaluation_sql, modelling
 from gatelag.queries.inputs import stored_training_set
 from gatelag.schema import FEATURES
-from tests.support import assert_matches_sql, connect, rows_of, typed_flights
+from tests.support import assert_matches_sql, connect, rows_of, session_setting, typed_flights
 
 TREE_REGRESSORS = ("dtr", "rfr", "gbtr")
 PREDICTION_QUERIES = {
@@ -280,6 +281,21 @@ def test_the_class_width_sweep_matches_direct_counts_and_fits(spark, data_dir, s
     assert sweep[10].train_accuracy == pytest.approx((scored.dtc_class == scored.class_label)[scored.is_train].mean())
 
 
+@pytest.mark.parametrize(("penalty", "iterations"), [(0.0, 20), (0.1, 100)])
+def test_the_logistic_model_from_blocks_equals_that_of_mllib(spark, monkeypatch, mllib_fits, penalty, iterations):
+    monkeypatch.setattr(blocks, "_FEWEST_ROWS_PER_TASK", 500)
+    delay = "20 * int((dep_delay - taxi_out + flight_id % 90) / 50)"
+    data = TrainingSet.of(typed_flights(spark, 2000, distance="7", arr_delay=delay)).stored()
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "100"):
+        ours = fit_logistic(data, [0, 1], penalty, iterations)
+    assert not mllib_fits
+
+    examples = ours.with_features(data.in_folds([0, 1])).select(class_position(ours.classes), "features")
+    theirs = LogisticRegression(family="multinomial", regParam=penalty, maxIter=iterations).fit(examples)
+    assert ours.model.coefficientMatrix.toArray() == pytest.approx(theirs.coefficientMatrix.toArray(), abs=1e-8)
+    assert ours.model.interceptVector.toArray() == pytest.approx(theirs.interceptVector.toArray(), abs=1e-8)
+
+
 def test_the_penalised_logistic_model_reaches_the_minimum_that_newton_finds(data, scored):
     fitted, train = penalised_coefficients(data).toPandas(), scored[scored.is_train]
     assert fitted.train_rows.tolist() == train.class_label.value_counts().sort_index().tolist()
