@@ -83,3 +83,9 @@ def test_the_command_line_runs_a_study(spark, files, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         cli.main(command)
     assert "other options" in capsys.readouterr().err
+
+
+def test_a_tuned_study_tries_nine_tree_shapes_with_three_fits_per_fold(spark, tmp_path, mllib_fits):
+    write_csv(tmp_path / "in/2008.csv", [record(no, dep_delay=str(no), arr_delay=str(no)) for no in range(60)])
+    study = run_study(spark, tmp_path / "in", tmp_path / "out", "2008", "none", "dtc", tune=True)
+    assert (study.trials().count(), len(mllib_fits)) == (9, 10)
