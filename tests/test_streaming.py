@@ -240,6 +240,15 @@ def test_live_scoring_switches_to_a_retrained_model_only_if_it_tests_better(spar
     assert registry.decisions().where("generation = 3").first().train_rows == training_side.count()
 
 
+def test_a_retraining_fits_one_tree_for_all_depths_and_then_the_winner(spark, tmp_path, reports, mllib_fits):
+    history = TrainingSet.of(usable_flights(frame(spark, "flights", [record(no) for no in range(40)]))).stored()
+    registry, retraining = ModelRegistry(spark, tmp_path / "registry"), Retraining(spark, tmp_path / "fit", CATCH_UP)
+    registry.seed(history, ["dtr"])
+    feed = reports.send(*[report(no, no, 1, taxi_out="90", arr_delay="80") for no in range(100, 140)])
+    finish(retraining.start(feed, history, registry, RetrainingPolicy(30, {"dtr": grid(depth=[1, 2, 3])})))
+    assert [estimator.getMaxDepth() for estimator in mllib_fits] == [5, 3, 1]
+
+
 @pytest.mark.slow
 def test_replayed_retraining_scores_every_takeoff_once_with_a_model_that_went_live(spark, tiny_dir):
     generations = replays.retrain_models(spark, tiny_dir, min_new_flights=200).toPandas()
