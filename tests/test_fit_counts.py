@@ -23,3 +23,8 @@ def fits_of(spark, tiny_dir, monkeypatch, mllib_fits):
 
 def test_the_best_settings_take_one_tree_per_fold_and_bin_count_and_the_winners(fits_of):
     assert fits_of(modelling.best_params, "dtr,gbtr", "none") == {"DecisionTreeRegressor": 10, "GBTRegressor": 1}
+
+
+def test_stacked_predictions_leave_only_trees_and_naive_bayes_to_mllib(fits_of):
+    fits = fits_of(modelling.score_models)
+    assert (fits.total(), fits["LogisticRegression"]) == (6, 0)
