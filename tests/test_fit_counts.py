@@ -28,3 +28,7 @@ def test_the_best_settings_take_one_tree_per_fold_and_bin_count_and_the_winners(
 def test_stacked_predictions_leave_only_trees_and_naive_bayes_to_mllib(fits_of):
     fits = fits_of(modelling.score_models)
     assert (fits.total(), fits["LogisticRegression"]) == (6, 0)
+
+
+def test_takeoff_predictions_leave_only_boosting_to_mllib(fits_of):
+    assert fits_of(modelling.score_takeoffs) == {"GBTRegressor": 1}
