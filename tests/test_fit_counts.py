@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from gatelag.models import trees
-from gatelag.queries import modelling
+from gatelag.queries import evaluation, modelling
 
 
 @pytest.fixture
@@ -32,3 +32,7 @@ def test_stacked_predictions_leave_only_trees_and_naive_bayes_to_mllib(fits_of):
 
 def test_takeoff_predictions_leave_only_boosting_to_mllib(fits_of):
     assert fits_of(modelling.score_takeoffs) == {"GBTRegressor": 1}
+
+
+def test_the_check_on_new_reports_leaves_only_boosting_to_mllib(fits_of):
+    assert fits_of(evaluation.evaluate_on_new_reports) == {"GBTRegressor": 1}
