@@ -36,3 +36,7 @@ def test_takeoff_predictions_leave_only_boosting_to_mllib(fits_of):
 
 def test_the_check_on_new_reports_leaves_only_boosting_to_mllib(fits_of):
     assert fits_of(evaluation.evaluate_on_new_reports) == {"GBTRegressor": 1}
+
+
+def test_the_report_on_linear_and_logistic_models_needs_no_mllib_fit(fits_of):
+    assert not fits_of(evaluation.evaluation_report, "lr", "mlr")
