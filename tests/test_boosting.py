@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from gatelag.models import blocks, inspection, scoring, trees
+from gatelag.models import blocks, inspection, scoring, training_set, trees
 from gatelag.models.store import load_models, save_models
-from gatelag.models.training import train_models
+from gatelag.models.training import cross_validate, train_models
 from gatelag.models.training_set import TrainingSet
 from tests.support import rows_of, session_setting, typed_flights
 
@@ -43,3 +43,11 @@ def test_a_constant_delay_is_boosted_into_lone_leaves(spark, monkeypatch):
     boosted = trees.fit_boosted_trees(data)
     assert boosted.model.totalNumNodes == 2
     assert {row.prediction for row in boosted.predict(data.rows).collect()} == {25}
+
+
+def test_a_search_boosts_from_the_stored_bin_numbers_without_packing_vectors(spark, monkeypatch):
+    monkeypatch.setattr(trees, "TREES", 1)
+    data = TrainingSet.of(typed_flights(spark, 300))
+    monkeypatch.setattr(training_set, "feature_vector", lambda *_: pytest.fail("the cells were packed into vectors"))
+    assert cross_validate(data, "gbtr", [{"depth": 1, "bins": 4}], held_out=[2])
+    assert sum(cell.weight for cell in data.flat_cells(4, folds=[0, 1]).collect()) == data.count([0, 1])
