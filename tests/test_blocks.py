@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pytest
+
 from gatelag.models import blocks, logistic
 from gatelag.models.catalog import grid
 from gatelag.models.scoring import evaluate
@@ -18,3 +21,18 @@ def test_the_penalties_of_a_fold_share_its_blocks_and_score_like_fits_of_their_o
 
     separate = {f"own{no}": logistic.fit_logistic(data, [0, 1], **trial.setting) for no, trial in enumerate(trials)}
     assert [trial.score for trial in trials] == [own["f1"] for own in evaluate(data.in_folds([2]), separate).values()]
+
+
+@pytest.mark.parametrize(
+    ("numbers", "size"), [([0], 1), ([-128, 127], 1), ([128], 2), ([-129], 2), ([-1, 32_768], 4), ([2**31], 8)]
+)
+def test_narrowing_keeps_every_number(numbers, size):
+    narrow = blocks.narrowed(np.array(numbers, float))
+    assert (narrow.tolist(), narrow.itemsize) == (numbers, size)
+
+
+@pytest.mark.parametrize(("distance", "size"), [("4000", 16), ("2000000000", 32)])
+def test_a_logistic_fit_caches_no_more_bytes_a_flight_than_its_values_need(spark, distance, size):
+    data = TrainingSet.of(typed_flights(spark, 100, distance=distance))
+    with logistic._cached_blocks(data, [0, 1]) as cached:
+        assert cached.map(lambda block: block.nbytes).sum() == size * data.count([0, 1])
