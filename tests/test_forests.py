@@ -7,7 +7,8 @@ import pytest
 
 from gatelag.models import blocks, trees
 from gatelag.models.bootstrap import bootstrap_counts
-from gatelag.models.catalog import grid
+from gatelag.models.catalog import MODELS, grid
+from gatelag.models.scoring import evaluate
 from gatelag.models.training import cross_validate
 from gatelag.models.training_set import TrainingSet
 from gatelag.models.tree_arrays import descend, level_of
@@ -53,3 +54,16 @@ def test_flights_descend_narrow_and_wide_levels_as_they_would_one_by_one(dtype):
         reached = [children[node] + (own[features[node]] > thresholds[node]) for node, own in zip(reached, values.T)]
         assert descend(levels, values).tolist() == reached
         width += np.isfinite(thresholds).sum()
+
+
+@pytest.mark.parametrize("key", ["rfr", "rfc"])
+def test_a_large_forest_needs_no_mllib_fit_and_is_the_one_that_a_search_scores(data, monkeypatch, mllib_fits, key):
+    monkeypatch.setattr(trees, "_FEWEST_ROWS_FOR_FOREST_BLOCKS", 1)
+    trial, _ = cross_validate(data, key, grid(depth=[3, 4], bins=[16]), held_out=[2])
+    forest = MODELS[key].fit(data, [0, 1], **trial.setting)
+    scores = evaluate(data.in_folds([2]), {key: forest})[key]
+    assert not mllib_fits
+    assert scores[MODELS[key].family.deciding_metric] == pytest.approx(trial.score, rel=1e-12)
+    sizes = trees.tree_sample_sizes(forest.model)
+    assert sizes == pytest.approx([data.count([0, 1])] * 20, rel=0.1)
+    assert len(set(sizes)) > 10
