@@ -36,3 +36,12 @@ def test_a_logistic_fit_caches_no_more_bytes_a_flight_than_its_values_need(spark
     data = TrainingSet.of(typed_flights(spark, 100, distance=distance))
     with logistic._cached_blocks(data, [0, 1]) as cached:
         assert cached.map(lambda block: block.nbytes).sum() == size * data.count([0, 1])
+
+
+def test_several_tables_share_their_tasks_and_keep_their_own_rows(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "_MOST_ROWS_PER_TASK", 150)
+    tables = [spark.range(100 * no, 100 * no + 100, numPartitions=9).selectExpr("id", "-id") for no in range(3)]
+    partitions = blocks.as_numbered_blocks(tables, np.int32).glom().collect()
+    found = [(number, *row) for partition in partitions for number, block in partition for row in block.T.tolist()]
+    assert len(partitions) == 2
+    assert sorted(found) == [(value // 100, value, -value) for value in range(300)]
