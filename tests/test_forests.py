@@ -9,7 +9,8 @@ from gatelag.models import blocks, trees
 from gatelag.models.bootstrap import bootstrap_counts
 from gatelag.models.catalog import MODELS, grid
 from gatelag.models.scoring import evaluate
-from gatelag.models.training import cross_validate
+from gatelag.models.store import load_models, save_models
+from gatelag.models.training import cross_validate, predictors_of, train_models
 from gatelag.models.training_set import TrainingSet
 from gatelag.models.tree_arrays import descend, level_of
 from tests.support import typed_flights
@@ -67,3 +68,12 @@ def test_a_large_forest_needs_no_mllib_fit_and_is_the_one_that_a_search_scores(d
     sizes = trees.tree_sample_sizes(forest.model)
     assert sizes == pytest.approx([data.count([0, 1])] * 20, rel=0.1)
     assert len(set(sizes)) > 10
+
+
+@pytest.mark.parametrize("count", [1, 50])
+def test_grown_forests_can_be_reloaded_even_with_empty_trees_and_one_class(spark, tmp_path, monkeypatch, count):
+    monkeypatch.setattr(trees, "_FEWEST_ROWS_FOR_FOREST_BLOCKS", 1)
+    alike = TrainingSet.of(typed_flights(spark, count, arr_delay="25"), train_percent=100)
+    save_models(spark, train_models(alike, ["rfr", "rfc"]), tmp_path)
+    scores = evaluate(alike.rows, predictors_of(load_models(spark, tmp_path)))
+    assert (scores["rfr"]["rmse"], scores["rfc"]["f1"]) == pytest.approx((0, 1))
