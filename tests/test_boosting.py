@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from gatelag.models import blocks, inspection, scoring, training_set, trees
+from gatelag.models import blocks, boosting, inspection, scoring, training_set, trees
 from gatelag.models.store import load_models, save_models
 from gatelag.models.training import cross_validate, train_models
 from gatelag.models.training_set import TrainingSet
@@ -51,3 +51,9 @@ def test_a_search_boosts_from_the_stored_bin_numbers_without_packing_vectors(spa
     monkeypatch.setattr(training_set, "feature_vector", lambda *_: pytest.fail("the cells were packed into vectors"))
     assert cross_validate(data, "gbtr", [{"depth": 1, "bins": 4}], held_out=[2])
     assert sum(cell.weight for cell in data.flat_cells(4, folds=[0, 1]).collect()) == data.count([0, 1])
+
+
+def test_a_boosting_pass_works_on_several_arrow_batches_at_once(spark):
+    data = TrainingSet.of(typed_flights(spark, 800), train_percent=100)
+    cached = boosting._blocks([(data.flat_cells(32).repartition(8), [5])]).collect()
+    assert [weights.sum() for _, weights, _, _ in cached] == [400, 400]
