@@ -13,7 +13,8 @@ from gatelag.models.store import load_models, save_models
 from gatelag.models.training import cross_validate, predictors_of, train_models
 from gatelag.models.training_set import TrainingSet
 from gatelag.models.tree_arrays import descend, level_of
-from tests.support import typed_flights
+from gatelag.schema import FEATURES
+from tests.support import session_setting, typed_flights
 
 
 @pytest.fixture(scope="module")
@@ -77,3 +78,16 @@ def test_grown_forests_can_be_reloaded_even_with_empty_trees_and_one_class(spark
     save_models(spark, train_models(alike, ["rfr", "rfc"]), tmp_path)
     scores = evaluate(alike.rows, predictors_of(load_models(spark, tmp_path)))
     assert (scores["rfr"]["rmse"], scores["rfc"]["f1"]) == pytest.approx((0, 1))
+
+
+def test_grown_forests_predict_well_and_alike_however_the_flights_are_partitioned(data, monkeypatch):
+    monkeypatch.setattr(trees, "_FEWEST_ROWS_FOR_FOREST_BLOCKS", 1)
+    forests = predictors_of(train_models(data, ["rfr", "rfc"]))
+    monkeypatch.setattr(blocks, "_FEWEST_ROWS_PER_TASK", 1500)
+    with session_setting(data.spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        others = predictors_of(train_models(TrainingSet(data.rows.repartition(3)), list(forests)))
+    for key, forest in forests.items():
+        assert forest.model.toDebugString.splitlines()[1:] == others[key].model.toDebugString.splitlines()[1:]
+        leading = forest.model.featureImportances.toArray().argsort()[-2:]
+        assert {FEATURES[place] for place in leading} == {"dep_delay", "taxi_out"}
+    assert evaluate(data.test, forests)["rfr"]["r2"] > 0.8
