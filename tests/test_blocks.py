@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 
 from gatelag.models import blocks, logistic
 from gatelag.models.catalog import grid
+from gatelag.models.predictor import class_position
 from gatelag.models.scoring import evaluate
 from gatelag.models.training import cross_validate
 from gatelag.models.training_set import TrainingSet
+from gatelag.operators.scaling import feature_vector
 from tests.support import typed_flights
 
 
@@ -45,3 +48,42 @@ def test_several_tables_share_their_tasks_and_keep_their_own_rows(spark, monkeyp
     found = [(number, *row) for partition in partitions for number, block in partition for row in block.T.tolist()]
     assert len(partitions) == 2
     assert sorted(found) == [(value // 100, value, -value) for value in range(300)]
+
+
+def test_logistic_passes_read_no_labels_and_unpack_nothing(spark):
+    data = TrainingSet.of(typed_flights(spark, 100))
+    with logistic._cached_blocks(data, [0, 1]) as cached:
+        assert set(cached.flatMap(lambda block: block[-1].tolist()).collect()) == {1}
+        assert (cached.getStorageLevel().deserialized, cached.getStorageLevel().useDisk) == (True, True)
+
+
+@pytest.mark.parametrize("reach", [0.01, 1, 1000])
+def test_loss_and_gradient_equal_those_summed_flight_by_flight_even_if_odds_overflow(spark, reach):
+    random, flights = np.random.default_rng(1), np.arange(6000)
+    block = np.vstack([random.integers(-200, 200, (7, 6000)), np.ones(6000, int)])
+    labels, weights = random.integers(0, 20, 6000), random.normal(0, reach, (20, 8))
+    centres = np.append(random.normal(size=7), 0)
+    inputs, is_own = block.T - centres, np.eye(20)[labels]
+    scores = inputs @ weights.T
+    log_chances = scores - np.logaddexp.reduce(scores, axis=1, keepdims=True)
+
+    cached = spark.sparkContext.parallelize(np.hsplit(block, 2), 3)
+    loss, gradient = logistic._loss_and_gradient(weights, centres, is_own.T @ inputs, cached)
+    assert loss == pytest.approx(-log_chances[flights, labels].sum(), rel=1e-12)
+    assert gradient == pytest.approx((np.exp(log_chances) - is_own).T @ inputs, abs=1e-7)
+
+
+def test_a_logistic_fit_takes_the_steps_of_mllib(spark):
+    data = TrainingSet.of(typed_flights(spark, 600, arr_delay="dep_delay / 5 + flight_id % 30"))
+    examples = data.train.select(class_position(data.classes()), feature_vector().alias("features"))
+    theirs = LogisticRegression(maxIter=8, family="multinomial").fit(examples)
+    ours = logistic.fit_logistic(data, iterations=8).model
+    assert ours.coefficientMatrix.toArray() == pytest.approx(theirs.coefficientMatrix.toArray(), abs=1e-10)
+    assert ours.interceptVector.toArray() == pytest.approx(theirs.interceptVector.toArray(), abs=1e-10)
+
+
+def test_blocks_are_shuffled_narrow_and_arrive_whole(spark):
+    rows = spark.range(5000, numPartitions=1).selectExpr("id % 32", "-id", "id / 7")
+    (packed,) = blocks._packed(rows).collect()
+    assert len(packed.block) < 12 * 5000
+    assert blocks.as_blocks(rows, 5000, float).first().T.tolist() == [[no % 32, -no, no / 7] for no in range(5000)]

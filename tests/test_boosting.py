@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 from gatelag.models import blocks, boosting, inspection, scoring, training_set, trees
 from gatelag.models.store import load_models, save_models
 from gatelag.models.training import cross_validate, train_models
 from gatelag.models.training_set import TrainingSet
+from gatelag.models.tree_arrays import descend
+from gatelag.operators.binning import BIN_COLUMNS
 from tests.support import rows_of, session_setting, typed_flights
 
 
@@ -57,3 +60,25 @@ def test_a_boosting_pass_works_on_several_arrow_batches_at_once(spark):
     data = TrainingSet.of(typed_flights(spark, 800), train_percent=100)
     cached = boosting._blocks([(data.flat_cells(32).repartition(8), [5])]).collect()
     assert [weights.sum() for _, weights, _, _ in cached] == [400, 400]
+
+
+def test_passes_below_a_large_root_sum_at_most_half_of_the_flights_and_grow_the_same_trees(spark, monkeypatch):
+    bins = [f"pmod(hash(id, '{name}'), 32) AS {name}" for name in BIN_COLUMNS]
+    delay = "if(dep_delay_bin < 12, -90, dep_delay_bin * 3 + taxi_out_bin + id % 40 / 7) AS mean_delay"
+    cells = spark.range(6000, numPartitions=2).selectExpr("id", *bins).selectExpr("*", "900 + id % 5 AS weight", delay)
+    values, summed = cells.select(*BIN_COLUMNS).toPandas().to_numpy().T, []
+
+    def counting(*arguments):
+        histograms = blocks.sum_over(*arguments)
+        summed.append(histograms[0, 3][0, :, 0].sum())
+        return histograms
+
+    def steps() -> np.ndarray:
+        grown = [tree.weighted() for tree in boosting.boost([(cells, [3])], 32, 2, 0.1)[0][3]]
+        return np.array([leaves.take(descend(levels, values)) for levels, leaves in grown])
+
+    monkeypatch.setattr(boosting, "sum_over", counting)
+    derived = steps()
+    assert [flights > summed[0] / 2 for flights in summed] == [True, False, False] * 2
+    monkeypatch.setattr(boosting, "_FEWEST_FLIGHTS_TO_DERIVE", np.inf)
+    assert abs(derived - steps()).max() < 1e-10

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from gatelag.models import blocks, trees
+from gatelag.models import blocks, scoring, trees
 from gatelag.models.bootstrap import bootstrap_counts
 from gatelag.models.catalog import MODELS, grid
 from gatelag.models.scoring import evaluate
@@ -91,3 +91,29 @@ def test_grown_forests_predict_well_and_alike_however_the_flights_are_partitione
         leading = forest.model.featureImportances.toArray().argsort()[-2:]
         assert {FEATURES[place] for place in leading} == {"dep_delay", "taxi_out"}
     assert evaluate(data.test, forests)["rfr"]["r2"] > 0.8
+
+
+@pytest.mark.parametrize(("key", "output"), [("dtr", "delay"), ("dtc", "probabilities")])
+def test_a_large_tree_needs_no_mllib_fit_and_reloads_as_the_same(data, tmp_path, monkeypatch, mllib_fits, key, output):
+    theirs = MODELS[key].fit(data)
+    monkeypatch.setattr(trees, "_FEWEST_ROWS_FOR_FOREST_BLOCKS", 1)
+    save_models(data.spark, train_models(data, [key]), tmp_path)
+    ours = load_models(data.spark, tmp_path)[key].predictor
+    assert len(mllib_fits) == 1
+
+    assert type(ours.model) is type(theirs.model)
+    assert ours.model.numNodes == theirs.model.numNodes
+    assert ours.model.featureImportances.toArray() == pytest.approx(theirs.model.featureImportances.toArray())
+    both = scoring.predict_side_by_side(data.rows, {"ours": ours, "theirs": theirs}).toArrow().to_pydict()
+    assert abs(np.subtract(both[f"ours_{output}"], both[f"theirs_{output}"])).max() < 1e-9
+
+
+def test_classes_are_predicted_alike_without_vectors_of_scores(spark, monkeypatch):
+    monkeypatch.setattr(trees, "_FEWEST_ROWS_FOR_FOREST_BLOCKS", 1)
+    with TrainingSet.of(typed_flights(spark, 400, arr_delay="dep_delay DIV 50 * 45")).stored() as gapped:
+        models = predictors_of(train_models(gapped, ["dtc", "rfc", "nbc"]))
+        models["mlr"] = MODELS["mlr"].fit(gapped, iterations=3)
+        plain = scoring.predict_long(gapped.rows, models, ["flight_id"])
+        assert "rawPrediction" not in plain._jdf.queryExecution().analyzed().toString()
+        full = scoring.predict_stacked(gapped.rows, models, ["flight_id"]).select(plain.columns)
+        assert sorted(plain.collect()) == sorted(full.collect())
