@@ -6,13 +6,14 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
 
-from gatelag.models import blocks, logistic
+from gatelag.models import blocks, boosting, forests, logistic
 from gatelag.models.catalog import grid
 from gatelag.models.predictor import class_position
 from gatelag.models.scoring import evaluate
 from gatelag.models.training import cross_validate
 from gatelag.models.training_set import TrainingSet
 from gatelag.operators.scaling import feature_vector
+from gatelag.schema import integer_type
 from tests.support import typed_flights
 
 
@@ -87,3 +88,23 @@ def test_blocks_are_shuffled_narrow_and_arrive_whole(spark):
     (packed,) = blocks._packed(rows).collect()
     assert len(packed.block) < 12 * 5000
     assert blocks.as_blocks(rows, 5000, float).first().T.tolist() == [[no % 32, -no, no / 7] for no in range(5000)]
+
+
+def test_fits_send_their_features_to_python_in_one_or_two_words(spark, monkeypatch):
+    data, sent = TrainingSet.of(typed_flights(spark, 100)), []
+    frame, send = type(data.rows), type(data.rows).mapInArrow
+    monkeypatch.setattr(frame, "mapInArrow", lambda rows, *how: sent.append(len(rows.columns)) or send(rows, *how))
+    with logistic._cached_blocks(data, [0, 1]):
+        boosting._blocks([(data.flat_cells(32, folds=[0, 1]), [5])])
+        forests._blocks([forests.CellTable.of(data, [0, 1], 32, by_class=False, forest=False)], None)
+    assert sent == [2, 3, 3]
+
+
+def test_columns_that_share_a_word_keep_their_extremes(spark):
+    ends = [(-128, 127), (-129, 0), (-(2**31), 2**31 - 1), (-1, 0), (0, 128), (-32_768, 32_767), (-1, 32_768)]
+    ends += [(0, 1), (-(2**31) - 1, 0), (-5, 5), (0, 2**31)]
+    kinds = [integer_type(*own) for own in ends]
+    assert kinds == "tinyint smallint int tinyint smallint smallint int tinyint bigint tinyint bigint".split()
+    columns = [f"{kinds[no]}(if(getbit(id, {no}) = 0, {low}, {high})) AS c{no}" for no, (low, high) in enumerate(ends)]
+    found = blocks.as_blocks(spark.range(2048, numPartitions=1).selectExpr(columns), 2048, np.int64).first()
+    assert found.T.tolist() == [[own[row >> no & 1] for no, own in enumerate(ends)] for row in range(2048)]
